@@ -1,0 +1,193 @@
+"""Parquet tables whose partitions are replaced in one atomic step.
+
+Overwriting Parquet in place shows readers a half-written table and loses it in a crash. Here a
+write goes to a new folder ``version=N``, with a small note that says in which version each
+partition now lies. Renaming that folder into place is the commit.
+"""
+
+import json
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.operators.rows import no_rows
+from tillflow.storage.folder import Folder
+from tillflow.storage.scratch import cached
+
+_NOTE = "_version.json"
+_WHOLE_TABLE = ""
+
+# A reader may lag this many versions behind a running writer.
+READABLE_VERSIONS = 20
+
+
+@dataclass(frozen=True)
+class Version:
+    """The note stored with every version."""
+
+    number: int = -1
+    schema: dict | None = None
+    homes: dict[str, int] = field(default_factory=dict)
+    last_batch: int | None = None
+    buckets: int | None = None
+
+
+class VersionedTable:
+    """A table with one writer, optionally partitioned by a non-null date or integer column.
+
+    A writer removes the outdated versions that it wrote itself. Those of earlier runs are left
+    alone and listed by ``outdated_folders``.
+    """
+
+    buckets: int | None = None
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.partition_by = partition_by
+        self._recent: deque[Version] = deque(maxlen=READABLE_VERSIONS)
+
+    def current(self) -> Version:
+        numbers = [int(name.partition("=")[2]) for name in self.folder.names("version=")]
+        if not numbers:
+            return Version()
+        return Version(**json.loads((self.folder / f"version={max(numbers)}").read_text(_NOTE)))
+
+    def exists(self) -> bool:
+        return self.current().schema is not None
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch, or a later one, has been applied."""
+        last = self.current().last_batch
+        return last is not None and batch_id <= last
+
+    def declare(self, schema: StructType) -> None:
+        """Create the table without rows unless it exists."""
+        if not self.exists():
+            first = Version(0, schema.jsonValue(), buckets=self.buckets)
+            with self.folder.publishing("version=0") as draft:
+                draft.write_text(_NOTE, json.dumps(asdict(first)))
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        version = self.current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        schema = StructType.fromJson(version.schema)
+        wanted = version.homes.keys() if partitions is None else self._folder_names(partitions)
+        paths = [
+            f"{self.folder.path}/version={home}/{name}"
+            for name, home in version.homes.items()
+            if name in wanted
+        ]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable = (), batch_id: int | None = None
+    ) -> None:
+        """Replace the partitions in which the rows fall, and empty the other named ones."""
+        before = self.current()
+        number = before.number + 1
+        emptied = self._folder_names(partitions)
+        homes = {name: home for name, home in before.homes.items() if name not in emptied}
+        with self.folder.publishing(f"version={number}") as draft:
+            homes |= dict.fromkeys(self._write(rows, draft), number)
+            last_batch = before.last_batch if batch_id is None else batch_id
+            version = Version(number, rows.schema.jsonValue(), homes, last_batch, self.buckets)
+            draft.write_text(_NOTE, json.dumps(asdict(version)))
+        self._recent.append(version)
+        self.folder.withdraw_except(_folders_of(self._recent))
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Upsert into the partitions that the changes touch; a batch is applied only once.
+
+        ``combine`` gets their stored rows together with the changes and returns the rows to keep.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        with cached(changes):
+            if not self.current().homes:
+                self.replace(combine(changes), batch_id=batch_id)
+            elif self.partition_by is None:
+                self.replace(combine(_both(self.read(), changes)), batch_id=batch_id)
+            else:
+                touched = self.partitions_of(changes)
+                self.replace(combine(_both(self.read(touched), changes)), touched, batch_id)
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return [name.partition("=")[2] for name in self.current().homes]
+
+    def last_written(self) -> list[str]:
+        """The partitions that the newest version wrote rows to."""
+        version = self.current()
+        written = (name for name, home in version.homes.items() if home == version.number)
+        return [name.partition("=")[2] for name in written]
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values among some rows."""
+        values = self._with_partition(rows).select(self.partition_by).distinct()
+        return [value for (value,) in values.collect()]
+
+    def outdated_folders(self) -> list[str]:
+        """The versions that hold no current row, for a retention policy to remove."""
+        needed = _folders_of([self.current()])
+        names = self.folder.names("version=")
+        return [f"{self.folder.path}/{name}" for name in names if name not in needed]
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folder_names(self, partitions: Iterable) -> set[str]:
+        return {f"{self.partition_by}={value}" for value in partitions}
+
+    def _write(self, rows: DataFrame, draft: Folder) -> list[str]:
+        if self.partition_by is None:
+            rows.write.parquet(draft.path)
+            return [_WHOLE_TABLE]
+        balanced = self._with_partition(rows).hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(draft.path)
+        return draft.names(f"{self.partition_by}=")
+
+
+class KeyedTable(VersionedTable):
+    """A table hashed into buckets by its key, so that an upsert rewrites only touched buckets.
+
+    The number of buckets is fixed at the first write, by default to the shuffle partitions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
+    ):
+        super().__init__(spark, path, partition_by="bucket")
+        self.keys = list(keys)
+        self.buckets = (
+            self.current().buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        )
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
+
+def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.unionByName(changes, allowMissingColumns=True)
+
+
+def _folders_of(versions: Iterable[Version]) -> set[str]:
+    return {
+        f"version={number}"
+        for version in versions
+        for number in (version.number, *version.homes.values())
+    }
