@@ -1,0 +1,46 @@
+"""Fold an ever-growing changelog into a table of current values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillflow.storage.versioned import KeyedTable
+
+
+class CurrentValues:
+    """Each key's newest values, with their ``batch_id`` and the number of ``versions`` so far.
+
+    If a log holds a batch twice, the highest values win, compared in the order given.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
+        self.table = KeyedTable(spark, path, keys)
+        self.keys = list(keys)
+        self.values = list(values)
+
+    def apply(self, log: DataFrame, through: int) -> None:
+        """Upsert the batches after the last applied one, up to and including ``through``."""
+        applied = self.table.current().last_batch
+        fresh = log.where(F.col("batch_id") <= through)
+        if applied is not None:
+            fresh = fresh.where(F.col("batch_id") > applied)
+        changes = self._newest(fresh, F.count_distinct("batch_id"))
+        self.table.merge(changes, lambda rows: self._newest(rows, F.sum("versions")), through)
+
+    def catch_up(self, log: DataFrame, instalments: int = 1) -> None:
+        """Apply the whole log, in instalments that each commit on their own."""
+        first, last = log.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if first is None:
+            self.table.declare(self._newest(log, F.count("*")).schema)
+            return
+        for done in range(1, instalments + 1):
+            self.apply(log, first + (last - first) * done // instalments)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _newest(self, rows: DataFrame, versions: Column) -> DataFrame:
+        newest = F.max(F.struct("batch_id", *self.values)).alias("newest")
+        folded = rows.groupBy(*self.keys).agg(newest, versions.alias("versions"))
+        return folded.select(*self.keys, "newest.*", "versions")
