@@ -87,13 +87,13 @@ def heavy_products(events: DataFrame, share: float = 0.005, error: float = 0.000
             F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row without views, where there is no sketch to combine.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("views").alias("total_views"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     return (
-        merged.where(F.col("total_views") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_views")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_views")
         .toDF("product_id", "estimated_views", "total_views")
         .where(F.col("estimated_views") >= F.col("total_views") * (share - error))
     )

@@ -13,18 +13,18 @@ _STRICT = {
 def parse_object(text: Column, object_type: str) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 
-    ``from_json`` stops at the first closing brace and keeps the readable part of damaged input.
-    So the text is parsed inside an envelope that ends with the text's checksum: the parser only
-    reaches that seal without a fault, and with one value before it, if the text was well formed.
+    ``from_json`` ignores whatever follows the first value and keeps the readable part of damaged
+    input. So the text is parsed inside an envelope that ends with a seal. The parser reaches the
+    seal without a fault, and with one value before it, only if the text was well formed.
     """
-    seal = F.crc32(text.cast("binary"))
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"body array<{object_type}>, seal bigint, fault string", _STRICT)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
+    parsed = F.from_json(envelope, f"body array<{object_type}>, sealed boolean, fault string", _STRICT)
 
     def unwrap(found: Column) -> Column:
-        intact = found["fault"].isNull() & (found["seal"] == seal) & (F.size(found["body"]) == 1)
+        intact = found["sealed"] & found["fault"].isNull() & (F.size(found["body"]) == 1)
         return F.when(intact, found["body"][0])
 
+    # Mapping over a single element names the result, so that the text is parsed only once.
     return F.transform(F.array(parsed), unwrap)[0]
 
 

@@ -1,7 +1,7 @@
 """The wire format: one event per message, as a UTF-8 JSON object without a key."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,39 +48,42 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def _payload_object() -> Column:
+@cache
+def _object_of_text() -> Column:
     texts = ", ".join(f"{name}: string" for name in PAYLOAD_FIELDS if name != "price")
     # As a variant the price keeps its JSON type. The few values that a variant cannot hold are no
-    # numbers either, so the second attempt reads the rest of the message without the price.
-    return F.coalesce(
-        parse_object(payload_text(), f"struct<{texts}, price: variant>"),
-        parse_object(payload_text(), f"struct<{texts}>").withField(
-            "price", F.lit(None).cast("variant")
-        ),
-    )
-
+    # numbers either, so a second attempt reads the rest of the message without the price.
+    with_price = parse_object(F.col("text"), f"struct<{texts}, price: variant>")
+    without_price = parse_object(F.col("text"), f"struct<{texts}>")
+    return F.coalesce(with_price, without_price.withField("price", F.lit(None).cast("variant")))
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the ten event fields to each message. No payload raises an error.
 
-    A price that is no JSON number and a time that cannot be read become null. A payload that is
-    no complete JSON object nulls all ten fields; ``is_object`` and ``timestamp_text`` tell these
-    cases from fields that were not sent.
-    """
-    # A generator keeps later filters above the parse; pushed through a plain projection they
-    # would each parse the payload again.
-    parsed = messages.select("*", F.explode(F.array(_payload_object())).alias("sent"))
+@cache
+def _event_of_sent() -> Column:
     sent = F.col("sent")
     converted = {
         "price": F.to_json(sent["price"]).try_cast("double"),
         "event_ts": parse_iso_time(sent["timestamp"]),
     }
-    event = F.struct(
+    return F.struct(
         *(converted.get(name, sent[name]).alias(name) for name in EVENT_FIELDS),
         sent.isNotNull().alias("is_object"),
         sent["timestamp"].alias("timestamp_text"),
     )
-    return parsed.select(*messages.columns, F.inline(F.array(event)))
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """Add the ten event fields to each message. No payload raises an error.
+
+    A price that is no JSON number and a time that cannot be read become null. A payload that is
+    no complete UTF-8 JSON object nulls all ten fields; ``is_object`` and ``timestamp_text`` tell
+    these cases from fields that were not sent.
+    """
+    # Generators keep later filters above the parsing; pushed through a plain projection they
+    # would each parse the payload again.
+    texts = messages.withColumn("text", payload_text())
+    parsed = texts.withColumn("sent", F.explode(F.array(_object_of_text())))
+    return parsed.select(*messages.columns, F.inline(F.array(_event_of_sent())))
 
 
 def _may_have_type(types: tuple[str, ...]) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillflow.analytics.conversion import labelled_carts
 from tillflow.events import CART_KEYS, CONVERSION_HORIZON
 from tillflow.functions.time import utc_hour
-from tillflow.models.chance import ChanceModel, save_figures
+from tillflow.models.chance import ChanceModel
+from tillflow.models.figures import save_figures
 from tillflow.storage.scratch import materialize
 
 

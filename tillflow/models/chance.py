@@ -1,8 +1,6 @@
-"""Logistic models of a yes-or-no outcome, and the record of how well a model did."""
+"""Logistic models of a yes-or-no outcome."""
 
-import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,26 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import materialize
 
-_FIGURES_FILE = "figures.json"
 _HASH_SLOTS = 2048
 
 # The precision of the normal prior on each coefficient.
 _PRIOR_PRECISION = 10.0
 
 
-def save_figures(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
-    """Keep a model's test figures in its folder."""
-    Folder(spark, path).write_text(_FIGURES_FILE, json.dumps(figures, indent=2))
-
-
-def load_figures(spark: SparkSession, path: str) -> dict:
-    """The figures that ``save_figures`` kept."""
-    return json.loads(Folder(spark, path).read_text(_FIGURES_FILE))
-
-
 class ChanceModel(ABC):
     """A logistic regression over hashed features, so unseen values and nulls score like any other.
 

@@ -1,6 +1,6 @@
 """A vector for each product, learned from the order in which users browse."""
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ _LINKS_PER_BLOCK = 2_000_000
 def product_vectors(
     events: DataFrame, dimensions: int = 24, iterations: int = 6, seed: int = 7
 ) -> DataFrame:
-    """Unit-length vectors whose dot product is high for products viewed next to the same others.
+    """Unit-length vectors whose dot product is high for products that are browsed together.
 
     The matrix of consecutive views is factorised by implicit ALS. Unlike MLlib's Word2Vec, which
     gathers the whole model in one process, ALS keeps the vectors distributed. ``moves`` counts the
@@ -52,10 +52,18 @@ def product_vectors(
         numItemBlocks=blocks,
         seed=seed,
     )
-    factors = learner.fit(links.withColumn("strength", F.log1p("moves"))).itemFactors
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("features", lambda x: F.zeroifnull(F.try_divide(x, "length")))
-    return (
-        numbered.join(factors.withColumn("length", length), "id")
-        .select("product_id", "moves", unit.alias("vector"))
-    )
+    model = learner.fit(links.withColumn("strength", F.log1p("moves")))
+    return numbered.join(_unit_vectors(model), "id").drop("id")
+
+
+def _unit_vectors(model: ALSModel) -> DataFrame:
+    """The normalised sum of each product's row and column factor.
+
+    Either factor alone is close for products with the same neighbours. The sum is also close for
+    the neighbours themselves.
+    """
+    both = model.userFactors.toDF("id", "row").join(model.itemFactors.toDF("id", "column"), "id")
+    summed = both.withColumn("sum", F.zip_with("row", "column", lambda a, b: a + b))
+    length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("sum", lambda x: F.zeroifnull(F.try_divide(x, "length")))
+    return summed.withColumn("length", length).select("id", unit.alias("vector"))

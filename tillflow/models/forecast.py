@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.events import PURCHASE, is_type
 from tillflow.functions.time import HOUR, WEEK, floor_time, shifted, utc_hour, utc_weekday
-from tillflow.models.chance import save_figures
+from tillflow.models.figures import save_figures
 from tillflow.storage.scratch import materialize
 
 _HOURS_PER_WEEK = WEEK // HOUR

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.analytics.dashboard import stacked
 from tillflow.events import SHOP_TYPES, funnel_step, has_product, is_type
-from tillflow.models.chance import save_figures
+from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows, top_rows
 from tillflow.operators.running import running_totals

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillflow.events import PURCHASE, is_type
 from tillflow.functions.time import DAY, WEEK, micros, micros_between
-from tillflow.models.chance import ChanceModel, save_figures
+from tillflow.models.chance import ChanceModel
+from tillflow.models.figures import save_figures
 from tillflow.storage.scratch import materialize
 
 # Activity fades, so that its measures mean the same after a short history as after a long one.

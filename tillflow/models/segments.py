@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.events import SHOP_TYPES, is_type, type_counts
-from tillflow.models.chance import save_figures
+from tillflow.models.figures import save_figures
 from tillflow.storage.scratch import materialize
 
 _COUNTS = ("views_count", "carts", "total_orders")

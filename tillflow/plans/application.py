@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.analytics.dashboard import stacked
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
-from tillflow.sources.tables import retained_topics, shop_events
+from tillflow.sources.tables import retained_topics, shop_events_to_publish
 from tillflow.sources.topics import StoredTopics
 from tillflow.storage.scratch import materialize, scratch_path
 from tillflow.streaming.application import ShopApplication
@@ -57,7 +57,7 @@ def events_to_dashboard(spark: SparkSession, data_dir: str, root: str | None = N
     """Publish the shop events, stream them, and load the four panels from what was stored."""
     root = root or scratch_path(spark)
     topics = StoredTopics(spark, f"{root}/topics")
-    topics.publish(shop_events(spark, data_dir))
+    topics.publish(shop_events_to_publish(spark, data_dir))
     ShopApplication(spark, root).run(topics)
     return stacked(ShopApplication(spark, root).panel_figures(), "panel")
 

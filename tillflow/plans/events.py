@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.events import CART_ADD, EVENT_FIELDS, PURCHASE, VIEW, is_valid, with_event_date
 from tillflow.messages import POSITION, decode
 from tillflow.plans import sql
-from tillflow.sources.tables import retained_events, retained_topics, shop_events
+from tillflow.sources.tables import retained_events, retained_topics, shop_events_to_publish
 from tillflow.sources.topics import StoredTopics
 from tillflow.storage.scratch import scratch_path
 
@@ -20,7 +20,7 @@ _PUBLISHED_FIELDS = (
 def publish_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish every shop event to the topic for its type; return the messages, parsed again."""
     topics = StoredTopics(spark, f"{root or scratch_path(spark)}/topics")
-    topics.publish(shop_events(spark, data_dir))
+    topics.publish(shop_events_to_publish(spark, data_dir))
     return (
         topics.read()
         .select("topic", F.col("payload").cast("string"))

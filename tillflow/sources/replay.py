@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.time import utc_date
-from tillflow.sources.topics import StoredTopics
+from tillflow.sources.topics import StoredTopics, in_offset_ranges
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -24,13 +24,15 @@ class Replay:
         spark = messages.sparkSession
         work = Folder(spark, scratch_path(spark, "replay"))
         self._held = work / "held"
-        self._inbox = (work / "inbox").create()
+        self._inbox = work / "inbox"
+        # The pattern below must match something before the first delivery.
+        (self._inbox / "empty").create()
         self.topics = StoredTopics(spark, f"{self._inbox.path}/*")
 
         labelled = messages.withColumn(
             "delivery", utc_date(F.col("broker_ts")) if delivery is None else delivery
         )
-        labelled.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(self._held.path)
+        in_offset_ranges(labelled).write.partitionBy("delivery").parquet(self._held.path)
         self.delivered: list[str] = []
         self.pending = deque(name.partition("=")[2] for name in self._held.names("delivery="))
 

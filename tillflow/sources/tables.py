@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.events import is_type, is_valid
 from tillflow.messages import valid_events
 from tillflow.sources.topics import StoredTopics
+from tillflow.storage.folder import Folder
 
 SHOP_EVENT_SCHEMA = (
     "user_id bigint, product_id bigint, category string, event_type string, price double, "
@@ -23,6 +24,14 @@ def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SHOP_EVENT_SCHEMA).parquet(f"{data_dir}/shop_events.parquet")
 
 
+def shop_events_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop events in enough partitions that encoding and later decoding use all cores."""
+    events = shop_events(spark, data_dir)
+    if Folder(spark, f"{data_dir}/shop_events.parquet").is_small_file():
+        return events.repartitionByRange(spark.sparkContext.defaultParallelism, "event_ts")
+    return events
+
+
 def history(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
     """The valid shop events, of all types or of the given ones."""
     events = shop_events(spark, data_dir).where(is_valid())

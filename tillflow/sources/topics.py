@@ -22,6 +22,12 @@ MESSAGE_SCHEMA = (
 _ROWS_PER_TASK = 2**33
 
 
+def in_offset_ranges(messages: DataFrame) -> DataFrame:
+    """Deal runs of 1024 offsets to all cores. Decoding costs far more than this shuffle."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "topic", "partition_no", F.shiftright("offset_no", 10))
+
+
 class Topics(ABC):
     """A subscription to a comma-separated list of topics."""
 
@@ -79,7 +85,12 @@ class BrokerTopics(Topics):
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def subscription(self) -> dict[str, str]:
-        chosen = {"subscribe": ",".join(self.names), "startingOffsets": self.starting_offsets}
+        chosen = {
+            "subscribe": ",".join(self.names),
+            "startingOffsets": self.starting_offsets,
+            # Cutting partitions into offset ranges keeps few or uneven ones from idling the cores.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         if self.batch_limit is not None:
             chosen["maxOffsetsPerTrigger"] = str(self.batch_limit)
         return chosen | self.connection()
@@ -143,8 +154,8 @@ class StoredTopics(Topics):
 
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         messages = messages.where(F.col("topic").isin(self.names))
-        if self.skipped is None:
-            return messages
-        is_new = F.col("end_offset").isNull() | (F.col("offset_no") > F.col("end_offset"))
-        joined = messages.join(self.skipped, ["topic", "partition_no"], "left")
-        return joined.where(is_new).select(*messages.columns)
+        if self.skipped is not None:
+            is_new = F.col("end_offset").isNull() | (F.col("offset_no") > F.col("end_offset"))
+            joined = messages.join(self.skipped, ["topic", "partition_no"], "left")
+            messages = joined.where(is_new).select(*messages.columns)
+        return in_offset_ranges(messages) if Folder(self.spark, self.path).is_small_file() else messages

@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 class Folder:
     """A path with the few file-system operations that DataFrame writers do not offer."""
@@ -35,6 +37,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._location)
 
+    def is_small_file(self) -> bool:
+        """Whether this is one file that Spark would cut into fewer splits than it has cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.is_file() and self._fs.getLength(self._location) < cores * _SMALLEST_SPLIT
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._location)
         return self
@@ -86,17 +93,20 @@ class Folder:
         draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield draft
-            draft.move_to(self / name)
+            self._publish(draft, name)
         except Exception:
             self._fs.delete(draft._location, True)
             raise
+
+    def _publish(self, draft: Folder, name: str) -> None:
+        draft.move_to(self / name)
         self._published.add(name)
 
-    def withdraw_except(self, kept: set[str]) -> None:
-        """Remove the entries that this very object published, except the named ones."""
-        for name in self._published - kept:
+    def withdraw(self, prefix: str, kept: set[str]) -> None:
+        """Remove entries that this very object published: those with the prefix, unless kept."""
+        for name in [name for name in self._published - kept if name.startswith(prefix)]:
             self._fs.delete((self / name)._location, True)
-        self._published &= kept
+            self._published.remove(name)
 
     def temporary(self, label: str) -> Folder:
         """A new subfolder that is removed when the Spark application ends."""

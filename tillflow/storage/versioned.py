@@ -103,7 +103,7 @@ class VersionedTable:
             version = Version(number, rows.schema.jsonValue(), homes, last_batch, self.buckets)
             draft.write_text(_NOTE, json.dumps(asdict(version)))
         self._recent.append(version)
-        self.folder.withdraw_except(_folders_of(self._recent))
+        self.folder.withdraw("version=", kept=_folders_of(self._recent))
 
     def merge(
         self,
