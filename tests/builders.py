@@ -107,7 +107,8 @@ def frame(spark: SparkSession, rows: Iterable[dict], table: str = "shop_events")
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -130,13 +131,16 @@ class Inbox:
 def awkward_events(seed: int, size: int, days: Sequence[str]) -> list[dict]:
     """Events crowded onto ties and bounds, with nulls, odd text, copies and one hot account."""
     choose = random.Random(seed).choice
-    types = [VIEW] * 8 + [CART_ADD] * 5 + [PURCHASE] * 6 + ["view", "Purchase", "purchase ", "", None]
-    categories = ["Café", "Café", "Café", " CAFÉ ", "Toys", "Toys", 'a"b\t\n', "😀", "", " ", None]
+    unknown_types = ["view", "Purchase", "purchase ", "", None]
+    types = [VIEW] * 8 + [CART_ADD] * 5 + [PURCHASE] * 6 + unknown_types
+    spellings = ["Café", "Café", "Café", " CAFÉ "]
+    categories = [*spellings, "Toys", "Toys", 'a"b\t\n', "😀", "", " ", None]
     places = [{"lat": -31.25, "lon": 10.0}, {"lat": -0.1, "lon": 180.0}, {"lat": 91.0, "lon": 0.0}]
 
     def instant() -> datetime:
         anchor = at(choose(["00:00", "10:00", "12:00", "23:40"]), choose(days))
-        return anchor + timedelta(minutes=choose([0, 0, 1, 10, 20, 30, 60])) + choose([-1, 0, 0, 1]) * TICK
+        later = timedelta(minutes=choose([0, 0, 1, 10, 20, 30, 60]))
+        return anchor + later + choose([-1, 0, 0, 1]) * TICK
 
     events = [
         event(
@@ -154,7 +158,8 @@ def awkward_events(seed: int, size: int, days: Sequence[str]) -> list[dict]:
         )
         for _ in range(size)
     ]
-    burst = [view(at("09:59:40", days[-1]) + timedelta(seconds=2 * n), user_id=77) for n in range(45)]
+    burst_start = at("09:59:40", days[-1])
+    burst = [view(burst_start + timedelta(seconds=2 * n), user_id=77) for n in range(45)]
     return events + burst + events[: size // 10] + events[:5] * 3
 
 
@@ -165,7 +170,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     shared = awkward_events(seed, 300, ["2025-03-29", "2025-03-30"])
     sent = shared[20:] + awkward_events(seed + 1, 900, ["2025-03-31", "2025-04-01", "2025-04-03"])
     sent += [purchase(at("00:00", "2000-01-01")), cart(at("23:59", "1969-12-31"), user_id=5)]
-    broken = [None, b"", b"ping", b"null", b'[{"user_id": 1}]', b'{"user_id": 1', b"\x8b\xfe", b"{}"]
+    broken = [None, b"", b"ping", b"null", b'[{"price": 1}]', b'{"price": 1', b"\x8b\xfe", b"{}"]
 
     def arrival(content: dict | bytes | None) -> datetime:
         first = at("00:00", "2025-03-29")

@@ -24,13 +24,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                db.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                db.read_parquet(str(files)).create_view(name)
         return db.sql(sql).to_arrow_table()
 
 
 def _in_utc(table: pa.Table) -> pa.Table:
     def plain(field: pa.Field) -> pa.Field:
-        return pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        is_instant = pa.types.is_timestamp(field.type)
+        return pa.field(field.name, pa.timestamp("us") if is_instant else field.type)
 
     return table.cast(pa.schema(map(plain, table.schema)))
 
@@ -67,7 +69,8 @@ def assert_rows(
 def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Two results agree in column names, types and rows."""
     left, right = (
-        _in_utc(side.toArrow() if isinstance(side, DataFrame) else side) for side in (result, expected)
+        _in_utc(side.toArrow() if isinstance(side, DataFrame) else side)
+        for side in (result, expected)
     )
     assert left.schema == right.schema, f"found\n{left.schema}\nexpected\n{right.schema}"
     assert_rows(left, rows_of(right))

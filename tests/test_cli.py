@@ -3,13 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.builders import at, cart, purchase, view, write_tables
 from tests.compare import assert_rows
 from tillflow.cli import main
 from tillflow.plans import catalog
+from tillflow.streaming.carts import OpenCarts
 from tillflow.streaming.intake import Archiving
 
+KAFKA_COLUMNS = ("partition", "offset", "timestamp", "value", "topic")
+
 
 def test_separate_commands_share_one_root(spark, tmp_path, root, capsys):
     events = [view("10:00", category="Toys"), cart("10:01"), purchase("10:02", price=8.0)]
@@ -38,9 +42,26 @@ def test_separate_commands_share_one_root(spark, tmp_path, root, capsys):
     assert capsys.readouterr().out.count('"event_type"') == 2
 
 
+def test_a_job_subscribes_to_the_named_broker(spark, root, inbox, monkeypatch):
+    # The connector is replaced by stored messages in its columns; the address is made up.
+    records = inbox.send(cart("10:00")).messages().toDF(*KAFKA_COLUMNS)
+    asked = {}
+
+    def load(_, **options):
+        asked.update(options)
+        return records
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    main(["job", "open_carts", "--root", root, "--broker", "broker.invalid:9092", "--once"])
+
+    assert (asked["format"], asked["kafka.bootstrap.servers"]) == ("kafka", "broker.invalid:9092")
+    assert OpenCarts(spark, root).read().count() == 1
+
+
 def test_a_query_takes_typed_options(spark, awkward_dir, root):
     query = "archive_date_range_sales"
-    main(["run", query, "first=2025-03-03", "last=2025-03-03", "--data", awkward_dir, "--out", root])
+    options = ["first=2025-03-03", "last=2025-03-03"]
+    main(["run", query, *options, "--data", awkward_dir, "--out", root])
     dates = spark.read.parquet(f"{root}/{query}").select("event_date").distinct()
     assert_rows(dates, [(date(2025, 3, 3),)])
     with pytest.raises(SystemExit, match="no option"):

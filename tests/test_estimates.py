@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import at, frame, view
 from tests.compare import assert_rows, rows_of, run_sql
-from tillflow.analytics.sketches import VisitorSummaries, heavy_products
+from tillflow.analytics.sketches import VisitorSummaries, audience_overlap, heavy_products
 from tillflow.plans import estimates, sql
 from tillflow.plans.stream_metrics import stream_active_users
 
@@ -21,6 +21,10 @@ def by_key(result, key_columns: int = 2) -> dict[tuple, tuple]:
     return {row[:key_columns]: row[key_columns:] for row in rows_of(result)}
 
 
+def event_counts(rows: dict[tuple, tuple]) -> dict[tuple, int]:
+    return {key: row[0] for key, row in rows.items()}
+
+
 def assert_near(errors_and_sizes: list[tuple[int, int]]) -> None:
     """Errors are within 5% or 2 in 95% of the rows, and within 15% or 4 in all."""
     assert all(abs(error) <= max(0.15 * size, 4) for error, size in errors_and_sizes)
@@ -30,13 +34,14 @@ def assert_near(errors_and_sizes: list[tuple[int, int]]) -> None:
 
 def test_rolling_visitors(spark, data_dir):
     counted = f"""WITH {sql.HISTORY},
-    visits AS (SELECT store_id, event_ts::DATE AS d, user_id, count(*) AS n FROM history GROUP BY ALL)
+    visits AS (
+        SELECT store_id, event_ts::DATE AS d, user_id, count(*) AS n FROM history GROUP BY ALL)
     SELECT store_id, d + later::INT AS event_date, sum(n) FILTER (later = 0)::BIGINT AS events,
            count(DISTINCT user_id) FILTER (later = 0), count(DISTINCT user_id)
     FROM (SELECT *, unnest(range(7)) AS later FROM visits) GROUP BY ALL HAVING events > 0"""
     exact = by_key(run_sql(data_dir, counted))
     found = by_key(estimates.approx_rolling_visitors(spark, data_dir))
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    assert event_counts(found) == event_counts(exact)
     for column in (1, 2):
         assert_near([(found[key][column] - row[column], row[column]) for key, row in exact.items()])
 
@@ -56,7 +61,7 @@ def test_active_users(spark, data_dir):
     SELECT date_trunc('hour', event_ts), event_type, count(*), count(DISTINCT user_id)
     FROM sent WHERE {sql.IS_SHOP_TYPE} GROUP BY ALL"""
     exact, found = by_key(run_sql(data_dir, counted)), by_key(stream_active_users(spark, data_dir))
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    assert event_counts(found) == event_counts(exact)
     assert_near([(found[key][1] - users, users) for key, (_, users) in exact.items()])
 
 
@@ -72,6 +77,14 @@ def test_audience_overlap(spark, data_dir):
         assert_near([(found[pair][column] - row[column], row[0]) for pair, row in exact.items()])
 
 
+def test_estimates_do_not_depend_on_repeats_or_row_order(spark):
+    views = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "id % 20000 AS user_id", "string(id % 7) AS category", "'page_view' AS event_type"
+    )
+    reordered = views.union(views).repartition(13)
+    assert_rows(audience_overlap(reordered), rows_of(audience_overlap(views)))
+
+
 def test_ticket_quantiles(spark, data_dir):
     listed = f"""WITH {sql.HISTORY} SELECT category, list(price ORDER BY price) FROM history
     WHERE event_type = 'purchase' AND price IS NOT NULL GROUP BY ALL"""
@@ -99,7 +112,7 @@ def assert_heavy(result, views: dict[int, int]) -> None:
 
 def test_heavy_products(spark, data_dir):
     counted = f"WITH {sql.HISTORY} {sql.view_counts('history', 'product_id')}"
-    views = {product: n for product, n in rows_of(run_sql(data_dir, counted)) if product is not None}
+    views = dict(rows_of(run_sql(data_dir, f"{counted} HAVING product_id IS NOT NULL")))
     assert_heavy(estimates.approx_heavy_products(spark, data_dir), views)
 
 

@@ -8,9 +8,9 @@ import pytest
 
 from tests.builders import at, frame, message, purchase, utc, view
 from tests.compare import assert_rows, rows_of
+from tillflow.analytics.quality import field_drift, rejected_messages
 from tillflow.events import EVENT_FIELDS, PURCHASE
 from tillflow.messages import decode, valid_events
-from tillflow.analytics.quality import field_drift, rejected_messages
 from tillflow.plans.events import publish_events
 from tillflow.sources.topics import BrokerTopics, StoredTopics, from_kafka_records, to_kafka_records
 
@@ -94,7 +94,8 @@ def test_anything_but_one_complete_object_nulls_all_fields(spark):
 def test_fields_follow_the_declared_schema(spark):
     decoded = decode(messages_of(spark, FIELDS_BY_PAYLOAD))
     expected = [
-        (payload, True, *map(fields.get, EVENT_FIELDS)) for payload, fields in FIELDS_BY_PAYLOAD.items()
+        (payload, True, *map(fields.get, EVENT_FIELDS))
+        for payload, fields in FIELDS_BY_PAYLOAD.items()
     ]
     assert_rows(decoded.select("payload", "is_object", *EVENT_FIELDS), expected, tolerance=0)
 

@@ -41,7 +41,8 @@ def test_cart_model_ranks_and_is_calibrated(spark, sample_dir, root, past):
     labelled = f"""WITH {sql.HISTORY}
     SELECT user_id, product_id, event_ts AS cart_ts,
            {sql.followed_by("history", "purchase", "cart")} AS converted
-    FROM history cart WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL AND NOT {IS_PAST}"""
+    FROM history cart
+    WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL AND NOT {IS_PAST}"""
     assert_same(scored.drop_columns("probability"), run_sql(sample_dir, labelled))
     area = area_under_roc(scored["probability"], scored["converted"])
     assert area >= 0.57
@@ -49,7 +50,8 @@ def test_cart_model_ranks_and_is_calibrated(spark, sample_dir, root, past):
     saved = load_figures(spark, f"{root}/cart_model")
     assert saved["area_under_roc"] == pytest.approx(area, abs=0.005)
 
-    unseen = frame(spark, [cart("10:00"), cart("10:00", price=1e12, store_type="blimp", category="")])
+    strange = cart("10:00", price=1e12, store_type="blimp", category="")
+    unseen = frame(spark, [cart("10:00"), strange])
     loaded = CartConversionModel.load(spark, f"{root}/cart_model")
     blind = CartConversionModel.learn(past, HELD_OUT_FROM)
     chances = rows_of(blind.score(unseen).select("probability"))

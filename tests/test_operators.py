@@ -43,7 +43,7 @@ def test_running_totals_carry_across_ranges(spark, skewed_values):
         totals = sum(before), sum(v for _, v in values), max(before, default=None)
         expected.append((group, number, value, value, *totals))
 
-    rows = table(spark, skewed_values, "group", "number", "value").withColumn("peak", F.col("value"))
+    rows = table(spark, skewed_values, "group", "number", "value").selectExpr("*", "value AS peak")
     with settings(spark, UNMERGED_PARTITIONS):
         result = running_totals(rows, [F.desc("number")], ["group"], ["value"], ["peak"])
         assert_rows(result, expected)
@@ -53,7 +53,8 @@ def test_quantiles_are_exact_across_ranges(spark, skewed_values):
     expected = []
     for group in {row[0] for row in skewed_values}:
         values = sorted(v for g, _, v in skewed_values if g == group)
-        expected.append((group, values[(len(values) - 1) // 2], values[(len(values) * 9 - 1) // 10]))
+        size = len(values)
+        expected.append((group, values[(size - 1) // 2], values[(size * 9 - 1) // 10]))
 
     rows = table(spark, [*skewed_values, ("a", 0, None)], "group", "number", "value")
     with settings(spark, UNMERGED_PARTITIONS):
@@ -79,7 +80,7 @@ def memberships_of(spark, groups):
 
 
 @pytest.mark.parametrize(
-    "rule", [Overlap(2), Overlap(2, Fraction(1, 10)), Overlap(1, Fraction(2, 5), min_size=5)], ids=str
+    "rule", [Overlap(2), Overlap(2, Fraction(1, 10)), Overlap(1, Fraction(2, 5), min_size=5)]
 )
 def test_overlap_is_exact_with_giant_groups(spark, rule):
     giants = [(size, 300) for size in (290, 270, 150, 150, 90, 60, 45, 40, 33)]
@@ -94,7 +95,8 @@ def test_overlap_is_exact_with_giant_groups(spark, rule):
         and Fraction(count, sizes[a] + sizes[b] - count) >= rule.min_similarity
     ]
     assert expected
-    assert_rows(overlapping_pairs(memberships_of(spark, groups), ["group"], "product", rule), expected)
+    pairs = overlapping_pairs(memberships_of(spark, groups), ["group"], "product", rule)
+    assert_rows(pairs, expected)
 
 
 def test_a_group_that_holds_everything_is_never_paired(spark):
@@ -102,7 +104,8 @@ def test_a_group_that_holds_everything_is_never_paired(spark):
     couples = items.withColumn("group", F.floor(F.col("product") / 2))
     memberships = couples.unionByName(items.withColumn("group", F.lit(-1)))
     pairs = overlapping_pairs(memberships, ["group"], "product", Overlap(2))
-    assert_rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "shared").count(), [(1, 2, 100_000)])
+    kinds = pairs.groupBy(F.col("item_b") - F.col("item_a"), "shared")
+    assert_rows(kinds.count(), [(1, 2, 100_000)])
 
 
 def test_itemsets_match_brute_force(spark):
@@ -112,7 +115,8 @@ def test_itemsets_match_brute_force(spark):
         found for items in groups for size in (2, 3, 4) for found in combinations(items, size)
     )
     expected = [(list(items), count) for items, count in counts.items() if count >= 3]
-    assert_rows(frequent_itemsets(memberships_of(spark, groups), ["group"], "product", 3, 4), expected)
+    itemsets = frequent_itemsets(memberships_of(spark, groups), ["group"], "product", 3, 4)
+    assert_rows(itemsets, expected)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -136,6 +140,6 @@ def test_fixed_point_solves_a_system_that_iteration_barely_moves(spark):
 
 
 @pytest.mark.parametrize(("size", "long_visit"), [(50, 2), (3, 6)])
-def test_journeys_of_long_visits_are_spelled_out_when_they_place(spark, awkward_dir, size, long_visit):
+def test_long_journeys_are_spelled_out_when_they_place(spark, awkward_dir, size, long_visit):
     journeys = common_journeys(history(spark, awkward_dir), size, long_visit=long_visit)
     assert_same(journeys, run_sql(awkward_dir, f"FROM ({SESSION_PATHS_SQL}) WHERE place <= {size}"))

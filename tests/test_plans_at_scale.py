@@ -51,6 +51,6 @@ def test_a_lookup_between_aggregations_splits_a_hot_key(spark, capsys):
 
 def test_a_crowded_key_forms_no_pairs(spark):
     # Pairing these events, which share a key and a second, would take 10 ** 12 comparisons.
-    crowd = spark.range(1_000_000).select(F.lit(1).alias("key"), F.timestamp_micros("id").alias("event_ts"))
+    crowd = spark.range(1_000_000).selectExpr("1 AS key", "timestamp_micros(id) AS event_ts")
     flagged = flag_followed(crowd, crowd, ["key"], timedelta(minutes=20), "followed")
     assert flagged.where("followed").count() == 1_000_000

@@ -11,13 +11,13 @@ from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tillflow.events import as_decoded
 from tillflow.maintenance.archives import RowCountMismatch, compact, merge_new_events
 from tillflow.maintenance.backfill import rebuild_conversions, rebuild_sales
-from tillflow.maintenance.current_values import CurrentValues
 from tillflow.maintenance.late_sales import LateSalesRepair
 from tillflow.messages import valid_events
 from tillflow.plans import sql
 from tillflow.plans.maintenance import compact_daily_archive
 from tillflow.storage import scratch, versioned
 from tillflow.storage.archives import Archives
+from tillflow.storage.current_values import CurrentValues
 from tillflow.storage.folder import Folder
 from tillflow.storage.versioned import KeyedTable, VersionedTable
 from tillflow.streaming.intake import Archiving
@@ -33,7 +33,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     table = VersionedTable(spark, root)
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull()))
+        table.replace(spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"))
     assert_rows(table.read(), [(0,), (1,)])
 
 
@@ -83,7 +83,8 @@ def test_scratch_space_on_a_cluster_must_be_named(spark, monkeypatch):
 
 
 def test_a_backfill_replaces_covered_dates_and_keeps_the_others(spark, root):
-    rebuild_sales(frame(spark, [purchase(day, price=1) for day in (MONDAY, TUESDAY, WEDNESDAY)]), root)
+    first_run = [purchase(day, price=1) for day in (MONDAY, TUESDAY, WEDNESDAY)]
+    rebuild_sales(frame(spark, first_run), root)
     table = rebuild_sales(frame(spark, [purchase(TUESDAY, price=7), view(WEDNESDAY)]), root)
     assert_rows(table.read().select("window_start", "total_sales"), [(MONDAY, 1.0), (TUESDAY, 7.0)])
 
@@ -98,9 +99,11 @@ def test_a_second_backfill_adds_no_pairs(spark, root):
 
 def test_late_sales_are_repaired_once(spark, root):
     arrivals = [("10:00:59", "10:02:59", 1), ("10:00", "10:03", 2), ("11:00", "12:00", None)]
-    messages = [message(purchase(ts, price=price), broker_ts=at(came)) for ts, came, price in arrivals]
+    messages = [message(purchase(TUESDAY))] + [
+        message(purchase(ts, price=price), broker_ts=at(came)) for ts, came, price in arrivals
+    ]
     sales = LateSalesRepair(spark, root)
-    sales.record(valid_events(frame(spark, [*messages, message(purchase(TUESDAY))], "topic_messages")))
+    sales.record(valid_events(frame(spark, messages, "topic_messages")))
     untouched = (TUESDAY, None, 1, 0, "unchanged")
     assert_rows(sales.read(), [(at("10:00"), 1.0, 1, 0, "unchanged"), untouched])
     for _ in range(2):
@@ -114,7 +117,7 @@ def test_current_values_skip_an_instalment_that_was_applied(spark, root):
     versions = [(1, "a", 9.0), (1, "a", 9.5), (1, "b", 2.0), (4, "a", None), (4, "c", 3.0)]
     log = frame(
         spark,
-        [{"batch_id": batch, "user_id": user, "avg_ticket": mean} for batch, user, mean in versions],
+        [dict(zip(("batch_id", "user_id", "avg_ticket"), version)) for version in versions],
         "avg_ticket_log",
     )
     current = CurrentValues(spark, root, ["user_id"], ["avg_ticket"])
@@ -137,7 +140,8 @@ def test_merging_adds_new_events_once_and_leaves_other_dates(spark, root, inbox)
 
 def test_a_range_of_dates_opens_no_other_files(spark, root):
     archives = Archives(spark, root)
-    archives.append(as_decoded(frame(spark, [*map(purchase, (MONDAY, TUESDAY, WEDNESDAY)), view(TUESDAY)])))
+    events = [*map(purchase, (MONDAY, TUESDAY, WEDNESDAY)), view(TUESDAY)]
+    archives.append(as_decoded(frame(spark, events)))
     for file in files_in(root) - files_in(root, "archive=orders/event_date=2025-03-11"):
         file.write_text("made-up damage, which fails any reader of this file")
     day = date(2025, 3, 11)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import TICK, at, cart, frame, purchase, utc, view
 from tests.compare import assert_rows, rows_of, run_sql
+from tillflow import session
 from tillflow.analytics.metrics import view_counts
+from tillflow.events import as_decoded
 from tillflow.plans import sql, stream_carts
-from tillflow.streaming import job as job_module
 from tillflow.streaming.activity import SilentStores, UserSessions
 from tillflow.streaming.application import ShopApplication
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, OpenCarts
@@ -61,7 +62,7 @@ def test_only_an_allowance_closes_product_minutes(spark, root, inbox, lateness,
 
 
 def test_on_a_cluster_state_lives_in_rocksdb_and_carries_over(spark, root, inbox, monkeypatch):
-    monkeypatch.setattr(job_module, "is_local", lambda _: False)
+    monkeypatch.setattr(session, "is_local", lambda _: False)
     job = MeanTickets(spark, root).run(inbox.send(purchase("10:00", price=30), purchase("10:00")))
     progress = last_progress(job, inbox.send(purchase("09:00", price=10)))
 
@@ -72,6 +73,15 @@ def test_on_a_cluster_state_lives_in_rocksdb_and_carries_over(spark, root, inbox
     assert_rows(job.read(), [("1", 20.0)])
 
 
+def test_a_folded_changelog_is_read_without_its_old_batches(spark, root, inbox):
+    job = MeanTickets(spark, root)
+    job.run(inbox.send(purchase("10:00", price=30), purchase("10:00", user_id=2, price=5))).fold()
+    for file in Path(job.path).glob("batch_id=0/*.parquet"):
+        file.write_text("made-up damage, which fails any reader of this file")
+    job.run(inbox.send(purchase("11:00", price=10)))
+    assert_rows(job.read(), [("1", 20.0), ("2", 5.0)])
+
+
 def test_a_product_outside_the_ranking_keeps_its_count(spark, root, inbox):
     def views(*products):
         return inbox.send(*(view("10:00", product_id=product) for product in products))
@@ -95,6 +105,18 @@ def test_conversions_match_in_either_order_and_forget_old_events(spark, root, in
     assert progress.stateOperators[0].numRowsTotal == 3
 
 
+def test_a_busy_key_is_shared_by_several_tasks_and_keeps_its_salt(spark, root, inbox):
+    carts = [cart("10:00")] * 3000 + [cart("10:00", user_id=2)]
+    job = CartConversions(spark, root).expect(as_decoded(frame(spark, carts)))
+    job.run(inbox.send(*carts))
+    job.expect(as_decoded(frame(spark, carts[:300])))
+    job.run(inbox.send(purchase("10:01"), purchase("10:01", user_id=2)))
+
+    pairs = job.read().groupBy("user_id")
+    in_many_files = F.count_distinct("_metadata.file_name") > 2
+    assert_rows(pairs.agg(F.count("*"), in_many_files), [("1", 3000, True), ("2", 1, False)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_replayed_conversions_lack_only_pairs_with_a_late_event(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -134,7 +156,8 @@ def test_the_end_of_a_paced_input_comes_after_its_last_batch(spark, root, inbox)
     for time in ("10:00", "10:30", "11:01"):
         inbox.send(view(time))
     sessions = UserSessions(spark, root).finish(replace(inbox.topics, batch_limit=1)).read()
-    assert_rows(sessions.select("session_start", "event_count"), [(at("10:00"), 2), (at("11:01"), 1)])
+    expected = [(at("10:00"), 2), (at("11:01"), 1)]
+    assert_rows(sessions.select("session_start", "event_count"), expected)
 
 
 def test_open_carts_are_inserted_updated_and_deleted(spark, root, inbox):
@@ -182,7 +205,7 @@ def test_one_failing_output_stops_the_others(spark, root, inbox):
         name = "failing"
 
         def results(self, source):
-            return source.events().select(F.raise_error("made-up failure").cast("string").alias("x"))
+            return source.events().selectExpr("string(raise_error('made-up failure')) AS never")
 
     application = ShopApplication(spark, root, console=None, extra_jobs=[Failing(spark, root)])
     with pytest.raises(StreamingQueryException, match="made-up failure"):

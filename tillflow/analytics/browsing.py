@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.events import (
@@ -14,6 +14,7 @@ from tillflow.events import (
     has_product,
     is_type,
 )
+from tillflow.functions.aggregates import sum_if
 from tillflow.operators.graph import fixed_point
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import with_next
@@ -33,14 +34,17 @@ def product_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     ).agg(F.count("*").alias("moves"))
 
 
-def browse_rank(events: DataFrame, damping: float = 0.85, gap: timedelta = SESSION_GAP) -> DataFrame:
+def browse_rank(
+    events: DataFrame, damping: float = 0.85, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """The weighted PageRank of every viewed product in the graph of consecutive views."""
     moves = materialize(product_moves(events, gap))
     links = moves.where(F.col("dst").isNotNull())
     outgoing = F.when(F.col("dst").isNotNull(), F.col("moves")).alias("out_weight")
+    incoming = links.select(F.col("dst").alias("node"), F.col("moves").alias("in_weight"))
     products = (
         moves.select(F.col("src").alias("node"), outgoing)
-        .unionByName(links.select("dst", "moves").toDF("node", "in_weight"), allowMissingColumns=True)
+        .unionByName(incoming, allowMissingColumns=True)
         .groupBy("node")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")))
     )
@@ -81,16 +85,13 @@ def purchase_chances(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
         .agg(F.sum("n").alias("n"))
     )
 
-    def moves_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
     # Staying in a state only delays the outcome, so chances are shares of the moves that exit it.
     buys = F.col("target.step") == _BUYING_STEP
     exits = ~F.col("target").eqNullSafe(F.col("node"))
     states = moves.groupBy("node").agg(
         F.sum("n").alias("moves"),
-        moves_if(exits).alias("exits"),
-        (moves_if(buys) / moves_if(exits)).alias("base"),
+        sum_if(exits, F.col("n")).alias("exits"),
+        (sum_if(buys, F.col("n")) / sum_if(exits, F.col("n"))).alias("base"),
     )
     links = lookup(moves.where(exits & ~buys), states, ["node"]).select(
         F.col("target").alias("src"),

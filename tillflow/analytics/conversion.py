@@ -15,6 +15,7 @@ from tillflow.events import (
     has_product,
     is_type,
 )
+from tillflow.functions.aggregates import sum_if
 from tillflow.functions.time import WEEK, seconds_between, shifted
 from tillflow.operators.running import MEDIAN, quantile_of_ranks, value_ranks
 from tillflow.operators.timeline import as_of_join, flag_followed
@@ -87,8 +88,8 @@ def purchase_delays(events: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.sum("n").alias("total_orders"),
-            F.sum(F.when(F.col("matched"), F.col("n")).otherwise(0)).alias("with_cart"),
-            F.sum(F.when(quick, F.col("n")).otherwise(0)).alias("within_20_min"),
+            sum_if(F.col("matched"), F.col("n")).alias("with_cart"),
+            sum_if(quick, F.col("n")).alias("within_20_min"),
             quantile_of_ranks("delay", MEDIAN).alias("median_delay"),
             quantile_of_ranks("delay", Fraction(9, 10)).alias("p90_delay"),
         )

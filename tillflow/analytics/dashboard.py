@@ -1,8 +1,5 @@
 """The dashboard's datasets, from what the streaming jobs have stored."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +37,3 @@ def figure(item: Column, n: Column | None = None, amount: Column | None = None)
         F.lit(n).cast("bigint").alias("n"),
         F.lit(amount).cast("double").alias("amount"),
     ]
-
-
-def stacked(datasets: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Datasets of one layout as a single table, with their names in a leading column."""
-    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in datasets.items())
-    return reduce(DataFrame.unionByName, named)

@@ -42,7 +42,8 @@ def product_sales_by_window(
 
 def mean_tickets(events: DataFrame) -> DataFrame:
     """Each buyer's mean purchase price over all time."""
-    return events.where(is_type(PURCHASE)).groupBy("user_id").agg(F.avg("price").alias("avg_ticket"))
+    purchases = events.where(is_type(PURCHASE))
+    return purchases.groupBy("user_id").agg(F.avg("price").alias("avg_ticket"))
 
 
 def view_counts(events: DataFrame, by: str) -> DataFrame:
@@ -66,11 +67,15 @@ def cart_purchase_pairs(
     purchases: DataFrame,
     horizon: timedelta = CONVERSION_HORIZON,
     lateness: timedelta = BEHAVIOUR_LATENESS,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
-    """Every cart add paired with every purchase of its user and product within the horizon."""
+    """Every cart add paired with every purchase of its user and product within the horizon.
+
+    ``lateness`` and the ``busy`` keys to salt only concern streams.
+    """
     carts, purchases = carts.where(has_product()), purchases.where(has_product())
     if carts.isStreaming:
-        pairs = stream_interval_pairs(carts, purchases, CART_KEYS, horizon, lateness)
+        pairs = stream_interval_pairs(carts, purchases, CART_KEYS, horizon, lateness, busy)
     else:
         pairs = interval_pairs(carts, purchases, CART_KEYS, horizon)
     return pairs.withColumnsRenamed({"first_ts": "cart_ts", "second_ts": "purchase_ts"})

@@ -63,13 +63,14 @@ def price_periods(events: DataFrame) -> DataFrame:
             "days_left": F.count("*").over(all_days) - F.row_number().over(in_order) + 1,
         }
     ).where(~F.col("price").eqNullSafe(F.col("previous_price")))
+    days_seen = F.col("days_left") - F.lead("days_left", 1, 0).over(in_order)
     return changes.select(
         "product_id",
         F.col("event_date").alias("valid_from"),
         F.lead("event_date").over(in_order).alias("valid_to"),
         "price",
         "previous_price",
-        (F.col("days_left") - F.lead("days_left", 1, 0).over(in_order)).cast("int").alias("days_seen"),
+        days_seen.cast("int").alias("days_seen"),
     )
 
 
@@ -83,7 +84,9 @@ def price_response_lines(
     views = _priced(events.where(is_type(VIEW))).select(*CART_KEYS, "category", "price", "event_ts")
     carts = events.where(is_type(CART_ADD) & has_product())
     observations = lookup(
-        flag_followed(views, carts, CART_KEYS, horizon, "added"), usual_prices(views), ["product_id"]
+        flag_followed(views, carts, CART_KEYS, horizon, "added"),
+        usual_prices(views),
+        ["product_id"],
     ).select(
         "category",
         F.log(F.col("price") / F.col("usual_price")).alias("x"),

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.events import EVENT_FIELDS, PURCHASE, SHOP_TYPES, is_type, is_valid, with_event_date
-from tillflow.functions.json import field_types
+from tillflow.functions.aggregates import sum_if
+from tillflow.functions.json import computed_once, field_types
 from tillflow.functions.time import MINUTE, floor_time, seconds_between, shifted
 from tillflow.messages import PAYLOAD_FIELDS, POSITION, decode, payload_text, topic_for
 from tillflow.operators.running import MEDIAN, quantile_of_ranks, running_totals, value_ranks
 
-# Offsets are compared inside blocks of 2 ** 16, and then from block to block.
-_OFFSET_BLOCK_BITS = 16
+_PARTITION = ["topic", "partition_no"]
 
 
 def store_quality(shop_events: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def store_quality(shop_events: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(
             F.sum(copies).alias("event_count"),
-            *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+            *(sum_if(fault, copies).alias(name) for name, fault in faults.items()),
             F.sum(copies - 1).alias("repeats"),
         )
     )
@@ -99,49 +99,59 @@ def routing_audit(topic_events: DataFrame) -> DataFrame:
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """The missing offsets and the load of each topic partition."""
-
-    def merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-        previous = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
-        return (
-            ranges.withColumn("gap", F.zeroifnull(F.col("first_offset") - previous - 1))
-            .groupBy(*keys)
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.min("first_offset").alias("first_offset"),
-                F.max("last_offset").alias("last_offset"),
-                (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gaps"),
-                F.sum(F.col("missing_offsets") + F.col("gap")).alias("missing_offsets"),
-                F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
-                F.sum("payload_bytes").alias("payload_bytes"),
-            )
-        )
+    """The missing offsets and the load of each topic partition.
 
-    partition = ["topic", "partition_no"]
-    singles = messages.withColumns(
-        {
-            "block": F.shiftright("offset_no", _OFFSET_BLOCK_BITS),
-            "messages": F.lit(1),
-            "payload_bytes": F.zeroifnull(F.length("payload")),
-            **dict.fromkeys(("first_offset", "last_offset"), F.col("offset_no")),
-            **dict.fromkeys(("gaps", "missing_offsets", "longest_gap"), F.lit(0)),
-        }
-    )
-    partitions = merge_ranges(merge_ranges(singles, [*partition, "block"]), partition)
+    Offsets are packed into 64-bit words before the shuffle. Words are then merged within blocks of
+    a million offsets, and blocks within their partition, so no task sorts a whole partition.
+    """
+    words = _offset_words(messages).withColumn("block", F.shiftright("first_offset", 20))
+    blocks = _merge_offset_ranges(words, [*_PARTITION, "block"])
+    partitions = _merge_offset_ranges(blocks, _PARTITION)
     in_topic = F.sum("messages").over(Window.partitionBy("topic"))
     return partitions.withColumn("topic_share", F.col("messages") / in_topic)
 
 
+def _offset_words(messages: DataFrame) -> DataFrame:
+    words = messages.groupBy(*_PARTITION, F.shiftright("offset_no", 6)).agg(
+        F.count("*").alias("messages"),
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        F.expr("bit_or(shiftleft(1L, offset_no & 63))").alias("present"),
+        F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
+    )
+    holes = F.regexp_extract_all(F.btrim(F.bin("present"), F.lit("0")), F.lit("(0+)"))
+    return words.withColumns({"gaps": F.size(holes), "longest_gap": F.length(F.array_max(holes))})
+
+
+def _merge_offset_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    previous = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
+    first, last, messages = F.min("first_offset"), F.max("last_offset"), F.sum("messages")
+    return (
+        ranges.withColumn("gap", F.zeroifnull(F.col("first_offset") - previous - 1))
+        .groupBy(*keys)
+        .agg(
+            messages.alias("messages"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gaps"),
+            (last - first + 1 - messages).alias("missing_offsets"),
+            F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+        )
+    )
+
+
 def field_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that senders use. A repeated name has its last value."""
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    text = F.col("text")
+    layout = F.struct(F.json_object_keys(text).alias("names"), field_types(text).alias("types"))
     # Senders use few layouts, so messages are counted per layout before fields are listed.
     layouts = (
-        messages.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("broker_ts")))
-        .groupBy(
-            F.json_object_keys(payload_text()).alias("names"),
-            field_types(payload_text()).alias("types"),
-        )
+        messages.select(payload_text(), "broker_ts", "broker_ts")
+        .toDF("text", "first_seen", "last_seen")
+        .select("*", computed_once(layout))
+        .groupBy("names", "types")
         .agg(F.count("*").alias("messages"), *seen)
     )
     from_end = F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
@@ -157,20 +167,16 @@ def field_drift(messages: DataFrame) -> DataFrame:
 
 def arrival_delays(topic_events: DataFrame) -> DataFrame:
     """Per store, the seconds from event to broker: how many are early or late, and quantiles."""
-    delay = F.col("delay")
-
-    def messages_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    delays = topic_events.select("store_id", seconds_between("event_ts", "broker_ts").alias("delay"))
+    delay, messages = F.col("delay"), F.col("n")
+    delays = topic_events.withColumn("delay", seconds_between("event_ts", "broker_ts"))
     return (
         value_ranks(delays, "delay", ["store_id"])
         .groupBy("store_id")
         .agg(
-            F.sum("n").alias("messages"),
-            messages_if(delay < -1).alias("ahead"),
-            messages_if(delay > 2 * 60).alias("over_2_min"),
-            messages_if(delay > 30 * 60).alias("over_30_min"),
+            F.sum(messages).alias("messages"),
+            sum_if(delay < -1, messages).alias("ahead"),
+            sum_if(delay > 2 * 60, messages).alias("over_2_min"),
+            sum_if(delay > 30 * 60, messages).alias("over_30_min"),
             quantile_of_ranks("delay", MEDIAN).alias("median_delay"),
             quantile_of_ranks("delay", Fraction(99, 100)).alias("p99_delay"),
             F.max(delay).alias("max_delay"),

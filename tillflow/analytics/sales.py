@@ -13,6 +13,7 @@ from tillflow.events import (
     type_counts,
     with_event_date,
 )
+from tillflow.functions.aggregates import sums
 from tillflow.functions.time import (
     DAY,
     MINUTE,
@@ -30,10 +31,6 @@ _PLACES = ("province", "city", "store_id")
 _SMALLEST_BASE = 0.005
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _price_totals() -> list[Column]:
     """Partial aggregates from which sums and means of purchase prices can be rolled up."""
     price = purchase_price()
@@ -57,7 +54,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
         user_days.withColumn("is_new_buyer", first_purchase == F.col("event_date"))
         .groupBy("event_date")
         .agg(
-            *_sums("views_count", "carts", "total_orders", "total_sales"),
+            *sums("views_count", "carts", "total_orders", "total_sales"),
             _mean_ticket(),
             F.count("*").alias("visitors"),
             F.count_if(bought).alias("buyers"),
@@ -141,7 +138,7 @@ def geography_rollup(events: DataFrame) -> DataFrame:
     totals = buyers.rollup(*_PLACES).agg(
         grain.alias("grain"),
         F.count_distinct("user_id").alias("buyers"),
-        *_sums("total_orders", "total_sales"),
+        *sums("total_orders", "total_sales"),
         _mean_ticket(),
     )
     return totals.select("grain", *_PLACES, "total_orders", "buyers", "total_sales", "avg_ticket")
@@ -161,10 +158,10 @@ def map_grid(events: DataFrame, cells_per_degree: int = 4) -> DataFrame:
         .agg(F.count("*").alias("total_orders"), F.sum("price").alias("total_sales"))
     )
     return buyers.groupBy("cell_lat", "cell_lon").agg(
-        *_sums("total_orders"),
+        *sums("total_orders"),
         F.count_distinct("user_id").alias("buyers"),
         F.count_distinct("store_id").alias("stores"),
-        *_sums("total_sales"),
+        *sums("total_sales"),
     )
 
 
@@ -178,9 +175,10 @@ def category_growth(events: DataFrame) -> DataFrame:
     weeks = (
         spellings.withColumn("category", clean_label(F.col("category")))
         .groupBy("category", "week_start")
-        .agg(*_sums("views_count", "total_orders", "total_sales"))
+        .agg(*sums("views_count", "total_orders", "total_sales"))
     )
-    week_before = Window.partitionBy("category").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("category").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     previous = F.col("previous_sales")
     return weeks.withColumn("previous_sales", F.max("total_sales").over(week_before)).withColumn(
         "sales_ratio", F.when(previous >= _SMALLEST_BASE, F.col("total_sales") / previous)

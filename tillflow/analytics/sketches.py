@@ -22,6 +22,15 @@ def user_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
 
 
+def estimated_users(sketch: Column | str) -> Column:
+    """A sketch's estimate, which depends only on the set of users.
+
+    A sketch that was never merged prefers an estimator that depends on the order of its rows.
+    Merging it with itself rules that out.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 class VisitorSummaries:
     """One stored user sketch per store and date, from which any range of dates is answered."""
 
@@ -39,20 +48,22 @@ class VisitorSummaries:
     def visitors_between(self, first: date, last: date) -> DataFrame:
         """Each store's distinct ``visitors`` over a range of dates, both ends included."""
         dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-        visitors = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("visitors")
+        visitors = estimated_users(F.hll_union_agg("users")).alias("visitors")
         return self.table.read(dates).groupBy("store_id").agg(visitors)
 
     def rolling_visitors(self, days: int = 7) -> DataFrame:
         """Each store's distinct visitors on every date, and over the days that end with it."""
         recent = (
-            Window.partitionBy("store_id").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
+            Window.partitionBy("store_id")
+            .orderBy(F.unix_date("event_date"))
+            .rangeBetween(1 - days, 0)
         )
         return self.table.read().select(
             "store_id",
             "event_date",
             "event_count",
-            F.hll_sketch_estimate("users").alias("visitors_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("users").over(recent)).alias("visitors_week"),
+            estimated_users("users").alias("visitors_day"),
+            estimated_users(F.hll_union_agg("users").over(recent)).alias("visitors_week"),
         )
 
 
@@ -93,7 +104,7 @@ def heavy_products(events: DataFrame, share: float = 0.005, error: float = 0.000
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_views")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_views")
         .toDF("product_id", "estimated_views", "total_views")
         .where(F.col("estimated_views") >= F.col("total_views") * (share - error))
     )
@@ -109,7 +120,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         events.where(is_type(VIEW) & F.col("category").isNotNull())
         .groupBy("category")
         .agg(user_sketch().alias("sketch"))
-        .withColumn("users", F.hll_sketch_estimate("sketch"))
+        .withColumn("users", estimated_users("sketch"))
     )
     audiences = audiences.withColumn("categories", F.lit(audiences.count()))
 
@@ -121,10 +132,13 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     pairs = (
         striped_join(side("a"), side("b"), [], "categories")
         .where(F.col("category_a") < F.col("category_b"))
-        .withColumn("union", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
+        .withColumn("union", estimated_users(F.hll_union("sketch_a", "sketch_b")))
     )
     summed = F.col("users_a") + F.col("users_b")
     either = F.least(F.greatest("union", "users_a", "users_b"), summed)
     return pairs.select(
-        "category_a", "category_b", either.alias("either_users"), (summed - either).alias("both_users")
+        "category_a",
+        "category_b",
+        either.alias("either_users"),
+        (summed - either).alias("both_users"),
     )

@@ -15,15 +15,34 @@ from tillflow.plans import catalog
 from tillflow.session import build_session
 from tillflow.sources.tables import SHOP_EVENT_SCHEMA
 from tillflow.sources.topics import BrokerTopics, StoredTopics, Topics
+from tillflow.streaming.activity import SilentStores, UserSessions
 from tillflow.streaming.application import SALES_FEED, ShopApplication
-from tillflow.streaming.carts import CartConversions
+from tillflow.streaming.carts import AbandonedCarts, CartConversions, OpenCarts
 from tillflow.streaming.console import ConsoleFeed
-from tillflow.streaming.intake import Archiving
+from tillflow.streaming.intake import Archiving, Deduplication, Quarantine
 from tillflow.streaming.job import supervise
-from tillflow.streaming.metrics import ProductSalesPerMinute
+from tillflow.streaming.metrics import ActiveUsers, ProductSalesPerMinute
+from tillflow.streaming.rankings import TrendingProducts
 
 _MEGABYTE = 1024 * 1024
 
+# The jobs outside the main application that need nothing but the topics.
+_JOBS = {
+    kind.name: kind
+    for kind in (
+        AbandonedCarts,
+        ActiveUsers,
+        CartConversions,
+        Deduplication,
+        OpenCarts,
+        ProductSalesPerMinute,
+        Quarantine,
+        SilentStores,
+        TrendingProducts,
+        UserSessions,
+    )
+}
+
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Encode a table of shop events and publish each to the topic for its type."""
@@ -47,6 +66,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         application.run_forever(_topics(spark, args), timedelta(seconds=args.every))
 
 
+def job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one further streaming job on its own, resuming from its checkpoint under the root."""
+    every = None if args.once else timedelta(seconds=args.every)
+    supervise([_JOBS[args.name](spark, args.root).start(_topics(spark, args), every)])
+
+
 def tail(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each new valid event on the console."""
     topics = _topics(spark, args)
@@ -70,8 +95,11 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compact the archives' small files."""
-    compact(Archiving(spark, args.root).archives, args.file_mb * _MEGABYTE)
+    """Compact the main application's archives and fold its changelogs; it may keep running."""
+    application = ShopApplication(spark, args.root)
+    compact(application.archiving.archives, args.file_mb * _MEGABYTE)
+    for aggregate in (application.sales, application.tickets, application.categories):
+        aggregate.fold()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +111,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def list_queries() -> None:
     """List the ready-made queries with their options."""
     for name, query in catalog.queries().items():
-        options = "".join(f" [{option}=]" for option in list(inspect.signature(query).parameters)[2:])
+        options = "".join(f" [{option}=]" for option in catalog.options_of(query))
         print(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}")
 
 
@@ -92,7 +120,8 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
         return BrokerTopics(spark, args.broker, args.topics, args.offsets, args.batch_limit)
     if not (args.messages or args.root):
         raise SystemExit("name the topics with --broker, --messages or --root")
-    return StoredTopics(spark, args.messages or f"{args.root}/topics", args.topics, args.batch_limit)
+    path = args.messages or f"{args.root}/topics"
+    return StoredTopics(spark, path, args.topics, args.batch_limit)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace, name: str) -> None:
@@ -110,7 +139,7 @@ def _instant(text: str) -> datetime:
 def _query_options(query: catalog.Query, assignments: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` pairs by the types in the query's signature."""
     readers = {datetime: _instant, date: date.fromisoformat, int: int}
-    known = {option.name: option for option in list(inspect.signature(query).parameters.values())[2:]}
+    known = catalog.options_of(query)
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:
@@ -158,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--conversions", action="store_true", help="also store cart conversions")
     streaming.add_argument("--quiet", action="store_true", help="do not print changed minutes")
 
+    command(job, root, topics, pace).add_argument("name", choices=_JOBS)
+
     tailing = command(tail, topics, pace)
     tailing.add_argument("--root", help="read ROOT/topics")
     tailing.add_argument("--name", default="new events", help="the query's name")

@@ -10,6 +10,15 @@ _STRICT = {
 }
 
 
+def computed_once(fields: Column) -> Column:
+    """Selects the fields of a costly struct as columns.
+
+    A generator keeps later filters above it. Pushed through a plain projection, each filter would
+    compute the struct again.
+    """
+    return F.inline(F.array(fields))
+
+
 def parse_object(text: Column, object_type: str) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 
@@ -18,7 +27,8 @@ def parse_object(text: Column, object_type: str) -> Column:
     seal without a fault, and with one value before it, only if the text was well formed.
     """
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
-    parsed = F.from_json(envelope, f"body array<{object_type}>, sealed boolean, fault string", _STRICT)
+    layout = f"body array<{object_type}>, sealed boolean, fault string"
+    parsed = F.from_json(envelope, layout, _STRICT)
 
     def unwrap(found: Column) -> Column:
         intact = found["sealed"] & found["fault"].isNull() & (F.size(found["body"]) == 1)

@@ -16,5 +16,6 @@ def clean_label(label: Column) -> Column:
     The call is reflective, so apply it after aggregating rather than to every event.
     """
     folded = F.lower(F.trim(label))
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), folded, F.lit(False))
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.reflect(normalizer, F.lit("compose"), folded, F.lit(False))
     return F.when(folded != "", composed)

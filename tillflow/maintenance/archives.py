@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lookup
 from tillflow.storage.archives import COLUMNS, PARTITIONS, Archives, archive_rows, relative_name
 from tillflow.storage.scratch import cached
 
@@ -23,14 +22,15 @@ def merge_new_events(archives: Archives, events: DataFrame) -> None:
 
     Events are the same if all ten fields are, null being equal to null.
     """
-    with cached(archive_rows(events).distinct()) as offered:
+    with cached(archive_rows(events)) as offered:
         dates = [date for (date,) in offered.select("event_date").distinct().collect()]
         stored = archives.read().where(F.col("event_date").isin(dates))
         # Grouping both sides folds a flood of copies before the shuffle; an anti-join would not.
         both = offered.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
-        archives.append(both.groupBy(*COLUMNS).agg(F.every("is_new").alias("is_new")).where("is_new"))
+        distinct = both.groupBy(*COLUMNS).agg(F.every("is_new").alias("is_new"))
+        archives.append(distinct.where("is_new"))
 
 
 def compact(archives: Archives, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -40,7 +40,8 @@ def compact(archives: Archives, target_bytes: int = TARGET_FILE_BYTES) -> None:
     or interrupted run changes nothing. Run one compaction at a time; the stream may go on.
     """
     small = archives.read_with_files().where(F.col("file_bytes") < target_bytes)
-    bins = _pack(small.groupBy(*PARTITIONS, "file_uri", "file_bytes").count().collect(), target_bytes)
+    listing = small.groupBy(*PARTITIONS, "file_uri", "file_bytes").count().collect()
+    bins = _pack(listing, target_bytes)
     if not bins:
         return
     bin_of = {file.file_uri: number for number, files in enumerate(bins) for file in files}

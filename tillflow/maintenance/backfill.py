@@ -19,7 +19,9 @@ def rebuild_conversions(events: DataFrame, path: str) -> VersionedTable:
     return _replace_covered_dates(events, pairs, "purchase_ts", path)
 
 
-def _replace_covered_dates(events: DataFrame, rows: DataFrame, ts: str, path: str) -> VersionedTable:
+def _replace_covered_dates(
+    events: DataFrame, rows: DataFrame, ts: str, path: str
+) -> VersionedTable:
     table = VersionedTable(events.sparkSession, path, partition_by="event_date")
     # A covered date that yields no rows this time must lose its old ones.
     covered = table.partitions_of(with_event_date(events)) if table.exists() else []

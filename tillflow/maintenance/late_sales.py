@@ -35,7 +35,10 @@ class LateSalesRepair:
             "price",
         )
         is_late = F.col("broker_ts") >= shifted("window_start", MINUTE + lateness)
-        none_late = {"late_orders": F.lit(0).cast("bigint"), "late_sales": F.lit(None).cast("double")}
+        none_late = {
+            "late_orders": F.lit(0).cast("bigint"),
+            "late_sales": F.lit(None).cast("double"),
+        }
         with cached(purchases):
             dates = self.minutes.partitions_of(purchases) if self.minutes.exists() else []
             self.late.replace(purchases.where(is_late), dates)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.events import CART_ADD, EVENT_FIELDS, VIEW, is_type, is_valid
-from tillflow.functions.json import parse_object
+from tillflow.functions.json import computed_once, parse_object
 from tillflow.functions.time import iso_text, parse_iso_time
 
 # The topics. Purchases share theirs with every unknown or missing type.
@@ -79,11 +79,9 @@ def decode(messages: DataFrame) -> DataFrame:
     no complete UTF-8 JSON object nulls all ten fields; ``is_object`` and ``timestamp_text`` tell
     these cases from fields that were not sent.
     """
-    # Generators keep later filters above the parsing; pushed through a plain projection they
-    # would each parse the payload again.
     texts = messages.withColumn("text", payload_text())
-    parsed = texts.withColumn("sent", F.explode(F.array(_object_of_text())))
-    return parsed.select(*messages.columns, F.inline(F.array(_event_of_sent())))
+    parsed = texts.select("*", computed_once(F.struct(_object_of_text().alias("sent"))))
+    return parsed.select(*messages.columns, computed_once(_event_of_sent()))
 
 
 def _may_have_type(types: tuple[str, ...]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.events import purchase_price, type_counts
+from tillflow.functions.aggregates import sums
 from tillflow.functions.time import MINUTE, slot_of
 from tillflow.storage.scratch import materialize
 
@@ -70,7 +71,7 @@ def _accounts(events: DataFrame) -> DataFrame:
         F.count(purchase_price()).alias("priced_orders"),
     )
     return slots.groupBy("user_id").agg(
-        *(F.sum(name).alias(name) for name in ("event_count", "views_count", "carts", "total_orders")),
+        *sums("event_count", "views_count", "carts", "total_orders"),
         F.try_divide(F.sum("sales"), F.sum("priced_orders")).alias("avg_ticket"),
         F.max("event_count").alias("peak_events"),
         F.max("stores").alias("peak_stores"),

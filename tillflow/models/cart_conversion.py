@@ -42,7 +42,8 @@ def train_and_test(events: DataFrame, split: datetime, path: str) -> DataFrame:
     model = CartConversionModel.learn(events, split)
     held_out = labelled_carts(events.where(F.col("event_ts") >= split))
     cart_ts = F.col("event_ts").alias("cart_ts")
-    scored = materialize(model.score(held_out).select(*CART_KEYS, cart_ts, "converted", "probability"))
+    columns = [*CART_KEYS, cart_ts, "converted", "probability"]
+    scored = materialize(model.score(held_out).select(*columns))
     model.save(path)
     save_figures(events.sparkSession, path, model.test_figures(scored))
     return scored

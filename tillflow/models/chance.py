@@ -45,7 +45,8 @@ class ChanceModel(ABC):
             .agg(F.count("*").cast("double").alias("weight"))
         )
         # Half an example of each outcome keeps the fit defined if one outcome never occurs.
-        prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) label", "0.5d weight")
+        outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
+        prior = outcomes.selectExpr("double(id) AS label", "0.5d AS weight")
         counts = materialize(counts.unionByName(prior, allowMissingColumns=True))
         (total,) = counts.agg(F.sum("weight")).first()
         learner = LogisticRegression(
@@ -59,7 +60,8 @@ class ChanceModel(ABC):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of the outcome to batch or streaming rows."""
-        scored = self.regression.transform(self._hasher().transform(rows.withColumns(self.features())))
+        hashed = self._hasher().transform(rows.withColumns(self.features()))
+        scored = self.regression.transform(hashed)
         return scored.select(*rows.columns, vector_to_array("chances")[1].alias("probability"))
 
     def test_figures(self, scored: DataFrame) -> dict[str, float | None]:

@@ -1,69 +1,47 @@
 """A vector for each product, learned from the order in which users browse."""
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.analytics.browsing import product_moves
+from tillflow.functions.aggregates import sums
 from tillflow.operators.joins import lookup
-from tillflow.operators.running import running_totals
 from tillflow.storage.scratch import materialize
 
-_LINKS_PER_BLOCK = 2_000_000
 
+def product_vectors(events: DataFrame, dimensions: int = 32, steps: int = 5) -> DataFrame:
+    """A unit ``vector`` per viewed product; products browsed together have a high dot product.
 
-def product_vectors(
-    events: DataFrame, dimensions: int = 24, iterations: int = 6, seed: int = 7
-) -> DataFrame:
-    """Unit-length vectors whose dot product is high for products that are browsed together.
-
-    The matrix of consecutive views is factorised by implicit ALS. Unlike MLlib's Word2Vec, which
-    gathers the whole model in one process, ALS keeps the vectors distributed. ``moves`` counts the
-    evidence behind a vector; a product never viewed next to another gets none.
+    This is iterative random projection (Zhang et al., "Billion-scale Network Embedding with
+    Iterative Random Projection", 2018). Products start from hashed vectors, and each step replaces
+    a vector by the mean over the products viewed next to it, which converges to the graph's leading
+    eigenvectors. Unlike MLlib's Word2Vec, it never gathers the model in one process. ``moves``
+    counts the evidence behind a vector; without any, the vector is random.
     """
-    moves = product_moves(events).where(F.col("dst").isNotNull())
-    both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = materialize(
-        moves.select(F.inline(both_ways), "moves").groupBy("src", "dst").agg(F.sum("moves").alias("moves"))
-    )
-    products = links.groupBy(F.col("src").alias("product_id")).agg(F.sum("moves").alias("moves"))
-    link_count = links.count()
-    if not link_count:
-        return products.withColumn("vector", F.array().cast("array<double>"))
-
-    # ALS needs 32-bit ids, so products are numbered.
-    numbered = running_totals(products.withColumn("n", F.lit(1)), ["product_id"], sums=["n"])
-    numbered = materialize(
-        numbered.select("product_id", "moves", F.col("n_before").cast("int").alias("id"))
+    links = materialize(_neighbours(product_moves(events)))
+    axes = [f"x{axis}" for axis in range(dimensions)]
+    vectors = links.where("src = dst").selectExpr(
+        "src", *(f"sign(xxhash64(src, '{axis}')) AS {axis}" for axis in axes)
     )
-    for end in ("src", "dst"):
-        links = lookup(links, numbered.drop("moves").toDF(end, f"{end}_id"), [end])
-    blocks = link_count // _LINKS_PER_BLOCK + 4
-    learner = ALS(
-        userCol="src_id",
-        itemCol="dst_id",
-        ratingCol="strength",
-        implicitPrefs=True,
-        alpha=10.0,
-        regParam=0.1,
-        rank=dimensions,
-        maxIter=iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
+    weighted_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
+    for _ in range(steps):
+        around = lookup(links, vectors.select("src", *axes), ["src"])
+        vectors = around.groupBy(F.col("dst").alias("src")).agg(*sums("weight"), *weighted_means)
+    vectors = materialize(vectors)
+
+    # All vectors drift towards their common mean, which says nothing about any product.
+    centre = vectors.agg(*weighted_means).first()
+    offsets = F.array(*(F.col(axis) - (centre[axis] or 0.0) for axis in axes))
+    length = F.sqrt(F.aggregate("offsets", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("offsets", lambda x: F.zeroifnull(F.try_divide(x, "length")))
+    measured = vectors.withColumn("offsets", offsets).withColumn("length", length)
+    return measured.select("src", F.col("weight") - 1, unit).toDF("product_id", "moves", "vector")
+
+
+def _neighbours(moves: DataFrame) -> DataFrame:
+    """The moves in both directions, and a link of weight 1 from every product to itself."""
+    links = moves.selectExpr(
+        "stack(3, src, dst, moves, dst, src, moves, src, src, 0L) AS (src, dst, weight)"
     )
-    model = learner.fit(links.withColumn("strength", F.log1p("moves")))
-    return numbered.join(_unit_vectors(model), "id").drop("id")
-
-
-def _unit_vectors(model: ALSModel) -> DataFrame:
-    """The normalised sum of each product's row and column factor.
-
-    Either factor alone is close for products with the same neighbours. The sum is also close for
-    the neighbours themselves.
-    """
-    both = model.userFactors.toDF("id", "row").join(model.itemFactors.toDF("id", "column"), "id")
-    summed = both.withColumn("sum", F.zip_with("row", "column", lambda a, b: a + b))
-    length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("sum", lambda x: F.zeroifnull(F.try_divide(x, "length")))
-    return summed.withColumn("length", length).select("id", unit.alias("vector"))
+    weight = F.greatest(F.sum("weight"), F.lit(1)).alias("weight")
+    return links.dropna().groupBy("src", "dst").agg(weight)

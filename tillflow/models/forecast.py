@@ -35,7 +35,7 @@ def forecast_week(events: DataFrame, start: datetime, path: str, weeks: int = 3)
     for season in (Window.partitionBy(hour), Window.partitionBy(weekday)):
         forecast *= F.try_divide(F.avg("usual").over(season), F.avg("rate").over(season))
     week = materialize(
-        rated.withColumn("forecast_orders", F.zeroifnull(forecast)).where(F.col("hour_start") >= start)
+        rated.withColumn("forecast_orders", F.zeroifnull(forecast)).where(past.isNull())
     )
 
     errors = week.agg(

@@ -11,11 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.analytics.dashboard import stacked
 from tillflow.events import SHOP_TYPES, funnel_step, has_product, is_type
 from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
-from tillflow.operators.rows import repeat_rows, top_rows
+from tillflow.operators.rows import repeat_rows, stacked, top_rows
 from tillflow.operators.running import running_totals
 from tillflow.storage.scratch import materialize
 from tillflow.storage.versioned import VersionedTable
@@ -39,7 +38,8 @@ def recommend(events: DataFrame, split: datetime, path: str, size: int = 5) -> D
 
     table = VersionedTable(events.sparkSession, f"{path}/recommendations")
     table.replace(best_by("score").select("user_id", "place", "product_id", "score"))
-    hits = _hits({"model_hits": table.read(), "baseline_hits": best_by("users")}, interactions.where(~earlier))
+    lists = {"model_hits": table.read(), "baseline_hits": best_by("users")}
+    hits = _hits(lists, interactions.where(~earlier))
     save_figures(events.sparkSession, path, hits)
     return table.read()
 

@@ -14,6 +14,8 @@ from tillflow.functions.time import (
     shifted,
     slot_of,
 )
+from tillflow.operators.joins import STRIPE_SIZE
+from tillflow.session import shuffle_partitions
 
 # ``stream_unfollowed`` judges its rows in this many steps per horizon.
 STEPS_PER_HORIZON = 4
@@ -30,7 +32,7 @@ def with_clock(events: DataFrame, lateness: timedelta, ts: str = "event_ts") ->
 
 
 def _in_windows(events: DataFrame, clock: str, width: timedelta, slide: timedelta) -> DataFrame:
-    """Each event once per ``window`` of its clock, with the true ``window_start`` of that window."""
+    """Each event once per ``window`` of its clock, with that window's true ``window_start``."""
     windowed = events.select("*", F.window(clock, interval_text(width), interval_text(slide)))
     slides_back = slot_of("window.start", slide) - slot_of(clock, slide)
     start = shifted(floor_time("event_ts", slide), slide, slides_back)
@@ -54,41 +56,57 @@ def aggregate_by_window(
         events = _in_windows(with_clock(events, lateness), "clock", width, slide or width)
         groups = events.groupBy(*keys, "window_start", "window")
     else:
-        groups = _in_windows(events, "event_ts", width, slide or width).groupBy(*keys, "window_start")
+        events = _in_windows(events, "event_ts", width, slide or width)
+        groups = events.groupBy(*keys, "window_start")
     return groups.agg(shifted("window_start", width).alias("window_end"), *measures).drop("window")
 
 
-def _in_slots(rows: DataFrame, width: timedelta, earlier: int) -> DataFrame:
-    """Each row in its own ``_slot`` and in a number of slots before it."""
-    own = slot_of("event_ts", width)
-    return rows.withColumn("_slot", F.explode(F.sequence(own - earlier, own)))
-
-
 def _same(left: str, right: str, columns: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in columns]
 
 
+def busy_keys(firsts: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """The keys of a table that crowd a slot of ``stream_interval_pairs``, with their ``lanes``."""
+    most = shuffle_partitions(firsts.sparkSession)
+    slots = firsts.groupBy(*keys, slot_of("event_ts", within)).count()
+    lanes = F.least(F.ceil(F.max("count") / STRIPE_SIZE), F.lit(most)).alias("lanes")
+    return slots.where(F.col("count") > STRIPE_SIZE).groupBy(*keys).agg(lanes)
+
+
 def stream_interval_pairs(
     firsts: DataFrame,
     seconds: DataFrame,
     keys: Sequence[str],
     within: timedelta,
     lateness: timedelta,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Every ``first_ts`` and ``second_ts`` of a key that lie 0 to ``within`` apart, in that order.
 
     Spark compares an arriving row with all waiting rows of its join key. A time slot in that key
-    spreads a busy key over the state partitions and limits the comparisons to neighbours in time.
+    spreads every key over the state partitions and limits the comparisons to neighbours in time.
+    The ``busy`` keys are salted as well: their firsts are dealt into lanes and their seconds visit
+    each lane. That table must not change while the query has state.
     """
 
-    def side(rows: DataFrame, earlier_slots: int) -> DataFrame:
-        return _in_slots(with_clock(rows.select(*keys, "event_ts"), lateness), within, earlier_slots)
-
+    def side(rows: DataFrame, slots: Column, lanes: Column) -> DataFrame:
+        rows = rows.withColumn("_salt", F.xxhash64(*rows.columns))
+        if busy is None:
+            rows = rows.withColumn("lanes", F.lit(1))
+        else:
+            rows = rows.join(busy, list(keys), "left")
+        placed = rows.withColumn("_slot", slots).withColumn("_lane", lanes)
+        return with_clock(placed.select(*keys, "event_ts", "_slot", "_lane"), lateness)
+
+    slot, lanes = slot_of("event_ts", within), F.coalesce("lanes", F.lit(1)).cast("bigint")
+    early = side(firsts, slot, F.pmod("_salt", lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    later = side(seconds, F.explode(F.array(slot - 1, slot)), every_lane)
     conditions = [
-        *_same("early", "later", [*keys, "_slot"]),
+        *_same("early", "later", [*keys, "_slot", "_lane"]),
         F.col("later.clock").between(F.col("early.clock"), F.col("early.clock") + within),
     ]
-    pairs = side(firsts, 0).alias("early").join(side(seconds, 1).alias("later"), conditions)
+    pairs = early.alias("early").join(later.alias("later"), conditions)
     distance = micros_between("early.event_ts", "later.event_ts")
     return pairs.where(distance.between(0, micros(within))).select(
         *(f"early.{key}" for key in keys),

@@ -55,7 +55,8 @@ def overlapping_pairs(
     members = _sized(memberships.select(*group, F.col(item).alias("item")), group, rule)
     members = materialize(lookup(members, _cuts(members, rule), ["item"], "left"))
     pairs = _completed(_candidates(members, group, rule), members, group)
-    qualified = pairs.where(F.col("shared") >= rule.needed(F.col("small_size"), F.col("large_size")))
+    need = rule.needed(F.col("small_size"), F.col("large_size"))
+    qualified = pairs.where(F.col("shared") >= need)
     in_order = F.col("small") < F.col("large")
     return qualified.select(
         F.least("small", "large").alias("item_a"),
@@ -87,7 +88,10 @@ def _cuts(members: DataFrame, rule: Overlap) -> DataFrame:
         .count()
         .withColumn("skipped", F.sum("count").over(largest_first))
     )
-    needs = {"small": rule.needed(size, size), "large": rule.needed(size, rule.smallest_partner(size))}
+    needs = {
+        "small": rule.needed(size, size),
+        "large": rule.needed(size, rule.smallest_partner(size)),
+    }
     measures = []
     for role, need in needs.items():
         allowed = F.col("skipped") < need

@@ -1,11 +1,14 @@
-"""Making, repeating and ranking rows."""
+"""Making, stacking, repeating and ranking rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.session import shuffle_partitions
+
 _REPEATS_PER_CHUNK = 10_000
 
 
@@ -15,12 +18,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def stacked(datasets: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Datasets of one layout as a single table, with their names in a leading column."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in datasets.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by their input and would merge these into a few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str = "copy_no") -> DataFrame:

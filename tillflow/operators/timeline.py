@@ -74,29 +74,27 @@ def as_of_join(
 ) -> DataFrame:
     """Add ``match``: the last event at or before ``at``, or going forward the first at or after.
 
-    ``match`` is a struct of the event's columns other than the keys, or null. Of several events
-    at one instant the lowest wins. The match may be any distance away.
+    ``match`` is a struct of ``event_ts`` and the event's other columns besides the keys, or null.
+    Simultaneous events are ordered by those columns. The match may be any distance away.
     """
     details = [name for name in events.columns if name not in (*keys, "event_ts")]
-    marks = events.select(
-        *keys, F.col("event_ts").alias("_at"), F.struct("event_ts", *details).alias("match")
-    )
     asking = probes.withColumns({"_at": at, "_asks": F.lit(True)})
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
 
     def with_probes(rows: DataFrame) -> DataFrame:
-        both = asking.unionByName(rows, allowMissingColumns=True)
+        match = F.struct("event_ts", *details).alias("match")
+        marks = rows.select(*keys, F.col("event_ts").alias("_at"), match)
+        both = asking.unionByName(marks, allowMissingColumns=True)
         return both.withColumn("_slot", slot_of("_at", slot))
 
-    line = with_probes(marks.groupBy(*keys, "_at").agg(F.min("match").alias("match")))
-
     passed_slots = (
         Window.partitionBy(*keys)
         .orderBy(direction("_slot"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        line.groupBy(*keys, "_slot")
+        with_probes(events)
+        .groupBy(*keys, "_slot")
         .agg(nearest("match").alias("match"), F.max("_asks").alias("_asked"))
         .withColumn("match", nearest("match").over(passed_slots))
         .where(F.col("_asked") & F.col("match").isNotNull())
@@ -109,7 +107,8 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        line.unionByName(carried, allowMissingColumns=True)
+        with_probes(events.distinct())
+        .unionByName(carried, allowMissingColumns=True)
         .withColumn("match", nearest("match").over(passed_rows))
         .where("_asks")
         .select(*probes.columns, "match")

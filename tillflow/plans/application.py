@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.analytics.dashboard import stacked
+from tillflow.operators.rows import stacked
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import retained_topics, shop_events_to_publish

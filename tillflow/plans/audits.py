@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.analytics import quality
 from tillflow.events import PURCHASE, as_decoded
 from tillflow.plans import sql
-from tillflow.sources.tables import history, retained_events, retained_topics, shop_events
+from tillflow.sources.tables import (
+    history,
+    read_table,
+    retained_events,
+    retained_topics,
+    shop_events,
+)
 
 
 def event_quality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +61,7 @@ FROM sent GROUP BY topic, event_type"""
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets and uneven load in the topics' partitions."""
-    return quality.offset_audit(retained_topics(spark, data_dir).read())
+    return quality.offset_audit(read_table(spark, data_dir, "topic_messages"))
 
 
 TOPIC_OFFSET_AUDIT_SQL = """WITH stepped AS (

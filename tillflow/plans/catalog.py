@@ -57,3 +57,9 @@ def queries() -> dict[str, Query]:
 def sql_of(query: Query) -> str | None:
     """The SQL that states a query's result, if it has any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def options_of(query: Query) -> dict[str, type]:
+    """The types of a query's parameters beyond the session and the data folder."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return {parameter.name: parameter.annotation for parameter in parameters}

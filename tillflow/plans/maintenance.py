@@ -7,18 +7,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.analytics.dashboard import figure, stacked
+from tillflow.analytics.dashboard import figure
 from tillflow.analytics.sales import daily_product_sales
 from tillflow.events import PURCHASE, SHOP_TYPES, as_decoded
 from tillflow.functions.time import minute_text
 from tillflow.maintenance.archives import compact, merge_new_events
 from tillflow.maintenance.backfill import rebuild_conversions, rebuild_sales
-from tillflow.maintenance.current_values import CurrentValues
 from tillflow.maintenance.late_sales import LateSalesRepair
+from tillflow.operators.rows import stacked
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import history, read_table, retained_events, retained_topics
 from tillflow.storage.archives import ARCHIVE_OF_TYPE, PARTITIONS, Archives
+from tillflow.storage.current_values import CurrentValues
 from tillflow.storage.scratch import scratch_path
 from tillflow.streaming.intake import Archiving
 
@@ -56,7 +57,8 @@ def merge_topics_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archives.append(as_decoded(history(spark, data_dir)))
     before = archives.read().groupBy(*PARTITIONS).agg(F.count("*").alias("rows_before"))
     merge_new_events(archives, retained_events(spark, data_dir, *SHOP_TYPES))
-    after = archives.read().groupBy(*PARTITIONS).agg(F.count("*").alias("rows_after"), F.sum("price").alias("price_sum"))
+    totals = F.count("*").alias("rows_after"), F.sum("price").alias("price_sum")
+    after = archives.read().groupBy(*PARTITIONS).agg(*totals)
     return after.join(before, list(PARTITIONS), "left").select(
         *PARTITIONS,
         F.zeroifnull("rows_before").alias("rows_before"),

@@ -82,7 +82,8 @@ PRODUCT_PRICE_HISTORY_SQL = f"""WITH {sql.HISTORY},
 days AS (
     SELECT product_id, event_ts::DATE AS event_date, price
     FROM history WHERE product_id IS NOT NULL AND price > 0 GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY product_id, event_date ORDER BY count(*) DESC, price) = 1
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY product_id, event_date ORDER BY count(*) DESC, price)
 ),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY event_date)

@@ -38,7 +38,7 @@ FROM history WHERE {sql.IS_SHOP_TYPE} GROUP BY 1, 2, 3"""
 
 
 def moving_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free sales-per-minute series with a 15-minute moving mean and the day's total so far."""
+    """A gap-free sales-per-minute series with a 15-minute moving mean and a running daily total."""
     return sales.minute_series(history(spark, data_dir))
 
 
@@ -104,4 +104,5 @@ SELECT weeks.*, prior.total_sales AS previous_sales,
        CASE WHEN prior.total_sales >= 0.005 THEN weeks.total_sales / prior.total_sales END
            AS sales_ratio
 FROM weeks LEFT JOIN weeks prior
-  ON prior.category IS NOT DISTINCT FROM weeks.category AND prior.week_start = weeks.week_start - 7"""
+  ON prior.category IS NOT DISTINCT FROM weeks.category
+ AND prior.week_start = weeks.week_start - 7"""

@@ -4,10 +4,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.events import CART_ADD
 from tillflow.models.cart_conversion import CartConversionModel
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
-from tillflow.sources.tables import history, retained_topics
+from tillflow.sources.tables import history, retained_events, retained_topics
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, CartScores, OpenCarts
@@ -21,6 +22,7 @@ def stream_cart_conversions(
 ) -> DataFrame:
     """Match cart adds to purchases of the same user and product within 20 minutes."""
     job = CartConversions(spark, root or scratch_path(spark))
+    job.expect(retained_events(spark, data_dir, CART_ADD))
     return job.run(retained_topics(spark, data_dir)).read()
 
 
@@ -37,7 +39,8 @@ def stream_late_cart_conversions(
     """
     root = scratch_path(spark)
     replay = Replay(retained_topics(spark, data_dir).read())
-    CartConversions(spark, root).replay(replay, before=restart.isoformat())
+    job = CartConversions(spark, root).expect(retained_events(spark, data_dir, CART_ADD))
+    job.replay(replay, before=restart.isoformat())
     return CartConversions(spark, root).replay(replay).read()
 
 

@@ -91,7 +91,7 @@ GROUP BY ALL"""
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The users' visits with their views, cart adds, orders and revenue; the input's end closes all."""
+    """Visits with their views, cart adds, orders and revenue; the input's end closes them all."""
     job = UserSessions(spark, root or scratch_path(spark))
     return job.finish(retained_topics(spark, data_dir)).read()
 

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and borrowing somebody else's."""
+"""Creating a Spark session, and working in somebody else's without changing it."""
 
 import re
 import threading
@@ -7,18 +7,43 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Per-user state outgrows the heap of a cluster's executors, so it is kept on their disks.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These drop work that only pays off across machines: renames through external processes, a second
+# checksum beside the local file system's, listing files in a job, and compiling code per stream.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_SPARK_SHUFFLE_PARTITIONS = 200
 _settings_lock = threading.RLock()
 
 
-def build_session(app_name: str = "tillflow") -> SparkSession:
-    """A session for the command line. Master and sizes come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the preferred settings. Master and sizes usually come from spark-submit."""
+    fixed = {
+        "spark.app.name": "tillflow",
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    spark = SparkSession.builder.config(map=fixed | dict(options or {})).getOrCreate()
+    for key, value in preferred_settings(spark).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -26,6 +51,22 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions or, if it names none, one that suits its cores."""
+    cores = spark.sparkContext.defaultParallelism
+    fitting = cores if is_local(spark) else max(cores, _SPARK_SHUFFLE_PARTITIONS)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(fitting)))
+
+
+def preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings under which the jobs run best. Whatever the session has set takes precedence."""
+    defaults = (_LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS) | {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and restore the previous ones after it."""

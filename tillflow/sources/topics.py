@@ -158,4 +158,5 @@ class StoredTopics(Topics):
             is_new = F.col("end_offset").isNull() | (F.col("offset_no") > F.col("end_offset"))
             joined = messages.join(self.skipped, ["topic", "partition_no"], "left")
             messages = joined.where(is_new).select(*messages.columns)
-        return in_offset_ranges(messages) if Folder(self.spark, self.path).is_small_file() else messages
+        too_few_splits = Folder(self.spark, self.path).is_small_file()
+        return in_offset_ranges(messages) if too_few_splits else messages

@@ -40,6 +40,13 @@ class CurrentValues:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def shortened(self, log: DataFrame) -> DataFrame:
+        """The log with its applied batches replaced by the current values."""
+        applied = self.table.current().last_batch
+        if applied is None:
+            return log
+        return log.where(F.col("batch_id") > applied).unionByName(self.read().drop("versions"))
+
     def _newest(self, rows: DataFrame, versions: Column) -> DataFrame:
         newest = F.max(F.struct("batch_id", *self.values)).alias("newest")
         folded = rows.groupBy(*self.keys).agg(newest, versions.alias("versions"))

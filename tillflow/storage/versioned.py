@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.rows import no_rows
+from tillflow.session import shuffle_partitions
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import cached
 
@@ -173,9 +174,7 @@ class KeyedTable(VersionedTable):
     ):
         super().__init__(spark, path, partition_by="bucket")
         self.keys = list(keys)
-        self.buckets = (
-            self.current().buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        )
+        self.buckets = self.current().buckets or buckets or shuffle_partitions(spark)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))

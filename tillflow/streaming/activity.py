@@ -16,6 +16,7 @@ from tillflow.events import (
     purchase_price,
     type_counts,
 )
+from tillflow.functions.aggregates import sums
 from tillflow.functions.time import interval_text, seconds_between
 from tillflow.operators.event_time import with_clock
 from tillflow.operators.sessions import activity_spans, merge_spans
@@ -80,7 +81,7 @@ class CustomerTable(BatchJob):
         return records.groupBy("user_id").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            *(F.sum(name).alias(name) for name in ("total_orders", "priced_orders", "total_sales")),
+            *sums("total_orders", "priced_orders", "total_sales"),
             F.min("last_place").alias("last_place"),
         )
 
@@ -91,7 +92,9 @@ class UserSessions(TimeoutJob):
 
     name = "user_sessions"
     # Merging before the shuffle reduces a shared account to a few partial visits per task.
-    required_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    required_settings = {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
 
     gap: timedelta = SESSION_GAP
     lateness: timedelta = BEHAVIOUR_LATENESS

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.analytics.dashboard import figure, stacked
+from tillflow.analytics.dashboard import figure
 from tillflow.analytics.metrics import TOP_SIZE
 from tillflow.events import SALES_LATENESS
 from tillflow.functions.time import minute_text
+from tillflow.operators.rows import stacked
 from tillflow.sources.topics import Topics
 from tillflow.streaming.console import ConsoleFeed
 from tillflow.streaming.intake import Archiving
@@ -48,7 +49,8 @@ class ShopApplication:
         self.tickets = MeanTickets(spark, root)
         self.categories = CategoryViews(spark, root)
         self.top_products = TopProducts(spark, root, size=top_size)
-        self.metric_jobs = [self.sales, self.tickets, self.categories, self.top_products, *extra_jobs]
+        self.metric_jobs = [self.sales, self.tickets, self.categories, self.top_products]
+        self.metric_jobs += extra_jobs
 
     def run(self, topics: Topics) -> Self:
         """Process everything that has arrived, then stop."""

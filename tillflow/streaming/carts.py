@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from tillflow.events import (
 from tillflow.functions.time import shifted
 from tillflow.messages import POSITION
 from tillflow.models.cart_conversion import CartConversionModel
-from tillflow.operators.event_time import stream_unfollowed
+from tillflow.operators.event_time import busy_keys, stream_unfollowed
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import no_rows
 from tillflow.sources.topics import Topics
-from tillflow.storage.versioned import KeyedTable
+from tillflow.storage.folder import Folder
+from tillflow.storage.scratch import cached
+from tillflow.storage.versioned import KeyedTable, VersionedTable
 from tillflow.streaming.job import AppendJob, BatchJob, EventSource, TimeoutJob
 
 
@@ -36,9 +39,25 @@ class CartConversions(AppendJob):
     horizon: timedelta = CONVERSION_HORIZON
     lateness: timedelta = BEHAVIOUR_LATENESS
 
+    @cached_property
+    def _busy(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.checkpoint}-busy")
+
+    def expect(self, carts: DataFrame) -> Self:
+        """Salt the users and products that are busy in a table of typical cart adds.
+
+        Waiting events are stored under their salt, so this has no effect after the first start.
+        """
+        if not Folder(self.spark, self.checkpoint).exists():
+            with cached(busy_keys(carts.where(has_product()), CART_KEYS, self.horizon)) as busy:
+                if not busy.isEmpty():
+                    self._busy.replace(busy)
+        return self
+
     def results(self, source: EventSource) -> DataFrame:
         carts, purchases = source.events(CART_ADD), source.events(PURCHASE)
-        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness)
+        busy = self._busy.read() if self._busy.exists() else None
+        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, busy)
 
 
 @dataclass(kw_only=True)
@@ -51,7 +70,8 @@ class AbandonedCarts(TimeoutJob):
 
     def results(self, source: EventSource) -> DataFrame:
         carts, purchases = (
-            self.events_until_end(source, kind).where(has_product()) for kind in (CART_ADD, PURCHASE)
+            self.events_until_end(source, kind).where(has_product())
+            for kind in (CART_ADD, PURCHASE)
         )
         carts = carts.select(*CART_KEYS, "price", "event_ts")
         return stream_unfollowed(carts, purchases, CART_KEYS, self.horizon, self.lateness).select(
@@ -133,4 +153,5 @@ class CartScores(AppendJob):
     def results(self, source: Topics) -> DataFrame:
         model = CartConversionModel.load(self.spark, self.model_path)
         scored = model.score(source.events(CART_ADD).where(has_product()))
-        return scored.select(*POSITION, *CART_KEYS, F.col("event_ts").alias("cart_ts"), "probability")
+        cart_ts = F.col("event_ts").alias("cart_ts")
+        return scored.select(*POSITION, *CART_KEYS, cart_ts, "probability")

@@ -19,29 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import is_local, settings
+from tillflow.session import preferred_settings, settings
 from tillflow.sources.replay import Replay
 from tillflow.sources.topics import Topics
-from tillflow.storage.changelog import Changelog
+from tillflow.storage.changelog import Changelog, latest_versions
+from tillflow.storage.current_values import CurrentValues
 from tillflow.storage.declared import DeclaredTable
 from tillflow.storage.folder import Folder
 from tillflow.storage.versioned import VersionedTable
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Per-user state outgrows the heap of a cluster's executors, so it is kept on their disks.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk, Spark's default manager starts several processes for every rename.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 # Later than any time that a message can spell: a day in the year 11476.
 _END_OF_TIME_SECONDS = 300_000_000_000
 
@@ -134,11 +120,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger_options(every))
         )
-        defaults = _LOCAL_DEFAULTS if is_local(self.spark) else _CLUSTER_DEFAULTS
-        chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        chosen = preferred_settings(self.spark) | self.required_settings
         idle = idle_batches or self.needs_idle_batches
         chosen["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle).lower()
-        with settings(self.spark, chosen | self.required_settings):
+        with settings(self.spark, chosen):
             return writer.start()
 
     def run(self, source: EventSource) -> Self:
@@ -251,3 +236,21 @@ class ChangelogJob(BatchJob):
         self.table.append(batch, batch_id)
         if self.on_stored is not None:
             self.on_stored(self.table.read_batch(batch_id), batch_id)
+
+
+class AggregateJob(ChangelogJob):
+    """A changelog of a running aggregate, in which the latest version of each key counts."""
+
+    keys: ClassVar[tuple[str, ...]]
+    values: ClassVar[tuple[str, ...]]
+
+    @cached_property
+    def folded(self) -> CurrentValues:
+        return CurrentValues(self.spark, f"{self.root}/current/{self.name}", self.keys, self.values)
+
+    def fold(self) -> None:
+        """Fold the stored batches into current values, so that ``read`` need not open them."""
+        self.folded.catch_up(self.table.read())
+
+    def read(self) -> DataFrame:
+        return latest_versions(self.folded.shortened(self.table.read()), self.keys, self.values)

@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.analytics import dashboard, metrics
-from tillflow.analytics.sketches import user_sketch
+from tillflow.analytics import metrics
+from tillflow.analytics.sketches import estimated_users, user_sketch
 from tillflow.events import (
     BEHAVIOUR_LATENESS,
     PURCHASE,
@@ -18,90 +18,88 @@ from tillflow.events import (
 )
 from tillflow.functions.time import HOUR
 from tillflow.operators.event_time import aggregate_by_window
-from tillflow.storage.changelog import latest_versions
 from tillflow.storage.versioned import VersionedTable
-from tillflow.streaming.job import ChangelogJob, EventSource
+from tillflow.streaming.job import AggregateJob, EventSource
 
 
 @dataclass(kw_only=True)
-class SalesPerMinute(ChangelogJob):
+class SalesPerMinute(AggregateJob):
     """Revenue and orders per minute. Only purchases move the watermark that closes a minute."""
 
     name = "sales_per_minute"
+    keys = ("window_start", "window_end")
+    values = ("total_sales", "total_orders")
+
     lateness: timedelta = SALES_LATENESS
 
     def results(self, source: EventSource) -> DataFrame:
         return metrics.sales_by_window(source.events(PURCHASE), lateness=self.lateness)
 
-    def read(self) -> DataFrame:
-        return dashboard.sales_panel(self.table.read())
-
 
 @dataclass(kw_only=True)
-class ProductSalesPerMinute(ChangelogJob):
+class ProductSalesPerMinute(AggregateJob):
     """Orders and revenue per product and minute. Without ``lateness`` no minute is ever closed."""
 
     name = "product_sales_per_minute"
+    keys = ("product_id", "window_start", "window_end")
+    values = ("orders_count", "product_revenue")
+
     lateness: timedelta | None = None
 
     def results(self, source: EventSource) -> DataFrame:
         return metrics.product_sales_by_window(source.events(PURCHASE), lateness=self.lateness)
 
-    def read(self) -> DataFrame:
-        keys = ["product_id", "window_start", "window_end"]
-        return latest_versions(self.table.read(), keys, ["orders_count", "product_revenue"])
 
-
-class MeanTickets(ChangelogJob):
+class MeanTickets(AggregateJob):
     """Each user's mean purchase price over all time."""
 
     name = "orders_avg_ticket"
+    keys = ("user_id",)
+    values = ("avg_ticket",)
 
     def results(self, source: EventSource) -> DataFrame:
         return metrics.mean_tickets(source.events(PURCHASE))
 
-    def read(self) -> DataFrame:
-        return dashboard.ticket_panel(self.table.read())
-
 
-class CategoryViews(ChangelogJob):
+class CategoryViews(AggregateJob):
     """Page views per category over all time."""
 
     name = "views_by_category"
+    keys = ("category",)
+    values = ("views_count",)
 
     def results(self, source: EventSource) -> DataFrame:
         return metrics.view_counts(source.events(VIEW), "category")
 
-    def read(self) -> DataFrame:
-        return dashboard.category_panel(self.table.read())
-
 
 @dataclass(kw_only=True)
-class ActiveUsers(ChangelogJob):
+class ActiveUsers(AggregateJob):
     """Events and estimated distinct users per hour and type, with one small sketch as state."""
 
     name = "active_users"
+    keys = ("hour_start", "event_type")
+    values = ("event_count", "active_users")
+
     lateness: timedelta = BEHAVIOUR_LATENESS
 
     def results(self, source: EventSource) -> DataFrame:
         measures = [
             F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(user_sketch()).alias("active_users"),
+            estimated_users(user_sketch()).alias("active_users"),
         ]
         events = source.events(*SHOP_TYPES)
         hours = aggregate_by_window(events, ["event_type"], measures, HOUR, self.lateness)
         return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 
-    def read(self) -> DataFrame:
-        keys = ["hour_start", "event_type"]
-        return latest_versions(self.table.read(), keys, ["event_count", "active_users"])
-
 
 @dataclass(kw_only=True)
-class DemandAlerts(ChangelogJob):
+class DemandAlerts(AggregateJob):
     """Alerts for the hours from ``since`` on in which a product beats its earlier hourly record."""
 
     name = "demand_alerts"
+    keys = ("product_id", "hour_start")
+    values = ("orders_count", "record_orders")
+
     since: datetime
     min_orders: int = 3
     lateness: timedelta | None = None
@@ -126,10 +124,6 @@ class DemandAlerts(ChangelogJob):
             .where(F.col("orders_count") > F.col("record_orders"))
         )
 
-    def read(self) -> DataFrame:
-        keys = ["product_id", "hour_start"]
-        return latest_versions(self.table.read(), keys, ["orders_count", "record_orders"])
-
     def _hourly(self, events: DataFrame) -> DataFrame:
         hours = metrics.product_sales_by_window(events.where(has_product()), HOUR, self.lateness)
         return hours.select("product_id", F.col("window_start").alias("hour_start"), "orders_count")
