@@ -120,7 +120,7 @@ def test_itemsets_match_brute_force(spark):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain, star, couple = range(300), range(1000, 1100), (-7, 5000)
+    chain, star, couple = range(20_000), range(30_000, 30_100), (-7, 50_000)
     links = [*pairwise(chain), *((star[-1], leaf) for leaf in star), couple]
     members = defaultdict(list)
     for node, component in sorted(rows_of(connected_components(table(spark, links, "a", "b")))):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.events import PURCHASE, VIEW, is_type, type_counts
+from tillflow.functions.aggregates import commonest, sums
 from tillflow.functions.time import MINUTE, slot_of, utc_date, utc_monday
 from tillflow.functions.values import cents
 from tillflow.operators.joins import lookup
@@ -71,8 +72,7 @@ def view_bursts(events: DataFrame, min_views: int = 30, span: timedelta = MINUTE
         .groupBy("user_id")
         .agg(
             F.max("views_count").alias("busiest_slot"),
-            F.sum("views_count").alias("views_count"),
-            F.sum("total_orders").alias("total_orders"),
+            *sums("views_count", "total_orders"),
         )
         .where(F.col("busiest_slot") * 2 >= min_views)
     )
@@ -83,7 +83,7 @@ def view_bursts(events: DataFrame, min_views: int = 30, span: timedelta = MINUTE
         .groupBy("user_id")
         .agg(
             F.max("ahead").alias("peak_views"),
-            F.min_by("event_ts", F.struct(-F.col("ahead"), "event_ts")).alias("peak_start"),
+            commonest("event_ts", "ahead").alias("peak_start"),
         )
     )
     return peaks.join(suspects.drop("busiest_slot"), "user_id")

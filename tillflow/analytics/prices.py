@@ -15,6 +15,7 @@ from tillflow.events import (
     is_type,
     with_event_date,
 )
+from tillflow.functions.aggregates import commonest
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import MEDIAN, exact_quantiles
 from tillflow.operators.timeline import flag_followed
@@ -47,13 +48,12 @@ def price_outliers(events: DataFrame, factor: float = 5) -> DataFrame:
 
 def price_periods(events: DataFrame) -> DataFrame:
     """Each product's runs of days with the same most frequent price, as gapless periods."""
-    commonest = F.min_by("price", F.struct(-F.col("count"), "price"))
     days = (
         with_event_date(_priced(events))
         .groupBy("product_id", "event_date", "price")
         .count()
         .groupBy("product_id", "event_date")
-        .agg(commonest.alias("price"))
+        .agg(commonest("price", "count").alias("price"))
     )
     in_order = Window.partitionBy("product_id").orderBy("event_date")
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,12 +6,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.events import EVENT_FIELDS, PURCHASE, SHOP_TYPES, is_type, is_valid, with_event_date
+from tillflow.events import (
+    EVENT_FIELDS,
+    PURCHASE,
+    SHOP_TYPES,
+    is_type,
+    is_valid,
+    purchase_price,
+    with_event_date,
+)
 from tillflow.functions.aggregates import sum_if
 from tillflow.functions.json import computed_once, field_types
 from tillflow.functions.time import MINUTE, floor_time, seconds_between, shifted
 from tillflow.messages import PAYLOAD_FIELDS, POSITION, decode, payload_text, topic_for
+from tillflow.operators.joins import lookup
 from tillflow.operators.running import MEDIAN, quantile_of_ranks, running_totals, value_ranks
+from tillflow.storage.scratch import materialize
 
 _PARTITION = ["topic", "partition_no"]
 
@@ -224,3 +234,45 @@ def lateness_losses(
 
     losses = minutes.agg(F.array(*map(loss, allowance_minutes)).alias("losses"))
     return losses.select(F.inline("losses"))
+
+
+def resend_delays(
+    topic_events: DataFrame, limits_minutes: Sequence[int] = (1, 10, 60, 360, 1440)
+) -> DataFrame:
+    """How long after an event its copies arrive, and the orders and revenue that they add.
+
+    Each copy counts under the first limit that its delay does not exceed, or under null. This
+    shows how long a deduplication must remember events if it may not do so for ever.
+    """
+    arrivals = materialize(topic_events.groupBy(*EVENT_FIELDS, "broker_ts").count())
+    repeated = (
+        arrivals.groupBy(*EVENT_FIELDS)
+        .agg(F.min("broker_ts").alias("first_arrival"), F.sum("count").alias("times_sent"))
+        .where(F.col("times_sent") > 1)
+    )
+    delay = seconds_between("first_arrival", "broker_ts")
+    limit = F.coalesce(*(F.when(delay <= 60 * limit, limit) for limit in sorted(limits_minutes)))
+    copies = F.col("count") - (delay == 0).cast("int")
+    return (
+        lookup(arrivals, repeated, EVENT_FIELDS)
+        .where(copies > 0)
+        .groupBy(limit.alias("within_minutes"))
+        .agg(
+            F.sum(copies).alias("copies"),
+            sum_if(is_type(PURCHASE), copies).alias("extra_orders"),
+            F.zeroifnull(F.sum(purchase_price() * copies)).alias("extra_sales"),
+        )
+    )
+
+
+def changelog_state(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row on a changelog: its size, its batches stored twice, and how much of it is stale."""
+    versions = log.groupBy("batch_id", F.struct(*keys).alias("key")).count()
+    rows, live_keys = F.zeroifnull(F.sum("count")), F.count_distinct("key")
+    return versions.agg(
+        rows.alias("stored_rows"),
+        live_keys.alias("live_keys"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.count_distinct(F.when(F.col("count") > 1, F.col("batch_id"))).alias("retried_batches"),
+        F.try_divide(rows - live_keys, rows).alias("stale_share"),
+    )

@@ -12,3 +12,8 @@ def sums(*names: str) -> list[Column]:
 def sum_if(condition: Column, weight: Column) -> Column:
     """The total weight of the rows that meet a condition; 0 if none does."""
     return F.sum(F.when(condition, weight).otherwise(0))
+
+
+def commonest(value: Column | str, weight: str) -> Column:
+    """The value of the row with the greatest weight; of several, the lowest."""
+    return F.min_by(value, F.struct(-F.col(weight), value))

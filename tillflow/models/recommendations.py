@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.events import SHOP_TYPES, funnel_step, has_product, is_type
+from tillflow.functions.aggregates import commonest
 from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows, stacked, top_rows
@@ -77,7 +78,7 @@ def _shelves(interactions: DataFrame, seen: DataFrame) -> DataFrame:
         interactions.groupBy("product_id", F.coalesce("category", F.lit("")).alias("category"))
         .count()
         .groupBy("product_id")
-        .agg(F.max_by("category", F.struct("count", "category")).alias("category"))
+        .agg(commonest("category", "count").alias("category"))
     )
     popularity = seen.groupBy("product_id").agg(F.count("*").alias("users"))
     stocked = popularity.join(categories, "product_id").select(

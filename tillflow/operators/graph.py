@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
-from tillflow.storage.scratch import materialize
+from tillflow.storage.scratch import as_table, materialize
 
 STEPS_PER_CYCLE = 10
 _TRAIL = [f"value_{step}" for step in range(STEPS_PER_CYCLE + 1)]
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks by a constant factor per pass, so even a long chain takes few.
     """
     merges = []
-    links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
+    links = as_table(links.select("a", "b").where(F.col("a") != F.col("b")))
     nodes = links.select(F.col("a").alias("node"))
     while not links.isEmpty():
         salt = F.lit(len(merges))
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             links = lookup(links, merged.toDF(end, f"new_{end}"), [end])
         ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        links = materialize(links.select(*ends).where(F.col("a") != F.col("b")).distinct())
+        links = as_table(links.select(*ends).where(F.col("a") != F.col("b")).distinct())
 
     labels = nodes.limit(0).withColumn("component", F.col("node"))
     for merged in reversed(merges):

@@ -1,9 +1,11 @@
-"""Audits of the history and of the retained topics."""
+"""Audits of the history, the retained topics and the changelogs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.analytics import quality
+from tillflow.analytics.directories import majority_labels
 from tillflow.events import PURCHASE, as_decoded
+from tillflow.operators.rows import stacked
 from tillflow.plans import sql
 from tillflow.sources.tables import (
     history,
@@ -13,6 +15,12 @@ from tillflow.sources.tables import (
     shop_events,
 )
 
+_LOG_KEYS = {
+    "minute_sales_log": "minute_window",
+    "avg_ticket_log": "user_id",
+    "category_views_log": "category",
+}
+
 
 def event_quality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's invalid, incomplete and repeated events."""
@@ -126,3 +134,72 @@ SELECT allowance_minutes, count(minute_start) AS lost_orders,
 FROM (SELECT unnest([0, 2, 10, 30, 120, 1440]) AS allowance_minutes)
 LEFT JOIN purchases ON newest >= minute_start + (allowance_minutes + 1) * INTERVAL 1 MINUTE
 GROUP BY allowance_minutes"""
+
+
+def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an event its copies arrive, and how much they inflate orders and revenue."""
+    return quality.resend_delays(retained_events(spark, data_dir))
+
+
+RESEND_DELAY_PROFILE_SQL = f"""WITH {sql.MESSAGES},
+copies AS (
+    SELECT *, broker_ts - first(broker_ts) OVER sendings AS delay FROM sent
+    WINDOW sendings AS (PARTITION BY {sql.EVENT_COLUMNS} ORDER BY broker_ts)
+    QUALIFY row_number() OVER sendings > 1
+)
+SELECT [m FOR m IN [1, 10, 60, 360, 1440] IF delay <= m * INTERVAL 1 MINUTE][1] AS within_minutes,
+       count(*) AS copies, count(*) FILTER (event_type = 'purchase') AS extra_orders,
+       coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS extra_sales
+FROM copies GROUP BY 1"""
+
+
+def changelog_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per changelog, the batches stored twice and the share of rows that compaction would save."""
+    states = {
+        name: quality.changelog_state(read_table(spark, data_dir, name), [key])
+        for name, key in _LOG_KEYS.items()
+    }
+    return stacked(states, "log_name")
+
+
+CHANGELOG_HEALTH_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS log_name, count(*) AS stored_rows, count(DISTINCT [{key}]) AS live_keys,
+       count(DISTINCT batch_id) AS batches,
+       count(DISTINCT batch_id) FILTER (copies > 1) AS retried_batches,
+       1 - live_keys / nullif(stored_rows, 0) AS stale_share
+FROM (SELECT *, count(*) OVER (PARTITION BY batch_id, {key}) AS copies FROM {name})"""
+    for name, key in _LOG_KEYS.items()
+)
+
+
+def _majority_labels_sql(key: str, fields: str) -> str:
+    return f"""WITH {sql.HISTORY},
+spellings AS (
+    SELECT {key}, field_name, label, count(*) AS n,
+           sum(n) OVER (PARTITION BY {key}, field_name) AS labelled, sum(n) OVER meaning AS agreeing
+    FROM (UNPIVOT history ON {fields} INTO NAME field_name VALUE label)
+    WHERE {key} IS NOT NULL AND trim(label, ' ') <> '' GROUP BY 1, 2, 3
+    WINDOW meaning AS (PARTITION BY {key}, field_name, nfc_normalize(lower(trim(label, ' '))))
+    QUALIFY row_number() OVER (meaning ORDER BY n DESC, label) = 1
+)
+SELECT {key}, field_name, label, labelled::BIGINT AS labelled, (agreeing - n)::BIGINT AS respelled,
+       (labelled - agreeing)::BIGINT AS conflicting
+FROM spellings
+QUALIFY row_number() OVER (PARTITION BY {key}, field_name ORDER BY agreeing DESC, label) = 1"""
+
+
+def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's kind, city and province by majority, and how many events say otherwise."""
+    return majority_labels(history(spark, data_dir), "store_id", ["store_type", "city", "province"])
+
+
+STORE_DIRECTORY_SQL = _majority_labels_sql("store_id", "store_type, city, province")
+
+
+def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's category by majority, and how many events misspell or contradict it."""
+    return majority_labels(history(spark, data_dir), "product_id", ["category"])
+
+
+PRODUCT_CATEGORIES_SQL = _majority_labels_sql("product_id", "category")

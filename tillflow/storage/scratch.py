@@ -31,6 +31,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, so that Spark learns the rows' true size.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins the number of that
+    estimate's digits grows exponentially, until planning stalls.
+    """
+    path = f"{scratch_path(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are computed again."""

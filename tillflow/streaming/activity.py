@@ -49,7 +49,7 @@ class CustomerTable(BatchJob):
         self.table.declare(results.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, self._combined, batch_id)
+        self.table.merge(self._combined(batch), self._combined, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
