@@ -159,7 +159,8 @@ def awkward_events(seed: int, size: int, days: Sequence[str]) -> list[dict]:
         for _ in range(size)
     ]
     burst_start = at("09:59:40", days[-1])
-    burst = [view(burst_start + timedelta(seconds=2 * n), user_id=77) for n in range(45)]
+    crawler = {"user_id": 77, "category": "Always one price", "price": 19.99}
+    burst = [view(burst_start + timedelta(seconds=2 * n), **crawler) for n in range(100)]
     return events + burst + events[: size // 10] + events[:5] * 3
 
 

@@ -79,12 +79,22 @@ def memberships_of(spark, groups):
     return table(spark, rows, "group", "product")
 
 
+GIANTS = [(size, 300) for size in (290, 270, 150, 150, 90, 60, 45, 40, 33)]
+MIXED = GIANTS + [(size, 60) for size in (1, 2, 5, 32, 35) for _ in range(8)]
+MORE_THAN_SIGNATURE_BITS = [(40, 2000)] * 300 + [(35, 70)] * 300 + MIXED
+
+
 @pytest.mark.parametrize(
-    "rule", [Overlap(2), Overlap(2, Fraction(1, 10)), Overlap(1, Fraction(2, 5), min_size=5)]
+    ("shapes", "rule"),
+    [
+        (MIXED, Overlap(2)),
+        (MIXED, Overlap(2, Fraction(1, 10))),
+        (MIXED, Overlap(1, Fraction(2, 5), min_size=5)),
+        (MORE_THAN_SIGNATURE_BITS, Overlap(1, Fraction(1, 5), min_size=5)),
+    ],
 )
-def test_overlap_is_exact_with_giant_groups(spark, rule):
-    giants = [(size, 300) for size in (290, 270, 150, 150, 90, 60, 45, 40, 33)]
-    groups = random_groups(giants + [(size, 60) for size in (1, 2, 5, 32, 35) for _ in range(8)])
+def test_overlap_is_exact_with_large_groups(spark, shapes, rule):
+    groups = random_groups(shapes)
     sizes = Counter(item for items in groups for item in items)
     shared = Counter(pair for items in groups for pair in combinations(items, 2))
     expected = [

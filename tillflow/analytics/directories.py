@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.events import has_product
 from tillflow.functions.aggregates import commonest, sums
 from tillflow.functions.values import clean_label
 
@@ -34,3 +35,14 @@ def majority_labels(events: DataFrame, key: str, fields: list[str]) -> DataFrame
         winner["respelled"].alias("respelled"),
         (F.sum("labelled") - F.max("labelled")).alias("conflicting"),
     )
+
+
+def usual_categories(events: DataFrame) -> DataFrame:
+    """Every product with the ``category`` most often sent for it; empty if it never had one."""
+    return (
+        events.where(has_product())
+        .groupBy("product_id", F.coalesce("category", F.lit("")).alias("sent"))
+        .agg(F.count("category").alias("events"))
+        .groupBy("product_id")
+        .agg(commonest("sent", "events").alias("category"))
+    )

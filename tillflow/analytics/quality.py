@@ -160,8 +160,8 @@ def field_drift(messages: DataFrame) -> DataFrame:
     layouts = (
         messages.select(payload_text(), "broker_ts", "broker_ts")
         .toDF("text", "first_seen", "last_seen")
-        .select("*", computed_once(layout))
-        .groupBy("names", "types")
+        .withColumn("layout", computed_once(layout))
+        .groupBy("layout.names", "layout.types")
         .agg(F.count("*").alias("messages"), *seen)
     )
     from_end = F.array_position(F.reverse("names"), F.col("field_name")).cast("int")

@@ -144,7 +144,7 @@ def _query_options(query: catalog.Query, assignments: Sequence[str]) -> dict[str
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:
             raise SystemExit(f"{query.__name__} has no option {name!r}; it has {list(known)}")
-        options[name] = readers.get(known[name].annotation, str)(text)
+        options[name] = readers.get(known[name], str)(text)
     return options
 
 

@@ -10,13 +10,12 @@ _STRICT = {
 }
 
 
-def computed_once(fields: Column) -> Column:
-    """Selects the fields of a costly struct as columns.
+def computed_once(costly: Column) -> Column:
+    """The same value as a generator, which keeps later filters above it.
 
-    A generator keeps later filters above it. Pushed through a plain projection, each filter would
-    compute the struct again.
+    Pushed through a plain projection, each filter would compute the value again.
     """
-    return F.inline(F.array(fields))
+    return F.explode(F.array(costly))
 
 
 def parse_object(text: Column, object_type: str) -> Column:

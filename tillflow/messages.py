@@ -59,17 +59,8 @@ def _object_of_text() -> Column:
 
 
 @cache
-def _event_of_sent() -> Column:
-    sent = F.col("sent")
-    converted = {
-        "price": F.to_json(sent["price"]).try_cast("double"),
-        "event_ts": parse_iso_time(sent["timestamp"]),
-    }
-    return F.struct(
-        *(converted.get(name, sent[name]).alias(name) for name in EVENT_FIELDS),
-        sent.isNotNull().alias("is_object"),
-        sent["timestamp"].alias("timestamp_text"),
-    )
+def _event_time() -> Column:
+    return parse_iso_time(F.col("sent.timestamp"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -79,9 +70,18 @@ def decode(messages: DataFrame) -> DataFrame:
     no complete UTF-8 JSON object nulls all ten fields; ``is_object`` and ``timestamp_text`` tell
     these cases from fields that were not sent.
     """
-    texts = messages.withColumn("text", payload_text())
-    parsed = texts.select("*", computed_once(F.struct(_object_of_text().alias("sent"))))
-    return parsed.select(*messages.columns, computed_once(_event_of_sent()))
+    converted = {"price": "try_cast(to_json(sent.price) AS double)", "event_ts": "event_ts"}
+    return (
+        messages.withColumn("text", payload_text())
+        .withColumn("sent", computed_once(_object_of_text()))
+        .withColumn("event_ts", computed_once(_event_time()))
+        .selectExpr(
+            *messages.columns,
+            *(f"{converted.get(name, f'sent.{name}')} AS {name}" for name in EVENT_FIELDS),
+            "sent IS NOT NULL AS is_object",
+            "sent.timestamp AS timestamp_text",
+        )
+    )
 
 
 def _may_have_type(types: tuple[str, ...]) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.analytics.browsing import product_moves
+from tillflow.analytics.directories import usual_categories
+from tillflow.events import VIEW, is_type
 from tillflow.functions.aggregates import sums
 from tillflow.operators.joins import lookup
 from tillflow.storage.scratch import materialize
@@ -13,16 +15,20 @@ def product_vectors(events: DataFrame, dimensions: int = 32, steps: int = 5) ->
     """A unit ``vector`` per viewed product; products browsed together have a high dot product.
 
     This is iterative random projection (Zhang et al., "Billion-scale Network Embedding with
-    Iterative Random Projection", 2018). Products start from hashed vectors, and each step replaces
-    a vector by the mean over the products viewed next to it, which converges to the graph's leading
-    eigenvectors. Unlike MLlib's Word2Vec, it never gathers the model in one process. ``moves``
-    counts the evidence behind a vector; without any, the vector is random.
+    Iterative Random Projection", 2018). Each step replaces a vector by the mean over the products
+    viewed next to it, which leads towards the graph's leading eigenvectors. Unlike MLlib's
+    Word2Vec, it never gathers the model in one process.
+
+    A product starts from hashed vectors of itself and of its usual category, so that one with few
+    ``moves`` behind it stays near its category.
     """
     links = materialize(_neighbours(product_moves(events)))
     axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = links.where("src = dst").selectExpr(
-        "src", *(f"sign(xxhash64(src, '{axis}')) AS {axis}" for axis in axes)
+    starts = (
+        f"sign(xxhash64(product_id, '{axis}')) + sign(xxhash64(category, '{axis}')) AS {axis}"
+        for axis in axes
     )
+    vectors = usual_categories(events.where(is_type(VIEW))).selectExpr("product_id AS src", *starts)
     weighted_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
     for _ in range(steps):
         around = lookup(links, vectors.select("src", *axes), ["src"])

@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.analytics.directories import usual_categories
 from tillflow.events import SHOP_TYPES, funnel_step, has_product, is_type
-from tillflow.functions.aggregates import commonest
 from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows, stacked, top_rows
@@ -74,14 +74,8 @@ def _candidates(interactions: DataFrame, size: int) -> DataFrame:
 
 def _shelves(interactions: DataFrame, seen: DataFrame) -> DataFrame:
     """Each product's ``position`` by popularity, in its usual category and in the whole shop."""
-    categories = (
-        interactions.groupBy("product_id", F.coalesce("category", F.lit("")).alias("category"))
-        .count()
-        .groupBy("product_id")
-        .agg(commonest("category", "count").alias("category"))
-    )
     popularity = seen.groupBy("product_id").agg(F.count("*").alias("users"))
-    stocked = popularity.join(categories, "product_id").select(
+    stocked = popularity.join(usual_categories(interactions), "product_id").select(
         "product_id",
         "users",
         F.lit(1).alias("products"),

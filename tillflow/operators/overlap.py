@@ -1,10 +1,17 @@
 """An exact set-overlap join: which items share enough groups, such as baskets or viewers.
 
 Pairing everything inside each group is quadratic in the largest group, and a shared account or a
-crawler holds nearly every product. This is the prefix filter of Bayardo, Ma and Srikant, "Scaling
-Up All Pairs Similarity Search" (2007). A pair that must share ``k`` groups still meets in one if
-each item stays out of its ``k - 1`` largest. So giant groups rarely propose candidates; they are
-only probed to complete the counts of those that can still qualify. No qualifying pair is missed.
+crawler holds nearly every product. So items meet freely only in small groups, which is linear in
+the memberships. A large group proposes a pair only if two filters let it:
+
+* The prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007). A
+  pair that must share ``k`` groups still meets if each item skips its ``k - 1`` largest.
+* The bitmap filter of Sandes, Teodoro and Melo (2017). Signatures of the items' large groups bound
+  how many they share; a pair that these alone cannot carry must meet in a small group anyway.
+
+Candidates that can still qualify then probe the large groups that went uncounted. Nothing is
+capped, and no qualifying pair is missed. Below, a pair's item with fewer groups is called ``rare``
+and the other ``common``.
 """
 
 from collections.abc import Sequence
@@ -17,9 +24,10 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import lookup, striped_join
 from tillflow.storage.scratch import materialize
 
-# Up to this size, meeting inside a group is cheaper than probing it later.
-SMALL_GROUP = 32
+# From this size on, a group counts as large.
+LARGE_GROUP = 33
 
+_SIGNATURE = [f"bits{word}" for word in range(4)]
 _NO_CUT = 2**62
 
 
@@ -34,8 +42,8 @@ class Overlap:
     def needed(self, size_a: Column, size_b: Column) -> Column:
         """The fewest groups that two items of these sizes must share."""
         top, bottom = self.min_similarity.as_integer_ratio()
-        rounded_up = (size_a + size_b) * top + (top + bottom - 1)
-        similar = F.call_function("div", rounded_up, F.lit(top + bottom))
+        scaled = (size_a + size_b) * top + (top + bottom - 1)
+        similar = F.call_function("div", scaled, F.lit(top + bottom))
         return F.greatest(similar, F.lit(self.min_shared))
 
     def smallest_partner(self, size: Column) -> Column:
@@ -53,17 +61,16 @@ def overlapping_pairs(
     materialized. An item's size is its number of groups.
     """
     members = _sized(memberships.select(*group, F.col(item).alias("item")), group, rule)
-    members = materialize(lookup(members, _cuts(members, rule), ["item"], "left"))
-    pairs = _completed(_candidates(members, group, rule), members, group)
-    need = rule.needed(F.col("small_size"), F.col("large_size"))
-    qualified = pairs.where(F.col("shared") >= need)
-    in_order = F.col("small") < F.col("large")
-    return qualified.select(
-        F.least("small", "large").alias("item_a"),
-        F.greatest("small", "large").alias("item_b"),
+    members = materialize(lookup(members, _profiles(members, group, rule), ["item"], "left"))
+    pairs = _completed(materialize(_candidates(members, group, rule)), members, group)
+    rare_size, common_size = F.col("rare_size"), F.col("common_size")
+    in_order = F.col("rare") < F.col("common")
+    return pairs.where(F.col("shared") >= rule.needed(rare_size, common_size)).select(
+        F.least("rare", "common").alias("item_a"),
+        F.greatest("rare", "common").alias("item_b"),
         "shared",
-        F.when(in_order, F.col("small_size")).otherwise(F.col("large_size")).alias("size_a"),
-        F.when(in_order, F.col("large_size")).otherwise(F.col("small_size")).alias("size_b"),
+        F.when(in_order, rare_size).otherwise(common_size).alias("size_a"),
+        F.when(in_order, common_size).otherwise(rare_size).alias("size_b"),
     )
 
 
@@ -75,33 +82,36 @@ def _sized(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame
     return lookup(lookup(members, items, ["item"]), groups.where(F.col("group_size") > 1), group)
 
 
-def _cuts(members: DataFrame, rule: Overlap) -> DataFrame:
-    """Per item and role, the group size from which it stays out, and of how many groups.
+def _profiles(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
+    """Per item, the number and signature of its large groups and which of them it skips.
 
-    As the smaller item of a pair it needs a larger part of its groups, so it can skip more.
+    In each role it skips the groups from the size ``cut`` on. As the rare item of a pair it needs
+    a greater part of its groups, so it can skip more.
     """
-    size = F.col("item_size")
+    position = F.pmod(F.xxhash64(*group), F.lit(64 * len(_SIGNATURE)))
+    own_bits = (
+        F.expr(f"bit_or(if(position div 64 = {word}, shiftleft(1L, position % 64), 0)) AS {name}")
+        for word, name in enumerate(_SIGNATURE)
+    )
     largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"))
-    skipping = (
-        members.where(F.col("group_size") > SMALL_GROUP)
+    by_group_size = (
+        members.where(F.col("group_size") >= LARGE_GROUP)
+        .withColumn("position", position)
         .groupBy("item", "item_size", "group_size")
-        .count()
-        .withColumn("skipped", F.sum("count").over(largest_first))
+        .agg(F.count("*").alias("large"), *own_bits)
+        .withColumn("skipped", F.sum("large").over(largest_first))
     )
-    needs = {
-        "small": rule.needed(size, size),
-        "large": rule.needed(size, rule.smallest_partner(size)),
-    }
-    measures = []
-    for role, need in needs.items():
-        allowed = F.col("skipped") < need
+    size = F.col("item_size")
+    measures = [F.sum("large").alias("large"), *(F.bit_or(name).alias(name) for name in _SIGNATURE)]
+    for role, partner_size in (("rare", size), ("common", rule.smallest_partner(size))):
+        allowed = F.col("skipped") < rule.needed(size, partner_size)
         measures.append(F.min(F.when(allowed, F.col("group_size"))).alias(f"{role}_cut"))
         measures.append(F.max(F.when(allowed, F.col("skipped"))).alias(f"{role}_skipped"))
-    return skipping.groupBy("item").agg(*measures)
+    return by_group_size.groupBy("item").agg(*measures)
 
 
-def _candidates(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
-    """The pairs that meet below both cuts and could qualify with the groups they skipped."""
+def _meetings(members: DataFrame, group: Sequence[str], need: Column) -> DataFrame:
+    """One row per pair and group that proposes it, with ``bound`` on its shared large groups."""
 
     def side(role: str) -> DataFrame:
         cut = F.coalesce(f"{role}_cut", F.lit(_NO_CUT))
@@ -112,50 +122,63 @@ def _candidates(members: DataFrame, group: Sequence[str], rule: Overlap) -> Data
             F.col("item_size").alias(f"{role}_size"),
             cut.alias(f"{role}_cut"),
             F.zeroifnull(f"{role}_skipped").alias(f"{role}_skipped"),
+            *(F.zeroifnull(name).alias(f"{role}_{name}") for name in ("large", *_SIGNATURE)),
         )
 
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    need = rule.needed(small_size, large_size)
-    ordered = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
+    rare_size, common_size = F.col("rare_size"), F.col("common_size")
+    tie_break = (rare_size == common_size) & (F.col("rare") < F.col("common"))
+    differing = sum(F.expr(f"bit_count(rare_{name} ^ common_{name})") for name in _SIGNATURE)
+    by_signature = F.shiftright(F.col("rare_large") + F.col("common_large") - differing, 1)
+    return (
+        striped_join(side("rare"), side("common"), group, "group_size")
+        .where(((rare_size < common_size) | tie_break) & (rare_size >= need))
+        .withColumn("bound", F.least("rare_large", "common_large", by_signature))
+        .where((F.col("group_size") < LARGE_GROUP) | (F.col("bound") >= need))
     )
-    met = striped_join(side("small"), side("large"), group, "group_size")
-    met = met.where(ordered & (small_size >= need)).drop(*group, "group_size")
 
-    # Every shared group that was not counted is among those skipped by the item with the lower cut.
-    small_cuts_first = F.col("small_cut") <= F.col("large_cut")
 
-    def by_lower_cut(if_small: str, if_large: str) -> Column:
-        return F.when(small_cuts_first, F.col(if_small)).otherwise(F.col(if_large))
+def _candidates(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
+    """The pairs that can qualify, with the groups ``shared`` so far.
+
+    If shared groups may have gone uncounted, they are among those of ``item`` from size ``cut`` on.
+    """
+    need = rule.needed(F.col("rare_size"), F.col("common_size"))
+    pair = ["rare", "common", "rare_size", "common_size"]
+    rare_cuts_first = F.col("rare_cut") <= F.col("common_cut")
+
+    def by_lower_cut(if_rare: str, if_common: str) -> Column:
+        return F.when(rare_cuts_first, F.col(if_rare)).otherwise(F.col(if_common))
 
+    met_in_large = F.col("bound") >= need
+    skipped = by_lower_cut("rare_skipped", "common_skipped")
+    uncounted = F.least("bound", F.when(met_in_large, skipped))
+    cut = F.when(met_in_large, F.least("rare_cut", "common_cut")).otherwise(LARGE_GROUP)
     return (
-        met.groupBy(*met.columns)
+        _meetings(members, group, need)
+        .groupBy(*pair, "bound", "rare_cut", "common_cut", "rare_skipped", "common_skipped")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + by_lower_cut("small_skipped", "large_skipped") >= need)
+        .where(F.col("shared") + uncounted >= need)
         .select(
-            "small",
-            "large",
-            "small_size",
-            "large_size",
+            *pair,
             "shared",
-            by_lower_cut("small", "large").alias("item"),
-            by_lower_cut("large", "small").alias("partner"),
-            F.least("small_cut", "large_cut").alias("cut"),
+            by_lower_cut("rare", "common").alias("item"),
+            by_lower_cut("common", "rare").alias("partner"),
+            F.when(uncounted > 0, cut).alias("cut"),
         )
     )
 
 
 def _completed(candidates: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the skipped groups that hold both items to each candidate's count."""
-    candidates = materialize(candidates)
-    large_groups = members.where(F.col("group_size") > SMALL_GROUP)
-    cuts = F.explode(F.array_distinct(F.array("small_cut", "large_cut")))
-    skipped = large_groups.withColumn("cut", cuts).where(F.col("group_size") >= F.col("cut"))
-    probes = lookup(candidates, skipped.select(*group, "item", "cut"), ["item", "cut"])
-    partners = large_groups.select(*group, F.col("item").alias("partner"))
+    """Add the uncounted groups that hold both items to each candidate's count."""
+    in_large = members.where(F.col("group_size") >= LARGE_GROUP)
+    cuts = F.explode(F.array_distinct(F.array("rare_cut", "common_cut", F.lit(LARGE_GROUP))))
+    beyond_cut = in_large.withColumn("cut", cuts).where(F.col("group_size") >= F.col("cut"))
+    incomplete = candidates.where(F.col("cut").isNotNull())
+    probes = lookup(incomplete, beyond_cut.select(*group, "item", "cut"), ["item", "cut"])
+    partners = in_large.select(*group, F.col("item").alias("partner"))
     hits = lookup(probes, partners, [*group, "partner"], "left_semi")
     return (
         candidates.unionByName(hits.drop(*group).withColumn("shared", F.lit(1)))
-        .groupBy("small", "large", "small_size", "large_size")
+        .groupBy("rare", "common", "rare_size", "common_size")
         .agg(F.sum("shared").alias("shared"))
     )

@@ -18,6 +18,9 @@ MESSAGE_SCHEMA = (
     "partition_no int, offset_no bigint, broker_ts timestamp, payload binary, topic string"
 )
 
+# A broker's few and uneven partitions are cut into offset ranges of a few seconds' decoding.
+_MESSAGES_PER_TASK = 200_000
+
 # ``monotonically_increasing_id`` numbers the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -88,8 +91,7 @@ class BrokerTopics(Topics):
         chosen = {
             "subscribe": ",".join(self.names),
             "startingOffsets": self.starting_offsets,
-            # Cutting partitions into offset ranges keeps few or uneven ones from idling the cores.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         if self.batch_limit is not None:
             chosen["maxOffsetsPerTrigger"] = str(self.batch_limit)

@@ -47,6 +47,14 @@ def archive_rows(events: DataFrame) -> DataFrame:
     return placed.where(is_type(*SHOP_TYPES)).select(*COLUMNS)
 
 
+def _in_large_files(events: DataFrame) -> DataFrame:
+    """Without this shuffle every task would add a file to every date that it has late events for.
+
+    Rebalancing gathers the thin dates and splits the current one by size.
+    """
+    return archive_rows(events).hint("rebalance", *PARTITIONS)
+
+
 def relative_name(file_uri: str) -> str:
     """A data file's path from its instalment on, which stays true if the archives are moved."""
     return unquote("/".join(file_uri.split("/")[-len(PARTITIONS) - 2 :]))
@@ -62,7 +70,7 @@ class Archives:
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of valid events exactly once."""
-        writer = archive_rows(events).writeStream.format("parquet").partitionBy(*PARTITIONS)
+        writer = _in_large_files(events).writeStream.format("parquet").partitionBy(*PARTITIONS)
         return writer.option("path", self._streamed.path)
 
     def events(self, *types: str) -> DataFrame:
@@ -82,8 +90,7 @@ class Archives:
     def append(self, events: DataFrame) -> None:
         """Add valid events in one step. Files that are already there stay as they are."""
         with self.new_instalment() as draft:
-            balanced = archive_rows(events).hint("rebalance", *PARTITIONS)
-            balanced.write.partitionBy(*PARTITIONS).parquet(draft.path)
+            _in_large_files(events).write.partitionBy(*PARTITIONS).parquet(draft.path)
 
     def read(
         self, archive: str | None = None, first: date | None = None, last: date | None = None
