@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

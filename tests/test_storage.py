@@ -171,7 +171,7 @@ def test_a_miscounted_or_interrupted_compaction_changes_nothing(fragmented, monk
 
     before = set(fragmented.read().inputFiles())
     with monkeypatch.context() as patch, pytest.raises(RowCountMismatch):
-        patch.setattr(fragmented, "read_folder", lambda _: fragmented.read().limit(1))
+        patch.setattr(fragmented, "read_draft", lambda _: fragmented.read().limit(1))
         compact(fragmented)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(fragmented.folder, "_publish", interrupt)

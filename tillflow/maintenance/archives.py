@@ -56,7 +56,7 @@ def compact(archives: Archives, target_bytes: int = TARGET_FILE_BYTES) -> None:
     with archives.new_instalment(replaced) as draft:
         binned = rows.repartitionById(len(bins), "bin").select(*COLUMNS)
         binned.write.partitionBy(*PARTITIONS).parquet(draft.path)
-        counts = archives.read_folder(draft).groupBy(*PARTITIONS).count().collect()
+        counts = archives.read_draft(draft).groupBy(*PARTITIONS).count().collect()
         written = {(archive, date): count for archive, date, count in counts}
         if written != expected:
             raise RowCountMismatch(f"expected {dict(expected)}, wrote {written}")

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,10 +107,10 @@ class Archives:
     def read_with_files(self) -> DataFrame:
         """All rows, each with the ``file_uri`` and ``file_bytes`` of the file that holds it."""
         names = self.folder.names("instalment=")
-        loaded = [name for name in names if name != _STREAMED]
-        # Spark consults a file sink's record of committed files only if its folder is read alone.
-        parts = [self.read_folder(self._streamed)] if _STREAMED in names else []
-        rows = reduce(DataFrame.unionByName, parts, self.read_entries(loaded))
+        rows = self.read_entries([name for name in names if name != _STREAMED])
+        if _STREAMED in names:
+            # Spark consults the sink's record of committed files only if its folder is read alone.
+            rows = rows.unionByName(self._scan(self._streamed, [self._streamed.path]))
         replaced = set(self.replaced_files())
         if not replaced:
             return rows
@@ -122,9 +121,9 @@ class Archives:
         """Like ``read_with_files``, for the named instalments or files only."""
         return self._scan(self.folder, [f"{self.folder.path}/{name}" for name in names])
 
-    def read_folder(self, instalment: Folder) -> DataFrame:
-        """Like ``read_with_files``, for one instalment, which may still be a draft."""
-        return self._scan(instalment, [instalment.path])
+    def read_draft(self, draft: Folder) -> DataFrame:
+        """Like ``read_with_files``, for an instalment that is not published yet."""
+        return self._scan(draft, [f"{draft.path}/{name}" for name in draft.names("archive=")])
 
     def replaced_files(self) -> list[str]:
         """The files that compactions stand in for. A retention policy may remove them."""
