@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.builders import at, cart, purchase, view, write_tables
+from tests.builders import at, cart, frame, purchase, view, write_tables
 from tests.compare import assert_rows
 from tillflow.cli import main
+from tillflow.messages import valid_events
 from tillflow.plans import catalog
+from tillflow.sources.topics import StoredTopics
 from tillflow.streaming.carts import OpenCarts
 from tillflow.streaming.intake import Archiving
 
@@ -42,6 +44,15 @@ def test_separate_commands_share_one_root(spark, tmp_path, root, capsys):
     assert capsys.readouterr().out.count('"event_type"') == 2
 
 
+def test_following_a_folder_publishes_each_new_file_once(spark, tmp_path, root):
+    handed_over, checkpoint = f"{tmp_path}/events", f"{tmp_path}/checkpoint"
+    for user in (1, 2):
+        frame(spark, [view("10:00", user_id=user)]).write.mode("append").parquet(handed_over)
+        main(["publish", "--events", handed_over, "--root", root, "--follow", checkpoint, "--once"])
+    published = valid_events(StoredTopics(spark, f"{root}/topics").read())
+    assert_rows(published.select("user_id"), [("1",), ("2",)])
+
+
 def test_a_job_subscribes_to_the_named_broker(spark, root, inbox, monkeypatch):
     # The connector is replaced by stored messages in its columns; the address is made up.
     records = inbox.send(cart("10:00")).messages().toDF(*KAFKA_COLUMNS)

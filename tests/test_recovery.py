@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import awkward_tables
+from tests.builders import awkward_tables, purchase
 from tests.compare import assert_same, run_sql
 from tillflow.events import as_decoded
 from tillflow.plans import application, stream_carts, stream_metrics, stream_records
@@ -14,7 +14,7 @@ from tillflow.sources.tables import history
 from tillflow.streaming.activity import CustomerTable, SilentStores, UserSessions
 from tillflow.streaming.application import ShopApplication
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, OpenCarts
-from tillflow.streaming.intake import Deduplication, Quarantine
+from tillflow.streaming.intake import Archiving, Deduplication, Quarantine
 from tillflow.streaming.job import TimeoutJob
 from tillflow.streaming.metrics import DemandAlerts, ProductSalesPerMinute
 from tillflow.streaming.rankings import TrendingProducts
@@ -90,3 +90,11 @@ def test_application_survives_a_crash_and_an_idle_start(spark, root, inbox, awkw
 
     assert data_files(root) == stored
     assert_same(figures, run_sql(awkward_dir, application.SHOP_STREAM_JOB_SQL))
+
+
+@pytest.mark.parametrize("kind", [Archiving, Quarantine, ProductSalesPerMinute, SilentStores])
+def test_an_output_without_its_checkpoint_is_refused(spark, root, inbox, monkeypatch, kind):
+    kind(spark, root).run(inbox.send(purchase("10:00")))
+    monkeypatch.setattr(kind, "checkpoint", f"{root}/another checkpoint")
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        kind(spark, root).run(inbox.topics)

@@ -12,7 +12,7 @@ from tillflow.functions.values import cents
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import value_ranks
 from tillflow.operators.timeline import counts_ahead
-from tillflow.storage.scratch import materialize
+from tillflow.storage.scratch import as_table, materialize
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def view_bursts(events: DataFrame, min_views: int = 30, span: timedelta = MINUTE
     """The accounts with at least ``min_views`` page views in some span, and their first peak."""
     # A span touches two fixed slots, so a burst puts half of its views into one of them. That
     # cheap test leaves few accounts for the exact sliding count.
-    suspects = materialize(
+    suspects = as_table(
         events.where(is_type(VIEW, PURCHASE))
         .groupBy("user_id", slot_of("event_ts", span))
         .agg(*type_counts())

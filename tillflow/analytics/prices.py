@@ -19,6 +19,7 @@ from tillflow.functions.aggregates import commonest
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import MEDIAN, exact_quantiles
 from tillflow.operators.timeline import flag_followed
+from tillflow.storage.scratch import as_table
 
 
 def _priced(events: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def price_response_lines(
     carts = events.where(is_type(CART_ADD) & has_product())
     observations = lookup(
         flag_followed(views, carts, CART_KEYS, horizon, "added"),
-        usual_prices(views),
+        as_table(usual_prices(views)),
         ["product_id"],
     ).select(
         "category",

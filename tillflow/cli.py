@@ -22,6 +22,7 @@ from tillflow.streaming.console import ConsoleFeed
 from tillflow.streaming.intake import Archiving, Deduplication, Quarantine
 from tillflow.streaming.job import supervise
 from tillflow.streaming.metrics import ActiveUsers, ProductSalesPerMinute
+from tillflow.streaming.publishing import start_publishing
 from tillflow.streaming.rankings import TrendingProducts
 
 _MEGABYTE = 1024 * 1024
@@ -46,7 +47,12 @@ _JOBS = {
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Encode a table of shop events and publish each to the topic for its type."""
-    _topics(spark, args).publish(spark.read.schema(SHOP_EVENT_SCHEMA).parquet(args.events))
+    topics = _topics(spark, args)
+    if args.follow:
+        arriving = spark.readStream.schema(SHOP_EVENT_SCHEMA).parquet(args.events)
+        supervise([start_publishing(arriving, topics, args.follow, _pace(args))])
+    else:
+        topics.publish(spark.read.schema(SHOP_EVENT_SCHEMA).parquet(args.events))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,13 +69,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.once:
         application.run(_topics(spark, args))
     else:
-        application.run_forever(_topics(spark, args), timedelta(seconds=args.every))
+        application.run_forever(_topics(spark, args), _pace(args))
 
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one further streaming job on its own, resuming from its checkpoint under the root."""
-    every = None if args.once else timedelta(seconds=args.every)
-    supervise([_JOBS[args.name](spark, args.root).start(_topics(spark, args), every)])
+    supervise([_JOBS[args.name](spark, args.root).start(_topics(spark, args), _pace(args))])
 
 
 def tail(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,8 +82,7 @@ def tail(spark: SparkSession, args: argparse.Namespace) -> None:
     topics = _topics(spark, args)
     if isinstance(topics, StoredTopics) and args.offsets == "latest":
         topics = topics.from_latest()
-    every = None if args.once else timedelta(seconds=args.every)
-    supervise([ConsoleFeed(args.name, rows=None).start(topics.events(), "append", every)])
+    supervise([ConsoleFeed(args.name, rows=None).start(topics.events(), "append", _pace(args))])
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +128,10 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
     return StoredTopics(spark, path, args.topics, args.batch_limit)
 
 
+def _pace(args: argparse.Namespace) -> timedelta | None:
+    return None if args.once else timedelta(seconds=args.every)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace, name: str) -> None:
     if args.out:
         result.write.parquet(f"{args.out}/{name}")
@@ -177,9 +185,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    publishing = command(publish, topics)
+    publishing = command(publish, topics, pace)
     publishing.add_argument("--events", required=True, help="a Parquet table of shop events")
     publishing.add_argument("--root", help="publish to ROOT/topics")
+    publishing.add_argument(
+        "--follow", metavar="CHECKPOINT", help="keep publishing the files added to the table"
+    )
 
     streaming = command(stream, root, topics, pace)
     streaming.add_argument("--top", type=int, default=TOP_SIZE, help="size of the product ranking")

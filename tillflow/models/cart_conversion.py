@@ -44,6 +44,6 @@ def train_and_test(events: DataFrame, split: datetime, path: str) -> DataFrame:
     cart_ts = F.col("event_ts").alias("cart_ts")
     columns = [*CART_KEYS, cart_ts, "converted", "probability"]
     scored = materialize(model.score(held_out).select(*columns))
-    model.save(path)
+    model.save(events.sparkSession, path)
     save_figures(events.sparkSession, path, model.test_figures(scored))
     return scored

@@ -10,8 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import materialize
 
+_SAVED_AS = "regression"
 _HASH_SLOTS = 2048
 
 # The precision of the normal prior on each coefficient.
@@ -78,13 +80,18 @@ class ChanceModel(ABC):
             area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
         return figures.asDict() | {"area_under_roc": area}
 
-    def save(self, path: str) -> None:
-        """Write the model to a folder that holds none yet."""
-        self.regression.save(f"{path}/regression")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, whole or not at all, to a folder that holds none yet."""
+        with Folder(spark, path).publishing(_SAVED_AS) as draft:
+            self.regression.write().session(spark).save(draft.path)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return (Folder(spark, path) / _SAVED_AS).exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LogisticRegressionModel.read().session(spark).load(f"{path}/regression"))
+        return cls(LogisticRegressionModel.read().session(spark).load(f"{path}/{_SAVED_AS}"))
 
     @classmethod
     def _hasher(cls) -> FeatureHasher:

@@ -17,7 +17,7 @@ from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows, stacked, top_rows
 from tillflow.operators.running import running_totals
-from tillflow.storage.scratch import materialize
+from tillflow.storage.scratch import as_table, materialize
 from tillflow.storage.versioned import VersionedTable
 
 # The whole shop is the null shelf. It weighs as much as this many views of the user's own.
@@ -50,7 +50,7 @@ def _candidates(interactions: DataFrame, size: int) -> DataFrame:
     seen = materialize(
         interactions.groupBy("user_id", "product_id").agg(F.max(funnel_step()).alias("interest"))
     )
-    shelves = materialize(_shelves(interactions, seen))
+    shelves = as_table(_shelves(interactions, seen))
     tastes = (
         lookup(seen, shelves, ["product_id"])
         .groupBy("user_id", "shelf", "shelf_size")

@@ -57,6 +57,6 @@ def train_and_test(
     model = RepeatPurchaseModel.fit(buyers_at(events, split - horizon, horizon))
     scored = model.score(buyers_at(events, split, horizon))
     scored = materialize(scored.select("user_id", "prior_orders", "bought_again", "probability"))
-    model.save(path)
+    model.save(events.sparkSession, path)
     save_figures(events.sparkSession, path, model.test_figures(scored))
     return scored

@@ -21,13 +21,13 @@ from tillflow.session import shuffle_partitions
 STEPS_PER_HORIZON = 4
 
 
-def with_clock(events: DataFrame, lateness: timedelta, ts: str = "event_ts") -> DataFrame:
+def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Add the watermarked column ``clock``.
 
     Spark's watermark starts at 1970, so even a first batch would lose older events. The clock is
     the event time raised to just after that; results are computed from the true time.
     """
-    clock = F.greatest(ts, F.timestamp_seconds(F.lit(1)))
+    clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
     return events.withColumn("clock", clock).withWatermark("clock", interval_text(lateness))
 
 

@@ -9,7 +9,6 @@ from tillflow.models.cart_conversion import CartConversionModel
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import history, retained_events, retained_topics
-from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, CartScores, OpenCarts
 
@@ -82,7 +81,7 @@ def stream_score_carts(
     """Score live cart adds with a saved model, trained on the history if the root has none."""
     root = root or scratch_path(spark)
     model_path = f"{root}/cart_model"
-    if not Folder(spark, model_path).exists():
-        CartConversionModel.learn(history(spark, data_dir), before).save(model_path)
+    if not CartConversionModel.is_saved(spark, model_path):
+        CartConversionModel.learn(history(spark, data_dir), before).save(spark, model_path)
     job = CartScores(spark, root, model_path=model_path)
     return job.run(retained_topics(spark, data_dir)).read()

@@ -65,16 +65,16 @@ class Archives:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._streamed = self.folder / _STREAMED
+        self.streamed = self.folder / _STREAMED
 
     def stream_writer(self, events: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of valid events exactly once."""
         writer = _in_large_files(events).writeStream.format("parquet").partitionBy(*PARTITIONS)
-        return writer.option("path", self._streamed.path)
+        return writer.option("path", self.streamed.path)
 
     def events(self, *types: str) -> DataFrame:
         """The streamed events as a stream again, reading only the archives of the given types."""
-        rows = self.spark.readStream.schema(_SCHEMA).parquet(self._streamed.path)
+        rows = self.spark.readStream.schema(_SCHEMA).parquet(self.streamed.path)
         names = [ARCHIVE_OF_TYPE[event_type] for event_type in types or SHOP_TYPES]
         return rows.where(F.col("archive").isin(names)).select(*EVENT_FIELDS)
 
@@ -110,7 +110,7 @@ class Archives:
         rows = self.read_entries([name for name in names if name != _STREAMED])
         if _STREAMED in names:
             # Spark consults the sink's record of committed files only if its folder is read alone.
-            rows = rows.unionByName(self._scan(self._streamed, [self._streamed.path]))
+            rows = rows.unionByName(self._scan(self.streamed, [self.streamed.path]))
         replaced = set(self.replaced_files())
         if not replaced:
             return rows

@@ -42,6 +42,10 @@ class Folder:
         cores = self.spark.sparkContext.defaultParallelism
         return self.is_file() and self._fs.getLength(self._location) < cores * _SMALLEST_SPLIT
 
+    def has_streamed_batches(self) -> bool:
+        """Whether Spark's file sink has committed a batch to this folder."""
+        return bool((self / "_spark_metadata").names())
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._location)
         return self

@@ -34,8 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet, so that Spark learns the rows' true size.
 
-    A checkpoint inherits the size estimate of its plan. In a loop of self-joins the number of that
-    estimate's digits grows exponentially, until planning stalls.
+    A small result is then broadcast before the other side of a join is shuffled. A checkpoint only
+    inherits its plan's estimate, which in a loop of self-joins grows until planning stalls.
     """
     path = f"{scratch_path(rows.sparkSession)}/rows"
     rows.write.parquet(path)

@@ -31,6 +31,9 @@ class Archiving(StreamJob):
     def writer(self, results: DataFrame) -> DataStreamWriter:
         return self.archives.stream_writer(results)
 
+    def holds_batches(self) -> bool:
+        return self.archives.streamed.has_streamed_batches()
+
     def read(self) -> DataFrame:
         return self.archives.read()
 

@@ -102,6 +102,10 @@ class StreamJob(ABC):
     def writer(self, results: DataFrame) -> DataStreamWriter:
         """How the results are stored."""
 
+    @abstractmethod
+    def holds_batches(self) -> bool:
+        """Whether the output has taken any batch."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's current output. It may be read while the job runs, by any session."""
@@ -114,6 +118,8 @@ class StreamJob(ABC):
         ``idle_batches`` lets the watermark close state between arrivals. Jobs whose output waits
         for the watermark always do so.
         """
+        if not Folder(self.spark, self.checkpoint).exists() and self.holds_batches():
+            raise ValueError(f"{self.path} has lost its checkpoint and would ignore new batches")
         writer = (
             self.writer(self.results(source))
             .queryName(f"{self.name}-{zlib.crc32(self.path.encode()):08x}")
@@ -152,6 +158,9 @@ class AppendJob(StreamJob):
         writer = results.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
+    def holds_batches(self) -> bool:
+        return Folder(self.spark, self.path).has_streamed_batches()
+
     def read(self) -> DataFrame:
         return DeclaredTable(self.spark, self.path).read()
 
@@ -211,6 +220,9 @@ class BatchJob(StreamJob):
         self.prepare(results)
         return results.writeStream.outputMode("update").foreachBatch(self._store_once)
 
+    def holds_batches(self) -> bool:
+        return self.table.has_batch(0)
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             # The rows were stored before a crash, but the stream's state must still be rebuilt.
