@@ -144,6 +144,14 @@ def test_a_cart_is_reported_only_after_waiting_for_late_purchases(spark, root, i
     assert_rows(job.read(), [("1", "10", 5.0, at("10:00"), at("10:20"))])
 
 
+def test_a_purchase_reaches_the_salted_cart_adds_in_every_lane(spark, root, inbox):
+    carts = [cart("10:00"), cart("10:02")] * 1500
+    job = AbandonedCarts(spark, root).expect(as_decoded(frame(spark, carts)))
+    abandoned = job.finish(inbox.send(*carts, purchase("10:01"))).read().groupBy("cart_ts")
+    in_many_files = F.count_distinct("_metadata.file_name") > 2
+    assert_rows(abandoned.agg(F.count("*"), in_many_files), [(at("10:02"), 1500, True)])
+
+
 def test_a_late_event_joins_two_open_sessions(spark, root, inbox):
     job = UserSessions(spark, root)
     job.run(inbox.send(view("10:00"), purchase("10:59", price=4)))

@@ -20,6 +20,8 @@ from tillflow.session import shuffle_partitions
 # ``stream_unfollowed`` judges its rows in this many steps per horizon.
 STEPS_PER_HORIZON = 4
 
+MOST_BUSY_KEYS = 10_000
+
 
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Add the watermarked column ``clock``.
@@ -65,12 +67,36 @@ def _same(left: str, right: str, columns: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in columns]
 
 
-def busy_keys(firsts: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
-    """The keys of a table that crowd a slot of ``stream_interval_pairs``, with their ``lanes``."""
-    most = shuffle_partitions(firsts.sparkSession)
-    slots = firsts.groupBy(*keys, slot_of("event_ts", within)).count()
-    lanes = F.least(F.ceil(F.max("count") / STRIPE_SIZE), F.lit(most)).alias("lanes")
-    return slots.where(F.col("count") > STRIPE_SIZE).groupBy(*keys).agg(lanes)
+def busy_keys(rows: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """The keys of a table that crowd a time slot, with the ``lanes`` to spread each of them over.
+
+    Only the busiest are named, which bounds their broadcast. The others just keep a single lane.
+    """
+    slots = rows.groupBy(*keys, slot_of("event_ts", within)).count()
+    most = shuffle_partitions(rows.sparkSession)
+    lanes = F.least(F.ceil(F.col("peak") / STRIPE_SIZE), F.lit(most))
+    return (
+        slots.where(F.col("count") > STRIPE_SIZE)
+        .groupBy(*keys)
+        .agg(F.max("count").alias("peak"))
+        .orderBy(F.desc("peak"))
+        .limit(MOST_BUSY_KEYS)
+        .select(*keys, lanes.alias("lanes"))
+    )
+
+
+def _in_lanes(
+    rows: DataFrame, keys: Sequence[str], busy: DataFrame | None, every: bool
+) -> DataFrame:
+    """Put each row of a busy key into one ``_lane`` by its hash, or into every one."""
+    if busy is None:
+        return rows.withColumn("_lane", F.lit(0))
+    lanes = F.coalesce("lanes", F.lit(1))
+    if every:
+        lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    else:
+        lane = F.pmod(F.xxhash64(*rows.columns), lanes)
+    return rows.join(F.broadcast(busy), list(keys), "left").withColumn("_lane", lane).drop("lanes")
 
 
 def stream_interval_pairs(
@@ -88,20 +114,13 @@ def stream_interval_pairs(
     The ``busy`` keys are salted as well: their firsts are dealt into lanes and their seconds visit
     each lane. That table must not change while the query has state.
     """
+    slot = slot_of("event_ts", within)
 
-    def side(rows: DataFrame, slots: Column, lanes: Column) -> DataFrame:
-        rows = rows.withColumn("_salt", F.xxhash64(*rows.columns))
-        if busy is None:
-            rows = rows.withColumn("lanes", F.lit(1))
-        else:
-            rows = rows.join(busy, list(keys), "left")
-        placed = rows.withColumn("_slot", slots).withColumn("_lane", lanes)
-        return with_clock(placed.select(*keys, "event_ts", "_slot", "_lane"), lateness)
-
-    slot, lanes = slot_of("event_ts", within), F.coalesce("lanes", F.lit(1)).cast("bigint")
-    early = side(firsts, slot, F.pmod("_salt", lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    later = side(seconds, F.explode(F.array(slot - 1, slot)), every_lane)
+    def side(rows: DataFrame, slots: Column) -> DataFrame:
+        return with_clock(rows.select(*keys, "event_ts", "_lane", slots.alias("_slot")), lateness)
+
+    early = side(_in_lanes(firsts, keys, busy, every=False), slot)
+    later = side(_in_lanes(seconds, keys, busy, every=True), F.explode(F.array(slot - 1, slot)))
     conditions = [
         *_same("early", "later", [*keys, "_slot", "_lane"]),
         F.col("later.clock").between(F.col("early.clock"), F.col("early.clock") + within),
@@ -121,12 +140,14 @@ def stream_unfollowed(
     keys: Sequence[str],
     within: timedelta,
     lateness: timedelta,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that no follower of their key meets 0 to ``within`` later, once that is certain.
 
     A plain outer join would first produce every pair of a busy key. Instead the followers are
     reduced, per short slot, to the last one inside it and the first one after it. These two decide
-    for every row of the slot, at the price of waiting up to one slot longer.
+    for every row of the slot, at the price of waiting up to one slot longer. The rows of ``busy``
+    keys are salted as in ``stream_interval_pairs``.
     """
     step = within / STEPS_PER_HORIZON
     reach = within + step
@@ -139,9 +160,11 @@ def stream_unfollowed(
         .agg(F.max(F.when(in_slot, ts)).alias("_last"), F.min(F.when(~in_slot, ts)).alias("_next"))
         .select(*keys, "_slot", "_last", "_next", F.window_time("window").alias("clock"))
     )
-    waiting = with_clock(rows, lateness).withColumn("_slot", slot_of(ts, step))
+    edges = _in_lanes(edges, keys, busy, every=True)
+    dealt = _in_lanes(rows, keys, busy, every=False)
+    waiting = with_clock(dealt, lateness).withColumn("_slot", slot_of(ts, step))
     conditions = [
-        *_same("waiting", "edges", [*keys, "_slot"]),
+        *_same("waiting", "edges", [*keys, "_slot", "_lane"]),
         F.col("edges.clock").between(F.col("waiting.clock"), F.col("waiting.clock") + reach),
     ]
     joined = waiting.alias("waiting").join(edges.alias("edges"), conditions, "left")

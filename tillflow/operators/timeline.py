@@ -2,7 +2,7 @@
 
 A window per key would put the whole history of a shared account or a best seller into one task.
 These operators cut time into slots, work inside each key and slot, and pass on only a summary per
-slot. Copies of an event are counted before they are shuffled. Time is the column ``event_ts``.
+slot. Copies of an event are folded before anything is sorted. Time is the column ``event_ts``.
 """
 
 from collections.abc import Sequence

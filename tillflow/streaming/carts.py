@@ -26,55 +26,60 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.rows import no_rows
 from tillflow.sources.topics import Topics
 from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import materialize
 from tillflow.storage.versioned import KeyedTable, VersionedTable
 from tillflow.streaming.job import AppendJob, BatchJob, EventSource, TimeoutJob
 
 
 @dataclass(kw_only=True)
-class CartConversions(AppendJob):
-    """Pairs cart adds with their purchases as soon as both have arrived, in either order."""
+class CartJoin(AppendJob):
+    """A job in which cart adds wait for the purchases of their user and product."""
 
-    name = "cart_conversions"
     horizon: timedelta = CONVERSION_HORIZON
     lateness: timedelta = BEHAVIOUR_LATENESS
 
-    @cached_property
-    def _busy(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.checkpoint}-busy")
-
     def expect(self, carts: DataFrame) -> Self:
         """Salt the users and products that are busy in a table of typical cart adds.
 
         Waiting events are stored under their salt, so this has no effect after the first start.
         """
         if not Folder(self.spark, self.checkpoint).exists():
-            with cached(busy_keys(carts.where(has_product()), CART_KEYS, self.horizon)) as busy:
-                if not busy.isEmpty():
-                    self._busy.replace(busy)
+            busy = materialize(busy_keys(carts.where(has_product()), CART_KEYS, self.horizon))
+            if not busy.isEmpty():
+                self._busy_table.replace(busy)
         return self
 
+    def busy(self) -> DataFrame | None:
+        """The keys that are salted, if there are any."""
+        return self._busy_table.read() if self._busy_table.exists() else None
+
+    @cached_property
+    def _busy_table(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.checkpoint}-busy")
+
+
+class CartConversions(CartJoin):
+    """Pairs cart adds with their purchases as soon as both have arrived, in either order."""
+
+    name = "cart_conversions"
+
     def results(self, source: EventSource) -> DataFrame:
         carts, purchases = source.events(CART_ADD), source.events(PURCHASE)
-        busy = self._busy.read() if self._busy.exists() else None
-        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, busy)
+        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, self.busy())
 
 
-@dataclass(kw_only=True)
-class AbandonedCarts(TimeoutJob):
+class AbandonedCarts(CartJoin, TimeoutJob):
     """Reports each cart add that no purchase followed, after waiting for late purchases."""
 
     name = "abandoned_carts"
-    horizon: timedelta = CONVERSION_HORIZON
-    lateness: timedelta = BEHAVIOUR_LATENESS
 
     def results(self, source: EventSource) -> DataFrame:
-        carts, purchases = (
-            self.events_until_end(source, kind).where(has_product())
-            for kind in (CART_ADD, PURCHASE)
+        carts = self.events_until_end(source, CART_ADD).where(has_product())
+        purchases = self.events_until_end(source, PURCHASE).where(has_product())
+        abandoned = stream_unfollowed(
+            carts, purchases, CART_KEYS, self.horizon, self.lateness, self.busy()
         )
-        carts = carts.select(*CART_KEYS, "price", "event_ts")
-        return stream_unfollowed(carts, purchases, CART_KEYS, self.horizon, self.lateness).select(
+        return abandoned.select(
             *CART_KEYS,
             "price",
             F.col("event_ts").alias("cart_ts"),
