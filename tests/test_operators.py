@@ -17,6 +17,7 @@ from tillflow.operators.itemsets import frequent_itemsets
 from tillflow.operators.overlap import Overlap, overlapping_pairs
 from tillflow.operators.rows import repeat_rows
 from tillflow.operators.running import MEDIAN, exact_quantiles, running_totals
+from tillflow.operators.timeline import as_of_join
 from tillflow.plans.behaviour import SESSION_PATHS_SQL
 from tillflow.session import settings
 from tillflow.sources.tables import history
@@ -62,6 +63,23 @@ def test_quantiles_are_exact_across_ranges(spark, skewed_values):
         assert_rows(exact_quantiles(rows, "value", ["group"], shares), expected)
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_reaches_across_slots_for_crowded_and_quiet_keys(spark, forward):
+    choose = random.Random(7).choice
+    keys = [0] * 50 + list(range(1, 100))
+    events, probes = ([(choose(keys), choose(range(-300, 300))) for _ in range(400)] for _ in "ab")
+
+    def nearest(key, tick):
+        ticks = [t for k, t in events if k == key and (t >= tick if forward else t <= tick)]
+        return (min if forward else max)(ticks, default=None)
+
+    instant = F.timestamp_seconds(F.col("tick") * 1200)
+    marks = table(spark, events, "key", "tick").withColumn("event_ts", instant)
+    joined = as_of_join(table(spark, probes, "key", "tick"), marks, ["key"], instant, forward)
+    expected = [(*probe, nearest(*probe)) for probe in probes]
+    assert_rows(joined.select("key", "tick", "match.tick").toDF("key", "tick", "found"), expected)
+
+
 def test_many_repeats_are_shared_by_several_tasks(spark):
     repeated = repeat_rows(table(spark, [(0,), (1,), (100_001,)], "times"), "times")
     summary = repeated.withColumn("task", F.spark_partition_id()).groupBy("times")

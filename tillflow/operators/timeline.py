@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.time import HOUR, micros, micros_between, shifted, slot_of
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows
+from tillflow.session import shuffle_partitions
 
 
 def _in_own_and_previous_slot(rows: DataFrame, width: timedelta) -> DataFrame:
@@ -64,6 +65,19 @@ def interval_pairs(
     return repeat_rows(pairs.select(*columns, copies), "_copies").select(*columns)
 
 
+def _is_crowded(key_rows: DataFrame) -> Column:
+    """A test that holds for every key with more rows than half a shuffle partition, and few others.
+
+    Rows are counted per hash bucket, so the work and the result are bounded by the partitions.
+    """
+    partitions = shuffle_partitions(key_rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*key_rows.columns), F.lit(16 * partitions))
+    counts = dict(key_rows.groupBy(bucket).count().collect())
+    limit = sum(counts.values()) / (2 * partitions)
+    crowded = [number for number, count in counts.items() if count > limit]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
 def as_of_join(
     probes: DataFrame,
     events: DataFrame,
@@ -76,7 +90,11 @@ def as_of_join(
 
     ``match`` is a struct of ``event_ts`` and the event's other columns besides the keys, or null.
     Simultaneous events are ordered by those columns. The match may be any distance away.
+
+    Most keys are resolved by a single sort. Only crowded ones are cut into slots, each of which
+    receives the nearest event of the slots before it.
     """
+    crowded = _is_crowded(probes.select(*keys).union(events.select(*keys)))
     details = [name for name in events.columns if name not in (*keys, "event_ts")]
     asking = probes.withColumns({"_at": at, "_asks": F.lit(True)})
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
@@ -85,7 +103,7 @@ def as_of_join(
         match = F.struct("event_ts", *details).alias("match")
         marks = rows.select(*keys, F.col("event_ts").alias("_at"), match)
         both = asking.unionByName(marks, allowMissingColumns=True)
-        return both.withColumn("_slot", slot_of("_at", slot))
+        return both.withColumn("_slot", F.when(crowded, slot_of("_at", slot)))
 
     passed_slots = (
         Window.partitionBy(*keys)
@@ -94,6 +112,7 @@ def as_of_join(
     )
     carried = (
         with_probes(events)
+        .where(crowded)
         .groupBy(*keys, "_slot")
         .agg(nearest("match").alias("match"), F.max("_asks").alias("_asked"))
         .withColumn("match", nearest("match").over(passed_slots))
@@ -107,7 +126,7 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        with_probes(events.distinct())
+        with_probes(events.where(crowded).distinct().union(events.where(~crowded)))
         .unionByName(carried, allowMissingColumns=True)
         .withColumn("match", nearest("match").over(passed_rows))
         .where("_asks")
