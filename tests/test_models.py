@@ -82,7 +82,8 @@ def test_repeat_model_ranks_buyers_without_seeing_the_future(spark, sample_dir,
     assert area_under_roc(scored["probability"], scored["bought_again"]) >= 0.65
     assert load_figures(spark, f"{root}/repeat_model")["rows"] == scored.num_rows
 
-    blind = repeat_purchase.train_and_test(past, HELD_OUT_FROM, f"{root}/blind")
+    blind = repeat_purchase.train_and_test(past, HELD_OUT_FROM, f"{root}/repeat_model")
+    assert load_figures(spark, f"{root}/repeat_model")["observed_share"] == 0
     chances = rows_of(scored.select(["user_id", "probability"]))
     assert_rows(blind.select("user_id", "probability"), chances, tolerance=1e-6)
 

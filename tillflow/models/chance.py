@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import materialize
 
-_SAVED_AS = "regression"
+_PREFIX = "regression-"
 _HASH_SLOTS = 2048
 
 # The precision of the normal prior on each coefficient.
@@ -81,17 +81,20 @@ class ChanceModel(ABC):
         return figures.asDict() | {"area_under_roc": area}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, whole or not at all, to a folder that holds none yet."""
-        with Folder(spark, path).publishing(_SAVED_AS) as draft:
+        """Add the model, whole or not at all, to a folder that keeps the earlier ones."""
+        folder = Folder(spark, path)
+        with folder.publishing(f"{_PREFIX}{folder.last_number(_PREFIX) + 1}") as draft:
             self.regression.write().session(spark).save(draft.path)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return (Folder(spark, path) / _SAVED_AS).exists()
+        return bool(Folder(spark, path).names(_PREFIX))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LogisticRegressionModel.read().session(spark).load(f"{path}/{_SAVED_AS}"))
+        """The newest model in a folder."""
+        newest = f"{path}/{_PREFIX}{Folder(spark, path).last_number(_PREFIX)}"
+        return cls(LogisticRegressionModel.read().session(spark).load(newest))
 
     @classmethod
     def _hasher(cls) -> FeatureHasher:

@@ -7,14 +7,17 @@ from pyspark.sql import SparkSession
 
 from tillflow.storage.folder import Folder
 
-_FILE = "figures.json"
+_PREFIX = "figures-"
 
 
 def save_figures(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
-    """Write the figures to a model's folder, which must not hold any yet."""
-    Folder(spark, path).write_text(_FILE, json.dumps(figures, indent=2))
+    """Add the figures of a training run to a model's folder, beside those of earlier runs."""
+    folder = Folder(spark, path)
+    number = folder.last_number(_PREFIX) + 1
+    folder.write_text(f"{_PREFIX}{number}.json", json.dumps(figures, indent=2))
 
 
 def load_figures(spark: SparkSession, path: str) -> dict:
-    """The figures in a model's folder."""
-    return json.loads(Folder(spark, path).read_text(_FILE))
+    """The newest figures in a model's folder."""
+    folder = Folder(spark, path)
+    return json.loads(folder.read_text(f"{_PREFIX}{folder.last_number(_PREFIX)}.json"))

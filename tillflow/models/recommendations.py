@@ -1,9 +1,9 @@
 """New products for every user, from the categories they favour and what is popular there.
 
-A product's score is the chance that a user picks it next. The user either browses a category, in
-proportion to their own past, or the whole shop; on that shelf they pick by popularity. Every shelf
-has one order for all users, so the best new products lie among the first ``seen + size`` of the
-user's shelves. Scoring only those is exact, and the work is linear in the interactions.
+A product's score is proportional to the chance that a user picks it next. The user browses either a
+category, weighted by their own past, or the whole shop; on that shelf they pick by popularity.
+Every shelf has one order for all users, so the best new products lie among the first
+``seen + size`` of the user's shelves. Scoring only those is exact and takes linear work.
 """
 
 from datetime import datetime

@@ -57,6 +57,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def last_number(self, prefix: str) -> int:
+        """The highest ``N`` among the entries named ``prefixN`` or ``prefixN.type``; -1 if none."""
+        numbers = (name.removeprefix(prefix).partition(".")[0] for name in self.names(prefix))
+        return max(map(int, numbers), default=-1)
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file in this folder, or None if it is missing."""
         file = self / name

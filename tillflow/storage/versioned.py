@@ -53,10 +53,10 @@ class VersionedTable:
         self._recent: deque[Version] = deque(maxlen=READABLE_VERSIONS)
 
     def current(self) -> Version:
-        numbers = [int(name.partition("=")[2]) for name in self.folder.names("version=")]
-        if not numbers:
+        number = self.folder.last_number("version=")
+        if number < 0:
             return Version()
-        return Version(**json.loads((self.folder / f"version={max(numbers)}").read_text(_NOTE)))
+        return Version(**json.loads((self.folder / f"version={number}").read_text(_NOTE)))
 
     def exists(self) -> bool:
         return self.current().schema is not None
