@@ -1,8 +1,9 @@
 """The wire format: one event per message, as a UTF-8 JSON object without a key."""
 
 import operator
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +49,16 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-@cache
-def _object_of_text() -> Column:
+@lru_cache(maxsize=1)
+def _parsers(_: SparkContext) -> tuple[Column, Column]:
+    """The object ``sent`` in a ``text``, and its time. Built once per context, as that is slow."""
     texts = ", ".join(f"{name}: string" for name in PAYLOAD_FIELDS if name != "price")
     # As a variant the price keeps its JSON type. The few values that a variant cannot hold are no
     # numbers either, so a second attempt reads the rest of the message without the price.
     with_price = parse_object(F.col("text"), f"struct<{texts}, price: variant>")
     without_price = parse_object(F.col("text"), f"struct<{texts}>")
-    return F.coalesce(with_price, without_price.withField("price", F.lit(None).cast("variant")))
-
-
-@cache
-def _event_time() -> Column:
-    return parse_iso_time(F.col("sent.timestamp"))
+    sent = F.coalesce(with_price, without_price.withField("price", F.lit(None).cast("variant")))
+    return sent, parse_iso_time(F.col("sent.timestamp"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -70,11 +68,12 @@ def decode(messages: DataFrame) -> DataFrame:
     no complete UTF-8 JSON object nulls all ten fields; ``is_object`` and ``timestamp_text`` tell
     these cases from fields that were not sent.
     """
+    sent, event_time = _parsers(messages.sparkSession.sparkContext)
     converted = {"price": "try_cast(to_json(sent.price) AS double)", "event_ts": "event_ts"}
     return (
         messages.withColumn("text", payload_text())
-        .withColumn("sent", computed_once(_object_of_text()))
-        .withColumn("event_ts", computed_once(_event_time()))
+        .withColumn("sent", computed_once(sent))
+        .withColumn("event_ts", computed_once(event_time))
         .selectExpr(
             *messages.columns,
             *(f"{converted.get(name, f'sent.{name}')} AS {name}" for name in EVENT_FIELDS),

@@ -22,7 +22,10 @@ _ALL_BASKETS = "(SELECT count(DISTINCT basket) FROM items)"
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that the same user buys on the same day, with confidence and lift."""
+    """Cross-selling candidates: product pairs in two or more baskets, with their rule measures.
+
+    A basket is one user's purchases of one day. A lift above 1 means more than chance.
+    """
     return affinity.bought_together(history(spark, data_dir))
 
 
@@ -33,7 +36,10 @@ FROM pairs"""
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundles of two to four products that are often bought by one user on one day."""
+    """Bundle candidates: sets of up to four products in two or more baskets and in 0.1% of all.
+
+    ``product_ids`` lists the set in ascending order.
+    """
     return affinity.frequent_bundles(history(spark, data_dir))
 
 
@@ -52,7 +58,11 @@ FROM found WHERE len(members) > 1 GROUP BY members"""
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products grouped into families that are connected by being bought together."""
+    """Clusters of products that sell together, each named after its lowest id.
+
+    Two products are linked by two or more shared baskets that make a tenth of those with either.
+    Chains of links form a family, and a product without links is its own.
+    """
     return affinity.families(history(spark, data_dir))
 
 
@@ -71,7 +81,10 @@ FROM reached GROUP BY product_id"""
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of products viewed by largely the same users, for a list of alternatives."""
+    """Substitutes to offer: product pairs that share a fifth or more of their combined viewers.
+
+    Products with fewer than five viewers are left out. Every qualifying pair is found.
+    """
     return affinity.similar_audiences(history(spark, data_dir))
 
 
@@ -88,10 +101,16 @@ GROUP BY 1, 2, a.size, b.size HAVING 6 * count(*) >= a.size + b.size"""
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by how central they are in the paths that users browse (PageRank)."""
+    """The PageRank of products, where a link is one view following another within 30 minutes.
+
+    It favours the products that browsing leads to over those that are merely landed on.
+    """
     return browsing.browse_rank(history(spark, data_dir))
 
 
 def category_purchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a view or cart add in each category, the chance of a purchase before the user leaves."""
+    """How promising a view or cart add in each category is: its chance of leading to a sale.
+
+    The purchase may come any number of steps later and be of any product.
+    """
     return browsing.purchase_chances(history(spark, data_dir))

@@ -26,7 +26,11 @@ def _in_two_deliveries(spark: SparkSession, data_dir: str, cut: datetime) -> Rep
 
 
 def shop_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the retained topics into archives, changelogs and the top five; return all outputs."""
+    """Work off the retained topics with the main application and summarise what it stored.
+
+    The result lists the three archives as daily totals and the latest version of every metric row,
+    all as ``item``, ``n`` and ``amount``. The backlog is one batch, so no purchase is late.
+    """
     application = ShopApplication(spark, root or scratch_path(spark))
     return application.run(retained_topics(spark, data_dir)).stored_figures()
 
@@ -38,9 +42,10 @@ FROM sent WHERE {sql.IS_SHOP_TYPE} GROUP BY ALL"""
 
 
 def shop_stream_restart(spark: SparkSession, data_dir: str, stop: datetime = MIDWAY) -> DataFrame:
-    """Stop the application midway and start it again; its outputs equal an unbroken run's.
+    """Rehearse a deployment: run the application up to ``stop``, then resume it from its root.
 
-    The minute sales are not returned, as they may drop purchases that the pause made late.
+    The stored outputs must equal an unbroken run's. Minute sales are left out of the result,
+    because the second run may meet purchases whose minute has closed.
     """
     root = scratch_path(spark)
     replay = _in_two_deliveries(spark, data_dir, stop)
@@ -54,7 +59,11 @@ SHOP_STREAM_RESTART_SQL = f"FROM ({SHOP_STREAM_JOB_SQL}) WHERE dataset <> 'sales
 
 
 def events_to_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the shop events, stream them, and load the four panels from what was stored."""
+    """Follow the shop events through publisher, application and dashboard under one root.
+
+    The panels are loaded by a fresh application object from the stored files alone, as a separate
+    dashboard process would load them.
+    """
     root = root or scratch_path(spark)
     topics = StoredTopics(spark, f"{root}/topics")
     topics.publish(shop_events_to_publish(spark, data_dir))

@@ -23,7 +23,10 @@ _LOG_KEYS = {
 
 
 def event_quality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's invalid, incomplete and repeated events."""
+    """A scorecard of each store's data faults, over all rows whether valid or not.
+
+    A row can count under several faults. ``repeats`` are the rows beyond the first of equal ones.
+    """
     return quality.store_quality(shop_events(spark, data_dir))
 
 
@@ -39,7 +42,10 @@ FROM shop_events GROUP BY store_id"""
 
 
 def reconcile_history_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, what the history or the retained topics lack or repeat."""
+    """Check day by day whether the history and the topics hold the same valid events.
+
+    Row counts include copies; the other columns count distinct events.
+    """
     stored = as_decoded(history(spark, data_dir))
     return quality.reconciliation(stored, retained_events(spark, data_dir))
 
@@ -56,7 +62,10 @@ FROM stored FULL JOIN retained USING (event, event_ts) GROUP BY ALL"""
 
 
 def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each event type travelled in the topic that it should."""
+    """Message counts by topic and event type, to catch producers that pick the wrong topic.
+
+    A misrouted event of a known type still reaches its output, because the payload decides.
+    """
     return quality.routing_audit(retained_events(spark, data_dir))
 
 
@@ -68,7 +77,10 @@ FROM sent GROUP BY topic, event_type"""
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and uneven load in the topics' partitions."""
+    """Each partition's offset range, holes and share of its topic, to reveal loss and imbalance.
+
+    All messages count, whatever their payload.
+    """
     return quality.offset_audit(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -86,7 +98,11 @@ FROM stepped GROUP BY topic, partition_no"""
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that senders really use, and which of them the schema declares."""
+    """Every top-level field name with each JSON type that it arrives in, and when.
+
+    Undeclared names are dropped by the decoder and unexpected types may be nulled, so new rows here
+    are the first sign that a sender has changed.
+    """
     return quality.field_drift(retained_topics(spark, data_dir).read())
 
 
@@ -103,7 +119,11 @@ GROUP BY ALL"""
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stores deliver their events late or have clocks that run ahead."""
+    """The seconds between event time and broker time per store, to find slow links and bad clocks.
+
+    Messages are counted beyond the two lateness allowances, and as ``ahead`` if dated more than a
+    second after their arrival. The quantiles are exact.
+    """
     return quality.arrival_delays(retained_events(spark, data_dir))
 
 
@@ -117,7 +137,11 @@ GROUP BY store_id"""
 
 
 def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and revenue that the minute totals could lose under each lateness allowance."""
+    """The price of closing minutes early, for six allowances from none to a day.
+
+    It assumes the worst case of a watermark that follows every arrival at once, and so helps to
+    choose the allowance for the sales stream.
+    """
     return quality.lateness_losses(retained_events(spark, data_dir, PURCHASE))
 
 

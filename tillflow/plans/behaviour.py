@@ -14,7 +14,11 @@ carts AS (
 
 
 def view_cart_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, how many users viewed it, then added it to the cart, then bought it."""
+    """Where each product loses its shoppers: distinct viewers, of them carters, of them buyers.
+
+    A cart add counts from the user's first view on, and a purchase within 20 minutes of such an
+    add.
+    """
     return conversion.product_funnel(history(spark, data_dir))
 
 
@@ -33,7 +37,10 @@ GROUP BY seen.product_id"""
 
 
 def product_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, the share of cart adds bought within 20 minutes and the value left in carts."""
+    """How each product's cart adds end, and what the abandoned ones were worth.
+
+    A cart add converts once, however many purchases follow it within 20 minutes.
+    """
     return conversion.conversion_rates(history(spark, data_dir))
 
 
@@ -45,7 +52,10 @@ FROM carts GROUP BY product_id"""
 
 
 def cart_to_purchase_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long buyers take from cart to purchase, and how much the 20-minute rule catches."""
+    """Whether the 20-minute horizon suits each category: the time from cart add to purchase.
+
+    A purchase is timed from its user's latest earlier add of the product, however old that is.
+    """
     return conversion.purchase_delays(history(spark, data_dir))
 
 
@@ -64,7 +74,10 @@ FROM delays GROUP BY category"""
 
 
 def purchase_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases credited to the kind of store where the buyer first viewed the product."""
+    """First-touch attribution between store types, which shows who browses here and buys there.
+
+    The touch is the buyer's earliest view of the product in the seven days up to the purchase.
+    """
     return conversion.first_touch_attribution(history(spark, data_dir))
 
 
@@ -83,7 +96,11 @@ FROM touched GROUP BY ALL"""
 
 
 def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily visits, bounces, visit length and the share of visits with a sale."""
+    """The quality of each day's visits: how many, how deep, how long and how often with a purchase.
+
+    A pause of over 30 minutes ends a visit, which belongs to the day it began. A bounce has one
+    event.
+    """
     return visits.daily_visits(history(spark, data_dir))
 
 
@@ -100,7 +117,10 @@ FROM visits GROUP BY ALL"""
 
 
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most common ways in which visits move between viewing (V), cart (C) and buying (P)."""
+    """The 50 commonest shapes of a visit, such as VCP for viewing, then cart, then purchase.
+
+    Repeats of a step are written once. Equally common journeys are ordered alphabetically.
+    """
     return visits.common_journeys(history(spark, data_dir))
 
 
@@ -124,7 +144,10 @@ FROM journeys GROUP BY journey QUALIFY place <= 50"""
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers from each first-purchase week buy again later, and what they spend."""
+    """A retention table: buyers grouped by the week of their first purchase and followed weekly.
+
+    Weeks start on Monday, and weeks in which a cohort bought nothing have no row.
+    """
     return customers.cohort_retention(history(spark, data_dir))
 
 
@@ -142,7 +165,10 @@ FROM purchases JOIN cohorts USING (cohort_week) GROUP BY 1, 2, 3"""
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer scored from 1 to 5 on how recently, how often and how much they bought."""
+    """Recency, frequency and monetary grades for campaigns, with 5 for the best fifth of buyers.
+
+    Recency is measured back from the last purchase by anyone. Equal values get equal grades.
+    """
     return customers.rfm_scores(history(spark, data_dir))
 
 
@@ -161,7 +187,10 @@ FROM buyers"""
 
 
 def burst_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that viewed at least 30 pages within 60 seconds, faster than a person could."""
+    """Likely crawlers: accounts with 30 or more page views inside some 60 seconds.
+
+    Their lifetime views and orders are shown too, to tell them from a busy shared account.
+    """
     return customers.view_bursts(history(spark, data_dir))
 
 

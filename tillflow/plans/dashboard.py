@@ -7,7 +7,11 @@ from tillflow.sources.tables import read_table
 
 
 def dashboard_sales_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales chart: the current totals of every minute."""
+    """Revenue and orders to plot for each minute, with the changelog's stale versions removed.
+
+    If the newest batch holds a minute twice, the row with more orders wins, then that with more
+    sales.
+    """
     log = read_table(spark, data_dir, "minute_sales_log")
     return dashboard.sales_panel(dashboard.flat_windows(log, "minute_window"))
 
@@ -21,7 +25,10 @@ QUALIFY row_number() OVER (PARTITION BY minute_window
 
 
 def dashboard_avg_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticket chart: every user's current mean purchase price."""
+    """The mean ticket to plot for each user, taken from the newest batch that mentions them.
+
+    A mean can fall or be null, so neither the highest nor the last non-null version would do.
+    """
     return dashboard.ticket_panel(read_table(spark, data_dir, "avg_ticket_log"))
 
 
@@ -32,7 +39,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id
 
 
 def dashboard_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category chart: every category's current view count."""
+    """The view count to plot for each category, taken from the newest batch that mentions it.
+
+    Spellings are not merged, and null is a category.
+    """
     return dashboard.category_panel(read_table(spark, data_dir, "category_views_log"))
 
 

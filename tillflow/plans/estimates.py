@@ -10,22 +10,35 @@ from tillflow.storage.scratch import scratch_path
 def approx_rolling_visitors(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Daily and trailing seven-day distinct visitors per store, from stored daily sketches."""
+    """Each store's audience per day and over the week that ends on it, to about 1%.
+
+    One sketch per store and day is stored, and the weekly figures come from merging those alone.
+    """
     summaries = sketches.VisitorSummaries(spark, f"{root or scratch_path(spark)}/visitor_summaries")
     summaries.update(history(spark, data_dir))
     return summaries.rolling_visitors()
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and upper percentiles of purchase prices per category."""
+    """The typical and the expensive purchase of each category, unmoved by mistyped prices.
+
+    Count and extremes are exact. The percentiles are real prices within 0.05% of the wanted rank.
+    """
     return sketches.ticket_quantiles(history(spark, data_dir))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that draw at least 0.5% of all views, without a counter for every product."""
+    """The products with at least 0.5% of all views, found in fixed memory however many there are.
+
+    None below 0.4% is reported, and each count is within 0.05% of the total.
+    """
     return sketches.heavy_products(history(spark, data_dir))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many viewers each two categories share, for cross-promotion."""
+    """Which categories reach the same people: estimated viewers of either and of both, per pair.
+
+    The error is about 1% of the union, so a small overlap of large audiences is only a rough
+    figure.
+    """
     return sketches.audience_overlap(history(spark, data_dir))

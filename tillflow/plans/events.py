@@ -18,7 +18,11 @@ _PUBLISHED_FIELDS = (
 
 
 def publish_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish every shop event to the topic for its type; return the messages, parsed again."""
+    """Turn the shop events into topic messages, so that the streaming jobs have something to read.
+
+    Nothing is validated or deduplicated on this side. The result shows each stored message with the
+    values parsed back out of it, which equal those of the source row.
+    """
     topics = StoredTopics(spark, f"{root or scratch_path(spark)}/topics")
     topics.publish(shop_events_to_publish(spark, data_dir))
     return (
@@ -32,7 +36,11 @@ def publish_events(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every retained message against the fixed event schema and mark the valid ones."""
+    """What the jobs see in each retained message: its position, ten fields and validity.
+
+    Unreadable parts are null rather than errors, so this is the place to look when an event is
+    missing from a metric.
+    """
     decoded = decode(retained_topics(spark, data_dir).read())
     return decoded.select(*POSITION, *EVENT_FIELDS, is_valid().alias("is_valid"))
 

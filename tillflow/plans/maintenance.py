@@ -30,7 +30,10 @@ REPORT_TO = date(2025, 3, 16)
 def backfill_sales_per_minute(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Rebuild the sales-per-minute table from the history, late purchases included."""
+    """Recompute the minute totals from the history into a table by date, and return it.
+
+    Unlike the stream, this never closes a minute. Dates outside the history keep their rows.
+    """
     path = f"{root or scratch_path(spark)}/rebuilt_sales_per_minute"
     return rebuild_sales(history(spark, data_dir), path).read()
 
@@ -42,7 +45,10 @@ SELECT window_start::DATE AS event_date, * FROM ({sql.minute_sales("history")})"
 def backfill_cart_conversions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of cart-to-purchase pairs from the history, by the stream's rule."""
+    """Recompute the conversions from the history into a table by purchase date, and return it.
+
+    The pairs follow the same 20-minute rule as the stream's and may cross midnight.
+    """
     path = f"{root or scratch_path(spark)}/rebuilt_cart_conversions"
     return rebuild_conversions(history(spark, data_dir), path).read()
 
@@ -52,7 +58,11 @@ SELECT purchase_ts::DATE AS event_date, * FROM ({sql.cart_pairs("history")})"""
 
 
 def merge_topics_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the history, merge the retained topics in without doubling, and count per date."""
+    """Fill the gaps of an archived history from the retained topics, and report rows per date.
+
+    An event that is archived already is skipped; any other is added once, however often it was
+    sent.
+    """
     archives = Archives(spark, scratch_path(spark))
     archives.append(as_decoded(history(spark, data_dir)))
     before = archives.read().groupBy(*PARTITIONS).agg(F.count("*").alias("rows_before"))
@@ -78,7 +88,11 @@ WHERE {sql.IS_SHOP_TYPE} GROUP BY ALL"""
 
 
 def repair_late_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the on-time minute totals, then correct them with the purchases that came late."""
+    """Bring minute totals that missed late purchases up to their true values, and return them.
+
+    A purchase is late if it reached the broker two minutes or more after its minute ended.
+    ``outcome`` tells whether the repair left, updated or inserted the minute.
+    """
     sales = LateSalesRepair(spark, root or scratch_path(spark))
     sales.record(retained_events(spark, data_dir, PURCHASE))
     sales.repair()
@@ -98,7 +112,11 @@ FROM sent WHERE event_type = 'purchase' GROUP BY window_start"""
 def compact_changelogs(
     spark: SparkSession, data_dir: str, root: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Fold the three changelogs into current-value tables by upserts, side by side."""
+    """Reduce each changelog to one row per key, so that readers need not sift through versions.
+
+    The three logs are upserted side by side, each in ``instalments`` of rising batch id.
+    ``versions`` counts the distinct batches that mentioned the key.
+    """
     root = root or scratch_path(spark)
     layouts = {
         "minute_sales_log": figure(
@@ -133,7 +151,10 @@ QUALIFY row_number() OVER (PARTITION BY log_name, item
 
 
 def compact_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topics into archives day by day, compact them, and compare before and after."""
+    """Let the stream fill the archives day by day, then merge each date's files for faster reads.
+
+    The result holds each date's totals as read afterwards, and its files before and after.
+    """
     replay = Replay(retained_topics(spark, data_dir).read())
     archives = Archiving(spark, scratch_path(spark)).replay(replay).archives
     files = F.count_distinct("file_uri")
@@ -156,7 +177,10 @@ def compact_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_date_range_sales(
     spark: SparkSession, data_dir: str, first: date = REPORT_FROM, last: date = REPORT_TO
 ) -> DataFrame:
-    """Archive all purchases, then report product sales for a range of dates from their files."""
+    """Orders, buyers and revenue per day and product from ``first`` to ``last``, both included.
+
+    All purchases are archived first. The report then opens only the folders of those dates.
+    """
     archives = Archives(spark, scratch_path(spark))
     archives.append(as_decoded(history(spark, data_dir, PURCHASE)))
     report = daily_product_sales(archives.read(ARCHIVE_OF_TYPE[PURCHASE], first, last))

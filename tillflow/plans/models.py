@@ -22,7 +22,10 @@ HELD_OUT_FROM = datetime(2025, 3, 24, tzinfo=UTC)
 def cart_conversion_model(
     spark: SparkSession, data_dir: str, root: str | None = None, split: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Learn which cart adds are bought within 20 minutes, and score the held-out ones."""
+    """Train the cart model on the time before ``split`` and return its predictions from then on.
+
+    Each cart add comes with what really happened. Model and test figures are saved under the root.
+    """
     path = f"{root or scratch_path(spark)}/cart_model"
     return cart_conversion.train_and_test(history(spark, data_dir), split, path)
 
@@ -30,7 +33,10 @@ def cart_conversion_model(
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, root: str | None = None, split: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Predict which buyers will buy again in the next week."""
+    """Each buyer's probability, as of ``split``, of ordering again within a week, and the outcome.
+
+    Low scores mark customers to win back. Model and test figures are saved under the root.
+    """
     path = f"{root or scratch_path(spark)}/repeat_model"
     return repeat_purchase.train_and_test(history(spark, data_dir), split, path)
 
@@ -38,7 +44,10 @@ def repeat_purchase_model(
 def recommend_products(
     spark: SparkSession, data_dir: str, root: str | None = None, split: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Five new products for every user, from their views, cart adds and purchases."""
+    """Up to five products per user that they had not touched by ``split``, best first.
+
+    The table is stored with its hits in the time after, beside those of plain popularity.
+    """
     path = f"{root or scratch_path(spark)}/recommender"
     return recommendations.recommend(history(spark, data_dir), split, path)
 
@@ -46,22 +55,34 @@ def recommend_products(
 def forecast_hourly_orders(
     spark: SparkSession, data_dir: str, root: str | None = None, split: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """A week of hourly orders for each kind of store, forecast and actual."""
+    """The expected orders of each store type in the 168 hours from ``split``, beside the real ones.
+
+    The errors of this forecast and of a flat one are saved under the root.
+    """
     path = f"{root or scratch_path(spark)}/order_forecast"
     return forecast.forecast_week(history(spark, data_dir), split, path)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Users in four groups by how much they view, add to the cart and buy."""
+    """Four groups of users by activity, from 0 for the least active to 3 for the most.
+
+    The centres are saved under the root.
+    """
     path = f"{root or scratch_path(spark)}/segments"
     return segments.segment_customers(history(spark, data_dir), path)
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each product from the order in which users browse."""
+    """A unit vector per viewed product, as input for search and for lists of related products.
+
+    Products that are browsed one after the other get a high dot product.
+    """
     return embeddings.product_vectors(history(spark, data_dir))
 
 
 def unusual_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account scored by how far its pace, places, event mix and spending are from normal."""
+    """An anomaly score for every account with the trait that drives it, to guide abuse reviews.
+
+    It needs no fixed limits: what is normal is measured from the accounts themselves.
+    """
     return anomalies.shopper_anomalies(history(spark, data_dir))

@@ -8,7 +8,10 @@ from tillflow.sources.tables import history
 
 
 def product_view_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, viewers and rank of every product."""
+    """The full league table of products by page views, with their reach and share.
+
+    Products with equal views share a rank, and the next rank is skipped.
+    """
     return products.view_ranking(history(spark, data_dir))
 
 
@@ -20,7 +23,10 @@ FROM history WHERE event_type = 'page_view' GROUP BY product_id"""
 
 
 def top_products_per_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most viewed products of each category on each day, with their orders."""
+    """Each category's daily leaders by views, with the orders that this attention brought.
+
+    Up to five products place; equal counts are ordered by id.
+    """
     return products.daily_category_leaders(history(spark, data_dir))
 
 
@@ -37,7 +43,10 @@ FROM counts WHERE views_count > 0 QUALIFY place <= 5"""
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products in A, B and C classes by their cumulative share of revenue."""
+    """Which products carry the business: class A makes the first 80% of revenue, B the next 15%.
+
+    Revenue is summed in whole cents, so that class borders do not depend on the order of adding.
+    """
     return products.revenue_classes(history(spark, data_dir))
 
 
@@ -59,7 +68,10 @@ FROM summed"""
 
 
 def product_demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a product sold far faster than in the hour before."""
+    """Flash sales: minutes with three or more orders of a product, at five times its recent pace.
+
+    The pace is the product's mean over the 60 minutes before.
+    """
     return products.demand_peaks(history(spark, data_dir))
 
 
@@ -74,7 +86,11 @@ QUALIFY orders_count >= 3 AND 12 * orders_count >= prior_orders"""
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price periods, derived from the prices that its events carry."""
+    """A price list with validity dates, reconstructed because no table records price changes.
+
+    A day's price is the one most often seen on that day. ``valid_to`` is excluded, and null for the
+    current price.
+    """
     return prices.price_periods(history(spark, data_dir))
 
 
@@ -97,7 +113,10 @@ WINDOW runs AS (PARTITION BY product_id ORDER BY min(event_date))"""
 
 
 def purchase_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases whose price is impossible or far from the product's usual price."""
+    """Purchases to check by hand: free, negative, or more than a factor of 5 off the median price.
+
+    A slipped decimal point is enough to distort revenue and mean tickets.
+    """
     return prices.price_outliers(history(spark, data_dir))
 
 
@@ -114,7 +133,10 @@ WHERE event_type = 'purchase' AND reason IS NOT NULL"""
 
 
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how the chance of a cart add changes with the price shown."""
+    """How sensitive each category is to price: a line of cart rate against relative price.
+
+    A negative slope means that discounts fill carts. Categories with under 100 views are left out.
+    """
     return prices.price_response_lines(history(spark, data_dir))
 
 

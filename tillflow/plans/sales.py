@@ -8,7 +8,10 @@ from tillflow.sources.tables import history
 
 
 def daily_shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per day with traffic, orders, revenue, mean ticket and new buyers."""
+    """The figures of a daily business report, from views down to first-time buyers.
+
+    A buyer is new on the date of their first purchase in the history.
+    """
     return sales.daily_summary(history(spark, data_dir))
 
 
@@ -26,7 +29,10 @@ FROM marked GROUP BY ALL"""
 
 
 def traffic_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each kind of store is busy: views, cart adds and orders by weekday and hour."""
+    """The weekly rhythm of each store type, for planning staff and capacity.
+
+    Weekdays run from 1 for Monday, hours are UTC, and a type's shares add up to 1.
+    """
     return sales.weekly_traffic_profile(history(spark, data_dir))
 
 
@@ -38,7 +44,10 @@ FROM history WHERE {sql.IS_SHOP_TYPE} GROUP BY 1, 2, 3"""
 
 
 def moving_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free sales-per-minute series with a 15-minute moving mean and a running daily total."""
+    """Minute sales ready to plot: quiet minutes filled with 0, smoothed, and accumulated by day.
+
+    Only days with a purchase appear. The 15-minute mean reaches back across midnight.
+    """
     return sales.minute_series(history(spark, data_dir))
 
 
@@ -59,7 +68,11 @@ FROM filled"""
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and buyers per store, city and province, with subtotals and a grand total."""
+    """A drill-down of sales from the whole chain through province and city to the store.
+
+    Places are taken as each event gives them. Buyers are counted exactly at every level, so they do
+    not add up.
+    """
     return sales.geography_rollup(history(spark, data_dir))
 
 
@@ -73,7 +86,10 @@ GROUP BY ROLLUP (province, city, store_id) HAVING count(*) > 0"""
 
 
 def sales_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales on a quarter-degree map grid."""
+    """Sales for a heat map, in quarter-degree cells counted from latitude and longitude 0.
+
+    Purchases with a missing or impossible position are gathered in the null cell.
+    """
     return sales.map_grid(history(spark, data_dir))
 
 
@@ -87,7 +103,10 @@ WHERE event_type = 'purchase' GROUP BY ALL"""
 
 
 def weekly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly views, orders and revenue per cleaned category, compared with the week before."""
+    """Week-over-week development of each category, ignoring case, padding and accent encoding.
+
+    Weeks start on Monday. The ratio is null if the week before had no sales to compare with.
+    """
     return sales.category_growth(history(spark, data_dir))
 
 

@@ -19,7 +19,11 @@ TRAINED_BEFORE = datetime(2025, 3, 29, tzinfo=UTC)
 def stream_cart_conversions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Match cart adds to purchases of the same user and product within 20 minutes."""
+    """Join the cart and purchase streams into a table of conversions and return it.
+
+    A pair shares user and product and lies 0 to 20 minutes apart, both ends included. Every pair
+    counts, so two cart adds and two purchases can give four rows.
+    """
     job = CartConversions(spark, root or scratch_path(spark))
     job.expect(retained_events(spark, data_dir, CART_ADD))
     return job.run(retained_topics(spark, data_dir)).read()
@@ -31,10 +35,10 @@ STREAM_CART_CONVERSIONS_SQL = f"WITH {sql.MESSAGES} {sql.cart_pairs('sent')}"
 def stream_late_cart_conversions(
     spark: SparkSession, data_dir: str, restart: date = RESTART_DATE
 ) -> DataFrame:
-    """Cart-to-purchase pairs over one batch per arrival date and a restart.
+    """Replay the topics day by day into the conversions table, stopping once before ``restart``.
 
-    Waiting events survive the restart. Only pairs with an event that came more than 30 minutes
-    late can be missing.
+    Events that wait for a partner are kept over the stop. Only pairs with an event that came at
+    least 30 minutes late can be missing.
     """
     root = scratch_path(spark)
     replay = Replay(retained_topics(spark, data_dir).read())
@@ -46,7 +50,10 @@ def stream_late_cart_conversions(
 def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """The cart adds that no purchase follows within 20 minutes; the input's end settles all."""
+    """Find the cart adds to send a reminder for: those not bought by ``expired_ts``, 20 minutes on.
+
+    The input is declared ended, so the newest cart adds are decided too.
+    """
     job = AbandonedCarts(spark, root or scratch_path(spark))
     job.expect(retained_events(spark, data_dir, CART_ADD))
     return job.finish(retained_topics(spark, data_dir)).read()
@@ -60,7 +67,11 @@ WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """What lies in each user's cart now: cart adds put products in, purchases take them out."""
+    """Maintain the contents of all carts from the stream and return them.
+
+    A product stays in a cart until its user buys it at or after the moment of adding; nothing
+    expires. ``last_price`` is the price on the newest add, the highest if there are several.
+    """
     job = OpenCarts(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -79,7 +90,11 @@ GROUP BY ALL"""
 def stream_score_carts(
     spark: SparkSession, data_dir: str, root: str | None = None, before: datetime = TRAINED_BEFORE
 ) -> DataFrame:
-    """Score live cart adds with a saved model, trained on the history if the root has none."""
+    """Give every streamed cart add its probability of converting, for instance to target offers.
+
+    The model is loaded from the root. If there is none, it is first trained on the history up to
+    ``before`` and saved there.
+    """
     root = root or scratch_path(spark)
     model_path = f"{root}/cart_model"
     if not CartConversionModel.is_saved(spark, model_path):

@@ -36,7 +36,10 @@ purchases AS (
 def stream_sales_per_minute(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Live revenue and orders per event-time minute: the latest versions in the changelog."""
+    """Stream the purchases into per-minute totals and return where each minute stands.
+
+    Orders count with or without a price; a minute with no price at all has null sales.
+    """
     job = SalesPerMinute(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -45,9 +48,10 @@ STREAM_SALES_PER_MINUTE_SQL = f"WITH {sql.MESSAGES} {sql.minute_sales('sent')}"
 
 
 def stream_late_purchase_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per minute over one batch per arrival date, dropping purchases for closed minutes.
+    """Replay the topics day by day to see the minute totals as a live run would leave them.
 
-    Spark judges a batch by the watermark that held one batch earlier.
+    A purchase is dropped if its minute ended two minutes or more before the newest purchase known.
+    Spark takes that from the batches before the previous one, so the first two drop nothing.
     """
     replay = Replay(retained_topics(spark, data_dir).read())
     return SalesPerMinute(spark, scratch_path(spark)).replay(replay).read()
@@ -66,7 +70,10 @@ kept AS (
 def stream_product_sales_per_minute(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Live orders and revenue per product and minute: the latest versions in the changelog."""
+    """Stream the purchases into totals per product and minute, from which surges can be read.
+
+    No minute is closed, so every purchase counts. Those without a product share a null one.
+    """
     job = ProductSalesPerMinute(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -75,7 +82,10 @@ STREAM_PRODUCT_SALES_PER_MINUTE_SQL = f"WITH {sql.MESSAGES} {sql.product_minute_
 
 
 def stream_avg_ticket(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Each user's running mean purchase price: the latest versions in the changelog."""
+    """Stream the purchases into a lifetime mean price per buyer and return the current means.
+
+    The mean is null for a buyer who never sent a price.
+    """
     job = MeanTickets(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -84,9 +94,10 @@ STREAM_AVG_TICKET_SQL = f"WITH {sql.MESSAGES} {sql.mean_tickets('sent')}"
 
 
 def stream_ticket_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of the mean tickets over one batch per arrival date, despite a crash.
+    """Replay the topics day by day into the ticket changelog and return all of its versions.
 
-    The last batch is stored but left uncommitted, and is redone after a restart.
+    The job is made to crash after storing its last batch and before committing it. The restart
+    redoes that batch, and each buyer must still have one row per batch in which they bought.
     """
     replay = Replay(retained_topics(spark, data_dir).read())
     job = MeanTickets(spark, scratch_path(spark))
@@ -104,7 +115,10 @@ WINDOW so_far AS (PARTITION BY user_id ORDER BY batch_no)"""
 
 
 def stream_category_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Running page views per category: the latest versions in the changelog."""
+    """Stream the page views into a lifetime count per category and return the current counts.
+
+    Categories are kept as the senders spell them.
+    """
     job = CategoryViews(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -113,7 +127,10 @@ STREAM_CATEGORY_VIEWS_SQL = f"WITH {sql.MESSAGES} {sql.view_counts('sent', 'cate
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The stored snapshot of the five most viewed products."""
+    """Stream the page views into a ranking of five products and return its last snapshot.
+
+    Equal counts are ordered by id as text. Views without a product compete as one and lose ties.
+    """
     job = TopProducts(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -124,7 +141,10 @@ STREAM_TOP_PRODUCTS_SQL = f"WITH {sql.MESSAGES} {sql.top_products('sent')}"
 def stream_trending_products(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """The five most viewed products of every hour that starts on a quarter hour."""
+    """Rank five products for every hour that starts on a quarter hour, to show what is hot now.
+
+    Each view counts in four overlapping windows. Equal counts are ordered by id as text.
+    """
     job = TrendingProducts(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -146,7 +166,11 @@ FROM counts QUALIFY place <= 5"""
 def stream_demand_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = ALERTS_SINCE
 ) -> DataFrame:
-    """The hours in which a product's live orders beat its hourly record in the history."""
+    """Warn of stock-outs: hours from ``since`` on in which a product outsold its best past hour.
+
+    The records come from the history and stay fixed. An hour needs three orders to raise an alert,
+    so that a new product's first sale does not.
+    """
     job = DemandAlerts(spark, root or scratch_path(spark), since=since)
     job.learn_records(as_decoded(history(spark, data_dir)))
     return job.run(retained_topics(spark, data_dir)).read()
@@ -167,6 +191,9 @@ GROUP BY ALL HAVING orders_count >= 3 AND orders_count > record_orders"""
 
 
 def stream_active_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Events and a live estimate of distinct users per hour and event type."""
+    """Stream the events into an hourly audience figure for views, cart adds and purchases.
+
+    The event count is exact; the users are estimated to about 1% from a sketch.
+    """
     job = ActiveUsers(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()

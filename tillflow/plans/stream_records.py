@@ -17,7 +17,11 @@ HANDOVER = datetime(2025, 3, 30, tzinfo=UTC)
 
 
 def stream_daily_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Split the stream into order, view and cart archives by event date; return their rows."""
+    """Archive the stream for later batch work and return the archived rows.
+
+    The payload's type picks the archive and its time the date folder. Resent events stay doubled,
+    and unknown types are left to the quarantine.
+    """
     job = Archiving(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
@@ -30,7 +34,11 @@ FROM sent WHERE {sql.IS_SHOP_TYPE}"""
 def stream_tail_from_latest(
     spark: SparkSession, data_dir: str, start: datetime = TAIL_START
 ) -> DataFrame:
-    """Subscribe at the offsets that were the latest at ``start``; show and return what follows."""
+    """Debug the feed as a subscriber who joins at ``start``: print and return what then arrives.
+
+    Skipping goes by each partition's offset at that moment, not by event time. The console shows
+    the first rows of each batch; ``tillflow tail`` prints them all.
+    """
     subscription = retained_topics(spark, data_dir).from_latest(as_of=start)
     return TopicTail(spark, scratch_path(spark)).run(subscription).read()
 
@@ -43,7 +51,10 @@ FROM received"""
 def stream_deduplicate_events(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """The stream's valid events without resent copies."""
+    """Keep one copy of every valid event, for consumers that must not count a resend twice.
+
+    Copies agree in all ten decoded fields, whatever their topic, offset or JSON spelling.
+    """
     job = Deduplication(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read().drop("event_date")
 
@@ -54,7 +65,10 @@ STREAM_DEDUPLICATE_EVENTS_SQL = f"WITH {sql.MESSAGES} SELECT DISTINCT {sql.EVENT
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """The messages that reach no output, with the reason. The stored table also has the payload."""
+    """Set aside the messages that no archive takes, so that their senders can be fixed.
+
+    Each has the first reason that applies. The stored table also holds the raw payload.
+    """
     job = Quarantine(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read().drop("payload")
 
@@ -74,7 +88,11 @@ FROM decoded WHERE reason IS NOT NULL"""
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = HANDOVER
 ) -> DataFrame:
-    """A customer table started from the history and kept current from the stream."""
+    """Build lifetime customer records that span the history and the stream.
+
+    Events before ``since`` come from the history and the rest from the topics, so the days that
+    both hold count once. ``last_city`` is that of the newest event that names one.
+    """
     job = CustomerTable(spark, root or scratch_path(spark), since=since)
     job.seed(as_decoded(history(spark, data_dir)))
     return job.run(retained_topics(spark, data_dir)).read()
@@ -91,7 +109,10 @@ GROUP BY ALL"""
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Visits with their views, cart adds, orders and revenue; the input's end closes them all."""
+    """Cut each user's streamed events into visits at pauses of over 30 minutes and total them.
+
+    The input is declared ended, so the visits still going on are closed too.
+    """
     job = UserSessions(spark, root or scratch_path(spark))
     return job.finish(retained_topics(spark, data_dir)).read()
 
@@ -104,7 +125,10 @@ FROM ({sql.sessions("sent")}) GROUP BY user_id, session_no"""
 
 
 def stream_silent_stores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The closed and open stretches of more than two hours in which a store sent nothing."""
+    """Spot outages: the gaps of over two hours, in broker time, between a store's messages.
+
+    A store that has not come back yet has a null ``silent_until``. Closing hours are not excused.
+    """
     job = SilentStores(spark, root or scratch_path(spark))
     return job.run(retained_topics(spark, data_dir)).read()
 
