@@ -1,6 +1,7 @@
 """The wire format and the topics. The damaged payloads are made up for these tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -106,6 +107,36 @@ def test_only_possible_iso_times_are_read(spark):
     assert_rows(decoded, [(str(text), instant) for text, instant in INSTANTS_BY_TEXT.items()])
 
 
+def read_strictly(payload: bytes) -> dict | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(payload.decode(), parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
+    whole = b'{"user_id": 7, "price": 1.5, "at": {"a": [1, null]}, "city": "R\\u00edo \xc3\xa9"}'
+    splinters = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ \n0-+.e/\x00\xff'), b"null", b"//"]
+    choose = random.Random(11).choice
+
+    def damaged(payload: bytes) -> bytes:
+        start = choose(range(len(payload) + 1))
+        return payload[:start] + choose(splinters) + payload[start + choose([0, 1, 1, 3, 20]) :]
+
+    payloads = {damaged(choose([whole, damaged(whole)])) for _ in range(20_000)}
+    decoded = decode(messages_of(spark, payloads)).select("payload", "is_object", "price", "city")
+    for payload, is_object, price, city in rows_of(decoded):
+        sent = read_strictly(payload)
+        assert is_object == (sent is not None), payload
+        sent_price, sent_city = map((sent or {}).get, ("price", "city"))
+        assert price == (sent_price if type(sent_price) in (int, float) else None), payload
+        assert city == sent_city or not isinstance(sent_city, str | None), payload
+
+
 def test_selecting_a_type_finds_escaped_spellings_and_ignores_mentions(spark):
     escaped = b'{"user_id": 1, "event_type": "\\u0070urch\\u0061se", "timestamp": "2025-03-10"}'
     mention = view("10:00", user_id=2, category="purchase")

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.joins import lookup
 from tillflow.operators.rows import no_rows
 from tillflow.session import shuffle_partitions
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import cached
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _NOTE = "_version.json"
 _WHOLE_TABLE = ""
 
@@ -106,15 +109,10 @@ class VersionedTable:
         self._recent.append(version)
         self.folder.withdraw("version=", kept=_folders_of(self._recent))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Upsert into the partitions that the changes touch; a batch is applied only once.
 
-        ``combine`` gets their stored rows together with the changes and returns the rows to keep.
+        ``combine`` gets stored rows together with the changes and returns the rows to keep.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return
@@ -122,10 +120,10 @@ class VersionedTable:
             if not self.current().homes:
                 self.replace(combine(changes), batch_id=batch_id)
             elif self.partition_by is None:
-                self.replace(combine(_both(self.read(), changes)), batch_id=batch_id)
+                self.replace(self._merged(self.read(), changes, combine), batch_id=batch_id)
             else:
                 touched = self.partitions_of(changes)
-                self.replace(combine(_both(self.read(touched), changes)), touched, batch_id)
+                self.replace(self._merged(self.read(touched), changes, combine), touched, batch_id)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -151,6 +149,9 @@ class VersionedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        return combine(stored.unionByName(changes, allowMissingColumns=True))
+
     def _folder_names(self, partitions: Iterable) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
 
@@ -179,9 +180,12 @@ class KeyedTable(VersionedTable):
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
-
-def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes, allowMissingColumns=True)
+    def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        """Only the changed keys are combined; the other rows of their buckets are just copied."""
+        changed = changes.select(*self.keys).distinct()
+        affected = lookup(stored, changed, self.keys, "left_semi")
+        others = lookup(stored, changed, self.keys, "left_anti")
+        return super()._merged(affected, changes, combine).unionByName(others)
 
 
 def _folders_of(versions: Iterable[Version]) -> set[str]:
