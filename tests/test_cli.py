@@ -41,7 +41,7 @@ def test_separate_commands_share_one_root(spark, tmp_path, root, capsys):
 
     capsys.readouterr()
     main(["tail", "--root", root, "--once", "--offsets", "earliest", "--topics", "page_views"])
-    assert capsys.readouterr().out.count('"event_type"') == 2
+    assert capsys.readouterr().out.count('"event_ts":"2025-03-10T10:00:00.000000Z"') == 2
 
 
 def test_following_a_folder_publishes_each_new_file_once(spark, tmp_path, root):

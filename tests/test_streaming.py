@@ -73,6 +73,12 @@ def test_on_a_cluster_state_lives_in_rocksdb_and_carries_over(spark, root, inbox
     assert_rows(job.read(), [("1", 20.0)])
 
 
+def test_a_small_batch_is_one_file_however_many_state_partitions_it_touches(spark, root, inbox):
+    job = MeanTickets(spark, root)
+    job.run(inbox.send(*(purchase("10:00", user_id=user) for user in range(100))))
+    assert len(job.table.read().inputFiles()) == 1
+
+
 def test_a_folded_changelog_is_read_without_its_old_batches(spark, root, inbox):
     job = MeanTickets(spark, root)
     job.run(inbox.send(purchase("10:00", price=30), purchase("10:00", user_id=2, price=5))).fold()

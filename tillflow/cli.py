@@ -165,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--broker", metavar="HOST:PORT", help="Kafka bootstrap servers")
     place.add_argument("--messages", metavar="PATH", help="stored messages (default: ROOT/topics)")
     topics.add_argument("--topics", default=ALL_TOPICS, help="comma-separated topics to read")
-    topics.add_argument("--offsets", default="latest", help="where a new subscription starts")
+    topics.add_argument(
+        "--offsets", default="latest", help="where a tail or a new broker subscription starts"
+    )
     topics.add_argument("--batch-limit", type=int, help="most broker messages or files per batch")
 
     pace = argparse.ArgumentParser(add_help=False)

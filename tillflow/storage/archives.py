@@ -126,7 +126,10 @@ class Archives:
         return self._scan(draft, [f"{draft.path}/{name}" for name in draft.names("archive=")])
 
     def replaced_files(self) -> list[str]:
-        """The files that compactions stand in for. A retention policy may remove them."""
+        """The files that compactions stand in for.
+
+        A retention policy may remove them once the streams that read ``events`` have passed them.
+        """
         lists = (
             (self.folder / name).read_text(_REPLACES) for name in self.folder.names("instalment=")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.rows import no_rows
 from tillflow.storage.declared import DeclaredTable
 
 
@@ -29,8 +30,11 @@ class Changelog(DeclaredTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows that a batch changed. Readers see all of them or none."""
+        # A stateful stream's own session has no adaptive execution and would write one file per
+        # state partition. The union moves the rows to this session, which sizes files by volume.
+        sized = no_rows(self.spark, rows.schema).union(rows).hint("rebalance")
         with self.folder.publishing(f"batch_id={batch_id}") as draft:
-            rows.write.parquet(draft.path)
+            sized.write.parquet(draft.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others."""

@@ -4,12 +4,15 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.messages import POSITION
 from tillflow.storage.scratch import cached, scratch_path
 from tillflow.streaming.job import ChangelogJob, EventSource, trigger_options
 
+_FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class ConsoleFeed:
@@ -27,7 +30,7 @@ class ConsoleFeed:
         if self.rows is not None:
             batch.show(self.rows, truncate=False)
             return
-        for (line,) in batch.selectExpr("to_json(struct(*))").toLocalIterator():
+        for (line,) in batch.select(F.to_json(F.struct("*"), _FULL_TIMES)).toLocalIterator():
             print(line)
 
     def start(

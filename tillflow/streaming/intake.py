@@ -69,4 +69,5 @@ class Quarantine(AppendJob):
     name = "quarantine"
 
     def results(self, source: Topics) -> DataFrame:
-        return rejected_messages(source.messages())
+        # Rejections are rare, so each decoding task would otherwise write a nearly empty file.
+        return rejected_messages(source.messages()).hint("rebalance")
