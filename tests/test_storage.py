@@ -180,6 +180,18 @@ def test_a_miscounted_or_interrupted_compaction_changes_nothing(fragmented, monk
     assert fragmented.read().count() == 8
 
 
+def test_a_reader_overtaken_by_a_compaction_still_sees_every_row(fragmented, root, monkeypatch):
+    listing = fragmented.folder.names
+
+    def list_then_compact(prefix):
+        names = listing(prefix)
+        compact(Archives(fragmented.spark, root))
+        return names
+
+    monkeypatch.setattr(fragmented.folder, "names", list_then_compact)
+    assert fragmented.read().count() == 8
+
+
 def test_the_stream_goes_on_after_its_files_were_compacted_and_retired(spark, root, inbox):
     job = Archiving(spark, root)
     for user in range(2):

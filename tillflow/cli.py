@@ -114,9 +114,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def list_queries() -> None:
     """List the ready-made queries with their options."""
+    entries = []
     for name, query in catalog.queries().items():
         options = "".join(f" [{option}=]" for option in catalog.options_of(query))
-        print(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}")
+        entries.append(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}\n")
+    print("".join(entries), end="")
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:

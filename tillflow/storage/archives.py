@@ -111,7 +111,7 @@ class Archives:
         if _STREAMED in names:
             # Spark consults the sink's record of committed files only if its folder is read alone.
             rows = rows.unionByName(self._scan(self.streamed, [self.streamed.path]))
-        replaced = set(self.replaced_files())
+        replaced = set(self._replaced_by(names))
         if not replaced:
             return rows
         files = (relative_name(uri) for uri in rows.inputFiles())
@@ -130,9 +130,10 @@ class Archives:
 
         A retention policy may remove them once the streams that read ``events`` have passed them.
         """
-        lists = (
-            (self.folder / name).read_text(_REPLACES) for name in self.folder.names("instalment=")
-        )
+        return self._replaced_by(self.folder.names("instalment="))
+
+    def _replaced_by(self, instalments: Sequence[str]) -> list[str]:
+        lists = ((self.folder / name).read_text(_REPLACES) for name in instalments)
         return [file for text in lists if text for file in text.splitlines()]
 
     def _scan(self, base: Folder, paths: Sequence[str]) -> DataFrame:
