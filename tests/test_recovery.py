@@ -5,9 +5,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import awkward_tables, purchase
-from tests.compare import assert_same, run_sql
+from tests.builders import awkward_tables, cart, purchase
+from tests.compare import assert_rows, assert_same, run_sql
 from tillflow.events import as_decoded
 from tillflow.plans import application, stream_carts, stream_metrics, stream_records
 from tillflow.sources.tables import history
@@ -92,6 +93,18 @@ def test_application_survives_a_crash_and_an_idle_start(spark, root, inbox, awkw
     assert_same(figures, run_sql(awkward_dir, application.SHOP_STREAM_JOB_SQL))
 
 
+def test_open_carts_survive_a_crash_between_ledger_and_table(spark, root, inbox, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up failure")
+
+    job = OpenCarts(spark, root)
+    monkeypatch.setattr(job.table, "replace", crash)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        job.run(inbox.send(cart("10:00"), cart("10:05")))
+    assert job.ledger.has_batch(0)
+    assert_rows(OpenCarts(spark, root).run(inbox.topics).read().select("open_adds"), [(2,)])
+
+
 @pytest.mark.parametrize("kind", [Archiving, Quarantine, ProductSalesPerMinute, SilentStores])
 def test_an_output_without_its_checkpoint_is_refused(spark, root, inbox, monkeypatch, kind):
     kind(spark, root).run(inbox.send(purchase("10:00")))
