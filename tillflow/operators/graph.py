@@ -17,23 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected links ``a``, ``b`` with a member of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each pass merges every node into its neighbour with the lowest hash. The
-    graph shrinks by a constant factor per pass, so even a long chain takes few.
+    analysis", 2020). Each pass merges every node into one of its neighbours or itself: the one
+    whose number of links has the most binary digits, and among those the one with the highest
+    hash. A hub takes in all its neighbours at once, and a long chain shrinks by a constant factor.
     """
     merges = []
     links = as_table(links.select("a", "b").where(F.col("a") != F.col("b")))
     nodes = links.select(F.col("a").alias("node"))
     while not links.isEmpty():
-        salt = F.lit(len(merges))
-        first_of_link = F.when(F.xxhash64("a", salt) < F.xxhash64("b", salt), F.col("a"))
-        merged = (
-            links.select(
-                F.explode(F.array("a", "b")).alias("node"),
-                first_of_link.otherwise(F.col("b")).alias("into"),
-            )
-            .groupBy("node")
-            .agg(F.min_by("into", F.xxhash64("into", salt)).alias("into"))
-        )
+        merged = _strongest_neighbours(links, seed=len(merges))
         merges.append(merged)
         for end in ("a", "b"):
             links = lookup(links, merged.toDF(end, f"new_{end}"), [end])
@@ -47,6 +39,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _strongest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the one that it is merged ``into``."""
+    digits = F.floor(F.log2(F.count("*")))
+    luck = F.shiftrightunsigned(F.xxhash64("into", F.lit(seed)), 7)
+    ends = links.select(F.explode(F.array("a", "b")).alias("into"), "a", "b")
+    strengths = ends.groupBy("into").agg((F.shiftleft(digits, 57) + luck).alias("strength"))
+    return (
+        lookup(ends, strengths, ["into"])
+        .withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.max_by("into", "strength").alias("into"))
+    )
+
+
 def fixed_point(
     nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10, max_cycles: int = 1000
 ) -> DataFrame:

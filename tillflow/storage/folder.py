@@ -31,6 +31,11 @@ class Folder:
     def _fs(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and authority that Spark resolves it to."""
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
@@ -74,11 +79,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         with self.publishing(name) as draft:
             stream = self._fs.create(draft._location, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
