@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -115,6 +115,13 @@ class Folder:
             self._fs.delete(draft._location, True)
             raise
 
+    def appearing(self) -> AbstractContextManager[Folder]:
+        """Like ``publishing``, for this very path, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        parent = self._fs.makeQualified(self._location).getParent().toString()
+        return Folder(self.spark, parent).publishing(self._location.getName())
+
     def _publish(self, draft: Folder, name: str) -> None:
         draft.move_to(self / name)
         self._published.add(name)
