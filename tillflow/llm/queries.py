@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import jaccard, quality, secrets
+from tillflow.llm import jaccard, lattice, maxent, packing, quality, secrets, token_files, warc
+from tillflow.llm.multi_index import nearest_neighbours
+from tillflow.llm.piece_model import PieceModel
+from tillflow.llm.tokenizer import tokenizer_path
 from tillflow.sources.tables import read_table
+from tillflow.storage.scratch import scratch_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 2
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +28,7 @@ WITH RECURSIVE worded AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -56,6 +64,73 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, path: str = "") -> DataFrame:
+    """Archive the pages as WARC files, and describe each page's record as read back from them."""
+    path = path or f"{scratch_path(spark)}/archives"
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    return warc.read_warc(spark, path).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+        "url",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, path: str = "", tokenizer_dir: str = ""
+) -> DataFrame:
+    """Store the documents' token ids, and give each one's place and checksum as read back."""
+    path = path or f"{scratch_path(spark)}/tokens"
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
+    stored = token_files.read_documents(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Where each document's tokens lie in training sequences of 512 to 8,192 tokens."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    return packing.pack(packing.token_counts(read_table(spark, data_dir, "documents"), tokenizer))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that learn from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = maxent.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("digest"))
+    encoded = lattice.encode(docs, model).withColumn("piece_ids", F.col("ids"))
+    return lattice.decode(encoded, model).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        "piece_ids",
+        (digest == F.col("digest")).alias("round_trip"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

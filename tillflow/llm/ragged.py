@@ -92,6 +92,10 @@ class Ragged:
         """The same rows with only the marked values."""
         return Ragged.of_lengths(self.values[kept], self.sums(kept))
 
+    def ending_with(self, value: int) -> Ragged:
+        """The same rows with one more value at the end of each."""
+        return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
+
     def take(self, rows: np.ndarray) -> Ragged:
         """The rows with the given numbers, in that order."""
         starts = self.offsets[rows]

@@ -4,8 +4,10 @@ import io
 import threading
 import weakref
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from tillflow.storage.scratch import as_table, scratch_path
 BATCH_BYTES = 4 << 20
 
 Columns = Mapping[str, object]
+Row = dict[str, Any]
 
 _supplied = weakref.WeakSet()
 _supply_lock = threading.Lock()
@@ -73,6 +76,24 @@ def map_groups(
     return grouped(rows).cogroup(grouped(beside)).applyInArrow(lambda a, b: run(a, b), schema)
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def batched_rows(rows: Iterable[Row]) -> Iterator[Columns]:
+    """Gather rows into columns, about ``BATCH_BYTES`` at a time."""
+    columns, volume = defaultdict(list), 0
+    for row in rows:
+        for name, value in row.items():
+            columns[name].append(value)
+            volume += 32 + (len(value) if isinstance(value, str | bytes) else 0)
+        if volume > BATCH_BYTES:
+            yield columns
+            columns, volume = defaultdict(list), 0
+    if columns:
+        yield columns
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and free the shuffle files that led to them."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

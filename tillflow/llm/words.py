@@ -88,6 +88,8 @@ def common_words(counts: DataFrame, most: int) -> pa.Table:
 
 
 def places_in(words: pa.Array, known: ArrowColumn) -> np.ndarray:
-    """The place of each word among the known ones, or -1."""
-    places = pc.index_in(words, contiguous(known).cast(words.type))
-    return places.fill_null(-1).to_numpy().astype(np.int64)
+    """The place of each of some distinct words among the known ones, or -1."""
+    matches = pc.index_in(contiguous(known).cast(words.type), words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
