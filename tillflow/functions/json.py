@@ -1,5 +1,8 @@
 """Strict JSON reading. Spark's own parser forgives things that mark a broken message."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+_SECRET = f"s{secrets.token_hex(8)}"
+
 
 def computed_once(costly: Column) -> Column:
     """The same value as a generator, which keeps later filters above it.
@@ -18,31 +23,37 @@ def computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def parse_object(text: Column, object_type: str) -> Column:
+def parse_object(text: Column, object_type: str, text_field: str) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 
     ``from_json`` ignores whatever follows the first value and keeps the readable part of damaged
-    input. So the text is parsed inside an envelope that ends with a seal. The parser reaches the
-    seal without a fault, and with one value before it, only if the text was well formed.
+    input. So the text is parsed as the first element of an array whose second is a seal, an object
+    with only ``text_field``. The array's name and the seal's value are a random secret. Text that
+    closes the array can therefore neither forge the seal nor open the array again.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
-    layout = f"body array<{object_type}>, sealed boolean, fault string"
-    parsed = F.from_json(envelope, layout, _STRICT)
+    seal = json.dumps({text_field: _SECRET})
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(envelope, f"{_SECRET} array<{object_type}>, fault string", _STRICT)
 
     def unwrap(found: Column) -> Column:
-        intact = found["sealed"] & found["fault"].isNull() & (F.size(found["body"]) == 1)
-        return F.when(intact, found["body"][0])
+        body = found[_SECRET]
+        sealed = (F.size(body) == 2) & (F.get(body, 1)[text_field] == _SECRET)
+        return F.when(sealed & found["fault"].isNull(), body[0])
 
     # Mapping over a single element names the result, so that the text is parsed only once.
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def field_types(text: Column) -> Column:
-    """The JSON type of each top-level value of an object, in order; null for any other text.
+def whole_number(text: Column, field: str, most_digits: int) -> Column:
+    """An object's field if it is a JSON number written as nothing but so many digits."""
+    # The parser would drop the sign of a negative zero.
+    marked = F.replace(_with_marked_strings(text), F.lit("-0"), F.lit("-1"))
+    value = parse_object(marked, f"struct<` {field}`: string>", f" {field}")[f" {field}"]
+    return F.regexp_extract(value, rf"\A\d{{1,{most_digits}}}\z", 0).try_cast("bigint")
 
-    Read as text, ``"7"`` and ``7`` look alike. A space after every quotation mark leaves the
-    document valid and makes strings, and only strings, start with a space.
-    """
+
+def field_types(text: Column) -> Column:
+    """The JSON type of each top-level value of an object, in order; null for any other text."""
 
     def type_of(value: Column) -> Column:
         first = F.substring(value, 1, 1)
@@ -55,5 +66,14 @@ def field_types(text: Column) -> Column:
             .otherwise("number")
         )
 
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.transform(F.map_values(parse_object(marked, "map<string, string>")), type_of)
+    values = parse_object(_with_marked_strings(text), "map<string, string>", "seal")
+    return F.transform(F.map_values(values), type_of)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """JSON in which strings, and only strings, start with a space.
+
+    Read as text, ``"7"`` and ``7`` look alike. A space after every quotation mark tells them apart
+    and leaves the document valid.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))

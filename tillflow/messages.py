@@ -55,8 +55,8 @@ def _parsers(_: SparkContext) -> tuple[Column, Column]:
     texts = ", ".join(f"{name}: string" for name in PAYLOAD_FIELDS if name != "price")
     # As a variant the price keeps its JSON type. The few values that a variant cannot hold are no
     # numbers either, so a second attempt reads the rest of the message without the price.
-    with_price = parse_object(F.col("text"), f"struct<{texts}, price: variant>")
-    without_price = parse_object(F.col("text"), f"struct<{texts}>")
+    with_price = parse_object(F.col("text"), f"struct<{texts}, price: variant>", "user_id")
+    without_price = parse_object(F.col("text"), f"struct<{texts}>", "user_id")
     sent = F.coalesce(with_price, without_price.withField("price", F.lit(None).cast("variant")))
     return sent, parse_iso_time(F.col("sent.timestamp"))
 
