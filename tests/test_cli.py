@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.builders import at, cart, frame, purchase, view, write_tables
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tillflow.cli import main
 from tillflow.messages import valid_events
-from tillflow.plans import catalog
+from tillflow.plans import application, catalog
 from tillflow.sources.topics import StoredTopics
 from tillflow.streaming.carts import OpenCarts
 from tillflow.streaming.intake import Archiving
@@ -39,7 +39,14 @@ def test_separate_commands_share_one_root(spark, tmp_path, root, capsys):
     assert spark.read.parquet(f"{root}/product_sales_per_minute").count() == 1
     assert Archiving(spark, root).read().count() == 6
 
+    spark.range(1, 2).toDF("user_id").write.parquet(accounts := f"{tmp_path}/accounts")
     capsys.readouterr()
+    main(["erase", "--root", root, "--accounts", accounts])
+    left_to_delete = capsys.readouterr().out
+    main(["superseded", "--root", root])
+    assert "orders_avg_ticket/_superseded" in left_to_delete == capsys.readouterr().out
+    assert Archiving(spark, root).read().isEmpty()
+
     main(["tail", "--root", root, "--once", "--offsets", "earliest", "--topics", "page_views"])
     assert capsys.readouterr().out.count('"event_ts":"2025-03-10T10:00:00.000000Z"') == 2
 
@@ -69,6 +76,24 @@ def test_a_job_subscribes_to_the_named_broker(spark, root, inbox, monkeypatch):
     assert OpenCarts(spark, root).read().count() == 1
 
 
+def test_the_live_query_runs_against_a_broker_until_it_is_stopped(spark, root, inbox, monkeypatch):
+    # The connector is replaced by stored messages in its columns; the address is made up.
+    records = inbox.send(view("10:00", category="Toys")).messages().toDF(*KAFKA_COLUMNS)
+    monkeypatch.setattr(DataStreamReader, "load", lambda *_, **__: records)
+    load, seen = application._panels, []
+
+    def load_until_shown(*place):
+        if ("views_by_category", "Toys", 1, None) in seen:
+            raise KeyboardInterrupt
+        seen.extend(rows_of(panels := load(*place)))
+        return panels
+
+    monkeypatch.setattr(application, "_panels", load_until_shown)
+    panels = application.live_broker_job(spark, "", root, "broker.invalid:9092", every_seconds=1)
+    assert ("views_by_category", "Toys", 1, None) in rows_of(panels)
+    assert not spark.streams.active
+
+
 def test_a_query_takes_typed_options(spark, awkward_dir, root):
     query = "archive_date_range_sales"
     options = ["first=2025-03-03", "last=2025-03-03"]

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tillflow.analytics.quality import field_drift, rejected_messages
 from tillflow.events import EVENT_FIELDS, PURCHASE
 from tillflow.messages import decode, valid_events
 from tillflow.plans.events import publish_events
+from tillflow.session import settings
 from tillflow.sources.topics import BrokerTopics, StoredTopics, from_kafka_records, to_kafka_records
 
 NOT_OBJECTS = [
@@ -28,6 +30,10 @@ NOT_OBJECTS = [
     b'{"user_id": 1}, {"user_id": 2}',
     b'{"user_id": 1}]',
     b'{"user_id": 1}]}',
+    b'{"user_id": 1}],"sealed":true} junk',
+    b'{"user_id": 1}],"x":[1',
+    b'{"user_id": 1}],"body":[{"user_id": 2}',
+    b'{"user_id": 1},{"user_id": "seal"}]}',
     b'{"user_id": 1,}',
     b"{'user_id': 1}",
     b'{"user_id": 01}',
@@ -121,6 +127,7 @@ def read_strictly(payload: bytes) -> dict | None:
 def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
     whole = b'{"user_id": 7, "price": 1.5, "at": {"a": [1, null]}, "city": "R\\u00edo \xc3\xa9"}'
     splinters = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ \n0-+.e/\x00\xff'), b"null", b"//"]
+    splinters += [b"}]}", b'}],"x":[{', b"},{", b'],"fault":null,"x":[', b',{"user_id":"seal"}]}']
     choose = random.Random(11).choice
 
     def damaged(payload: bytes) -> bytes:
@@ -204,6 +211,22 @@ def test_a_subscription_from_latest_gets_only_later_messages_of_its_topics(spark
     assert len(set(positions)) == 21
 
 
+def test_publishing_again_opens_no_earlier_message(spark, root):
+    topics = StoredTopics(spark, root)
+    topics.publish(frame(spark, [view("10:00")] * 3))
+    for file in Path(root).rglob("*.parquet"):
+        file.write_text("made-up damage, which fails any reader of this file")
+    topics.publish(frame(spark, [purchase("10:00")]))
+    assert_rows(StoredTopics(spark, root, "orders").read().select("offset_no"), [(3,)])
+
+
+def test_messages_are_shuffled_only_on_request(spark, inbox):
+    topics = inbox.send(view("10:00"))
+    assert topics.read().rdd.getNumPartitions() == 1
+    with settings(spark, {"spark.tillflow.messageTasks": "5"}):
+        assert topics.read().rdd.getNumPartitions() == 5
+
+
 def test_skipping_goes_by_offset_not_by_time(spark, inbox):
     arrivals = [(0, 1, "11:00"), (0, 2, "09:00"), (0, 3, "10:00"), (1, 1, "12:00")]
     topics = inbox.send(

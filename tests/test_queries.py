@@ -11,6 +11,7 @@ from tillflow.plans import catalog
 QUERIES = catalog.queries()
 DEFINED = [name for name, query in QUERIES.items() if catalog.sql_of(query)]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
+ONE_ROW_PER_DATASET = {"retire_superseded_files"}
 
 
 @pytest.fixture(scope="module")
@@ -43,4 +44,5 @@ def test_query_matches_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_query_without_sql_has_rows_exactly_if_its_input_has(results, name, tables):
-    assert bool(results[name, tables].result().num_rows) == (tables != "empty_dir")
+    has_rows = tables != "empty_dir" or name in ONE_ROW_PER_DATASET
+    assert bool(results[name, tables].result().num_rows) == has_rows

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import awkward_tables, cart, purchase
 from tests.compare import assert_rows, assert_same, run_sql
+from tillflow import session
 from tillflow.events import as_decoded
 from tillflow.plans import application, stream_carts, stream_metrics, stream_records
 from tillflow.sources.tables import history
@@ -36,6 +37,7 @@ JOBS = [
     (UserSessions, PATIENT, stream_records.STREAM_USER_SESSIONS_SQL),
     (SilentStores, {}, stream_records.STREAM_SILENT_STORES_SQL),
 ]
+ON_DISK = [job for job in JOBS if job[0] in (CartConversions, UserSessions)]
 
 
 @pytest.fixture(scope="module")
@@ -79,12 +81,21 @@ def test_job_survives_a_crash(spark, root, inbox, awkward_dir, halves, kind, opt
     assert_same(job.read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(("kind", "options", "sql"), ON_DISK, ids=[job[0].name for job in ON_DISK])
+def test_job_survives_a_crash_with_the_state_store_of_a_cluster(
+    spark, root, inbox, awkward_dir, halves, monkeypatch, kind, options, sql
+):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    test_job_survives_a_crash(spark, root, inbox, awkward_dir, halves, kind, options, sql)
+    assert any(Path(root).glob("checkpoints/*/state/**/*.changelog"))
+
+
 def test_application_survives_a_crash_and_an_idle_start(spark, root, inbox, awkward_dir, halves):
     def restarted() -> ShopApplication:
         return ShopApplication(spark, root, console=None, **PATIENT)
 
     restarted().run(inbox.send(*halves[0]))
-    assert lose_last_commits(root) == 5
+    assert lose_last_commits(root) == 6
     restarted().run(inbox.send(*halves[1]))
     stored = data_files(root)
     figures = restarted().run(inbox.topics).stored_figures()
@@ -93,16 +104,17 @@ def test_application_survives_a_crash_and_an_idle_start(spark, root, inbox, awkw
     assert_same(figures, run_sql(awkward_dir, application.SHOP_STREAM_JOB_SQL))
 
 
-def test_open_carts_survive_a_crash_between_ledger_and_table(spark, root, inbox, monkeypatch):
+def test_open_carts_survive_a_crash_between_upsert_and_fold(spark, root, inbox, monkeypatch):
     def crash(*_):
         raise OSError("made-up failure")
 
     job = OpenCarts(spark, root)
-    monkeypatch.setattr(job.table, "replace", crash)
+    monkeypatch.setattr(job.table, "fold", crash)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         job.run(inbox.send(cart("10:00"), cart("10:05")))
-    assert job.ledger.has_batch(0)
+    assert job.table.has_batch(0)
     assert_rows(OpenCarts(spark, root).run(inbox.topics).read().select("open_adds"), [(2,)])
+    assert_rows(spark.read.parquet(OpenCarts(spark, root).fold().path).select("open_adds"), [(2,)])
 
 
 @pytest.mark.parametrize("kind", [Archiving, Quarantine, ProductSalesPerMinute, SilentStores])

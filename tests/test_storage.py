@@ -1,6 +1,9 @@
 """Atomic outputs and the jobs that maintain them."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,14 +15,16 @@ from tillflow.events import as_decoded
 from tillflow.maintenance.archives import RowCountMismatch, compact, merge_new_events
 from tillflow.maintenance.backfill import rebuild_conversions, rebuild_sales
 from tillflow.maintenance.late_sales import LateSalesRepair
+from tillflow.maintenance.superseded import retire, superseded_files
 from tillflow.messages import valid_events
 from tillflow.plans import sql
 from tillflow.plans.maintenance import compact_daily_archive
-from tillflow.storage import scratch, versioned
+from tillflow.storage import folder, scratch
 from tillflow.storage.archives import Archives
 from tillflow.storage.current_values import CurrentValues
 from tillflow.storage.folder import Folder
-from tillflow.storage.versioned import KeyedTable, VersionedTable
+from tillflow.storage.plain import Change, PlainTable, snapshot
+from tillflow.storage.upserts import UpsertTable
 from tillflow.streaming.intake import Archiving
 
 MONDAY, TUESDAY, WEDNESDAY = (at("10:00", f"2025-03-{day}") for day in (10, 11, 12))
@@ -29,8 +34,23 @@ def files_in(root: str, pattern: str = "*") -> set[Path]:
     return set(Path(root).rglob(f"{pattern}/*.parquet"))
 
 
+@contextmanager
+def killed_at_rename(number: int):
+    """Stop the block dead, without any clean-up, before so many renames have been done."""
+    renames, move_to = count(), Folder.move_to
+
+    def move_or_die(source, target):
+        if next(renames) >= number:
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", move_or_die)
+        yield
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
-    table = VersionedTable(spark, root)
+    table = PlainTable(spark, root)
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"))
@@ -38,40 +58,69 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
 
 
 def test_publishing_never_replaces_an_entry(spark, root):
-    folder = Folder(spark, root)
-    folder.write_text("note", "first")
+    notes = Folder(spark, root)
+    notes.write_text("note", "first")
     with pytest.raises(FileExistsError):
-        folder.write_text("note", "second")
-    assert (folder.names(), folder.read_text("note")) == (["note"], "first")
-
-
-def test_a_writer_removes_only_outdated_versions_of_its_own(spark, root, monkeypatch):
-    def part(number):
-        return spark.range(1).withColumn("part", F.lit(number))
-
-    monkeypatch.setattr(versioned, "READABLE_VERSIONS", 2)
-    VersionedTable(spark, root, "part").replace(part(1))
-    table = VersionedTable(spark, root, "part")
-    for number in (2, 1, 1, 1):
-        table.replace(part(number))
-
-    assert table.folder.names() == ["version=0", "version=1", "version=3", "version=4"]
-    assert table.outdated_folders() == [f"{root}/version=0", f"{root}/version=3"]
-    assert_rows(table.read(), [(0, 1), (0, 2)])
-
-
-def test_an_upsert_rewrites_only_touched_buckets_and_applies_once(spark, root):
-    def summed(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    ones = spark.range(40).withColumn("n", F.lit(1))
-    KeyedTable(spark, root, ["id"], buckets=4).merge(ones, summed, batch_id=0)
-    reopened = KeyedTable(spark, root, ["id"], buckets=7)
-    for _ in range(2):
-        reopened.merge(ones.where("id = 5"), summed, batch_id=1)
-
-    assert (len(reopened.partitions()), len(reopened.last_written())) == (4, 1)
-    assert_rows(reopened.read(), [(key, 2 if key == 5 else 1) for key in range(40)])
+        notes.write_text("note", "second")
+    assert (notes.names(), notes.read_text("note")) == (["note"], "first")
+
+
+def test_a_change_that_is_killed_anywhere_takes_effect_wholly_or_not_at_all(spark, root, monkeypatch):
+    def version(number):
+        return spark.range(2).withColumn("version", F.lit(number))
+
+    table, outcomes = PlainTable(spark, root, ["id"]), []
+    table.replace(version(-1), batch_id=-1)
+    for number in range(10):
+        monkeypatch.setattr(folder, "_RUN", f"abc{number}")
+        with killed_at_rename(number):
+            table.replace(version(number), batch_id=number)
+        outcomes.append(table.last_batch())
+        for rows in (table.read(), spark.read.parquet(root).select("id", "version")):
+            assert_rows(rows, [(0, outcomes[-1]), (1, outcomes[-1])])
+    assert outcomes == [-1, -1, *range(2, 10)]
+
+
+def test_only_files_of_this_run_are_ever_deleted(spark, root, monkeypatch):
+    table = PlainTable(spark, root)
+    with monkeypatch.context() as patch:
+        patch.setattr(folder, "_RUN", "ea71")
+        table.replace(spark.range(0, 1, numPartitions=1))
+    for start in (1, 2):
+        table.replace(spark.range(start, start + 1, numPartitions=1))
+
+    (earlier,) = superseded_files(table)
+    assert earlier.may_be_deleted and retire([earlier]) == []
+    with pytest.raises(PermissionError):
+        earlier.file.discard()
+    assert len(set(Path(root).rglob("*.parquet"))) == 2
+    assert_rows(spark.read.parquet(root), [(2,)])
+
+
+def test_snapshots_taken_during_replacements_are_whole(spark, root):
+    def write(version):
+        table.replace(spark.range(0, 4, numPartitions=4).withColumn("version", F.lit(version)))
+
+    table = PlainTable(spark, root)
+    write(0)
+    with ThreadPoolExecutor(1) as pool:
+        writes = [pool.submit(write, version) for version in range(1, 6)]
+        while not writes[-1].done():
+            rows = rows_of(snapshot(table.read))
+            assert sorted(rows) == [(key, rows[0][1]) for key in range(4)]
+    assert not any(done.exception() for done in writes)
+
+
+def test_upserts_apply_once_and_are_folded_when_they_outweigh_the_table(spark, root):
+    ones = spark.range(1000).withColumn("n", F.lit(1).cast("bigint")).coalesce(1)
+    table = UpsertTable(spark, root, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.declare(ones.schema)
+    for batch_id, rows in ((0, ones), (1, ones.where("id = 5")), (1, ones.where("id = 5"))):
+        table.upsert(rows, batch_id)
+    assert_rows(table.waiting.read(), [(5, 1)])
+    assert_rows(table.read(), [(key, 1 + (key == 5)) for key in range(1000)])
+    table.upsert(ones, 2)
+    assert_rows(spark.read.parquet(root), [(key, 2 + (key == 5)) for key in range(1000)])
 
 
 def test_scratch_space_on_a_cluster_must_be_named(spark, monkeypatch):
@@ -89,11 +138,13 @@ def test_a_backfill_replaces_covered_dates_and_keeps_the_others(spark, root):
     assert_rows(table.read().select("window_start", "total_sales"), [(MONDAY, 1.0), (TUESDAY, 7.0)])
 
 
-def test_a_second_backfill_adds_no_pairs(spark, root):
+def test_a_second_backfill_adds_no_pairs(spark, root, monkeypatch):
     bought = at("00:05", "2025-03-11")
     events = frame(spark, [cart("23:50"), purchase(bought)] * 2)
     rebuild_conversions(events, root)
+    monkeypatch.setattr(folder, "_RUN", "5ec0d")
     pairs = rebuild_conversions(events, root).read()
+    assert spark.read.parquet(root).count() == 4
     assert_rows(pairs, [(bought.date(), 1, 10, at("23:50"), bought)] * 4)
 
 
@@ -106,11 +157,12 @@ def test_late_sales_are_repaired_once(spark, root):
     sales.record(valid_events(frame(spark, messages, "topic_messages")))
     untouched = (TUESDAY, None, 1, 0, "unchanged")
     assert_rows(sales.read(), [(at("10:00"), 1.0, 1, 0, "unchanged"), untouched])
+    tuesday_files = files_in(root, "event_date=2025-03-11")
     for _ in range(2):
         sales.repair()
         repaired = [(at("10:00"), 3.0, 2, 1, "updated"), (at("11:00"), None, 1, 1, "inserted")]
         assert_rows(sales.read(), [*repaired, untouched])
-    assert sales.minutes.last_written() == ["2025-03-10"]
+    assert files_in(root, "event_date=2025-03-11") == tuesday_files
 
 
 def test_current_values_skip_an_instalment_that_was_applied(spark, root):
@@ -128,7 +180,7 @@ def test_current_values_skip_an_instalment_that_was_applied(spark, root):
 
 def test_merging_adds_new_events_once_and_leaves_other_dates(spark, root, inbox):
     stored = [purchase(MONDAY), purchase(TUESDAY), purchase(TUESDAY)]
-    archives = Archiving(spark, root).run(inbox.send(*stored)).archives
+    archives = Archiving(spark, root).run(inbox.send(*stored)).table
     monday_files = files_in(root, "event_date=2025-03-10")
     offered = as_decoded(frame(spark, [purchase(TUESDAY), *[purchase(TUESDAY, price=2)] * 2]))
     for _ in range(2):
@@ -145,7 +197,7 @@ def test_a_range_of_dates_opens_no_other_files(spark, root):
     for file in files_in(root) - files_in(root, "archive=orders/event_date=2025-03-11"):
         file.write_text("made-up damage, which fails any reader of this file")
     day = date(2025, 3, 11)
-    assert_rows(archives.read("orders", day, day).select("event_ts"), [(TUESDAY,)])
+    assert_rows(archives.read(archives.dated(day, day, "orders")).select("event_ts"), [(TUESDAY,)])
 
 
 @pytest.fixture
@@ -159,49 +211,52 @@ def fragmented(spark, root) -> Archives:
 def test_compaction_respects_the_target_size(fragmented, root):
     before = rows_of(fragmented.read())
     compact(fragmented, target_bytes=int(2.5 * max(file.stat().st_size for file in files_in(root))))
-    assert len(fragmented.read().inputFiles()) == 2
+    assert len(files_in(root)) == 2
     compact(fragmented)
-    assert len(fragmented.read().inputFiles()) == 1
+    assert len(files_in(root)) == 1
     assert_rows(fragmented.read(), before)
 
 
-def test_a_miscounted_or_interrupted_compaction_changes_nothing(fragmented, monkeypatch):
-    def interrupt(*_):
-        raise KeyboardInterrupt
-
-    before = set(fragmented.read().inputFiles())
-    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch):
-        patch.setattr(fragmented, "read_draft", lambda _: fragmented.read().limit(1))
+def test_a_miscounted_compaction_changes_nothing(fragmented, root, monkeypatch):
+    before, add = files_in(root), Change.add
+    monkeypatch.setattr(Change, "add", lambda change, rows: add(change, rows.limit(7)))
+    with pytest.raises(RowCountMismatch):
         compact(fragmented)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(fragmented.folder, "_publish", interrupt)
+    assert files_in(root) == before
+
+
+@pytest.mark.parametrize("renames", [1, 2, 4])
+def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented, root, monkeypatch, renames):
+    before = rows_of(fragmented.read())
+    monkeypatch.setattr(folder, "_RUN", "5ec0d")
+    with killed_at_rename(renames):
         compact(fragmented)
-    assert set(fragmented.read().inputFiles()) == before
-    assert fragmented.read().count() == 8
+    assert_rows(fragmented.read(), before)
+    compact(fragmented)
+    plain = fragmented.spark.read.parquet(root)
+    assert (plain.count(), len(plain.inputFiles())) == (8, 1)
 
 
 def test_a_reader_overtaken_by_a_compaction_still_sees_every_row(fragmented, root, monkeypatch):
-    listing = fragmented.folder.names
+    listing = fragmented.read_entries
 
-    def list_then_compact(prefix):
-        names = listing(prefix)
+    def list_then_compact(names):
+        rows = listing(names)
         compact(Archives(fragmented.spark, root))
-        return names
+        return rows
 
-    monkeypatch.setattr(fragmented.folder, "names", list_then_compact)
+    monkeypatch.setattr(fragmented, "read_entries", list_then_compact)
     assert fragmented.read().count() == 8
 
 
-def test_the_stream_goes_on_after_its_files_were_compacted_and_retired(spark, root, inbox):
+def test_the_stream_goes_on_after_its_files_were_compacted(spark, root, inbox):
     job = Archiving(spark, root)
     for user in range(2):
         job.run(inbox.send(view(MONDAY, user_id=user)))
-    compact(job.archives)
-    for name in job.archives.replaced_files():
-        Path(job.path, name).unlink()
+    compact(job.table)
     job.run(inbox.send(view(MONDAY, user_id=2)))
     assert len(files_in(job.path)) == 2
-    assert_rows(job.read().select("user_id"), [("0",), ("1",), ("2",)])
+    assert_rows(spark.read.parquet(job.path).select("user_id"), [("0",), ("1",), ("2",)])
 
 
 def test_compacting_the_streamed_sample_keeps_every_row(spark, sample_dir):

@@ -10,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import TICK, at, cart, frame, purchase, utc, view
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tillflow import session
 from tillflow.analytics.metrics import view_counts
 from tillflow.events import as_decoded
-from tillflow.plans import sql, stream_carts
-from tillflow.streaming.activity import SilentStores, UserSessions
+from tillflow.plans import application, sql, stream_carts
+from tillflow.streaming.activity import CustomerTable, SilentStores, UserSessions
 from tillflow.streaming.application import ShopApplication
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, OpenCarts
-from tillflow.streaming.console import ConsoleFeed
+from tillflow.streaming.console import ConsoleFeed, TopicTail
+from tillflow.streaming.intake import Deduplication, Landing
 from tillflow.streaming.job import AS_FAST_AS_POSSIBLE, AppendJob, supervise
 from tillflow.streaming.metrics import (
     DemandAlerts,
@@ -79,13 +80,42 @@ def test_a_small_batch_is_one_file_however_many_state_partitions_it_touches(spar
     assert len(job.table.read().inputFiles()) == 1
 
 
-def test_a_folded_changelog_is_read_without_its_old_batches(spark, root, inbox):
+def test_folding_keeps_a_changelog_at_two_batches(spark, root, inbox):
     job = MeanTickets(spark, root)
-    job.run(inbox.send(purchase("10:00", price=30), purchase("10:00", user_id=2, price=5))).fold()
-    for file in Path(job.path).glob("batch_id=0/*.parquet"):
-        file.write_text("made-up damage, which fails any reader of this file")
-    job.run(inbox.send(purchase("11:00", price=10)))
-    assert_rows(job.read(), [("1", 20.0), ("2", 5.0)])
+    for batch in range(4):
+        job.run(inbox.send(purchase("10:00", price=10 * batch), purchase("10:00", user_id=-batch)))
+        job.fold()
+        assert len(job.table.partitions()) == min(batch + 1, 2)
+    assert_rows(job.read(), [("1", 15.0), *((str(-batch), None) for batch in range(4))])
+    assert spark.read.parquet(job.path).count() == 4 + 2
+
+
+def test_the_list_of_landed_files_stops_growing(spark, root, inbox):
+    landing, listed = Landing(spark, root, retention=timedelta(milliseconds=1)), []
+    with session.settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        for _ in range(5):
+            listed.append(len(landing.run(inbox.send(view("10:00"))).read().inputFiles()))
+    assert max(listed) == 1
+
+
+def test_thirty_events_write_thirty_rows_into_a_large_customer_table(spark, root, inbox):
+    job = CustomerTable(spark, root, since=utc(at("09:00")))
+    job.seed(as_decoded(frame(spark, [view("08:00", user_id=user) for user in range(5000)])))
+    before = set(Path(root).rglob("*.parquet"))
+    job.run(inbox.send(*(purchase("10:00", user_id=user) for user in range(4990, 5020))))
+
+    written = map(str, set(Path(root).rglob("*.parquet")) - before)
+    assert spark.read.parquet(*written).count() == 30
+    totals = F.count("*"), F.sum("total_orders")
+    assert_rows(job.read().agg(*totals), [(5020, 30)])
+    assert_rows(spark.read.parquet(job.fold().path).agg(*totals), [(5020, 30)])
+
+
+def test_a_flood_of_copies_is_one_row_of_one_state_store(spark, root, inbox):
+    job = Deduplication(spark, root).run(inbox.send(*[view("10:00")] * 500))
+    (state,) = last_progress(job, inbox.send(view("10:00"), view("11:00"))).stateOperators
+    assert state.numRowsTotal == 2
+    assert_rows(job.read().select("event_ts"), [(at("10:00"),), (at("11:00"),)])
 
 
 def test_a_product_outside_the_ranking_keeps_its_count(spark, root, inbox):
@@ -95,6 +125,7 @@ def test_a_product_outside_the_ranking_keeps_its_count(spark, root, inbox):
     job = TopProducts(spark, root, size=2)
     assert_rows(job.run(views(9, 9, 10, 10, None, None, 8)).read(), [(1, "10", 2), (2, "9", 2)])
     assert_rows(job.run(views(8, 8, None)).read(), [(1, "8", 3), (2, None, 3)])
+    assert_rows(spark.read.parquet(job.path), [("8", 3, 1), (None, 3, 2)])
     with pytest.raises(ValueError, match="resize"):
         replace(job, size=3).run(inbox.topics)
 
@@ -107,16 +138,14 @@ def test_conversions_match_in_either_order_and_forget_old_events(spark, root, in
     progress = last_progress(job, inbox.send(cart("10:00"), cart("10:00", product_id=None), *later))
 
     assert_rows(job.read(), [("1", "10", at("10:00"), time) for time in times[1:3]])
-    # What remains is the last cart add, and the last purchase in its two slots.
-    assert progress.stateOperators[0].numRowsTotal == 3
+    # What remains is the last cart add, and the last purchase in two slots of each lane.
+    assert progress.stateOperators[0].numRowsTotal == 1 + 2 * job.lanes
 
 
-def test_a_busy_key_is_shared_by_several_tasks_and_keeps_its_salt(spark, root, inbox):
-    carts = [cart("10:00")] * 3000 + [cart("10:00", user_id=2)]
-    job = CartConversions(spark, root).expect(as_decoded(frame(spark, carts)))
-    job.run(inbox.send(*carts))
-    job.expect(as_decoded(frame(spark, carts[:300])))
-    job.run(inbox.send(purchase("10:01"), purchase("10:01", user_id=2)))
+def test_a_key_that_turns_hot_is_shared_by_several_tasks_and_keeps_its_lanes(spark, root, inbox):
+    job = CartConversions(spark, root).run(inbox.send(cart("10:00", user_id=2)))
+    job.run(inbox.send(*[cart("10:00")] * 3000))
+    replace(job, lanes=1).run(inbox.send(purchase("10:01"), purchase("10:01", user_id=2)))
 
     pairs = job.read().groupBy("user_id")
     in_many_files = F.count_distinct("_metadata.file_name") > 2
@@ -152,7 +181,7 @@ def test_a_cart_is_reported_only_after_waiting_for_late_purchases(spark, root, i
 
 def test_a_purchase_reaches_the_salted_cart_adds_in_every_lane(spark, root, inbox):
     carts = [cart("10:00"), cart("10:02")] * 1500
-    job = AbandonedCarts(spark, root).expect(as_decoded(frame(spark, carts)))
+    job = AbandonedCarts(spark, root)
     abandoned = job.finish(inbox.send(*carts, purchase("10:01"))).read().groupBy("cart_ts")
     in_many_files = F.count_distinct("_metadata.file_name") > 2
     assert_rows(abandoned.agg(F.count("*"), in_many_files), [(at("10:02"), 1500, True)])
@@ -174,6 +203,15 @@ def test_the_end_of_a_paced_input_comes_after_its_last_batch(spark, root, inbox)
     assert_rows(sessions.select("session_start", "event_count"), expected)
 
 
+def test_pauses_before_1970_part_sessions_and_a_finished_root_refuses_events(spark, root, inbox):
+    days = ("0001-01-01", "1960-05-05", "1969-12-31", "1970-01-01")
+    job = UserSessions(spark, root).finish(inbox.send(*(view(at("00:10", day)) for day in days)))
+    job.finish(inbox.topics)
+    with pytest.raises(StreamingQueryException, match="takes no further events"):
+        job.finish(inbox.send(view("10:00")))
+    assert_rows(job.read().select("session_start"), [(at("00:10", day),) for day in days])
+
+
 def test_open_carts_are_inserted_updated_and_deleted(spark, root, inbox):
     job = OpenCarts(spark, root)
     job.run(inbox.send(cart("10:00", price=1), cart("11:00", price=2), cart("11:00", price=3)))
@@ -214,6 +252,42 @@ def test_the_application_archives_by_date_and_prints_changed_minutes(spark, root
     assert "sales per minute, batch 0" in printed and "12.5" in printed
 
 
+def test_the_console_shows_every_event_and_every_changed_minute(spark, root, inbox, capsys):
+    topics = inbox.send(*(purchase(at("00:00") + timedelta(minutes=n)) for n in range(100)))
+    TopicTail(spark, root, on_stored=ConsoleFeed("events", chunk_rows=30)).run(topics)
+    ShopApplication(spark, root).run(topics)
+    lines = set(capsys.readouterr().out.splitlines())
+    assert sum("offset_no" in line for line in lines) == 100
+    assert sum("window_start" in line for line in lines) == 100
+
+
+def test_the_dashboard_shows_all_deliveries_so_far_after_each(spark, awkward_dir):
+    record = application.broker_dashboard_refresh(spark, awkward_dir)
+    days = rows_of(run_sql(awkward_dir, "SELECT DISTINCT broker_ts::DATE FROM topic_messages"))
+    assert_rows(record.select("delivery_date").distinct(), days)
+    for (day,) in days:
+        so_far = f"WITH {sql.MESSAGES}, so_far AS (FROM sent WHERE broker_ts::DATE <= '{day}')"
+        figures = f"{so_far} FROM ({sql.panel_figures('so_far', 'panel', 'avg_ticket')})"
+        shown = record.where(F.col("delivery_date") == day)
+        exact = shown.where("panel <> 'sales_per_minute'").select("panel", "item", "n", "amount")
+        assert_same(exact, run_sql(awkward_dir, f"{figures} WHERE panel <> 'sales_per_minute'"))
+        bounds = f"""{so_far}, bought AS (FROM so_far WHERE event_type = 'purchase')
+        SELECT count(*) FILTER (NOT EXISTS (
+            FROM bought earlier WHERE earlier.broker_ts::DATE < p.broker_ts::DATE
+              AND earlier.event_ts >= date_trunc('minute', p.event_ts) + INTERVAL 3 MINUTE)), count(*)
+        FROM bought p"""
+        ((least, most),) = rows_of(run_sql(awkward_dir, bounds))
+        assert least <= shown.agg(F.sum("charted_orders")).first()[0] <= most
+
+
+def test_a_live_run_counts_only_what_arrives_after_its_start(spark, awkward_dir, root):
+    received = f"WITH {sql.MESSAGES}, {sql.received_after(application.MIDWAY)}"
+    figures = f"{received} FROM ({sql.panel_figures('received', 'panel', 'avg_ticket')})"
+    panels = application.live_broker_job(spark, awkward_dir, root)
+    never_late = "panel <> 'sales_per_minute'"
+    assert_same(panels.where(never_late), run_sql(awkward_dir, f"{figures} WHERE {never_late}"))
+
+
 def test_one_failing_output_stops_the_others(spark, root, inbox):
     class Failing(AppendJob):
         name = "failing"
@@ -221,17 +295,17 @@ def test_one_failing_output_stops_the_others(spark, root, inbox):
         def results(self, source):
             return source.events().selectExpr("string(raise_error('made-up failure')) AS never")
 
-    application = ShopApplication(spark, root, console=None, extra_jobs=[Failing(spark, root)])
+    shop = ShopApplication(spark, root, console=None, extra_jobs=[Failing(spark, root)])
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        application.run_forever(inbox.send(view("10:00")), AS_FAST_AS_POSSIBLE)
+        shop.run_forever(inbox.send(view("10:00")), AS_FAST_AS_POSSIBLE)
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("rows", [20, None])
-def test_the_console_shows_any_stream_untruncated_under_its_name(inbox, capsys, rows):
+@pytest.mark.parametrize("limit", [20, None])
+def test_the_console_shows_any_stream_untruncated_under_its_name(inbox, capsys, limit):
     category = "long " * 50
     counts = view_counts(inbox.send(view("10:00", category=category)).events(), "category")
-    query = ConsoleFeed("views", rows).start(counts)
+    query = ConsoleFeed("views", limit).start(counts)
     supervise([query])
     assert query.name == "views"
     assert category in capsys.readouterr().out

@@ -16,7 +16,7 @@ from tillflow.events import (
     is_type,
 )
 from tillflow.functions.time import MINUTE
-from tillflow.operators.event_time import aggregate_by_window, stream_interval_pairs
+from tillflow.operators.event_time import LANES, aggregate_by_window, stream_interval_pairs
 from tillflow.operators.rows import top_rows
 from tillflow.operators.timeline import interval_pairs
 
@@ -67,15 +67,15 @@ def cart_purchase_pairs(
     purchases: DataFrame,
     horizon: timedelta = CONVERSION_HORIZON,
     lateness: timedelta = BEHAVIOUR_LATENESS,
-    busy: DataFrame | None = None,
+    lanes: int = LANES,
 ) -> DataFrame:
     """Every cart add paired with every purchase of its user and product within the horizon.
 
-    ``lateness`` and the ``busy`` keys to salt only concern streams.
+    ``lateness`` and ``lanes`` only concern streams.
     """
     carts, purchases = carts.where(has_product()), purchases.where(has_product())
     if carts.isStreaming:
-        pairs = stream_interval_pairs(carts, purchases, CART_KEYS, horizon, lateness, busy)
+        pairs = stream_interval_pairs(carts, purchases, CART_KEYS, horizon, lateness, lanes)
     else:
         pairs = interval_pairs(carts, purchases, CART_KEYS, horizon)
     return pairs.withColumnsRenamed({"first_ts": "cart_ts", "second_ts": "purchase_ts"})

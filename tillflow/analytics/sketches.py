@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from tillflow.events import PURCHASE, VIEW, has_product, is_type, with_event_date
 from tillflow.operators.joins import striped_join
+from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import materialize
-from tillflow.storage.versioned import VersionedTable
 
 # A user sketch has 2 ** 14 registers: at most 16 kB, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 _MERGE_LANES = 256
 
+# Merging two sketches costs far more than moving one, so stripes are narrow.
+_SKETCHES_PER_STRIPE = 4
+
 
 def user_sketch() -> Column:
     """Aggregates ``user_id`` to a HyperLogLog sketch. Hashing first makes an empty id count too."""
@@ -35,7 +38,7 @@ class VisitorSummaries:
     """One stored user sketch per store and date, from which any range of dates is answered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, partition_by="event_date")
+        self.table = PlainTable(spark, path, ["event_date"])
 
     def update(self, events: DataFrame) -> None:
         """Summarise the dates that the events cover, replacing their earlier summaries."""
@@ -47,7 +50,7 @@ class VisitorSummaries:
 
     def visitors_between(self, first: date, last: date) -> DataFrame:
         """Each store's distinct ``visitors`` over a range of dates, both ends included."""
-        dates = [first + timedelta(days) for days in range((last - first).days + 1)]
+        dates = [f"event_date={first + timedelta(days)}" for days in range((last - first).days + 1)]
         visitors = estimated_users(F.hll_union_agg("users")).alias("visitors")
         return self.table.read(dates).groupBy("store_id").agg(visitors)
 
@@ -130,7 +133,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         )
 
     pairs = (
-        striped_join(side("a"), side("b"), [], "categories")
+        striped_join(side("a"), side("b"), [], "categories", stripe_size=_SKETCHES_PER_STRIPE)
         .where(F.col("category_a") < F.col("category_b"))
         .withColumn("union", estimated_users(F.hll_union("sketch_a", "sketch_b")))
     )

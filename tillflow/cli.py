@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.analytics.metrics import TOP_SIZE
 from tillflow.events import SALES_LATENESS, SHOP_TYPES
-from tillflow.maintenance.archives import TARGET_FILE_BYTES, compact, merge_new_events
+from tillflow.maintenance.archives import TARGET_FILE_BYTES, Retention, compact, merge_new_events
+from tillflow.maintenance.erasure import erase_users
+from tillflow.maintenance.superseded import SupersededFile, superseded_files
 from tillflow.messages import ALL_TOPICS, valid_events
 from tillflow.plans import catalog
 from tillflow.session import build_session
 from tillflow.sources.tables import SHOP_EVENT_SCHEMA
 from tillflow.sources.topics import BrokerTopics, StoredTopics, Topics
+from tillflow.storage.folder import Folder
+from tillflow.storage.plain import PlainTable, snapshot
 from tillflow.streaming.activity import SilentStores, UserSessions
 from tillflow.streaming.application import SALES_FEED, ShopApplication
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, OpenCarts
@@ -82,30 +87,48 @@ def tail(spark: SparkSession, args: argparse.Namespace) -> None:
     topics = _topics(spark, args)
     if isinstance(topics, StoredTopics) and args.offsets == "latest":
         topics = topics.from_latest()
-    supervise([ConsoleFeed(args.name, rows=None).start(topics.events(), "append", _pace(args))])
+    supervise([ConsoleFeed(args.name, args.limit).start(topics.events(), "append", _pace(args))])
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export the dashboard's four panels from the stored outputs."""
-    for name, panel in ShopApplication(spark, args.root).panels().items():
+    for name, output in ShopApplication(spark, args.root).panel_jobs().items():
         print(name)
+        panel = snapshot(output.read)
         _deliver(panel.orderBy(panel.columns[0]), args, name)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the events of stored messages that the archives lack."""
     events = valid_events(StoredTopics(spark, args.messages).read(), *SHOP_TYPES)
-    merge_new_events(Archiving(spark, args.root).archives, events)
+    merge_new_events(Archiving(spark, args.root).table, events)
 
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact the main application's archives and fold its changelogs; it may keep running."""
     application = ShopApplication(spark, args.root)
-    compact(application.archiving.archives, args.file_mb * _MEGABYTE)
-    for aggregate in (application.sales, application.tickets, application.categories):
+    if args.keep_days is not None:
+        last_expired = datetime.now(UTC).date() - timedelta(days=args.keep_days)
+        Retention(application.archiving.table).expire(last_expired)
+    compact(application.archiving.table, args.file_mb * _MEGABYTE)
+    for aggregate in application.changelogs:
         aggregate.fold()
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase accounts from the archives and the ticket changelog, and list what is left to delete."""
+    application, accounts = ShopApplication(spark, args.root), spark.read.parquet(args.accounts)
+    for output in (application.archiving, application.tickets):
+        _print_deletable(erase_users(output.table, accounts))
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the replaced files under a root, which nothing needs any more."""
+    root = Folder(spark, args.root)
+    for name in root.names():
+        _print_deletable(superseded_files(PlainTable(spark, (root / name).path)))
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     query = catalog.queries()[args.query]
@@ -141,6 +164,12 @@ def _deliver(result: DataFrame, args: argparse.Namespace, name: str) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _print_deletable(files: Sequence[SupersededFile]) -> None:
+    for entry in files:
+        if entry.may_be_deleted:
+            print(entry.file.path)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -148,7 +177,7 @@ def _instant(text: str) -> datetime:
 
 def _query_options(query: catalog.Query, assignments: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` pairs by the types in the query's signature."""
-    readers = {datetime: _instant, date: date.fromisoformat, int: int}
+    readers = {datetime: _instant, date: date.fromisoformat, int: int, bool: json.loads}
     known = catalog.options_of(query)
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
@@ -207,10 +236,16 @@ def _parser() -> argparse.ArgumentParser:
     tailing = command(tail, topics, pace)
     tailing.add_argument("--root", help="read ROOT/topics")
     tailing.add_argument("--name", default="new events", help="the query's name")
+    tailing.add_argument("--limit", type=int, help="print at most so many events per batch")
 
     command(dashboard, root, output)
     command(merge, root).add_argument("--messages", required=True, help="stored messages")
-    command(tidy, root).add_argument(
+    command(erase, root).add_argument("--accounts", required=True, help="a table of user_id")
+    command(superseded, root)
+
+    tidying = command(tidy, root)
+    tidying.add_argument("--keep-days", type=int, help="keep older dates only as daily totals")
+    tidying.add_argument(
         "--file-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE, help="target file size"
     )
 

@@ -1,16 +1,22 @@
-"""Upkeep of the daily archives: merging in replayed events and compacting small files."""
+"""Upkeep of the daily archives. Run one of these jobs at a time; the stream may go on."""
 
-from collections import defaultdict
-from collections.abc import Iterable
+import math
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.storage.archives import COLUMNS, PARTITIONS, Archives, archive_rows, relative_name
+from tillflow.functions.aggregates import sums
+from tillflow.storage.archives import COLUMNS, PARTITIONS, Archives, with_archive
+from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import cached
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+PARTITIONS_AT_ONCE = 32
+
+_COMPACTIONS_AT_ONCE = 8
 
 
 class RowCountMismatch(Exception):
@@ -22,9 +28,8 @@ def merge_new_events(archives: Archives, events: DataFrame) -> None:
 
     Events are the same if all ten fields are, null being equal to null.
     """
-    with cached(archive_rows(events)) as offered:
-        dates = [date for (date,) in offered.select("event_date").distinct().collect()]
-        stored = archives.read().where(F.col("event_date").isin(dates))
+    with cached(with_archive(events).select(*COLUMNS)) as offered:
+        stored = archives.read(archives.partitions_of(offered))
         # Grouping both sides folds a flood of copies before the shuffle; an anti-join would not.
         both = offered.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
@@ -33,43 +38,70 @@ def merge_new_events(archives: Archives, events: DataFrame) -> None:
         archives.append(distinct.where("is_new"))
 
 
-def compact(archives: Archives, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each date's small files as files of up to about ``target_bytes``.
+def compact(table: PlainTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each partition's small files as equal ones of up to about ``target_bytes``.
 
-    The new files are counted before they take the old ones' place, in a single step, so a failed
-    or interrupted run changes nothing. Run one compaction at a time; the stream may go on.
+    Each partition is listed, rewritten, counted and committed on its own, so an interrupted run
+    keeps what it has finished and changes nothing else.
     """
-    small = archives.read_with_files().where(F.col("file_bytes") < target_bytes)
-    listing = small.groupBy(*PARTITIONS, "file_uri", "file_bytes").count().collect()
-    bins = _pack(listing, target_bytes)
-    if not bins:
-        return
-    bin_of = {file.file_uri: number for number, files in enumerate(bins) for file in files}
-    plan = pa.table({"file_uri": list(bin_of), "bin": pa.array(bin_of.values(), pa.int32())})
-    replaced = [relative_name(uri) for uri in bin_of]
-    rows = archives.read_entries(replaced).join(archives.spark.createDataFrame(plan), "file_uri")
-
-    expected = defaultdict(int)
-    for file in (file for files in bins for file in files):
-        expected[file.archive, file.event_date] += file["count"]
-
-    with archives.new_instalment(replaced) as draft:
-        binned = rows.repartitionById(len(bins), "bin").select(*COLUMNS)
-        binned.write.partitionBy(*PARTITIONS).parquet(draft.path)
-        counts = archives.read_draft(draft).groupBy(*PARTITIONS).count().collect()
-        written = {(archive, date): count for archive, date, count in counts}
-        if written != expected:
-            raise RowCountMismatch(f"expected {dict(expected)}, wrote {written}")
-
-
-def _pack(files: Iterable[Row], target_bytes: int) -> list[list[Row]]:
-    """Fill bins with the files of one date each, smallest first. A lone file is left alone."""
-    bins: list[list[Row]] = []
-    partition, room = None, 0
-    for file in sorted(files, key=lambda file: (file.archive, file.event_date, file.file_bytes)):
-        if (file.archive, file.event_date) != partition or file.file_bytes > room:
-            bins.append([])
-            partition, room = (file.archive, file.event_date), target_bytes
-        bins[-1].append(file)
-        room -= file.file_bytes
-    return [files for files in bins if len(files) > 1]
+
+    @inheritable_thread_target(table.spark)
+    def compact_partition(partition: str) -> None:
+        small = {name: size for name, size in table.files([partition]).items() if size < target_bytes}
+        needed = math.ceil(sum(small.values()) / target_bytes)
+        if needed >= len(small):
+            return
+        rows = table.read_entries(small)
+        with table.change() as change:
+            draft = change.add(rows.repartition(needed))
+            written = table.spark.read.schema(rows.schema).parquet(draft.path).count()
+            if written != (expected := rows.count()):
+                raise RowCountMismatch(f"{partition}: expected {expected} rows, wrote {written}")
+            change.drop(small)
+
+    with ThreadPoolExecutor(_COMPACTIONS_AT_ONCE) as pool:
+        list(pool.map(compact_partition, table.partitions()))
+
+
+class Retention:
+    """Keeps recent dates as raw events and older ones as daily totals per product."""
+
+    def __init__(self, archives: Archives):
+        self.archives = archives
+        self.summary = PlainTable(archives.spark, f"{archives.folder.path}_summary", PARTITIONS)
+
+    def expire(self, through: date) -> None:
+        """Move the rows up to a date from the archives into the summary.
+
+        Adding the totals and dropping the files is one change, so no event is lost or counted
+        twice. Events that arrive late for an expired date are added by the next call.
+        """
+        expired = [name for name in self.archives.dated(last=through) if self.archives.files([name])]
+        for start in range(0, len(expired), PARTITIONS_AT_ONCE):
+            partitions = expired[start : start + PARTITIONS_AT_ONCE]
+            files = self.archives.files(partitions)
+            totals = _daily_totals(self.archives.read_entries(files))
+            if self.summary.exists():
+                both = totals.unionByName(self.summary.read(partitions))
+                totals = both.groupBy(*PARTITIONS, "product_id").agg(*sums("event_count", "price_sum"))
+            with self.archives.change() as change:
+                change.replace(totals, of=self.summary)
+                change.drop(files)
+
+    def daily_totals(self) -> DataFrame:
+        """The totals of all dates, with the ``tier`` that holds them."""
+
+        def scan() -> DataFrame:
+            raw = _daily_totals(self.archives.read()).withColumn("tier", F.lit("raw"))
+            if not self.summary.exists():
+                return raw
+            return raw.unionByName(self.summary.read().withColumn("tier", F.lit("summary")))
+
+        totals = self.archives.between_changes(scan)
+        return totals.select(*PARTITIONS, "product_id", "tier", "event_count", "price_sum")
+
+
+def _daily_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy(*PARTITIONS, "product_id").agg(
+        F.count("*").alias("event_count"), F.sum("price").alias("price_sum")
+    )

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame
 from tillflow.analytics.metrics import cart_purchase_pairs, sales_by_window
 from tillflow.events import CART_ADD, PURCHASE, is_type, with_event_date
 from tillflow.functions.time import utc_date
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.plain import PlainTable
 
 
-def rebuild_sales(events: DataFrame, path: str) -> VersionedTable:
+def rebuild_sales(events: DataFrame, path: str) -> PlainTable:
     """Replace the sales per minute of the dates that the events cover and keep all others."""
     return _replace_covered_dates(events, sales_by_window(events), "window_start", path)
 
 
-def rebuild_conversions(events: DataFrame, path: str) -> VersionedTable:
+def rebuild_conversions(events: DataFrame, path: str) -> PlainTable:
     """Replace the cart-to-purchase pairs of the dates that the events cover, by purchase date."""
     pairs = cart_purchase_pairs(events.where(is_type(CART_ADD)), events.where(is_type(PURCHASE)))
     return _replace_covered_dates(events, pairs, "purchase_ts", path)
@@ -21,8 +21,8 @@ def rebuild_conversions(events: DataFrame, path: str) -> VersionedTable:
 
 def _replace_covered_dates(
     events: DataFrame, rows: DataFrame, ts: str, path: str
-) -> VersionedTable:
-    table = VersionedTable(events.sparkSession, path, partition_by="event_date")
+) -> PlainTable:
+    table = PlainTable(events.sparkSession, path, ["event_date"])
     # A covered date that yields no rows this time must lose its old ones.
     covered = table.partitions_of(with_event_date(events)) if table.exists() else []
     table.replace(rows.select(utc_date(ts).alias("event_date"), "*"), covered)

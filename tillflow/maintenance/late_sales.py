@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillflow.events import PURCHASE, SALES_LATENESS, is_type, with_event_date
 from tillflow.functions.time import MINUTE, floor_time, shifted
 from tillflow.messages import POSITION
+from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
 
 _MINUTE_KEYS = ["event_date", "window_start"]
 
@@ -22,8 +22,8 @@ class LateSalesRepair:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.minutes = VersionedTable(spark, f"{root}/minute_sales", partition_by="event_date")
-        self.late = VersionedTable(spark, f"{root}/late_purchases", partition_by="event_date")
+        self.minutes = PlainTable(spark, f"{root}/minute_sales", ["event_date"])
+        self.late = PlainTable(spark, f"{root}/late_purchases", ["event_date"])
 
     def record(self, topic_events: DataFrame, lateness: timedelta = SALES_LATENESS) -> None:
         """For the dates with purchases, store the on-time totals and set the late ones aside."""

@@ -17,8 +17,8 @@ from tillflow.models.figures import save_figures
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import repeat_rows, stacked, top_rows
 from tillflow.operators.running import running_totals
+from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import as_table, materialize
-from tillflow.storage.versioned import VersionedTable
 
 # The whole shop is the null shelf. It weighs as much as this many views of the user's own.
 SHOP_WEIGHT = 2.0
@@ -37,7 +37,7 @@ def recommend(events: DataFrame, split: datetime, path: str, size: int = 5) -> D
     def best_by(measure: str) -> DataFrame:
         return top_rows(candidates, [F.desc(measure), F.asc("product_id")], size, per=["user_id"])
 
-    table = VersionedTable(events.sparkSession, f"{path}/recommendations")
+    table = PlainTable(events.sparkSession, f"{path}/recommendations")
     table.replace(best_by("score").select("user_id", "place", "product_id", "score"))
     lists = {"model_hits": table.read(), "baseline_hits": best_by("users")}
     hits = _hits(lists, interactions.where(~earlier))

@@ -6,39 +6,33 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import (
-    floor_time,
-    interval_text,
-    micros,
-    micros_between,
-    shifted,
-    slot_of,
-)
-from tillflow.operators.joins import STRIPE_SIZE
-from tillflow.session import shuffle_partitions
+from tillflow.functions.time import interval_text, micros, micros_between, shifted, slot_of
 
 # ``stream_unfollowed`` judges its rows in this many steps per horizon.
 STEPS_PER_HORIZON = 4
 
-MOST_BUSY_KEYS = 10_000
+# So many tasks share one key and time slot of a stream join.
+LANES = 4
+
+# Enough to carry the year 0 past 1970.
+CLOCK_LEAD = timedelta(days=800_000)
 
 
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Add the watermarked column ``clock``.
 
-    Spark's watermark starts at 1970, so even a first batch would lose older events. The clock is
-    the event time raised to just after that; results are computed from the true time.
+    Spark's watermark starts at 1970, so even a first batch would lose older events. The clock
+    runs ``CLOCK_LEAD`` ahead of the event time, as do the watermarks in Spark's progress reports.
     """
-    clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
+    clock = shifted("event_ts", CLOCK_LEAD)
     return events.withColumn("clock", clock).withWatermark("clock", interval_text(lateness))
 
 
-def _in_windows(events: DataFrame, clock: str, width: timedelta, slide: timedelta) -> DataFrame:
-    """Each event once per ``window`` of its clock, with that window's true ``window_start``."""
-    windowed = events.select("*", F.window(clock, interval_text(width), interval_text(slide)))
-    slides_back = slot_of("window.start", slide) - slot_of(clock, slide)
-    start = shifted(floor_time("event_ts", slide), slide, slides_back)
-    return windowed.withColumn("window_start", start)
+def _in_windows(events: DataFrame, time: str, width: timedelta, slide: timedelta) -> DataFrame:
+    """Each event once per ``window`` of its time or clock, with the true ``window_start``."""
+    lead = CLOCK_LEAD if time == "clock" else timedelta(0)
+    windowed = events.select("*", F.window(time, *map(interval_text, (width, slide, lead % slide))))
+    return windowed.withColumn("window_start", shifted("window.start", -lead))
 
 
 def aggregate_by_window(
@@ -67,36 +61,13 @@ def _same(left: str, right: str, columns: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in columns]
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
-    """The keys of a table that crowd a time slot, with the ``lanes`` to spread each of them over.
-
-    Only the busiest are named, which bounds their broadcast. The others just keep a single lane.
-    """
-    slots = rows.groupBy(*keys, slot_of("event_ts", within)).count()
-    most = shuffle_partitions(rows.sparkSession)
-    lanes = F.least(F.ceil(F.col("peak") / STRIPE_SIZE), F.lit(most))
-    return (
-        slots.where(F.col("count") > STRIPE_SIZE)
-        .groupBy(*keys)
-        .agg(F.max("count").alias("peak"))
-        .orderBy(F.desc("peak"))
-        .limit(MOST_BUSY_KEYS)
-        .select(*keys, lanes.alias("lanes"))
-    )
+def _in_one_lane(rows: DataFrame, lanes: int) -> DataFrame:
+    """Deal rows by the hash of all columns, among which a message's position tells copies apart."""
+    return rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes).cast("int"))
 
 
-def _in_lanes(
-    rows: DataFrame, keys: Sequence[str], busy: DataFrame | None, every: bool
-) -> DataFrame:
-    """Put each row of a busy key into one ``_lane`` by its hash, or into every one."""
-    if busy is None:
-        return rows.withColumn("_lane", F.lit(0))
-    lanes = F.coalesce("lanes", F.lit(1))
-    if every:
-        lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    else:
-        lane = F.pmod(F.xxhash64(*rows.columns), lanes)
-    return rows.join(F.broadcast(busy), list(keys), "left").withColumn("_lane", lane).drop("lanes")
+def _in_every_lane(rows: DataFrame, lanes: int) -> DataFrame:
+    return rows.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
 
 
 def stream_interval_pairs(
@@ -105,22 +76,22 @@ def stream_interval_pairs(
     keys: Sequence[str],
     within: timedelta,
     lateness: timedelta,
-    busy: DataFrame | None = None,
+    lanes: int = LANES,
 ) -> DataFrame:
     """Every ``first_ts`` and ``second_ts`` of a key that lie 0 to ``within`` apart, in that order.
 
     Spark compares an arriving row with all waiting rows of its join key. A time slot in that key
     spreads every key over the state partitions and limits the comparisons to neighbours in time.
-    The ``busy`` keys are salted as well: their firsts are dealt into lanes and their seconds visit
-    each lane. That table must not change while the query has state.
+    Firsts are also dealt into ``lanes``, each of which the seconds visit. Their number must not
+    change while the query has state.
     """
     slot = slot_of("event_ts", within)
 
     def side(rows: DataFrame, slots: Column) -> DataFrame:
         return with_clock(rows.select(*keys, "event_ts", "_lane", slots.alias("_slot")), lateness)
 
-    early = side(_in_lanes(firsts, keys, busy, every=False), slot)
-    later = side(_in_lanes(seconds, keys, busy, every=True), F.explode(F.array(slot - 1, slot)))
+    early = side(_in_one_lane(firsts, lanes), slot)
+    later = side(_in_every_lane(seconds, lanes), F.explode(F.array(slot - 1, slot)))
     conditions = [
         *_same("early", "later", [*keys, "_slot", "_lane"]),
         F.col("later.clock").between(F.col("early.clock"), F.col("early.clock") + within),
@@ -140,14 +111,14 @@ def stream_unfollowed(
     keys: Sequence[str],
     within: timedelta,
     lateness: timedelta,
-    busy: DataFrame | None = None,
+    lanes: int = LANES,
 ) -> DataFrame:
     """The rows that no follower of their key meets 0 to ``within`` later, once that is certain.
 
     A plain outer join would first produce every pair of a busy key. Instead the followers are
     reduced, per short slot, to the last one inside it and the first one after it. These two decide
-    for every row of the slot, at the price of waiting up to one slot longer. The rows of ``busy``
-    keys are salted as in ``stream_interval_pairs``.
+    for every row of the slot, at the price of waiting up to one slot longer. The rows are dealt
+    into ``lanes`` as in ``stream_interval_pairs``.
     """
     step = within / STEPS_PER_HORIZON
     reach = within + step
@@ -160,8 +131,8 @@ def stream_unfollowed(
         .agg(F.max(F.when(in_slot, ts)).alias("_last"), F.min(F.when(~in_slot, ts)).alias("_next"))
         .select(*keys, "_slot", "_last", "_next", F.window_time("window").alias("clock"))
     )
-    edges = _in_lanes(edges, keys, busy, every=True)
-    dealt = _in_lanes(rows, keys, busy, every=False)
+    edges = _in_every_lane(edges, lanes)
+    dealt = _in_one_lane(rows, lanes)
     waiting = with_clock(dealt, lateness).withColumn("_slot", slot_of(ts, step))
     conditions = [
         *_same("waiting", "edges", [*keys, "_slot", "_lane"]),

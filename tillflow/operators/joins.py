@@ -23,14 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def striped_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def striped_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    stripe_size: int = STRIPE_SIZE,
+) -> DataFrame:
     """A many-to-many join that spreads the output of a large key over many tasks.
 
     Both sides carry the number of rows under their key in the column ``size``. The left rows of a
-    key are dealt into stripes of about ``STRIPE_SIZE`` and its right rows visit each stripe, so
+    key are dealt into stripes of about ``stripe_size`` and its right rows visit each stripe, so
     small keys are not replicated at all.
     """
-    stripes = F.ceil(F.col(size) / STRIPE_SIZE)
+    stripes = F.ceil(F.col(size) / stripe_size)
     on = [*keys, "_stripe"]
     dealt = left.withColumn("_stripe", F.pmod(F.xxhash64(*left.columns), stripes))
     visiting = right.withColumn("_stripe", F.explode(F.sequence(F.lit(0), stripes - 1))).drop(size)

@@ -1,28 +1,41 @@
 """The main streaming application, run from end to end."""
 
-from datetime import UTC, datetime
+from contextlib import closing, suppress
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillflow.messages import ALL_TOPICS
 from tillflow.operators.rows import stacked
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import retained_topics, shop_events_to_publish
-from tillflow.sources.topics import StoredTopics
-from tillflow.storage.scratch import materialize, scratch_path
+from tillflow.sources.topics import BrokerTopics, StoredTopics, Topics
+from tillflow.storage.plain import PlainTable, snapshot
+from tillflow.storage.scratch import scratch_path
 from tillflow.streaming.application import ShopApplication
-from tillflow.streaming.job import AS_FAST_AS_POSSIBLE, catch_up, running
 
 MIDWAY = datetime(2025, 4, 1, tzinfo=UTC)
 
 
-def _in_two_deliveries(spark: SparkSession, data_dir: str, cut: datetime) -> Replay:
-    """The retained messages, of which those appended before the cut have arrived."""
-    half = F.when(F.col("broker_ts") < cut, "earlier").otherwise("later")
-    replay = Replay(retained_topics(spark, data_dir).read(), half)
-    replay.deliver_all(before="later")
-    return replay
+def _source(spark: SparkSession, data_dir: str, broker: str | None, topics: str) -> Topics | Replay:
+    """A broker's topics from their latest offsets, or else the retained ones day by day."""
+    if broker:
+        return BrokerTopics(spark, broker, topics)
+    return Replay(replace(retained_topics(spark, data_dir), topics=topics).read())
+
+
+def _until_stopped(broker: str | None) -> suppress:
+    """An interrupt is the regular end of a run against a broker."""
+    return suppress(KeyboardInterrupt) if broker else suppress()
+
+
+def _panels(spark: SparkSession, root: str) -> DataFrame:
+    """What a separate dashboard process would load from the root at this moment."""
+    return snapshot(lambda: stacked(ShopApplication(spark, root).panel_figures(), "panel"))
 
 
 def shop_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -48,7 +61,9 @@ def shop_stream_restart(spark: SparkSession, data_dir: str, stop: datetime = MID
     because the second run may meet purchases whose minute has closed.
     """
     root = scratch_path(spark)
-    replay = _in_two_deliveries(spark, data_dir, stop)
+    half = F.when(F.col("broker_ts") < stop, "earlier").otherwise("later")
+    replay = Replay(retained_topics(spark, data_dir).read(), half)
+    replay.deliver_all(before="later")
     ShopApplication(spark, root).run(replay.topics)
     replay.deliver_all()
     restarted = ShopApplication(spark, root).run(replay.topics)
@@ -75,22 +90,58 @@ EVENTS_TO_DASHBOARD_SQL = f"""WITH {sql.HISTORY_AS_TEXT}
 {sql.panel_figures("history_as_text", "panel", "avg_ticket")}"""
 
 
-def live_broker_job(spark: SparkSession, data_dir: str, start: datetime = MIDWAY) -> DataFrame:
-    """Run the application in its endless mode from the latest offsets and read the panels live.
+def live_broker_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    broker: str | None = None,
+    topics: str = ALL_TOPICS,
+    every_seconds: int = 10,
+    start: date = MIDWAY.date(),
+) -> DataFrame:
+    """Run the application from the latest offsets, reload the panels all along, return the last.
 
-    The retained messages stand in for the broker: those before ``start`` are there already and are
-    skipped, the others arrive while the queries run. ``tillflow stream --broker`` does the same
-    against a real broker and does not stop.
+    With a ``broker`` it runs until it is stopped. Without one, the retained messages stand in:
+    those before ``start`` are there already and are skipped, the others arrive day by day.
     """
-    root = scratch_path(spark)
-    replay = _in_two_deliveries(spark, data_dir, start)
-    subscription = replay.topics.from_latest()
-    with running(ShopApplication(spark, root).start(subscription, AS_FAST_AS_POSSIBLE)) as queries:
-        replay.deliver_all()
-        for query in queries:
-            catch_up(query)
-        return materialize(stacked(ShopApplication(spark, root).panel_figures(), "panel"))
-
-
-LIVE_BROKER_JOB_SQL = f"""WITH {sql.MESSAGES}, {sql.received_after(MIDWAY)}
-{sql.panel_figures("received", "panel", "avg_ticket")}"""
+    root = root or scratch_path(spark)
+    source, panels = _source(spark, data_dir, broker, topics), None
+    if isinstance(source, Replay):
+        source.deliver_all(before=start.isoformat())
+        source.topics = source.topics.from_latest()
+    refreshes = ShopApplication(spark, root).refreshes(source, timedelta(seconds=every_seconds))
+    with _until_stopped(broker), closing(refreshes):
+        for _ in refreshes:
+            panels = _panels(spark, root)
+    return _panels(spark, root) if panels is None else panels
+
+
+def broker_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    broker: str | None = None,
+    topics: str = ALL_TOPICS,
+    every_seconds: int = 10,
+) -> DataFrame:
+    """Record what the dashboard showed at the end of each day on which the application ran.
+
+    The source is a ``broker``, until the run is stopped, or the retained messages day by day.
+    The sales chart is recorded as one row with the orders of all its minutes.
+    """
+    root = root or scratch_path(spark)
+    record = PlainTable(spark, f"{root}/dashboard_record", ["delivery_date"])
+    columns = "delivery_date date, panel string, item string, n long, amount double, charted_orders long"
+    record.declare(StructType.fromDDL(columns))
+    source = _source(spark, data_dir, broker, topics)
+    refreshes = ShopApplication(spark, root).refreshes(source, timedelta(seconds=every_seconds))
+    with _until_stopped(broker), closing(refreshes):
+        for day in refreshes:
+            panels, is_chart = _panels(spark, root), F.col("panel") == "sales_per_minute"
+            chart = panels.where(is_chart).agg(
+                F.lit("sales_per_minute").alias("panel"),
+                F.zeroifnull(F.sum("n")).alias("charted_orders"),
+            )
+            shown = panels.where(~is_chart).unionByName(chart, allowMissingColumns=True)
+            record.replace(shown.withColumn("delivery_date", F.lit(day)))
+    return record.read()

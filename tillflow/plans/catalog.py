@@ -13,6 +13,7 @@ from tillflow.plans import (
     dashboard,
     estimates,
     events,
+    lifecycle,
     maintenance,
     metrics,
     models,
@@ -34,6 +35,7 @@ AREAS = (
     stream_carts,
     stream_records,
     maintenance,
+    lifecycle,
     audits,
     sales,
     products,

@@ -11,7 +11,7 @@ from tillflow.analytics.dashboard import figure
 from tillflow.analytics.sales import daily_product_sales
 from tillflow.events import PURCHASE, SHOP_TYPES, as_decoded
 from tillflow.functions.time import minute_text
-from tillflow.maintenance.archives import compact, merge_new_events
+from tillflow.maintenance.archives import TARGET_FILE_BYTES, compact, merge_new_events
 from tillflow.maintenance.backfill import rebuild_conversions, rebuild_sales
 from tillflow.maintenance.late_sales import LateSalesRepair
 from tillflow.operators.rows import stacked
@@ -20,7 +20,7 @@ from tillflow.sources.replay import Replay
 from tillflow.sources.tables import history, read_table, retained_events, retained_topics
 from tillflow.storage.archives import ARCHIVE_OF_TYPE, PARTITIONS, Archives
 from tillflow.storage.current_values import CurrentValues
-from tillflow.storage.scratch import scratch_path
+from tillflow.storage.scratch import materialize, scratch_path
 from tillflow.streaming.intake import Archiving
 
 REPORT_FROM = date(2025, 3, 10)
@@ -150,18 +150,20 @@ QUALIFY row_number() OVER (PARTITION BY log_name, item
     ORDER BY batch_id DESC, n DESC NULLS LAST, amount DESC NULLS LAST) = 1"""
 
 
-def compact_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_daily_archive(
+    spark: SparkSession, data_dir: str, root: str | None = None, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Let the stream fill the archives day by day, then merge each date's files for faster reads.
 
     The result holds each date's totals as read afterwards, and its files before and after.
     """
     replay = Replay(retained_topics(spark, data_dir).read())
-    archives = Archiving(spark, scratch_path(spark)).replay(replay).archives
-    files = F.count_distinct("file_uri")
-    before = archives.read_with_files().groupBy(*PARTITIONS).agg(files.alias("files_before"))
-    compact(archives)
+    archives = Archiving(spark, root or scratch_path(spark)).replay(replay).table
+    files = F.count_distinct("_metadata.file_path")
+    before = materialize(archives.read().groupBy(*PARTITIONS).agg(files.alias("files_before")))
+    compact(archives, file_bytes)
     after = (
-        archives.read_with_files()
+        archives.read()
         .groupBy(*PARTITIONS)
         .agg(
             F.count("*").alias("event_count"),
@@ -183,7 +185,8 @@ def archive_date_range_sales(
     """
     archives = Archives(spark, scratch_path(spark))
     archives.append(as_decoded(history(spark, data_dir, PURCHASE)))
-    report = daily_product_sales(archives.read(ARCHIVE_OF_TYPE[PURCHASE], first, last))
+    orders = archives.read(archives.dated(first, last, ARCHIVE_OF_TYPE[PURCHASE]))
+    report = daily_product_sales(orders)
     return report.withColumn("product_id", F.col("product_id").cast("bigint"))
 
 

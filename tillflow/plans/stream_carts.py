@@ -4,11 +4,10 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.events import CART_ADD
 from tillflow.models.cart_conversion import CartConversionModel
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
-from tillflow.sources.tables import history, retained_events, retained_topics
+from tillflow.sources.tables import history, retained_topics
 from tillflow.storage.scratch import scratch_path
 from tillflow.streaming.carts import AbandonedCarts, CartConversions, CartScores, OpenCarts
 
@@ -25,7 +24,6 @@ def stream_cart_conversions(
     counts, so two cart adds and two purchases can give four rows.
     """
     job = CartConversions(spark, root or scratch_path(spark))
-    job.expect(retained_events(spark, data_dir, CART_ADD))
     return job.run(retained_topics(spark, data_dir)).read()
 
 
@@ -42,21 +40,19 @@ def stream_late_cart_conversions(
     """
     root = scratch_path(spark)
     replay = Replay(retained_topics(spark, data_dir).read())
-    job = CartConversions(spark, root).expect(retained_events(spark, data_dir, CART_ADD))
-    job.replay(replay, before=restart.isoformat())
+    CartConversions(spark, root).replay(replay, before=restart.isoformat())
     return CartConversions(spark, root).replay(replay).read()
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, finish: bool = True
 ) -> DataFrame:
     """Find the cart adds to send a reminder for: those not bought by ``expired_ts``, 20 minutes on.
 
-    The input is declared ended, so the newest cart adds are decided too.
+    ``finish`` declares the input ended, which decides the newest cart adds too and closes the root.
     """
     job = AbandonedCarts(spark, root or scratch_path(spark))
-    job.expect(retained_events(spark, data_dir, CART_ADD))
-    return job.finish(retained_topics(spark, data_dir)).read()
+    return (job.finish if finish else job.run)(retained_topics(spark, data_dir)).read()
 
 
 STREAM_ABANDONED_CARTS_SQL = f"""WITH {sql.MESSAGES}
@@ -73,7 +69,7 @@ def stream_open_carts(spark: SparkSession, data_dir: str, root: str | None = Non
     expires. ``last_price`` is the price on the newest add, the highest if there are several.
     """
     job = OpenCarts(spark, root or scratch_path(spark))
-    return job.run(retained_topics(spark, data_dir)).read()
+    return job.run(retained_topics(spark, data_dir)).fold().carts.read()
 
 
 STREAM_OPEN_CARTS_SQL = f"""WITH {sql.MESSAGES}

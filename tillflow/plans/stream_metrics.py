@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.events import as_decoded
+from tillflow.functions.time import SECOND
 from tillflow.plans import sql
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import history, retained_topics
@@ -32,6 +33,14 @@ purchases AS (
     SELECT * FROM sent JOIN batches ON arrival = broker_ts::DATE WHERE event_type = 'purchase'
 )"""
 
+_BEFORE_CUTOFF = f"""{_IN_DAILY_BATCHES},
+kept AS (
+    SELECT * FROM purchases p
+    WHERE date_trunc('minute', event_ts) + INTERVAL 1 MINUTE > (
+        SELECT coalesce(max(event_ts) - INTERVAL 2 MINUTE, '-infinity')
+        FROM purchases earlier WHERE earlier.batch_no < p.batch_no - 1)
+)"""
+
 
 def stream_sales_per_minute(
     spark: SparkSession, data_dir: str, root: str | None = None
@@ -57,14 +66,21 @@ def stream_late_purchase_cutoff(spark: SparkSession, data_dir: str) -> DataFrame
     return SalesPerMinute(spark, scratch_path(spark)).replay(replay).read()
 
 
-STREAM_LATE_PURCHASE_CUTOFF_SQL = f"""WITH {_IN_DAILY_BATCHES},
-kept AS (
-    SELECT * FROM purchases p
-    WHERE date_trunc('minute', event_ts) + INTERVAL 1 MINUTE > (
-        SELECT coalesce(max(event_ts) - INTERVAL 2 MINUTE, '-infinity')
-        FROM purchases earlier WHERE earlier.batch_no < p.batch_no - 1)
-)
-{sql.minute_sales("kept")}"""
+STREAM_LATE_PURCHASE_CUTOFF_SQL = f"WITH {_BEFORE_CUTOFF} {sql.minute_sales('kept')}"
+
+
+def stream_product_sales_cutoff(
+    spark: SparkSession, data_dir: str, lateness_seconds: int = 120
+) -> DataFrame:
+    """Replay the topics day by day into totals per product and minute that forget closed minutes.
+
+    All products share one cutoff, which falls as in ``stream_late_purchase_cutoff``.
+    """
+    job = ProductSalesPerMinute(spark, scratch_path(spark), lateness=SECOND * lateness_seconds)
+    return job.replay(Replay(retained_topics(spark, data_dir).read())).read()
+
+
+STREAM_PRODUCT_SALES_CUTOFF_SQL = f"WITH {_BEFORE_CUTOFF} {sql.product_minute_sales('kept')}"
 
 
 def stream_product_sales_per_minute(

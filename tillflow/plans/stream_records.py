@@ -36,8 +36,7 @@ def stream_tail_from_latest(
 ) -> DataFrame:
     """Debug the feed as a subscriber who joins at ``start``: print and return what then arrives.
 
-    Skipping goes by each partition's offset at that moment, not by event time. The console shows
-    the first rows of each batch; ``tillflow tail`` prints them all.
+    Skipping goes by each partition's offset at that moment, not by event time.
     """
     subscription = retained_topics(spark, data_dir).from_latest(as_of=start)
     return TopicTail(spark, scratch_path(spark)).run(subscription).read()
@@ -95,7 +94,7 @@ def stream_customer_upsert(
     """
     job = CustomerTable(spark, root or scratch_path(spark), since=since)
     job.seed(as_decoded(history(spark, data_dir)))
-    return job.run(retained_topics(spark, data_dir)).read()
+    return job.run(retained_topics(spark, data_dir)).fold().read()
 
 
 STREAM_CUSTOMER_UPSERT_SQL = f"""WITH {sql.HISTORY_AS_TEXT}, {sql.MESSAGES}
@@ -108,13 +107,15 @@ FROM (FROM history_as_text WHERE event_ts < '{HANDOVER:%F}'
 GROUP BY ALL"""
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, root: str | None = None, finish: bool = True
+) -> DataFrame:
     """Cut each user's streamed events into visits at pauses of over 30 minutes and total them.
 
-    The input is declared ended, so the visits still going on are closed too.
+    ``finish`` declares the input ended, which closes the visits still going on, and the root.
     """
     job = UserSessions(spark, root or scratch_path(spark))
-    return job.finish(retained_topics(spark, data_dir)).read()
+    return (job.finish if finish else job.run)(retained_topics(spark, data_dir)).read()
 
 
 STREAM_USER_SESSIONS_SQL = f"""WITH {sql.MESSAGES}

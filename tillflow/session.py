@@ -59,6 +59,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", str(fitting)))
 
 
+def message_tasks(spark: SparkSession) -> int | None:
+    """Over how many tasks to shuffle stored messages and events ahead of decoding and encoding.
+
+    By default there is no such shuffle. Set ``spark.tillflow.messageTasks`` if the inputs are files
+    with fewer row groups than there are cores.
+    """
+    return int(spark.conf.get("spark.tillflow.messageTasks", "0")) or None
+
+
 def preferred_settings(spark: SparkSession) -> dict[str, str]:
     """The settings under which the jobs run best. Whatever the session has set takes precedence."""
     defaults = (_LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS) | {

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.events import is_type, is_valid
 from tillflow.messages import valid_events
+from tillflow.session import message_tasks
 from tillflow.sources.topics import StoredTopics
-from tillflow.storage.folder import Folder
 
 SHOP_EVENT_SCHEMA = (
     "user_id bigint, product_id bigint, category string, event_type string, price double, "
@@ -25,11 +25,9 @@ def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_events_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop events in enough partitions that encoding and later decoding use all cores."""
-    events = shop_events(spark, data_dir)
-    if Folder(spark, f"{data_dir}/shop_events.parquet").is_small_file():
-        return events.repartitionByRange(spark.sparkContext.defaultParallelism, "event_ts")
-    return events
+    """The shop events in as many partitions as the session asks for, or else as stored."""
+    events, tasks = shop_events(spark, data_dir), message_tasks(spark)
+    return events.repartitionByRange(tasks, "event_ts") if tasks else events
 
 
 def history(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:

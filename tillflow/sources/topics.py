@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.messages import ALL_TOPICS, encode, valid_events
+from tillflow.session import message_tasks
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -25,12 +26,6 @@ _MESSAGES_PER_TASK = 200_000
 _ROWS_PER_TASK = 2**33
 
 
-def in_offset_ranges(messages: DataFrame) -> DataFrame:
-    """Deal runs of 1024 offsets to all cores. Decoding costs far more than this shuffle."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, "topic", "partition_no", F.shiftright("offset_no", 10))
-
-
 class Topics(ABC):
     """A subscription to a comma-separated list of topics."""
 
@@ -134,9 +129,7 @@ class StoredTopics(Topics):
 
     def publish(self, shop_events: DataFrame) -> None:
         """Append to one folder per topic. Each writing task acts as a partition."""
-        Folder(self.spark, self.path).create()
-        (highest,) = StoredTopics(self.spark, self.path).read().agg(F.max("offset_no")).first()
-        first_offset = 0 if highest is None else highest + 1
+        first_offset = self._reserve_offsets(shop_events.count())
         placed = encode(shop_events).withColumns(
             {
                 "partition_no": F.spark_partition_id(),
@@ -154,11 +147,23 @@ class StoredTopics(Topics):
         ends.write.parquet(path)
         return replace(self, skipped=self.spark.read.schema(ends.schema).parquet(path))
 
+    def _reserve_offsets(self, count: int) -> int:
+        """The first of so many unused offsets. Only topics without a note of them are scanned."""
+        notes = Folder(self.spark, self.path).create() / "_offsets"
+        first = notes.last_number("next=", default=None)
+        if first is None:
+            stored = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+            (first,) = stored.agg(F.zeroifnull(F.max("offset_no") + 1)).first()
+        notes.raise_number("next=", first + count)
+        return first
+
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         messages = messages.where(F.col("topic").isin(self.names))
         if self.skipped is not None:
             is_new = F.col("end_offset").isNull() | (F.col("offset_no") > F.col("end_offset"))
             joined = messages.join(self.skipped, ["topic", "partition_no"], "left")
             messages = joined.where(is_new).select(*messages.columns)
-        too_few_splits = Folder(self.spark, self.path).is_small_file()
-        return in_offset_ranges(messages) if too_few_splits else messages
+        if tasks := message_tasks(self.spark):
+            runs_of_offsets = F.shiftright("offset_no", 10)
+            return messages.repartition(tasks, "topic", "partition_no", runs_of_offsets)
+        return messages

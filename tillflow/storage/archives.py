@@ -1,19 +1,9 @@
-"""The three event archives, stored as ``archive=NAME/event_date=YYYY-MM-DD`` folders.
+"""The three event archives: plain Parquet folders ``archive=NAME/event_date=YYYY-MM-DD``."""
 
-Rows arrive in instalments. The stream owns one, in which Spark's file sink records the committed
-files. Every batch load or compaction adds another in one atomic step, and a compaction names the
-files that it stands in for. No file is ever changed, so all of these can run beside the stream.
-"""
-
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillflow.events import (
@@ -26,123 +16,48 @@ from tillflow.events import (
     is_type,
     with_event_date,
 )
-from tillflow.operators.rows import no_rows
-from tillflow.storage.folder import Folder
+from tillflow.storage.plain import PlainTable
 
 # The archive of each event type. Other types are not archived.
 ARCHIVE_OF_TYPE = {PURCHASE: "orders", VIEW: "views", CART_ADD: "cart"}
 
 PARTITIONS = ("archive", "event_date")
 COLUMNS = (*PARTITIONS, *EVENT_FIELDS)
-_SCHEMA = f"{EVENT_SCHEMA}, archive string, event_date date"
-_STREAMED = "instalment=stream"
-_REPLACES = "_replaces.txt"
 
 
-def archive_rows(events: DataFrame) -> DataFrame:
-    """The events that belong in an archive, each with its archive and date."""
+def with_archive(events: DataFrame) -> DataFrame:
+    """The events that belong in an archive, each with its ``archive`` and ``event_date``."""
     names = F.create_map(*(F.lit(text) for pair in ARCHIVE_OF_TYPE.items() for text in pair))
     placed = with_event_date(events).withColumn("archive", names[F.col("event_type")])
-    return placed.where(is_type(*SHOP_TYPES)).select(*COLUMNS)
-
-
-def _in_large_files(events: DataFrame) -> DataFrame:
-    """Without this shuffle every task would add a file to every date that it has late events for.
-
-    Rebalancing gathers the thin dates and splits the current one by size.
-    """
-    return archive_rows(events).hint("rebalance", *PARTITIONS)
+    return placed.where(is_type(*SHOP_TYPES))
 
 
-def relative_name(file_uri: str) -> str:
-    """A data file's path from its instalment on, which stays true if the archives are moved."""
-    return unquote("/".join(file_uri.split("/")[-len(PARTITIONS) - 2 :]))
-
-
-class Archives:
+class Archives(PlainTable):
     """The order, view and cart archives under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.streamed = self.folder / _STREAMED
-
-    def stream_writer(self, events: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of valid events exactly once."""
-        writer = _in_large_files(events).writeStream.format("parquet").partitionBy(*PARTITIONS)
-        return writer.option("path", self.streamed.path)
-
-    def events(self, *types: str) -> DataFrame:
-        """The streamed events as a stream again, reading only the archives of the given types."""
-        rows = self.spark.readStream.schema(_SCHEMA).parquet(self.streamed.path)
-        names = [ARCHIVE_OF_TYPE[event_type] for event_type in types or SHOP_TYPES]
-        return rows.where(F.col("archive").isin(names)).select(*EVENT_FIELDS)
+    def __init__(self, spark: SparkSession, path: str, keep_superseded: bool = False):
+        super().__init__(spark, path, PARTITIONS, keep_superseded)
 
-    @contextmanager
-    def new_instalment(self, replaces: Sequence[str] = ()) -> Iterator[Folder]:
-        """Yield a folder to fill; at the end of the block it takes the named files' place."""
-        with self.folder.publishing(f"instalment=batch-{uuid.uuid4().hex}") as draft:
-            yield draft
-            if replaces:
-                draft.write_text(_REPLACES, "\n".join(replaces))
+    def schema(self) -> StructType:
+        return StructType.fromDDL(f"archive string, event_date date, {EVENT_SCHEMA}")
 
-    def append(self, events: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add valid events in one step. Files that are already there stay as they are."""
-        with self.new_instalment() as draft:
-            _in_large_files(events).write.partitionBy(*PARTITIONS).parquet(draft.path)
-
-    def read(
-        self, archive: str | None = None, first: date | None = None, last: date | None = None
-    ) -> DataFrame:
-        """The rows stored right now. Files of other archives and dates are not opened."""
-        rows = self.read_with_files().select(*COLUMNS)
-        if archive is not None:
-            rows = rows.where(F.col("archive") == archive)
-        if first is not None:
-            rows = rows.where(F.col("event_date") >= first)
-        if last is not None:
-            rows = rows.where(F.col("event_date") <= last)
-        return rows
-
-    def read_with_files(self) -> DataFrame:
-        """All rows, each with the ``file_uri`` and ``file_bytes`` of the file that holds it."""
-        names = self.folder.names("instalment=")
-        rows = self.read_entries([name for name in names if name != _STREAMED])
-        if _STREAMED in names:
-            # Spark consults the sink's record of committed files only if its folder is read alone.
-            rows = rows.unionByName(self._scan(self.streamed, [self.streamed.path]))
-        replaced = set(self._replaced_by(names))
-        if not replaced:
-            return rows
-        files = (relative_name(uri) for uri in rows.inputFiles())
-        return self.read_entries([name for name in files if name not in replaced])
-
-    def read_entries(self, names: Sequence[str]) -> DataFrame:
-        """Like ``read_with_files``, for the named instalments or files only."""
-        return self._scan(self.folder, [f"{self.folder.path}/{name}" for name in names])
-
-    def read_draft(self, draft: Folder) -> DataFrame:
-        """Like ``read_with_files``, for an instalment that is not published yet."""
-        return self._scan(draft, [f"{draft.path}/{name}" for name in draft.names("archive=")])
-
-    def replaced_files(self) -> list[str]:
-        """The files that compactions stand in for.
-
-        A retention policy may remove them once the streams that read ``events`` have passed them.
-        """
-        return self._replaced_by(self.folder.names("instalment="))
-
-    def _replaced_by(self, instalments: Sequence[str]) -> list[str]:
-        lists = ((self.folder / name).read_text(_REPLACES) for name in instalments)
-        return [file for text in lists if text for file in text.splitlines()]
-
-    def _scan(self, base: Folder, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            schema = StructType.fromDDL(f"{_SCHEMA}, file_uri string, file_bytes bigint")
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(_SCHEMA).option("basePath", base.path).parquet(*paths)
-        return rows.select(
-            *COLUMNS,
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-        )
+        super().append(with_archive(rows).select(*COLUMNS), batch_id)
+
+    def dated(
+        self, first: date | None = None, last: date | None = None, archive: str | None = None
+    ) -> list[str]:
+        """The partitions of all archives or of one from ``first`` to ``last``, both included."""
+
+        def is_wanted(partition: str) -> bool:
+            name, day = (level.partition("=")[2] for level in partition.split("/"))
+            # Years before 1 or after 9999 are valid in a folder's name but not in a Python date.
+            numbers = tuple(map(int, day.rsplit("-", 2)))
+            return (
+                archive in (None, name)
+                and (first is None or numbers >= first.timetuple()[:3])
+                and (last is None or numbers <= last.timetuple()[:3])
+            )
+
+        return list(filter(is_wanted, self.partitions()))

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.rows import no_rows
-from tillflow.storage.declared import DeclaredTable
+from tillflow.storage.plain import PlainTable
 
 
 def latest_versions(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -19,23 +18,35 @@ def latest_versions(log: DataFrame, keys: Sequence[str], values: Sequence[str])
     return log.groupBy(*keys).agg(newest).select(*keys, *(f"newest.{name}" for name in values))
 
 
-class Changelog(DeclaredTable):
-    """A plain Parquet table partitioned by ``batch_id``, to which each batch is added once."""
+class Changelog(PlainTable):
+    """A table partitioned by ``batch_id``, to which each batch is added once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["batch_id"])
 
     def declare(self, schema: StructType) -> None:
         super().declare(StructType(list(schema)).add("batch_id", "long"))
 
-    def has_batch(self, batch_id: int) -> bool:
-        return (self.folder / f"batch_id={batch_id}").exists()
+    def last_batch(self) -> int | None:
+        return self.folder.last_number("batch_id=", default=None)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows that a batch changed. Readers see all of them or none."""
-        # A stateful stream's own session has no adaptive execution and would write one file per
-        # state partition. The union moves the rows to this session, which sizes files by volume.
-        sized = no_rows(self.spark, rows.schema).union(rows).hint("rebalance")
         with self.folder.publishing(f"batch_id={batch_id}") as draft:
-            sized.write.parquet(draft.path)
+            self.in_own_session(rows).hint("rebalance").write.parquet(draft.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others."""
-        return self._reader().parquet(f"{self.folder.path}/batch_id={batch_id}").drop("batch_id")
+        return self.read_entries([f"batch_id={batch_id}"]).drop("batch_id")
+
+    def fold(self, keys: Sequence[str], values: Sequence[str]) -> None:
+        """Replace all batches but the newest by the last of them, with each key's latest version."""
+        numbers = sorted(int(name.partition("=")[2]) for name in self.partitions())[:-1]
+        if len(numbers) < 2:
+            return
+        folders = [f"batch_id={number}" for number in numbers]
+        latest = latest_versions(self.read_entries(folders), keys, values)
+        folded = latest.withColumn("batch_id", F.lit(numbers[-1])).select(*self.schema().names)
+        with self.change() as change:
+            change.add(folded)
+            change.drop([*folders[:-1], *self.files(folders[-1:])])

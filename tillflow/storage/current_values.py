@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.storage.versioned import KeyedTable
+from tillflow.storage.upserts import UpsertTable
 
 
 class CurrentValues:
@@ -15,18 +15,19 @@ class CurrentValues:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
-        self.table = KeyedTable(spark, path, keys)
+        self.table = UpsertTable(spark, path, lambda rows: self._newest(rows, F.sum("versions")))
         self.keys = list(keys)
         self.values = list(values)
 
     def apply(self, log: DataFrame, through: int) -> None:
         """Upsert the batches after the last applied one, up to and including ``through``."""
-        applied = self.table.current().last_batch
+        applied = self.table.folded.last_batch()
         fresh = log.where(F.col("batch_id") <= through)
         if applied is not None:
             fresh = fresh.where(F.col("batch_id") > applied)
         changes = self._newest(fresh, F.count_distinct("batch_id"))
-        self.table.merge(changes, lambda rows: self._newest(rows, F.sum("versions")), through)
+        self.table.declare(changes.schema)
+        self.table.upsert(changes, through)
 
     def catch_up(self, log: DataFrame, instalments: int = 1) -> None:
         """Apply the whole log, in instalments that each commit on their own."""
@@ -36,17 +37,11 @@ class CurrentValues:
             return
         for done in range(1, instalments + 1):
             self.apply(log, first + (last - first) * done // instalments)
+        self.table.fold()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def shortened(self, log: DataFrame) -> DataFrame:
-        """The log with its applied batches replaced by the current values."""
-        applied = self.table.current().last_batch
-        if applied is None:
-            return log
-        return log.where(F.col("batch_id") > applied).unionByName(self.read().drop("versions"))
-
     def _newest(self, rows: DataFrame, versions: Column) -> DataFrame:
         newest = F.max(F.struct("batch_id", *self.values)).alias("newest")
         folded = rows.groupBy(*self.keys).agg(newest, versions.alias("versions"))

@@ -5,9 +5,10 @@ import json
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.operators.rows import no_rows
 from tillflow.storage.folder import Folder
 
-_SCHEMA_FILE = "_schema.json"
+SCHEMA_FILE = "_schema.json"
 
 
 class DeclaredTable:
@@ -19,15 +20,24 @@ class DeclaredTable:
 
     def declare(self, schema: StructType) -> None:
         """Note the columns unless that has been done."""
-        if not (self.folder / _SCHEMA_FILE).exists():
-            self.folder.write_text(_SCHEMA_FILE, schema.json())
+        if not (self.folder / SCHEMA_FILE).exists():
+            self.folder.write_text(SCHEMA_FILE, schema.json())
 
     def read(self) -> DataFrame:
         """The rows, with the noted columns or else with the schema of the files."""
         return self._reader().parquet(self.folder.path)
 
+    def schema(self) -> StructType | None:
+        noted = self.folder.read_text(SCHEMA_FILE)
+        return noted and StructType.fromJson(json.loads(noted))
+
+    def in_own_session(self, rows: DataFrame) -> DataFrame:
+        """A stream's batch in this table's session, whose adaptive execution sizes the files.
+
+        A stateful stream's own session has none and would write one file per state partition.
+        """
+        return no_rows(self.spark, rows.schema).union(rows)
+
     def _reader(self) -> DataFrameReader:
-        noted = self.folder.read_text(_SCHEMA_FILE)
-        if noted is None:
-            return self.spark.read
-        return self.spark.read.schema(StructType.fromJson(json.loads(noted)))
+        schema = self.schema()
+        return self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -9,7 +9,12 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+_RUN = uuid.uuid4().hex[:16]
+
+
+def own_name() -> str:
+    """A new name that marks a file or folder as made by this run of the program."""
+    return f"{_RUN}-{uuid.uuid4().hex}"
 
 
 class Folder:
@@ -18,19 +23,28 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._published: set[str] = set()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._path_class, child._fs = self._path_class, self._fs
+        return child
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def _fs(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with the scheme and authority that Spark resolves it to."""
@@ -42,30 +56,55 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._location)
 
-    def is_small_file(self) -> bool:
-        """Whether this is one file that Spark would cut into fewer splits than it has cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.is_file() and self._fs.getLength(self._location) < cores * _SMALLEST_SPLIT
+    def is_own(self) -> bool:
+        """Whether the name marks this as made by this run of the program."""
+        return self.name.removeprefix("_draft-").startswith(f"{_RUN}-")
+
+    def discard(self) -> None:
+        """Delete what this run made. Nothing else is ever deleted."""
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._fs.delete(self._location, True)
 
     def has_streamed_batches(self) -> bool:
         """Whether Spark's file sink has committed a batch to this folder."""
         return bool((self / "_spark_metadata").names())
 
     def create(self) -> Folder:
-        self._fs.mkdirs(self._location)
+        if not self.exists():
+            self._fs.mkdirs(self._location)
         return self
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with a prefix."""
-        if not self.exists():
-            return []
-        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        found = (entry.getPath().getName() for entry in self._entries())
         return sorted(name for name in found if name.startswith(prefix))
 
-    def last_number(self, prefix: str) -> int:
-        """The highest ``N`` among the entries named ``prefixN`` or ``prefixN.type``; -1 if none."""
+    def files(self) -> dict[str, int]:
+        """The sizes of all files below, by relative path, but for those that Spark skips."""
+        sizes = {}
+        for entry in self._entries():
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                sizes |= {f"{name}/{below}": size for below, size in (self / name).files().items()}
+            else:
+                sizes[name] = entry.getLen()
+        return sizes
+
+    def last_number(self, prefix: str, default: int | None = -1) -> int | None:
+        """The highest ``N`` among the entries named ``prefixN`` or ``prefixN.type``."""
         numbers = (name.removeprefix(prefix).partition(".")[0] for name in self.names(prefix))
-        return max(map(int, numbers), default=-1)
+        return max(map(int, numbers), default=default)
+
+    def raise_number(self, prefix: str, number: int) -> None:
+        """Move a counter up. It is the name of an empty file, so that takes one rename."""
+        last = self.last_number(prefix, default=None)
+        if last is None:
+            self.write_bytes(f"{prefix}{number}", b"")
+        elif last < number:
+            (self / f"{prefix}{last}").move_to(self / f"{prefix}{number}")
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file in this folder, or None if it is missing."""
@@ -107,12 +146,12 @@ class Folder:
         Spark skips names that start with an underscore, so the draft of a crashed writer is never
         read. Like Spark's own checkpoints, this needs a file system with atomic renames.
         """
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self / f"_draft-{own_name()}"
         try:
             yield draft
-            self._publish(draft, name)
+            draft.move_to(self / name)
         except Exception:
-            self._fs.delete(draft._location, True)
+            draft.discard()
             raise
 
     def appearing(self) -> AbstractContextManager[Folder]:
@@ -122,18 +161,12 @@ class Folder:
         parent = self._fs.makeQualified(self._location).getParent().toString()
         return Folder(self.spark, parent).publishing(self._location.getName())
 
-    def _publish(self, draft: Folder, name: str) -> None:
-        draft.move_to(self / name)
-        self._published.add(name)
-
-    def withdraw(self, prefix: str, kept: set[str]) -> None:
-        """Remove entries that this very object published: those with the prefix, unless kept."""
-        for name in [name for name in self._published - kept if name.startswith(prefix)]:
-            self._fs.delete((self / name)._location, True)
-            self._published.remove(name)
-
     def temporary(self, label: str) -> Folder:
         """A new subfolder that is removed when the Spark application ends."""
         made = (self / f"{label}-{uuid.uuid4().hex}").create()
         self._fs.deleteOnExit(made._location)
         return made
+
+    def _entries(self) -> list:
+        listing = self._fs.listStatus(self._location) if self.exists() else ()
+        return [listing[at] for at in range(len(listing))]

@@ -21,36 +21,26 @@ from tillflow.functions.time import interval_text, seconds_between
 from tillflow.operators.event_time import with_clock
 from tillflow.operators.sessions import activity_spans, merge_spans
 from tillflow.sources.topics import Topics
-from tillflow.storage.versioned import KeyedTable, VersionedTable
-from tillflow.streaming.job import BatchJob, EventSource, TimeoutJob
+from tillflow.storage.plain import PlainTable
+from tillflow.streaming.job import BatchJob, EventSource, TimeoutJob, UpsertJob
 
 
 @dataclass(kw_only=True)
-class CustomerTable(BatchJob):
+class CustomerTable(UpsertJob):
     """One lifetime record per user: from the history before ``since``, from the stream after it."""
 
     name = "customers"
     since: datetime
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, ["user_id"])
-
     def seed(self, history: DataFrame) -> None:
         """Write the starting table. A table that exists is left as it is."""
-        if not self.table.exists():
+        if not self.table.folded.exists():
             earlier = history.where(F.col("event_ts") < self.since)
-            self.table.replace(self._combined(self._as_records(earlier)))
+            self.table.folded.replace(self.combined(self._as_records(earlier)))
 
     def results(self, source: EventSource) -> DataFrame:
         return self._as_records(source.events().where(F.col("event_ts") >= self.since))
 
-    def prepare(self, results: DataFrame) -> None:
-        self.table.declare(results.schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self._combined(batch), self._combined, batch_id)
-
     def read(self) -> DataFrame:
         return self.table.read().select(
             "user_id",
@@ -77,8 +67,8 @@ class CustomerTable(BatchJob):
         )
 
     @staticmethod
-    def _combined(records: DataFrame) -> DataFrame:
-        return records.groupBy("user_id").agg(
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             *sums("total_orders", "priced_orders", "total_sales"),
@@ -126,8 +116,8 @@ class SilentStores(BatchJob):
     silence: timedelta = timedelta(hours=2)
 
     @cached_property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path)
+    def table(self) -> PlainTable:
+        return PlainTable(self.spark, self.path)
 
     def results(self, source: Topics) -> DataFrame:
         return source.events().where(F.col("store_id").isNotNull()).select("store_id", "broker_ts")

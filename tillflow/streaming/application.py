@@ -1,12 +1,13 @@
 """The main streaming application: from the topics to everything that the dashboard shows.
 
-It runs in two stages. The first reads and decodes each message once and fills the three archives.
-The metric jobs then stream from those archives, where each reads only the event types and columns
-that it needs, instead of fetching and parsing all topics again.
+It runs in two stages. The first reads and decodes each message once into a short-lived landing
+table. The archives and the metric jobs then stream from there, each reading only the event types
+and columns that it needs, instead of fetching and parsing all topics again.
 """
 
+import time
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from tillflow.analytics.metrics import TOP_SIZE
 from tillflow.events import SALES_LATENESS
 from tillflow.functions.time import minute_text
 from tillflow.operators.rows import stacked
+from tillflow.sources.replay import Replay
 from tillflow.sources.topics import Topics
 from tillflow.streaming.console import ConsoleFeed
-from tillflow.streaming.intake import Archiving
-from tillflow.streaming.job import StreamJob, supervise
+from tillflow.streaming.intake import Archiving, Landing
+from tillflow.streaming.job import AS_FAST_AS_POSSIBLE, StreamJob, catch_up, running, supervise
 from tillflow.streaming.metrics import CategoryViews, MeanTickets, SalesPerMinute
 from tillflow.streaming.rankings import TopProducts
 
@@ -31,7 +33,7 @@ SALES_FEED = ConsoleFeed("sales per minute")
 class ShopApplication:
     """Three archives, three changelogs, a top-products snapshot and a console feed under one root.
 
-    ``extra_jobs`` join the second stage; they get events without their message's position.
+    ``extra_jobs`` join the second stage, where they get the views, cart adds and purchases.
     """
 
     def __init__(
@@ -44,37 +46,60 @@ class ShopApplication:
         console: ConsoleFeed | None = SALES_FEED,
         extra_jobs: Sequence[StreamJob] = (),
     ):
+        self.landing = Landing(spark, root)
         self.archiving = Archiving(spark, root)
         self.sales = SalesPerMinute(spark, root, lateness=lateness, on_stored=console)
         self.tickets = MeanTickets(spark, root)
         self.categories = CategoryViews(spark, root)
         self.top_products = TopProducts(spark, root, size=top_size)
-        self.metric_jobs = [self.sales, self.tickets, self.categories, self.top_products]
-        self.metric_jobs += extra_jobs
+        self.changelogs = [self.sales, self.tickets, self.categories]
+        self.outputs = [self.archiving, *self.changelogs, self.top_products, *extra_jobs]
 
     def run(self, topics: Topics) -> Self:
         """Process everything that has arrived, then stop."""
-        self.archiving.run(topics)
-        supervise(job.start(self.archiving.archives) for job in self.metric_jobs)
+        self._work_off_landed()
+        self.landing.run(topics)
+        supervise(job.start(self.landing) for job in self.outputs)
         return self
 
     def start(self, topics: Topics, every: timedelta) -> Iterator[StreamingQuery]:
         """Start the endless queries one by one, upstream first, for ``running`` to look after."""
-        yield self.archiving.start(topics, every)
-        for job in self.metric_jobs:
-            yield job.start(self.archiving.archives, every, idle_batches=True)
+        self._work_off_landed()
+        yield self.landing.start(topics, every)
+        for job in self.outputs:
+            yield job.start(self.landing, every, idle_batches=True)
 
     def run_forever(self, topics: Topics, every: timedelta) -> None:
         """Run until interrupted. If an output fails, stop the others and raise its error."""
         supervise(self.start(topics, every))
 
-    def panels(self) -> dict[str, DataFrame]:
-        """The dashboard's four datasets, from the latest stored versions."""
+    def refreshes(self, source: Topics | Replay, every: timedelta) -> Iterator[date]:
+        """Run while the caller iterates, and yield a date whenever the dashboard is due.
+
+        With topics that is ``every`` so often until the queries are stopped, and the date is
+        today's. With a replay it is each time a delivery has been stored, and the date is its own.
+        """
+        if isinstance(source, Replay):
+            with running(self.start(source.topics, AS_FAST_AS_POSSIBLE)) as queries:
+                for label in source.deliveries():
+                    for query in queries:
+                        catch_up(query)
+                    yield date.fromisoformat(label)
+            return
+        with running(self.start(source, every)) as queries:
+            while not (ended := [query for query in queries if not query.isActive]):
+                time.sleep(every.total_seconds())
+                yield datetime.now(UTC).date()
+            for query in ended:
+                query.awaitTermination()
+
+    def panel_jobs(self) -> dict[str, StreamJob]:
+        """The jobs whose stored outputs are the dashboard's four panels."""
         return {
-            "sales_per_minute": self.sales.read(),
-            "avg_ticket": self.tickets.read(),
-            "views_by_category": self.categories.read(),
-            "top_products": self.top_products.read(),
+            "sales_per_minute": self.sales,
+            "avg_ticket": self.tickets,
+            "views_by_category": self.categories,
+            "top_products": self.top_products,
         }
 
     def panel_figures(self) -> dict[str, DataFrame]:
@@ -87,7 +112,7 @@ class ShopApplication:
             "views_by_category": figure(F.col("category"), F.col("views_count")),
             "top_products": figure(F.col("product_id"), F.col("views_count")),
         }
-        return {name: panel.select(*layouts[name]) for name, panel in self.panels().items()}
+        return {name: job.read().select(*layouts[name]) for name, job in self.panel_jobs().items()}
 
     def stored_figures(self) -> DataFrame:
         """All seven stored outputs in one table, by ``dataset``; the archives as daily totals."""
@@ -96,3 +121,8 @@ class ShopApplication:
         days = self.archiving.read().groupBy(F.col("archive").alias("dataset"), "event_date")
         archives = days.agg(*figure(F.col("event_date"), F.count("*"), F.sum("price")))
         return archives.drop("event_date").unionByName(stacked(figures, "dataset"))
+
+    def _work_off_landed(self) -> None:
+        """After a long stop, new batches could push unread files out of the landing table."""
+        if self.landing.holds_batches():
+            supervise(job.start(self.landing) for job in self.outputs)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,41 +20,34 @@ from tillflow.events import (
 from tillflow.functions.time import shifted
 from tillflow.messages import POSITION
 from tillflow.models.cart_conversion import CartConversionModel
-from tillflow.operators.event_time import busy_keys, stream_unfollowed
+from tillflow.operators.event_time import LANES, stream_unfollowed
 from tillflow.operators.joins import lookup
-from tillflow.operators.rows import no_rows
 from tillflow.sources.topics import Topics
 from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import materialize
-from tillflow.storage.versioned import KeyedTable, VersionedTable
-from tillflow.streaming.job import AppendJob, BatchJob, EventSource, TimeoutJob
+from tillflow.storage.plain import PlainTable
+from tillflow.storage.scratch import cached
+from tillflow.storage.upserts import UpsertTable
+from tillflow.streaming.job import AppendJob, EventSource, TimeoutJob, UpsertJob
 
 
 @dataclass(kw_only=True)
 class CartJoin(AppendJob):
-    """A job in which cart adds wait for the purchases of their user and product."""
+    """A job in which cart adds wait for the purchases of their user and product.
+
+    Cart adds are dealt into ``lanes`` by their message's position, and each purchase visits every
+    lane. So whichever user and product turn hot, that many tasks share them.
+    """
 
     horizon: timedelta = CONVERSION_HORIZON
     lateness: timedelta = BEHAVIOUR_LATENESS
+    lanes: int = LANES
 
-    def expect(self, carts: DataFrame) -> Self:
-        """Salt the users and products that are busy in a table of typical cart adds.
-
-        Waiting events are stored under their salt, so this has no effect after the first start.
-        """
+    def fixed_lanes(self) -> int:
+        """The lanes of the first start, under which the waiting events are stored."""
+        note = Folder(self.spark, f"{self.checkpoint}-lanes")
         if not Folder(self.spark, self.checkpoint).exists():
-            busy = materialize(busy_keys(carts.where(has_product()), CART_KEYS, self.horizon))
-            if not busy.isEmpty():
-                self._busy_table.replace(busy)
-        return self
-
-    def busy(self) -> DataFrame | None:
-        """The keys that are salted, if there are any."""
-        return self._busy_table.read() if self._busy_table.exists() else None
-
-    @cached_property
-    def _busy_table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.checkpoint}-busy")
+            note.raise_number("lanes=", self.lanes)
+        return note.last_number("lanes=", default=self.lanes)
 
 
 class CartConversions(CartJoin):
@@ -65,7 +57,7 @@ class CartConversions(CartJoin):
 
     def results(self, source: EventSource) -> DataFrame:
         carts, purchases = source.events(CART_ADD), source.events(PURCHASE)
-        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, self.busy())
+        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, self.fixed_lanes())
 
 
 class AbandonedCarts(CartJoin, TimeoutJob):
@@ -77,7 +69,7 @@ class AbandonedCarts(CartJoin, TimeoutJob):
         carts = self.events_until_end(source, CART_ADD).where(has_product())
         purchases = self.events_until_end(source, PURCHASE).where(has_product())
         abandoned = stream_unfollowed(
-            carts, purchases, CART_KEYS, self.horizon, self.lateness, self.busy()
+            carts, purchases, CART_KEYS, self.horizon, self.lateness, self.fixed_lanes()
         )
         return abandoned.select(
             *CART_KEYS,
@@ -87,46 +79,47 @@ class AbandonedCarts(CartJoin, TimeoutJob):
         )
 
 
-class OpenCarts(BatchJob):
+@dataclass(kw_only=True)
+class OpenCarts(UpsertJob):
     """Keeps a table of what lies in each user's cart now, whatever order events arrive in.
 
     A late purchase may close only some of a cart's adds, and a late add may be closed already. So
     a ledger holds, per user and product, the last purchase and each instant with adds after it.
+    A batch stores only its own entries, in which an add inserts or updates a cart's row and a
+    purchase deletes it. Each fold writes the resulting ``carts`` as a plain table.
     """
 
     name = "open_carts"
 
+    keep_superseded: bool = False
+
     @cached_property
-    def ledger(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/cart_ledger", CART_KEYS)
+    def carts(self) -> PlainTable:
+        return PlainTable(self.spark, self.path)
 
     @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, CART_KEYS, self.ledger.buckets)
+    def table(self) -> UpsertTable:
+        path, views = f"{self.root}/cart_ledger", {self.carts: self._carts}
+        return UpsertTable(self.spark, path, self.combined, views, self.keep_superseded)
 
     def results(self, source: EventSource) -> DataFrame:
         events = source.events(CART_ADD, PURCHASE).where(has_product())
         adds = is_type(CART_ADD).cast("bigint").alias("adds")
         return events.select(*CART_KEYS, "event_ts", adds, "price")
 
-    def prepare(self, results: DataFrame) -> None:
-        self.ledger.declare(results.schema)
-        self.table.declare(self._carts(no_rows(self.spark, results.schema)).schema)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.merge(batch, self._settled, batch_id)
-        touched = self.ledger.last_written()
-        self.table.replace(self._carts(self.ledger.read(touched)), touched, batch_id)
+        with cached(batch):
+            super().store(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._carts(self.table.read())
 
     @staticmethod
-    def _settled(entries: DataFrame) -> DataFrame:
+    def combined(rows: DataFrame) -> DataFrame:
         is_add = F.col("adds") > 0
-        bought = entries.where(~is_add).groupBy(*CART_KEYS).agg(F.max("event_ts").alias("bought"))
+        bought = rows.where(~is_add).groupBy(*CART_KEYS).agg(F.max("event_ts").alias("bought"))
         still_open = (
-            lookup(entries.where(is_add), bought, CART_KEYS, "left")
+            lookup(rows.where(is_add), bought, CART_KEYS, "left")
             .where(F.col("bought").isNull() | (F.col("event_ts") > F.col("bought")))
             .groupBy(*CART_KEYS, "event_ts")
             .agg(F.sum("adds").alias("adds"), F.max("price").alias("price"))

@@ -1,5 +1,6 @@
 """Showing a stream on the console."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,21 +17,22 @@ _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "
 
 @dataclass(frozen=True)
 class ConsoleFeed:
-    """Prints each batch under a name, values untruncated.
+    """Prints every row of each batch under a name, as one line of untruncated JSON.
 
-    Spark's console sink first gathers the whole batch in one process. This fetches only the
-    ``rows`` that it shows; with None it prints every row as JSON, one partition at a time.
+    Spark's console sink first gathers the whole batch in one process. This fetches about
+    ``chunk_rows`` at a time. Only if a ``limit`` is given does it print no more than that per batch.
     """
 
     name: str
-    rows: int | None = 20
+    limit: int | None = None
+    chunk_rows: int = 10_000
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        shown = batch if self.limit is None else batch.limit(self.limit)
+        chunks = max(1, math.ceil(shown.count() / self.chunk_rows))
+        lines = shown.repartition(chunks).select(F.to_json(F.struct("*"), _FULL_TIMES))
         print(f"--- {self.name}, batch {batch_id} ---")
-        if self.rows is not None:
-            batch.show(self.rows, truncate=False)
-            return
-        for (line,) in batch.select(F.to_json(F.struct("*"), _FULL_TIMES)).toLocalIterator():
+        for (line,) in lines.toLocalIterator():
             print(line)
 
     def start(

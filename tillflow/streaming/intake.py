@@ -1,5 +1,7 @@
-"""Jobs that store the incoming messages themselves: archived, deduplicated or quarantined."""
+"""Jobs that store the incoming messages themselves: landed, archived, deduplicated or quarantined."""
 
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,60 +9,94 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillflow.analytics.quality import rejected_messages
-from tillflow.events import EVENT_FIELDS, with_event_date
-from tillflow.messages import POSITION
+from tillflow.events import EVENT_FIELDS, SHOP_TYPES, is_type, with_event_date
 from tillflow.sources.topics import Topics
 from tillflow.storage.archives import Archives
-from tillflow.streaming.job import AppendJob, EventSource, StreamJob
+from tillflow.storage.declared import DeclaredTable
+from tillflow.storage.plain import PlainTable
+from tillflow.streaming.job import AppendJob, BatchJob, EventSource
 
-_COPY_LANES = 1024
 
+@dataclass(kw_only=True)
+class Landing(AppendJob):
+    """Decodes each message once into a short-lived table, from which other jobs stream.
 
-class Archiving(StreamJob):
-    """Splits the valid events into the three daily archives, decoding each message once."""
+    Those jobs read the list of the table's files at every trigger. Files older than ``retention``
+    leave that list, after which a lifecycle rule of the storage may delete them. No reader may fall
+    further behind.
+    """
+
+    name = "landing"
+    partition_by = ("event_type",)
+
+    retention: timedelta = timedelta(days=3)
+
+    def results(self, source: EventSource) -> DataFrame:
+        events = source.events().where(is_type(*SHOP_TYPES))
+        # A file stream needs its partition column last.
+        return events.select(*events.drop("event_type").columns, "event_type")
+
+    def writer(self, results: DataFrame) -> DataStreamWriter:
+        milliseconds = self.retention // timedelta(milliseconds=1)
+        return super().writer(results).option("retention", f"{milliseconds}ms")
+
+    def events(self, *types: str) -> DataFrame:
+        """The landed events as a stream, reading only the folders of the given types."""
+        schema = DeclaredTable(self.spark, self.path).schema()
+        events = self.spark.readStream.schema(schema).parquet(self.path)
+        return events.where(is_type(*types)) if types else events
+
+
+class Archiving(BatchJob):
+    """Splits the valid events into the three daily archives."""
 
     name = "archives"
 
     @cached_property
-    def archives(self) -> Archives:
+    def table(self) -> Archives:
         return Archives(self.spark, self.path)
 
     def results(self, source: EventSource) -> DataFrame:
-        return source.events()
+        return source.events().select(*EVENT_FIELDS)
 
-    def writer(self, results: DataFrame) -> DataStreamWriter:
-        return self.archives.stream_writer(results)
+    def prepare(self, results: DataFrame) -> None:
+        self.table.declare(self.table.schema())
 
-    def holds_batches(self) -> bool:
-        return self.archives.streamed.has_streamed_batches()
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.archives.read()
+        return self.table.read()
 
 
-class Deduplication(AppendJob):
+class Deduplication(BatchJob):
     """Stores each distinct event once, however far apart its copies arrive.
 
-    There is no event id, so the state remembers a SHA-256 digest of the ten fields, for ever.
-    Copies are first dropped within salted lanes, so that a flood of one event reaches the task
-    that owns its digest only once per lane.
+    There is no event id, so the state remembers the ten fields for ever, with the times of the
+    first and the latest batch that held them. An event is new while these agree. As this is an
+    aggregation, a flood of copies is folded in each task before the shuffle.
     """
 
     name = "distinct_events"
-    partition_by = ("event_date",)
 
-    def results(self, source: Topics) -> DataFrame:
-        # JSON would cut times to milliseconds and tell -0.0 from 0.0.
-        exact = {"event_ts": F.unix_micros("event_ts"), "price": F.col("price") + 0.0}
-        fields = F.struct(*(exact.get(name, F.col(name)).alias(name) for name in EVENT_FIELDS))
-        marked = source.events().withColumns(
-            {
-                "digest": F.unhex(F.sha2(F.to_json(fields), 256)),
-                "lane": F.pmod(F.xxhash64(*POSITION), F.lit(_COPY_LANES)),
-            }
-        )
-        distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
-        return with_event_date(distinct.select(*EVENT_FIELDS))
+    @cached_property
+    def table(self) -> PlainTable:
+        return PlainTable(self.spark, self.path, ["event_date"])
+
+    def results(self, source: EventSource) -> DataFrame:
+        stamped = source.events().withColumn("batch_ts", F.current_timestamp())
+        is_new = (F.min("batch_ts") == F.max("batch_ts")).alias("is_new")
+        seen = stamped.groupBy(*EVENT_FIELDS).agg(is_new)
+        return with_event_date(seen.where("is_new").drop("is_new"))
+
+    def prepare(self, results: DataFrame) -> None:
+        self.table.declare(results.schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class Quarantine(AppendJob):

@@ -5,10 +5,12 @@ Batch ids start again with a new checkpoint, so an output and its checkpoint bel
 
 from __future__ import annotations
 
+import json
 import time
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -19,23 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.events import is_valid
+from tillflow.operators.event_time import CLOCK_LEAD
 from tillflow.session import preferred_settings, settings
 from tillflow.sources.replay import Replay
 from tillflow.sources.topics import Topics
 from tillflow.storage.changelog import Changelog, latest_versions
-from tillflow.storage.current_values import CurrentValues
 from tillflow.storage.declared import DeclaredTable
 from tillflow.storage.folder import Folder
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.plain import PlainTable
+from tillflow.storage.upserts import UpsertTable
 
 # Later than any time that a message can spell: a day in the year 11476.
 _END_OF_TIME_SECONDS = 300_000_000_000
+_YEAR_10001 = timedelta(days=2_933_263)
 
 AS_FAST_AS_POSSIBLE = timedelta(0)
 
 
 class EventSource(Protocol):
-    """Topics, or the archives that a stream fills."""
+    """Topics, or the table in which their events have landed."""
 
     def events(self, *types: str) -> DataFrame: ...
 
@@ -139,14 +144,21 @@ class StreamJob(ABC):
 
     def replay(self, replay: Replay, before: str | None = None) -> Self:
         """Process one batch per delivery, stopping short of the label ``before``."""
-        if replay.delivered:
-            self.run(replay.topics)
-        with running([self.start(replay.topics, AS_FAST_AS_POSSIBLE)]) as (query,):
-            for _ in replay.deliveries(before):
-                catch_up(query)
+        deque(replayed([self], replay, before), maxlen=0)
         return self
 
 
+def replayed(jobs: Sequence[StreamJob], replay: Replay, before: str | None = None) -> Iterator[str]:
+    """Run jobs side by side with one batch per delivery, and yield each label once it is stored."""
+    if replay.delivered:
+        supervise(job.start(replay.topics) for job in jobs)
+    with running(job.start(replay.topics, AS_FAST_AS_POSSIBLE) for job in jobs) as queries:
+        for label in replay.deliveries(before):
+            for query in queries:
+                catch_up(query)
+            yield label
+
+
 @dataclass
 class AppendJob(StreamJob):
     """Appends final rows through Spark's file sink, which commits each batch exactly once."""
@@ -178,19 +190,32 @@ class TimeoutJob(AppendJob):
     def events_until_end(self, source: EventSource, *types: str) -> DataFrame:
         """The source's events, and after ``finish`` a marker that moves the watermark past all.
 
-        The watermark never passes the marker itself, so it reaches no output.
+        The watermark never passes the marker itself, so it reaches no output. Once it has moved,
+        any further event would be dropped as late, and fails the job instead.
         """
+        events = source.events(*types)
+        if self.is_finished():
+            refusal = f"{self.path} was finished and takes no further events; use a new root"
+            events = events.where(F.assert_true(~is_valid(), refusal).isNull())
         markers = self.spark.readStream.text(self._end_signal.create().path).select(
             F.col("value").alias("user_id"),
             F.col("value").alias("product_id"),
             F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias("event_ts"),
         )
-        return source.events(*types).unionByName(markers, allowMissingColumns=True)
+        return events.unionByName(markers, allowMissingColumns=True)
+
+    def is_finished(self) -> bool:
+        """Whether the checkpoint's watermark has passed every possible event."""
+        commits = Folder(self.spark, f"{self.checkpoint}/commits")
+        if not (numbers := [int(name) for name in commits.names() if name.isdecimal()]):
+            return False
+        commit = json.loads(commits.read_text(str(max(numbers))).splitlines()[-1])
+        return timedelta(milliseconds=commit["nextBatchWatermarkMs"]) - CLOCK_LEAD > _YEAR_10001
 
     def finish(self, source: Topics) -> Self:
         """Process what has arrived and declare the input ended, which settles all waiting rows.
 
-        This is final: whatever arrives under this root afterwards is late.
+        This is final. Use ``run`` while more may arrive.
         """
         if source.batch_limit is not None:
             self.run(source)
@@ -205,7 +230,7 @@ class BatchJob(StreamJob):
 
     @property
     @abstractmethod
-    def table(self) -> Changelog | VersionedTable:
+    def table(self) -> PlainTable | UpsertTable:
         """The output, which knows the batches that it holds."""
 
     @abstractmethod
@@ -245,7 +270,7 @@ class ChangelogJob(BatchJob):
         self.table.declare(results.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        self.table.add_batch(batch, batch_id)
         if self.on_stored is not None:
             self.on_stored(self.table.read_batch(batch_id), batch_id)
 
@@ -256,13 +281,33 @@ class AggregateJob(ChangelogJob):
     keys: ClassVar[tuple[str, ...]]
     values: ClassVar[tuple[str, ...]]
 
-    @cached_property
-    def folded(self) -> CurrentValues:
-        return CurrentValues(self.spark, f"{self.root}/current/{self.name}", self.keys, self.values)
-
     def fold(self) -> None:
-        """Fold the stored batches into current values, so that ``read`` need not open them."""
-        self.folded.catch_up(self.table.read())
+        """Drop the outdated versions, so that reading opens two batches. The job may go on."""
+        self.table.fold(self.keys, self.values)
 
     def read(self) -> DataFrame:
-        return latest_versions(self.folded.shortened(self.table.read()), self.keys, self.values)
+        return latest_versions(self.table.read(), self.keys, self.values)
+
+
+class UpsertJob(BatchJob):
+    """Keeps a keyed table by storing, per batch, only the rows of the keys that it changed."""
+
+    @staticmethod
+    @abstractmethod
+    def combined(rows: DataFrame) -> DataFrame:
+        """Reduces any number of the stream's or the table's rows to the current ones."""
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.path, self.combined)
+
+    def prepare(self, results: DataFrame) -> None:
+        self.table.declare(results.schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.combined(batch), batch_id)
+
+    def fold(self) -> Self:
+        """After a stop, leave exactly the current rows in the job's folder for outside readers."""
+        self.table.fold()
+        return self

@@ -18,7 +18,7 @@ from tillflow.events import (
 )
 from tillflow.functions.time import HOUR
 from tillflow.operators.event_time import aggregate_by_window
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.plain import PlainTable
 from tillflow.streaming.job import AggregateJob, EventSource
 
 
@@ -105,8 +105,8 @@ class DemandAlerts(AggregateJob):
     lateness: timedelta | None = None
 
     @property
-    def records(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/demand_records")
+    def records(self) -> PlainTable:
+        return PlainTable(self.spark, f"{self.root}/demand_records")
 
     def learn_records(self, history: DataFrame) -> None:
         """Store each product's best hour before ``since``. Records, once stored, stay fixed."""

@@ -13,7 +13,7 @@ from tillflow.events import BEHAVIOUR_LATENESS, VIEW, has_product
 from tillflow.functions.time import HOUR, utc_date
 from tillflow.operators.event_time import aggregate_by_window
 from tillflow.operators.rows import no_rows, top_rows
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.plain import PlainTable, snapshot
 from tillflow.streaming.job import BatchJob, EventSource
 
 _SIZE_FILE = "_size.txt"
@@ -28,13 +28,13 @@ class RankingJob(BatchJob):
     """
 
     group: ClassVar[tuple[str, ...]] = ()
-    partition_by: ClassVar[str | None] = None
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     size: int = TOP_SIZE
 
     @cached_property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, self.partition_by)
+    def table(self) -> PlainTable:
+        return PlainTable(self.spark, self.path, self.partition_by)
 
     def prepare(self, results: DataFrame) -> None:
         stored_size = self.table.folder.read_text(_SIZE_FILE)
@@ -48,7 +48,7 @@ class RankingJob(BatchJob):
         self.table.merge(self._leaders(batch), self._reranked, batch_id)
 
     def read(self) -> DataFrame:
-        shown = [name for name in self.group if name != self.partition_by]
+        shown = [name for name in self.group if name not in self.partition_by]
         return self.table.read().select(*shown, "place", "product_id", "views_count")
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
@@ -67,6 +67,9 @@ class TopProducts(RankingJob):
     def results(self, source: EventSource) -> DataFrame:
         return view_counts(source.events(VIEW), "product_id")
 
+    def read(self) -> DataFrame:
+        return snapshot(super().read)
+
 
 @dataclass(kw_only=True)
 class TrendingProducts(RankingJob):
@@ -74,7 +77,7 @@ class TrendingProducts(RankingJob):
 
     name = "trending_products"
     group = ("event_date", "window_start", "window_end")
-    partition_by = "event_date"
+    partition_by = ("event_date",)
 
     width: timedelta = HOUR
     slide: timedelta = timedelta(minutes=15)
