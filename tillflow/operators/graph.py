@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
+from tillflow.operators.rows import spread, stacked
+from tillflow.session import settings, shuffle_partitions
 from tillflow.storage.scratch import as_table, materialize
 
 STEPS_PER_CYCLE = 10
@@ -58,22 +60,26 @@ def fixed_point(
 ) -> DataFrame:
     """Solve ``value[dst] = base[dst] + sum(weight * value[src])`` for each ``node``.
 
-    ``nodes`` has ``node`` and ``base``; ``links`` has ``src``, ``dst`` and ``weight``, such that
-    plain iteration converges. A cycle takes several plain steps and then jumps to the mix of them
-    with the smallest residual (reduced-rank extrapolation), which saves most steps when
+    ``nodes`` has a non-null ``node`` and its ``base``; ``links`` has ``src``, ``dst`` and
+    ``weight``, such that plain iteration converges. The links are partitioned by source once, so a
+    step shuffles only partial sums. A cycle takes several plain steps and then jumps to the mix of
+    them with the smallest residual (reduced-rank extrapolation), which saves most steps when
     convergence is slow. Only the inner products of the steps are collected. It ends when the
     residual has fallen to ``tolerance`` times that of the first guess.
     """
-    # Each node's link to itself carries its base and its earlier values through the shuffle.
+    # Each node's link to itself brings its base into the sum.
     own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), "base")
     links = materialize(links.unionByName(own, allowMissingColumns=True))
+    links = _partitioned(spread(links, "src"), eager=True)
     values = links.where(F.col("base").isNotNull()).select("src", F.col("base").alias("value"))
     target = None
     for _ in range(max_cycles):
-        trail = values.select("src", *(F.col("value").alias(name) for name in _TRAIL))
+        steps = [values]
         for _ in range(STEPS_PER_CYCLE):
-            trail = _step(trail, links)
-        trail = materialize(trail)
+            steps.append(_partitioned(_step(steps[-1], links), eager=False))
+        trail = stacked(dict(zip(_TRAIL, steps)), "step").groupBy("src")
+        columns = (F.expr(f"max(if(step = '{name}', value, null)) AS {name}") for name in _TRAIL)
+        trail = _partitioned(trail.agg(*columns), eager=True)
         products = _residual_products(trail)
         mix, residual = _best_mix(products)
         mixed = sum(F.col(name) * float(share) for name, share in zip(_TRAIL[1:], mix))
@@ -85,14 +91,20 @@ def fixed_point(
     raise RuntimeError(f"no convergence within {max_cycles * STEPS_PER_CYCLE} steps")
 
 
-def _step(trail: DataFrame, links: DataFrame) -> DataFrame:
-    """Append the next value to each node's trail and drop the oldest."""
-    kept = (
-        F.expr(f"max(if(base is null, null, {newer})) as {older}")
-        for older, newer in pairwise(_TRAIL)
-    )
-    newest = F.expr(f"sum(coalesce(base, weight * {_TRAIL[-1]})) as {_TRAIL[-1]}")
-    return lookup(links, trail, ["src"]).groupBy(F.col("dst").alias("src")).agg(*kept, newest)
+def _partitioned(rows: DataFrame, eager: bool) -> DataFrame:
+    """A checkpoint that remembers its partitioning, which it would not under adaptive execution."""
+    spark = rows.sparkSession
+    fixed = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+    }
+    with settings(spark, fixed):
+        return rows.checkpoint(eager)
+
+
+def _step(values: DataFrame, links: DataFrame) -> DataFrame:
+    flows = links.join(values.hint("shuffle_hash"), "src").groupBy(F.col("dst").alias("src"))
+    return flows.agg(F.expr("sum(coalesce(base, weight * value)) AS value"))
 
 
 def _residual_products(trail: DataFrame) -> np.ndarray:

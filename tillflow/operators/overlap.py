@@ -2,16 +2,17 @@
 
 Pairing everything inside each group is quadratic in the largest group, and a shared account or a
 crawler holds nearly every product. So items meet freely only in small groups, which is linear in
-the memberships. A large group proposes a pair only if two filters let it:
+the memberships. Large groups do not hold items but classes: the items that are in exactly the same
+large groups and, if similarity counts, have the same size. Two classes meet only if two filters
+let them:
 
 * The prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007). A
-  pair that must share ``k`` groups still meets if each item skips its ``k - 1`` largest.
-* The bitmap filter of Sandes, Teodoro and Melo (2017). Signatures of the items' large groups bound
-  how many they share; a pair that these alone cannot carry must meet in a small group anyway.
+  pair that must share ``k`` groups still meets if each side skips its ``k - 1`` largest.
+* The bitmap filter of Sandes, Teodoro and Melo (2017). Signatures of the large groups bound how
+  many are shared; a pair that these alone cannot carry must meet in a small group anyway.
 
-Candidates that can still qualify then probe the large groups that went uncounted. Nothing is
-capped, and no qualifying pair is missed. Below, a pair's item with fewer groups is called ``rare``
-and the other ``common``.
+Shared large groups are counted once per pair of classes, and only pairs of classes that qualify
+are expanded into items. Nothing is capped, and no qualifying pair is missed.
 """
 
 from collections.abc import Sequence
@@ -22,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup, striped_join
+from tillflow.operators.rows import spread
 from tillflow.storage.scratch import materialize
 
 # From this size on, a group counts as large.
 LARGE_GROUP = 33
 
 _SIGNATURE = [f"bits{word}" for word in range(4)]
-_NO_CUT = 2**62
+_CLASS_PAIR = ["in_fewer", "in_more"]
 
 
 @dataclass(frozen=True)
@@ -60,18 +62,25 @@ def overlapping_pairs(
     ``memberships`` holds each item once per group and is read several times, so it should be
     materialized. An item's size is its number of groups.
     """
-    members = _sized(memberships.select(*group, F.col(item).alias("item")), group, rule)
-    members = materialize(lookup(members, _profiles(members, group, rule), ["item"], "left"))
-    pairs = _completed(materialize(_candidates(members, group, rule)), members, group)
-    rare_size, common_size = F.col("rare_size"), F.col("common_size")
-    in_order = F.col("rare") < F.col("common")
-    return pairs.where(F.col("shared") >= rule.needed(rare_size, common_size)).select(
-        F.least("rare", "common").alias("item_a"),
-        F.greatest("rare", "common").alias("item_b"),
-        "shared",
-        F.when(in_order, rare_size).otherwise(common_size).alias("size_a"),
-        F.when(in_order, common_size).otherwise(rare_size).alias("size_b"),
-    )
+    members = materialize(_sized(memberships.select(*group, F.col(item).alias("item")), group, rule))
+    is_large = F.col("group_size") >= LARGE_GROUP
+    profiles = materialize(_profiles(members.where(is_large), group, rule))
+    in_large = lookup(members.where(is_large), profiles, ["item", "item_size"])
+    classes = materialize(in_large.drop("item", "item_size").distinct())
+
+    close = materialize(_pairs_in_small_groups(members.where(~is_large), profiles, group, rule))
+    asked = close.where(F.col("bound") > 0).select(*_CLASS_PAIR)
+    asked = asked.union(_pairs_in_large_groups(classes, group, rule)).distinct()
+    in_common = materialize(_shared_large_groups(asked, classes, group))
+
+    completed = lookup(close, in_common, _CLASS_PAIR, "left")
+    completed = completed.withColumn("shared", F.col("small") + F.zeroifnull("shared"))
+    needed = rule.needed(*(F.col(f"{name}.size") for name in _CLASS_PAIR))
+    expanded = _expanded(in_common.where(F.col("shared") >= needed), profiles)
+    both = completed.select(*expanded.columns).union(expanded)
+    pairs = both.groupBy("item_a", "item_b", "size_a", "size_b").agg(F.max("shared").alias("shared"))
+    qualified = pairs.where(F.col("shared") >= rule.needed(F.col("size_a"), F.col("size_b")))
+    return qualified.select("item_a", "item_b", "shared", "size_a", "size_b")
 
 
 def _sized(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
@@ -83,102 +92,102 @@ def _sized(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame
 
 
 def _profiles(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
-    """Per item, the number and signature of its large groups and which of them it skips.
+    """Per item of large groups, its ``class``, their number and signature, and which it skips.
 
-    In each role it skips the groups from the size ``cut`` on. As the rare item of a pair it needs
-    a greater part of its groups, so it can skip more.
+    On each side of a pair it skips the groups from the size ``cut`` on. On side ``a``, as the
+    smaller item, it needs a greater part of its groups, so it can skip more.
     """
     position = F.pmod(F.xxhash64(*group), F.lit(64 * len(_SIGNATURE)))
     own_bits = (
         F.expr(f"bit_or(if(position div 64 = {word}, shiftleft(1L, position % 64), 0)) AS {name}")
         for word, name in enumerate(_SIGNATURE)
     )
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *group)).alias(half) for half in ("low", "high")]
     largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"))
     by_group_size = (
-        members.where(F.col("group_size") >= LARGE_GROUP)
-        .withColumn("position", position)
+        members.withColumn("position", position)
         .groupBy("item", "item_size", "group_size")
-        .agg(F.count("*").alias("large"), *own_bits)
+        .agg(F.count("*").alias("large"), *own_bits, *halves)
         .withColumn("skipped", F.sum("large").over(largest_first))
     )
     size = F.col("item_size")
     measures = [F.sum("large").alias("large"), *(F.bit_or(name).alias(name) for name in _SIGNATURE)]
-    for role, partner_size in (("rare", size), ("common", rule.smallest_partner(size))):
+    class_size = (size if rule.min_similarity else F.lit(0)).alias("size")
+    identity = F.struct(class_size, *(F.bit_xor(half).alias(half) for half in ("low", "high")))
+    for side, partner_size in (("a", size), ("b", rule.smallest_partner(size))):
         allowed = F.col("skipped") < rule.needed(size, partner_size)
-        measures.append(F.min(F.when(allowed, F.col("group_size"))).alias(f"{role}_cut"))
-        measures.append(F.max(F.when(allowed, F.col("skipped"))).alias(f"{role}_skipped"))
-    return by_group_size.groupBy("item").agg(*measures)
-
-
-def _meetings(members: DataFrame, group: Sequence[str], need: Column) -> DataFrame:
-    """One row per pair and group that proposes it, with ``bound`` on its shared large groups."""
-
-    def side(role: str) -> DataFrame:
-        cut = F.coalesce(f"{role}_cut", F.lit(_NO_CUT))
-        return members.where(F.col("group_size") < cut).select(
-            *group,
-            "group_size",
-            F.col("item").alias(role),
-            F.col("item_size").alias(f"{role}_size"),
-            cut.alias(f"{role}_cut"),
-            F.zeroifnull(f"{role}_skipped").alias(f"{role}_skipped"),
-            *(F.zeroifnull(name).alias(f"{role}_{name}") for name in ("large", *_SIGNATURE)),
-        )
-
-    rare_size, common_size = F.col("rare_size"), F.col("common_size")
-    tie_break = (rare_size == common_size) & (F.col("rare") < F.col("common"))
-    differing = sum(F.expr(f"bit_count(rare_{name} ^ common_{name})") for name in _SIGNATURE)
-    by_signature = F.shiftright(F.col("rare_large") + F.col("common_large") - differing, 1)
-    return (
-        striped_join(side("rare"), side("common"), group, "group_size")
-        .where(((rare_size < common_size) | tie_break) & (rare_size >= need))
-        .withColumn("bound", F.least("rare_large", "common_large", by_signature))
-        .where((F.col("group_size") < LARGE_GROUP) | (F.col("bound") >= need))
+        measures.append(F.min(F.when(allowed, F.col("group_size"))).alias(f"cut_{side}"))
+    return by_group_size.groupBy("item", "item_size").agg(identity.alias("class"), *measures)
+
+
+def _described(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in ("class", "large", *_SIGNATURE)]
+
+
+def _bound() -> Column:
+    """The most large groups that two ``_described`` sides can share; 0 if one is in none."""
+    differing = sum(F.expr(f"bit_count({name}_a ^ {name}_b)") for name in _SIGNATURE)
+    by_signature = F.shiftright(F.col("large_a") + F.col("large_b") - differing, 1)
+    return F.least("large_a", "large_b", F.zeroifnull(by_signature))
+
+
+def _class_pair() -> list[Column]:
+    """The classes of two ``_described`` sides, that with fewer large groups first."""
+    sides = [F.struct(F.col(f"large_{s}").alias("n"), F.col(f"class_{s}").alias("id")) for s in "ab"]
+    return [pick(*sides)["id"].alias(name) for pick, name in zip((F.least, F.greatest), _CLASS_PAIR)]
+
+
+def _pairs_in_small_groups(
+    members: DataFrame, profiles: DataFrame, group: Sequence[str], rule: Overlap
+) -> DataFrame:
+    """The pairs of items that share ``small`` groups and can qualify with their large ones."""
+    a, b = (
+        members.select(*group, F.col("item").alias(f"item_{s}"), F.col("item_size").alias(f"size_{s}"))
+        for s in "ab"
     )
+    needed = rule.needed(F.col("size_a"), F.col("size_b"))
+    pairs = (
+        spread(a, *group).join(b, list(group))
+        .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
+        .groupBy("item_a", "item_b", "size_a", "size_b")
+        .agg(F.count("*").alias("small"))
+    )
+    for side in "ab":
+        profile = profiles.select(F.col("item").alias(f"item_{side}"), *_described(side))
+        pairs = lookup(pairs, profile, [f"item_{side}"], "left")
+    kept = "item_a", "item_b", "size_a", "size_b", "small", _bound().alias("bound"), *_class_pair()
+    return pairs.select(*kept).where(F.col("small") + F.col("bound") >= needed)
 
 
-def _candidates(members: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
-    """The pairs that can qualify, with the groups ``shared`` so far.
+def _pairs_in_large_groups(classes: DataFrame, group: Sequence[str], rule: Overlap) -> DataFrame:
+    """The pairs of classes, a class with itself too, that large groups alone may carry."""
 
-    If shared groups may have gone uncounted, they are among those of ``item`` from size ``cut`` on.
-    """
-    need = rule.needed(F.col("rare_size"), F.col("common_size"))
-    pair = ["rare", "common", "rare_size", "common_size"]
-    rare_cuts_first = F.col("rare_cut") <= F.col("common_cut")
-
-    def by_lower_cut(if_rare: str, if_common: str) -> Column:
-        return F.when(rare_cuts_first, F.col(if_rare)).otherwise(F.col(if_common))
-
-    met_in_large = F.col("bound") >= need
-    skipped = by_lower_cut("rare_skipped", "common_skipped")
-    uncounted = F.least("bound", F.when(met_in_large, skipped))
-    cut = F.when(met_in_large, F.least("rare_cut", "common_cut")).otherwise(LARGE_GROUP)
-    return (
-        _meetings(members, group, need)
-        .groupBy(*pair, "bound", "rare_cut", "common_cut", "rare_skipped", "common_skipped")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + uncounted >= need)
-        .select(
-            *pair,
-            "shared",
-            by_lower_cut("rare", "common").alias("item"),
-            by_lower_cut("common", "rare").alias("partner"),
-            F.when(uncounted > 0, cut).alias("cut"),
-        )
+    def unskipped(side: str) -> DataFrame:
+        kept = F.coalesce(F.col("group_size") < F.col(f"cut_{side}"), F.lit(True))
+        return classes.where(kept).select(*group, "group_size", *_described(side))
+
+    needed = rule.needed(F.col("class_a.size"), F.col("class_b.size"))
+    met = striped_join(unskipped("a"), unskipped("b"), group, "group_size")
+    return met.where((F.col("class_a") <= F.col("class_b")) & (_bound() >= needed)).select(
+        *_class_pair()
     )
 
 
-def _completed(candidates: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the uncounted groups that hold both items to each candidate's count."""
-    in_large = members.where(F.col("group_size") >= LARGE_GROUP)
-    cuts = F.explode(F.array_distinct(F.array("rare_cut", "common_cut", F.lit(LARGE_GROUP))))
-    beyond_cut = in_large.withColumn("cut", cuts).where(F.col("group_size") >= F.col("cut"))
-    incomplete = candidates.where(F.col("cut").isNotNull())
-    probes = lookup(incomplete, beyond_cut.select(*group, "item", "cut"), ["item", "cut"])
-    partners = in_large.select(*group, F.col("item").alias("partner"))
-    hits = lookup(probes, partners, [*group, "partner"], "left_semi")
-    return (
-        candidates.unionByName(hits.drop(*group).withColumn("shared", F.lit(1)))
-        .groupBy("rare", "common", "rare_size", "common_size")
-        .agg(F.sum("shared").alias("shared"))
+def _shared_large_groups(pairs: DataFrame, classes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Look for each group of the one class among those of the other."""
+    fewer, more = (classes.select(*group, F.col("class").alias(name)) for name in _CLASS_PAIR)
+    probes = lookup(spread(pairs, *_CLASS_PAIR), fewer, ["in_fewer"])
+    hits = lookup(probes, more, [*group, "in_more"], "left_semi")
+    return hits.groupBy(*_CLASS_PAIR).agg(F.count("*").alias("shared"))
+
+
+def _expanded(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs of items in pairs of classes."""
+    for name in _CLASS_PAIR:
+        items = profiles.select("class", F.struct("item", "item_size")).toDF(name, f"item_{name}")
+        pairs = lookup(spread(pairs, *pairs.columns), items, [name])
+    first, second = (pick("item_in_fewer", "item_in_more") for pick in (F.least, F.greatest))
+    columns = first["item"], second["item"], first["item_size"], second["item_size"], "shared"
+    return pairs.where(first != second).select(*columns).toDF(
+        "item_a", "item_b", "size_a", "size_b", "shared"
     )
