@@ -135,6 +135,20 @@ def test_forecast_beats_a_constant_without_seeing_the_future(spark, sample_dir,
     assert_same(blind.drop("actual_orders"), forecast.drop_columns("actual_orders"))
 
 
+def test_a_fourth_earlier_week_changes_the_forecast_and_a_reset_clock_does_not(spark, root):
+    def expected_orders(*events):
+        week = forecast_week(frame(spark, events), HELD_OUT_FROM, root)
+        return week.agg(F.sum("forecast_orders")).first()[0]
+
+    def order(day):
+        return purchase(at("10:00", day), store_type="web")
+
+    recent = [order(f"2025-03-{day:02}") for day in (3, 10, 17)]
+    assert expected_orders(*recent, order("2000-01-01")) == pytest.approx(1)
+    busier = [order("2025-02-24")] * 3
+    assert expected_orders(*recent, *busier) == pytest.approx((2.71 + 3 * 0.729) / 3.439)
+
+
 def test_segments_are_tight_and_their_centres_saved(spark, sample_dir, root):
     users = models.customer_segments(spark, sample_dir, root).toArrow()
     counted = f"""WITH {sql.HISTORY}
@@ -151,15 +165,36 @@ def test_segments_are_tight_and_their_centres_saved(spark, sample_dir, root):
     assert np.allclose(load_figures(spark, f"{root}/segments")["centres"], centres, atol=0.01)
 
 
-def test_embeddings_foresee_the_held_out_moves(spark, sample_dir, past):
-    vectors = {product: np.array(vector) for product, _, vector in rows_of(product_vectors(past))}
+def test_embeddings_foresee_held_out_moves_and_owe_it_to_the_browsing_order(spark, sample_dir, past):
+    def area(vectors, groups) -> float:
+        """How well closeness tells the moves from the same moves with their targets shuffled."""
+        shuffle = np.random.default_rng(1).permutation
+        real = [move for moves in groups for move in moves]
+        targets = [b for moves in groups for b in shuffle([b for _, b in moves])]
+        mismatched = [(a, b) for (a, _), b in zip(real, targets)]
+        closeness = [np.dot(vectors[a], vectors[b]) for a, b in real + mismatched]
+        return area_under_roc(closeness, [True] * len(real) + [False] * len(real))
+
+    def vectors_of(events):
+        return {product: vector for product, _, vector in rows_of(product_vectors(events))}
+
+    vectors = vectors_of(past)
     assert np.allclose([np.linalg.norm(vector) for vector in vectors.values()], 1, atol=1e-5)
     future = history(spark, sample_dir).where(F.col("event_ts") >= HELD_OUT_FROM)
-    moves = [(a, b) for a, b, _ in rows_of(product_moves(future)) if a in vectors and b in vectors]
-    sources, targets = zip(*sorted(moves))
-    mismatched = zip(sources, np.random.default_rng(1).permutation(targets))
-    closeness = [vectors[a] @ vectors[b] for a, b in (*moves, *mismatched)]
-    assert area_under_roc(closeness, [True] * len(moves) + [False] * len(moves)) >= 0.7
+    moves = sorted((a, b) for a, b, _ in rows_of(product_moves(future)) if {a, b} <= vectors.keys())
+    assert area(vectors, [moves]) >= 0.7
+
+    unlinked = past.withColumn("user_id", F.xxhash64("*"))
+    no_category = "category", F.lit(None).cast("string")
+    assert area(vectors_of(past.withColumn(*no_category)), [moves]) >= 0.67
+    assert area(vectors_of(unlinked.withColumn(*no_category)), [moves]) <= 0.53
+
+    category = dict(rows_of(past.groupBy("product_id").agg(F.mode("category", True))))
+    within = defaultdict(list)
+    for a, b in moves:
+        within[category[a]] += [(a, b)] * (category[a] == category[b])
+    assert area(vectors, list(within.values())) >= 0.57
+    assert area(vectors_of(unlinked), list(within.values())) <= 0.51
 
 
 def test_planted_abusers_stand_out_for_their_reason(spark, sample_dir):

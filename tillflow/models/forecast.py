@@ -2,40 +2,59 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.events import PURCHASE, is_type
-from tillflow.functions.time import HOUR, WEEK, floor_time, shifted, utc_hour, utc_weekday
+from tillflow.functions.time import (
+    HOUR,
+    WEEK,
+    floor_time,
+    micros,
+    micros_between,
+    shifted,
+    utc_hour,
+    utc_weekday,
+)
 from tillflow.models.figures import save_figures
 from tillflow.storage.scratch import materialize
 
 _HOURS_PER_WEEK = WEEK // HOUR
+_BASELINE_WEEKS = 3
 
 
-def forecast_week(events: DataFrame, start: datetime, path: str, weeks: int = 3) -> DataFrame:
-    """Forecast the week from the full hour ``start`` out of the ``weeks`` before it.
+def forecast_week(events: DataFrame, start: datetime, path: str, decay: float = 0.9) -> DataFrame:
+    """Forecast the week from the full hour ``start`` out of all earlier weeks that had trade.
 
-    The forecast is the kind of store's mean rate times a factor for the hour of the day and one
-    for the weekday. All kinds share the factors, which steadies them for quiet ones. Flash sales
-    do not come back, so an hour counts at most a few deviations above the median for its time of
-    day. The mean absolute errors of the forecast and of a constant one are saved at ``path``.
+    Each week weighs ``decay`` times as much as the one after it. The forecast is the kind of
+    store's mean rate times a factor for the hour of the day and one for the weekday. All kinds
+    share the factors, which steadies them for quiet ones. Flash sales do not come back, so an hour
+    counts at most a few deviations above the median for its time of day. The mean absolute errors
+    of the forecast and of the last three weeks' constant rate are saved at ``path``.
     """
-    grid = _hourly_grid(events, start, weeks)
-    past = F.when(F.col("hour_start") < start, F.col("orders"))
+    grid = _hourly_grid(events, start, decay)
+    orders, weight, weeks_back = F.col("orders"), F.col("weight"), F.col("weeks_back")
     kind = Window.partitionBy("store_type")
     hour, weekday = utc_hour("hour_start"), utc_weekday("hour_start")
 
-    typical = F.median(past).over(Window.partitionBy("store_type", hour))
-    ceiling = 1.5 * typical + 3 * F.sqrt(typical + 1)
-    rated = grid.withColumn("usual", F.when(past > ceiling, ceiling).otherwise(past)).withColumns(
-        {"rate": F.avg("usual").over(kind), "constant": F.avg(past).over(kind)}
+    def total(value: str, over: WindowSpec) -> Column:
+        return F.sum(weight * F.col(value)).over(over)
+
+    median = F.percentile(orders, 0.5, F.round(weight * 1e6).cast("bigint"))
+    typical = median.over(Window.partitionBy("store_type", hour))
+    recent = F.sum(F.when(weeks_back.between(1, _BASELINE_WEEKS), orders).otherwise(0)).over(kind)
+    rated = grid.withColumn("usual", F.least(orders, 1.5 * typical + 3 * F.sqrt(typical + 1)))
+    rated = rated.withColumns(
+        {
+            "rate": total("usual", kind) / F.sum(weight).over(kind),
+            "constant": recent / (_BASELINE_WEEKS * _HOURS_PER_WEEK),
+        }
     )
     forecast = F.col("rate")
     for season in (Window.partitionBy(hour), Window.partitionBy(weekday)):
-        forecast *= F.try_divide(F.avg("usual").over(season), F.avg("rate").over(season))
+        forecast *= F.try_divide(total("usual", season), total("rate", season))
     week = materialize(
-        rated.withColumn("forecast_orders", F.zeroifnull(forecast)).where(past.isNull())
+        rated.withColumn("forecast_orders", F.zeroifnull(forecast)).where(weeks_back == 0)
     )
 
     errors = week.agg(
@@ -47,16 +66,27 @@ def forecast_week(events: DataFrame, start: datetime, path: str, weeks: int = 3)
     return week.select("store_type", "hour_start", actual, "forecast_orders")
 
 
-def _hourly_grid(events: DataFrame, start: datetime, weeks: int) -> DataFrame:
-    """The ``orders`` of every training and forecast hour, for the kinds known before ``start``."""
-    counts = (
+def _hourly_grid(events: DataFrame, start: datetime, decay: float) -> DataFrame:
+    """Each kind's ``orders`` in every hour of its weeks with trade and of the forecast week.
+
+    That week is 0 ``weeks_back`` and has no ``weight``.
+    """
+    counts = materialize(
         events.where(is_type(PURCHASE) & F.col("store_type").isNotNull())
         .groupBy("store_type", floor_time("event_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("orders"))
     )
-    kinds = counts.where(F.col("hour_start") < start).select("store_type").distinct()
-    offsets = F.sequence(F.lit(-weeks * _HOURS_PER_WEEK), F.lit(_HOURS_PER_WEEK - 1))
-    hours = kinds.withColumn("offset", F.explode(offsets)).select(
-        "store_type", shifted(F.lit(start), HOUR, F.col("offset")).alias("hour_start")
+    back = F.ceil(micros_between("hour_start", F.lit(start)) / micros(WEEK))
+    weeks_back = F.col("weeks_back")
+    weight = F.when(weeks_back > 0, F.pow(decay, weeks_back - F.array_min("traded"))).otherwise(0)
+    hours = (
+        counts.where(back > 0)
+        .groupBy("store_type")
+        .agg(F.collect_set(back).alias("traded"))
+        .withColumn("weeks_back", F.explode(F.array_append("traded", F.lit(0).cast("bigint"))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
+        .withColumn("hour", F.col("hour") - weeks_back * _HOURS_PER_WEEK)
+        .withColumns({"hour_start": shifted(F.lit(start), HOUR, F.col("hour")), "weight": weight})
+        .drop("traded", "hour")
     )
     return hours.join(counts, ["store_type", "hour_start"], "left").fillna(0, ["orders"])
