@@ -64,12 +64,14 @@ def revenue_classes(events: DataFrame, a_percent: int = 80, b_percent: int = 95)
         .where(F.col("revenue_cents") > 0)
     )
     order = [F.desc("revenue_cents"), F.asc("product_id")]
-    above, total = F.col("revenue_cents_before"), F.col("revenue_cents_total")
-    return running_totals(products, order, sums=["revenue_cents", "products"]).select(
+    # Totals and their multiples can exceed a bigint although every product's revenue fits one.
+    products = products.withColumn("wide", F.col("revenue_cents").cast("decimal(20, 0)"))
+    above, total = F.col("wide_before"), F.col("wide_total")
+    return running_totals(products, order, sums=["wide", "products"]).select(
         "product_id",
         "revenue_cents",
         (F.col("products_before") + 1).alias("place"),
-        ((above + F.col("revenue_cents")) / total).alias("cumulative_share"),
+        ((above + F.col("wide")).cast("double") / total).alias("cumulative_share"),
         F.when(above * 100 < total * a_percent, "A")
         .when(above * 100 < total * b_percent, "B")
         .otherwise("C")
