@@ -16,7 +16,8 @@ AUDITED = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
 def turns_of(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return table(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def expected_audit(rows):
@@ -54,13 +55,10 @@ def test_no_content_forges_or_hides_a_turn(template):
         assert [turn[:2] for turn in template.parse(formatted)] == turns
 
 
-@pytest.mark.parametrize(
-    "formatted",
-    ["x", "<|im_start|>a<|im_end|>\n", "<|im_start|>a\nb", "<|im_start|>a\n<|im_start|><|im_end|>\n"],
-)
+@pytest.mark.parametrize("formatted", ["x", "<s>a<e>\n", "<s>a\nb", "<s>a\nb<e>", "<s>a\n<s><e>\n"])
 def test_the_parser_refuses_what_the_grammar_does(formatted):
     with pytest.raises(MalformedChat):
-        ChatTemplate().parse(formatted)
+        ChatTemplate("<s>", "<e>").parse(formatted)
 
 
 def test_odd_rows_and_a_giant_conversation_come_back(spark):

@@ -64,7 +64,8 @@ def texts():
 @pytest.mark.parametrize("tile_side", [jaccard.TILE_SIDE, 16])
 def test_groups_are_those_of_all_pairs(spark, texts, monkeypatch, tile_side):
     monkeypatch.setattr(jaccard, "TILE_SIDE", tile_side)
-    assert_rows(jaccard.duplicate_groups(documents(spark, enumerate(texts))), expected_groups(texts))
+    groups = jaccard.duplicate_groups(documents(spark, enumerate(texts)))
+    assert_rows(groups, expected_groups(texts))
 
 
 @pytest.mark.parametrize(
@@ -93,7 +94,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "c"), (2, None), (3, None), (9, "x"), (9, "y")]
+    rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "c"), (2, None), (3, None)]
+    rows += [(9, "x"), (9, "y")]
     docs = with_clashes(documents(spark, rows), "block", "place", "row", "component_id")
     kept = jaccard.drop_near_duplicates(docs, jaccard.duplicate_groups(docs))
     assert kept.columns == docs.columns

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_rows, assert_same, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, table, tokenizer_file, with_clashes
 from tests.llm.test_token_files import library_ids
 from tillflow.llm import packing, queries
@@ -35,7 +35,8 @@ def assert_sound(result, lengths, costs):
 
 
 def test_the_cheapest_size_is_opened_the_tightest_bin_filled_and_the_last_one_small():
-    assert packing.best_fit([12, 7, 6, 4, 4, 3, 2], COSTS) == ([0, 1, 2, 2, 0, 1, 3], [16, 10, 10, 4])
+    bins, capacities = packing.best_fit([12, 7, 6, 4, 4, 3, 2], COSTS)
+    assert (bins, capacities) == ([0, 1, 2, 2, 0, 1, 3], [16, 10, 10, 4])
 
 
 def test_a_bin_that_stays_part_filled_is_downsized():
@@ -44,7 +45,7 @@ def test_a_bin_that_stays_part_filled_is_downsized():
 
 def test_several_capacities_cost_less_than_the_one_that_all_documents_fit():
     rng = random.Random(7)
-    sizes = sorted((min(int(rng.lognormvariate(6.5, 1.1)) + 1, 8192) for _ in range(3000)), reverse=True)
+    sizes = sorted(min(int(rng.lognormvariate(6.5, 1.1)) + 1, 8192) for _ in range(3000))[::-1]
     costs = packing.SEQUENCE_COSTS
 
     def cost(permitted):
@@ -66,7 +67,7 @@ def test_odd_rows_are_packed_alike_in_any_order(spark):
 def test_odd_texts_count_their_tokens_and_an_end(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     counts = packing.token_counts(docs, tokenizer_file(queries.WORD_TOKENIZER))
-    assert sorted(rows_of(counts)) == [(at, len(ids) + 1) for at, ids in enumerate(library_ids(ODD_TEXTS))]
+    assert_rows(counts, [(at, len(ids) + 1) for at, ids in enumerate(library_ids(ODD_TEXTS))])
 
 
 def test_an_empty_table_fills_no_bin(spark):

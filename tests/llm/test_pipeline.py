@@ -51,7 +51,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     for (_, stage), expected in zip(corpus_pipeline.STAGES, expectations):
         docs = stored(stage(spark, docs, folder))
         assert docs.columns == DOCUMENTS.names
-        assert_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in expected])
+        measured = [(doc_id, text, len(text)) for doc_id, text in expected]
+        assert_rows(docs.select("doc_id", "text", "n_chars"), measured)
 
     lengths = [(at, len(ids) + 1) for at, ids in zip(redacted, library_ids(redacted.values()))]
     assert_sound(corpus_pipeline.run(spark, folder), lengths, SEQUENCE_COSTS)

@@ -12,6 +12,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, table, with_clashes, words_of
 from tillflow.llm import quality, queries
 from tillflow.llm.binomial import upper_bound
+from tillflow.sources.tables import read_table
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -71,7 +72,7 @@ def test_a_cutoff_applies_only_in_strata_whose_holdout_allows_it(spark):
 
 
 def test_documents_that_calibration_never_saw_are_judged_well(spark, large_dir):
-    docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     unseen = F.col("doc_id") % 3 == 0
     verdicts = quality.judge_quality(docs, labels.where(~unseen)).where(~F.col("base_failed"))
     rates = verdicts.join(labels.where(unseen), "doc_id").groupBy("quality")

@@ -40,7 +40,8 @@ class CountingFile(io.BytesIO):
 @pytest.mark.parametrize("bits", [0, 1, 16, 32])
 def test_codes_give_back_every_number_from_a_few_bytes(count, bits):
     rng = np.random.default_rng(count)
-    numbers = (rng.integers(0, 1 << bits, count) >> rng.integers(0, bits + 1, count)).astype(np.uint32)
+    shifts = rng.integers(0, bits + 1, count)
+    numbers = (rng.integers(0, 1 << bits, count) >> shifts).astype(np.uint32)
     file = CountingFile(b"pad" + addressable_codes.encode(numbers))
     codes = addressable_codes.Codes(file, 3)
     assert codes.decode().tolist() == numbers.tolist()
@@ -69,7 +70,8 @@ def test_batches_get_the_ids_of_the_library_also_when_the_memory_is_full(name, m
 
 
 def test_odd_documents_are_stored_in_order_and_any_token_can_be_fetched(spark, root):
-    rows = [(50 - 7 * at, text) for at, text in enumerate(ODD_TEXTS)] + [(3, "b"), (3, "a"), (3, "a")]
+    rows = [(50 - 7 * at, text) for at, text in enumerate(ODD_TEXTS)]
+    rows += [(3, "b"), (3, "a"), (3, "a")]
     docs = with_clashes(documents(spark, [*rows, (None, "left out")]), "start", "shard")
     token_files.write_tokens(docs, root, tokenizer_file(queries.WORD_TOKENIZER), 2, shard_tokens=9)
     Path(root, "shards", "00000000-00000000-of-a-lost-attempt.dac").write_bytes(b"")

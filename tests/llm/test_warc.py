@@ -24,11 +24,11 @@ def digest_of(payload):
 
 
 def blocks_in_ranges(content, split_bytes):
-    file = io.BytesIO(content)
+    file, size = io.BytesIO(content), len(content)
     return [
         record.block
-        for start in range(0, len(content), split_bytes)
-        for record in warc_format.records_starting_in(file, len(content), start, start + split_bytes)
+        for start in range(0, size, split_bytes)
+        for record in warc_format.records_starting_in(file, size, start, start + split_bytes)
     ]
 
 
@@ -58,8 +58,8 @@ def test_damage_anywhere_is_an_error_and_never_a_silent_loss(split_bytes, at):
 
 def test_odd_pages_come_back_with_copies_as_revisits(spark, root):
     rows = [(100 - at, f"http://example.com/{at}", html) for at, html in enumerate(ODD_TEXTS * 2)]
-    rows += [(-1, "http://é.example/a b\r\nWARC-Type: x", "a\r\n\r\nb"), (7, None, "z"), (7, None, "z")]
-    rows += [(None, None, "z"), (None, None, "no id")]
+    rows += [(-1, "http://é.example/a b\r\nWARC-Type: x", "a\r\n\r\nb")]
+    rows += [(7, None, "z"), (7, None, "z"), (None, None, "z"), (None, None, "no id")]
     pages = with_clashes(pages_of(spark, rows), "content", "payload", "original_id")
     assert warc.write_warc(pages, root) == len(rows)
 

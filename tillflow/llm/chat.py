@@ -88,7 +88,10 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 
 
 def _format_sections(
-    template: ChatTemplate, trained: frozenset[str], part_chars: int, batches: Iterator[pa.RecordBatch]
+    template: ChatTemplate,
+    trained: frozenset[str],
+    part_chars: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     sections = groupby(rows_in(batches), itemgetter("conv_id", "section"))
     return batched_rows(

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.ragged import Ragged
@@ -58,7 +58,7 @@ class JaccardJoin(NamedTuple):
 def jaccard_join(
     docs: DataFrame, width: int = WIDTH, threshold: Fraction = THRESHOLD, fragments: int = FRAGMENTS
 ) -> JaccardJoin:
-    """Every link between different sets. Their number can grow with the square of a group's size."""
+    """Every link between different sets, of which a group can have the square of its size."""
     sets, classes = _sets_and_classes(docs, width, threshold, fragments)
     apart = classes.withColumn("component", F.col("node"))
     pairs = _proposed_pairs(apart, threshold, quota=TILE_SIDE**2)
@@ -69,7 +69,7 @@ def jaccard_join(
 def duplicate_groups(
     docs: DataFrame, width: int = WIDTH, threshold: Fraction = THRESHOLD, fragments: int = FRAGMENTS
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles`` and the smallest id that links reach, ``component_id``.
+    """Each ``doc_id``, its ``n_shingles`` and its ``component_id``, the least id that links reach.
 
     The groups are exactly those of the full join, but links inside a group that is already known
     are not looked for. First each bucket is compared with its most typical member, which settles
@@ -158,20 +158,21 @@ def _proposed_pairs(classes: DataFrame, threshold: Fraction, quota: int) -> Data
     bucket is cut into tiles of about ``TILE_SIDE`` probes by as many members.
     """
     postings = classes.select("*", F.posexplode("prefix").alias("position", "bucket"))
+    largest = F.max(F.struct("count", "component")).alias("largest")
     buckets = (
         postings.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
+        .agg(F.sum("count").alias("members"), largest)
         .where(F.col("members") > F.col("largest.count"))
     )
     rows = F.ceil((F.col("members") - F.col("largest.count")) / TILE_SIDE)
     columns = F.ceil(F.col("members") / TILE_SIDE)
     row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
 
-    def visits(first, last, step, probes: bool):
-        tiles = F.sequence(first, last, step)
-        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(probes).alias("probes")))
+    def visits(first: Column, last: Column, step: Column, probes: bool) -> Column:
+        tiles, role = F.sequence(first, last, step), F.lit(probes).alias("probes")
+        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), role))
 
     as_member = visits(column, rows * columns - 1, columns, probes=False)
     as_probe = visits(row * columns, (row + 1) * columns - 1, F.lit(1), probes=True)

@@ -73,7 +73,7 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All ``entries`` with their cell, and where each cell ``starts`` if they are laid end to end."""
+    """All ``entries`` with their cell, and where each cell ``starts`` in their sorted order."""
 
     codebooks: Codebooks
     entries: DataFrame
@@ -81,7 +81,7 @@ class MultiIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_size: int = 16384) -> MultiIndex:
-        """Index every ``vec_id`` and ``embedding``. Codebooks are fitted on ``sample_size`` rows."""
+        """Index every ``vec_id`` and ``embedding``. The codebooks see ``sample_size`` rows."""
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = _usable(vectors, dimension)
@@ -139,7 +139,7 @@ class MultiIndex:
     def budget_for(
         self, queries: DataFrame, k: int, recall: float, sample_size: int = 200
     ) -> tuple[int, float]:
-        """The least budget that reaches a recall on a sample of the queries, and the recall there."""
+        """The least budget that reaches a recall on a sample of the queries, and its recall."""
         queries = _usable(queries, self.dimension)
         sample = _sample(queries, queries.count(), sample_size).toArrow()
         truth = self.exact_search(sample, k).toArrow()
@@ -215,7 +215,8 @@ def _visits(
     for batch in batches:
         for row, vector in enumerate(Ragged.of_lists(batch["embedding"])):
             visited, gathered = [], 0
-            for cell in filter(sizes.__getitem__, codebooks.cells_by_distance(vector.astype(float))):
+            nearest_first = codebooks.cells_by_distance(vector.astype(np.float64))
+            for cell in filter(sizes.__getitem__, nearest_first):
                 visited.append(cell)
                 if (gathered := gathered + sizes[cell]) >= budget:
                     break

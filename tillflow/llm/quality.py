@@ -68,7 +68,8 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     That is the fate, whatever the labels say, of a text with fewer than ten words, null and empty
     ones included, or with more than a fifth of its words in repeated runs.
     """
-    counts = measure_texts(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text"))
+    group = F.col(stratum).cast("string").alias("stratum")
+    counts = measure_texts(docs.select("doc_id", group, "text"))
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     return counts.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | repetitive)
 
@@ -93,7 +94,7 @@ def calibrate(
 
 
 def apply_thresholds(measures: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Add whether a row is ``kept``, the rule that it is ``rejected_by``, and its stratum's bound."""
+    """Add whether a row is ``kept``, the rule it is ``rejected_by``, and its stratum's bound."""
     rules = F.array(*(F.lit(cutoff.rule) for cutoff in thresholds.ladder)).cast("array<string>")
     rung = _first_rejecting(thresholds.ladder)
     reason = F.when(F.col("base_failed"), "base").when(rung < F.col("rungs"), F.get(rules, rung))

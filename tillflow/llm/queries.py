@@ -28,10 +28,12 @@ WITH RECURSIVE worded AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)),
+        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n
+    FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),

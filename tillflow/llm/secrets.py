@@ -65,7 +65,7 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     grouped. The index can be stored and then serves any rules.
     """
     block, bit = _posting_place()
-    folded = docs.select(block.alias("block"), bit.alias("bit"), _folded_bytes().alias("bytes"))
+    folded = docs.select(block, bit, F.lower("text").cast("binary")).toDF("block", "bit", "bytes")
     places = F.sequence(F.lit(1), F.length("bytes") - 2)
     return (
         folded.withColumn("at", F.explode(F.when(F.length("bytes") > 2, places)))
@@ -145,10 +145,6 @@ def redact_secrets(
     return find_secrets(docs, rules, into=into).withColumn("text", text).drop(into)
 
 
-def _folded_bytes() -> Column:
-    return F.lower("text").cast("binary")
-
-
 def _posting_place() -> tuple[Column, Column]:
     """A document's block and its bit there. Rows that share both are merely searched together."""
     return F.expr("zeroifnull(doc_id) >> 6"), F.expr("1L << int(zeroifnull(doc_id) & 63)")
@@ -173,7 +169,8 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     def double(partial: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(
-            partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0)))
+            partial,
+            lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0))),
         )
 
     def scan(values: Column) -> Column:

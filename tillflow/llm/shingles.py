@@ -124,6 +124,7 @@ def _describe_block(
     lone = sets.sums(frequencies.values == 1)
     least_overlap = -(-sets.lengths * threshold.numerator // threshold.denominator)
     prefix_lengths = sets.lengths - least_overlap + 1 - lone
+    later_fragments = np.arange(1, fragments, dtype=np.uint64)
 
     def describe(shingles: np.ndarray, counts: np.ndarray, prefix_length: int) -> tuple:
         if prefix_length <= 0 or not len(shingles):
@@ -131,7 +132,7 @@ def _describe_block(
         shared, counts = shingles[counts > 1], counts[counts > 1]
         prefix = shared[np.argsort(counts, kind="stable")[:prefix_length]]
         parities = np.bincount(shared.view(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
-        cuts = np.searchsorted(_range_of(shared, fragments), np.arange(1, fragments, dtype=np.uint64))
+        cuts = np.searchsorted(_range_of(shared, fragments), later_fragments)
         return (
             xxhash.xxh3_128_digest(shingles),
             prefix.view(np.int64),

@@ -56,7 +56,8 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     frequencies = _frequencies(words)
     top_word = np.zeros(len(words), np.int64)
     np.maximum.at(top_word, frequencies.owners(), frequencies.values)
-    return {name: words.sums(counts.to_numpy()[words.values]) for name, counts in per_word.items()} | {
+    characters = {name: words.sums(n.to_numpy()[words.values]) for name, n in per_word.items()}
+    return characters | {
         "n_words": words.lengths,
         "n_lines": lines.lengths,
         "n_dup_lines": lines.lengths - _frequencies(lines).lengths,

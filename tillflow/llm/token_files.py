@@ -47,8 +47,8 @@ def write_tokens(
     rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with Folder(spark, path).appearing() as draft:
-        folder = (draft / "shards").create().uri
-        write = partial(_write_shards, folder, shared_tokenizer(spark, tokenizer), end_id, shard_tokens)
+        folder, shared = (draft / "shards").create().uri, shared_tokenizer(spark, tokenizer)
+        write = partial(_write_shards, folder, shared, end_id, shard_tokens)
         shards = stored(map_partitions(ordered, write, "shard string, n_docs long, n_tokens long"))
         placed = running_totals(shards, ["shard"], sums=["n_tokens"])
         manifest = placed.select(*shards.columns, F.col("n_tokens_before").alias("start"))
@@ -68,7 +68,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             starts = shard["start"] + ids.offsets[:-1]
             yield {"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": ids.to_binary()}
 
-    return map_partitions(spread(manifest), read, "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return map_partitions(spread(manifest), read, schema)
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:

@@ -125,9 +125,10 @@ def _page_member(
 
 def _read_splits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def read(path: str, length: int, start: int) -> Iterator[Row]:
+        end = start + split_bytes
         try:
             with opened(quote(path, "/:@")) as file:
-                for record in warc_format.records_starting_in(file, length, start, start + split_bytes):
+                for record in warc_format.records_starting_in(file, length, start, end):
                     yield _record_row(path, record)
         except warc_format.DamagedArchive as error:
             error.add_note(f"in {path}")
