@@ -1,4 +1,4 @@
-"""Releasing, erasing, expiring and retiring stored data. Broken payloads are made up for the tests."""
+"""Releasing, erasing, expiring and retiring stored data. The broken payloads are made up."""
 
 from datetime import datetime
 from pathlib import Path
@@ -80,7 +80,7 @@ def test_erased_rows_are_in_no_file_and_other_dates_are_untouched(spark, root, r
     assert untouched.keys() < archives.files().keys()
 
 
-def test_an_erasure_names_the_files_of_earlier_runs_that_are_left_to_delete(spark, root, monkeypatch):
+def test_an_erasure_names_the_files_of_earlier_runs_that_it_leaves(spark, root, monkeypatch):
     archives = archived(spark, root, view(MONDAY))
     monkeypatch.setattr(folder, "_RUN", "5ec0d")
     (left,) = erase_users(archives, spark.range(1, 2).toDF("user_id"))
@@ -127,7 +127,8 @@ def test_the_clean_up_counts_real_files_and_changes_no_row(spark, awkward_dir, r
         UNION ALL SELECT 'open_carts', {totals}, sum(last_price) FROM ({STREAM_OPEN_CARTS_SQL})""",
     )
     assert_same(report.select(expected.column_names), expected)
-    on_disk = [file for name in ("archives", "open_carts") for file in Path(root, name).rglob("*.parquet")]
+    tables = Path(root, "archives"), Path(root, "open_carts")
+    on_disk = [file for table in tables for file in table.rglob("*.parquet")]
     files = report.to_pydict()
     assert sum(files["files_after"]) == len(on_disk)
     assert min(files["files_retired"]) > 0

@@ -165,7 +165,7 @@ def test_segments_are_tight_and_their_centres_saved(spark, sample_dir, root):
     assert np.allclose(load_figures(spark, f"{root}/segments")["centres"], centres, atol=0.01)
 
 
-def test_embeddings_foresee_held_out_moves_and_owe_it_to_the_browsing_order(spark, sample_dir, past):
+def test_embeddings_foresee_held_out_moves_thanks_to_the_browsing_order(spark, sample_dir, past):
     def area(vectors, groups) -> float:
         """How well closeness tells the moves from the same moves with their targets shuffled."""
         shuffle = np.random.default_rng(1).permutation

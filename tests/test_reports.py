@@ -122,8 +122,8 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("story")
-    tables = write_tables(folder, shop_events=STORY, topic_messages=MESSAGES, avg_ticket_log=TICKETS)
+    rows = {"shop_events": STORY, "topic_messages": MESSAGES, "avg_ticket_log": TICKETS}
+    tables = write_tables(tmp_path_factory.mktemp("story"), **rows)
 
     def run(name: str):
         return QUERIES[name](spark, tables).toArrow()

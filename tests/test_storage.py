@@ -65,7 +65,7 @@ def test_publishing_never_replaces_an_entry(spark, root):
     assert (notes.names(), notes.read_text("note")) == (["note"], "first")
 
 
-def test_a_change_that_is_killed_anywhere_takes_effect_wholly_or_not_at_all(spark, root, monkeypatch):
+def test_a_change_killed_anywhere_takes_effect_wholly_or_not_at_all(spark, root, monkeypatch):
     def version(number):
         return spark.range(2).withColumn("version", F.lit(number))
 
@@ -226,7 +226,7 @@ def test_a_miscounted_compaction_changes_nothing(fragmented, root, monkeypatch):
 
 
 @pytest.mark.parametrize("renames", [1, 2, 4])
-def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented, root, monkeypatch, renames):
+def test_a_killed_compaction_loses_and_doubles_nothing(fragmented, root, monkeypatch, renames):
     before = rows_of(fragmented.read())
     monkeypatch.setattr(folder, "_RUN", "5ec0d")
     with killed_at_rename(renames):

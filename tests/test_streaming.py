@@ -274,7 +274,8 @@ def test_the_dashboard_shows_all_deliveries_so_far_after_each(spark, awkward_dir
         bounds = f"""{so_far}, bought AS (FROM so_far WHERE event_type = 'purchase')
         SELECT count(*) FILTER (NOT EXISTS (
             FROM bought earlier WHERE earlier.broker_ts::DATE < p.broker_ts::DATE
-              AND earlier.event_ts >= date_trunc('minute', p.event_ts) + INTERVAL 3 MINUTE)), count(*)
+              AND earlier.event_ts >= date_trunc('minute', p.event_ts) + INTERVAL 3 MINUTE)),
+            count(*)
         FROM bought p"""
         ((least, most),) = rows_of(run_sql(awkward_dir, bounds))
         assert least <= shown.agg(F.sum("charted_orders")).first()[0] <= most

@@ -116,7 +116,7 @@ def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Erase accounts from the archives and the ticket changelog, and list what is left to delete."""
+    """Erase accounts from the archives and the ticket changelog; list files left to delete."""
     application, accounts = ShopApplication(spark, args.root), spark.read.parquet(args.accounts)
     for output in (application.archiving, application.tickets):
         _print_deletable(erase_users(output.table, accounts))

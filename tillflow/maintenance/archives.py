@@ -47,7 +47,8 @@ def compact(table: PlainTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
     @inheritable_thread_target(table.spark)
     def compact_partition(partition: str) -> None:
-        small = {name: size for name, size in table.files([partition]).items() if size < target_bytes}
+        sizes = table.files([partition])
+        small = {name: size for name, size in sizes.items() if size < target_bytes}
         needed = math.ceil(sum(small.values()) / target_bytes)
         if needed >= len(small):
             return
@@ -76,14 +77,16 @@ class Retention:
         Adding the totals and dropping the files is one change, so no event is lost or counted
         twice. Events that arrive late for an expired date are added by the next call.
         """
-        expired = [name for name in self.archives.dated(last=through) if self.archives.files([name])]
+        old = self.archives.dated(last=through)
+        expired = [partition for partition in old if self.archives.files([partition])]
         for start in range(0, len(expired), PARTITIONS_AT_ONCE):
             partitions = expired[start : start + PARTITIONS_AT_ONCE]
             files = self.archives.files(partitions)
             totals = _daily_totals(self.archives.read_entries(files))
             if self.summary.exists():
                 both = totals.unionByName(self.summary.read(partitions))
-                totals = both.groupBy(*PARTITIONS, "product_id").agg(*sums("event_count", "price_sum"))
+                products = both.groupBy(*PARTITIONS, "product_id")
+                totals = products.agg(*sums("event_count", "price_sum"))
             with self.archives.change() as change:
                 change.replace(totals, of=self.summary)
                 change.drop(files)

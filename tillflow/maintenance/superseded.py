@@ -31,7 +31,7 @@ def superseded_files(table: PlainTable) -> list[SupersededFile]:
 
 
 def retire(files: Iterable[SupersededFile]) -> list[SupersededFile]:
-    """Delete and return those that this run wrote. Earlier runs' files are the operator's to delete."""
+    """Delete and return those that this run wrote. All others are left to the operator."""
     own = [entry for entry in files if entry.may_be_deleted and entry.file.is_own()]
     for entry in own:
         entry.file.discard()

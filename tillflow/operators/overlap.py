@@ -30,6 +30,7 @@ from tillflow.storage.scratch import materialize
 LARGE_GROUP = 33
 
 _SIGNATURE = [f"bits{word}" for word in range(4)]
+_ITEM_PAIR = ["item_a", "item_b", "size_a", "size_b"]
 _CLASS_PAIR = ["in_fewer", "in_more"]
 
 
@@ -62,7 +63,8 @@ def overlapping_pairs(
     ``memberships`` holds each item once per group and is read several times, so it should be
     materialized. An item's size is its number of groups.
     """
-    members = materialize(_sized(memberships.select(*group, F.col(item).alias("item")), group, rule))
+    members = memberships.select(*group, F.col(item).alias("item"))
+    members = materialize(_sized(members, group, rule))
     is_large = F.col("group_size") >= LARGE_GROUP
     profiles = materialize(_profiles(members.where(is_large), group, rule))
     in_large = lookup(members.where(is_large), profiles, ["item", "item_size"])
@@ -78,7 +80,7 @@ def overlapping_pairs(
     needed = rule.needed(*(F.col(f"{name}.size") for name in _CLASS_PAIR))
     expanded = _expanded(in_common.where(F.col("shared") >= needed), profiles)
     both = completed.select(*expanded.columns).union(expanded)
-    pairs = both.groupBy("item_a", "item_b", "size_a", "size_b").agg(F.max("shared").alias("shared"))
+    pairs = both.groupBy(*_ITEM_PAIR).agg(F.max("shared").alias("shared"))
     qualified = pairs.where(F.col("shared") >= rule.needed(F.col("size_a"), F.col("size_b")))
     return qualified.select("item_a", "item_b", "shared", "size_a", "size_b")
 
@@ -133,29 +135,27 @@ def _bound() -> Column:
 
 def _class_pair() -> list[Column]:
     """The classes of two ``_described`` sides, that with fewer large groups first."""
-    sides = [F.struct(F.col(f"large_{s}").alias("n"), F.col(f"class_{s}").alias("id")) for s in "ab"]
-    return [pick(*sides)["id"].alias(name) for pick, name in zip((F.least, F.greatest), _CLASS_PAIR)]
+    sides = [F.expr(f"struct(large_{side} AS large, class_{side} AS id)") for side in "ab"]
+    return [F.least(*sides)["id"].alias("in_fewer"), F.greatest(*sides)["id"].alias("in_more")]
 
 
 def _pairs_in_small_groups(
     members: DataFrame, profiles: DataFrame, group: Sequence[str], rule: Overlap
 ) -> DataFrame:
     """The pairs of items that share ``small`` groups and can qualify with their large ones."""
-    a, b = (
-        members.select(*group, F.col("item").alias(f"item_{s}"), F.col("item_size").alias(f"size_{s}"))
-        for s in "ab"
-    )
+    members = members.select(*group, "item", "item_size")
+    a, b = (members.toDF(*group, f"item_{side}", f"size_{side}") for side in "ab")
     needed = rule.needed(F.col("size_a"), F.col("size_b"))
     pairs = (
         spread(a, *group).join(b, list(group))
         .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
-        .groupBy("item_a", "item_b", "size_a", "size_b")
+        .groupBy(*_ITEM_PAIR)
         .agg(F.count("*").alias("small"))
     )
     for side in "ab":
         profile = profiles.select(F.col("item").alias(f"item_{side}"), *_described(side))
         pairs = lookup(pairs, profile, [f"item_{side}"], "left")
-    kept = "item_a", "item_b", "size_a", "size_b", "small", _bound().alias("bound"), *_class_pair()
+    kept = *_ITEM_PAIR, "small", _bound().alias("bound"), *_class_pair()
     return pairs.select(*kept).where(F.col("small") + F.col("bound") >= needed)
 
 
@@ -188,6 +188,4 @@ def _expanded(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         pairs = lookup(spread(pairs, *pairs.columns), items, [name])
     first, second = (pick("item_in_fewer", "item_in_more") for pick in (F.least, F.greatest))
     columns = first["item"], second["item"], first["item_size"], second["item_size"], "shared"
-    return pairs.where(first != second).select(*columns).toDF(
-        "item_a", "item_b", "size_a", "size_b", "shared"
-    )
+    return pairs.where(first != second).select(*columns).toDF(*_ITEM_PAIR, "shared")

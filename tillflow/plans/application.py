@@ -131,8 +131,8 @@ def broker_dashboard_refresh(
     """
     root = root or scratch_path(spark)
     record = PlainTable(spark, f"{root}/dashboard_record", ["delivery_date"])
-    columns = "delivery_date date, panel string, item string, n long, amount double, charted_orders long"
-    record.declare(StructType.fromDDL(columns))
+    shown = "panel string, item string, n long, amount double, charted_orders long"
+    record.declare(StructType.fromDDL(f"delivery_date date, {shown}"))
     source = _source(spark, data_dir, broker, topics)
     refreshes = ShopApplication(spark, root).refreshes(source, timedelta(seconds=every_seconds))
     with _until_stopped(broker), closing(refreshes):
@@ -142,6 +142,6 @@ def broker_dashboard_refresh(
                 F.lit("sales_per_minute").alias("panel"),
                 F.zeroifnull(F.sum("n")).alias("charted_orders"),
             )
-            shown = panels.where(~is_chart).unionByName(chart, allowMissingColumns=True)
-            record.replace(shown.withColumn("delivery_date", F.lit(day)))
+            rows = panels.where(~is_chart).unionByName(chart, allowMissingColumns=True)
+            record.replace(rows.withColumn("delivery_date", F.lit(day)))
     return record.read()

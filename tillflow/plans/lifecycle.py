@@ -210,7 +210,8 @@ EXPIRE_ARCHIVE_DATES_SQL = f"""
 SELECT archive, event_date, product_id,
        CASE WHEN event_date + {RETENTION_DAYS} <= last_day THEN 'summary' ELSE 'raw' END AS tier,
        count(*) AS event_count, sum(price) AS price_sum
-FROM (SELECT *, (SELECT make_timestamp(epoch_us(max(broker_ts)))::DATE FROM topic_messages) AS last_day
+FROM (SELECT *, (SELECT make_timestamp(epoch_us(max(broker_ts)))::DATE
+                 FROM topic_messages) AS last_day
       FROM ({STREAM_DAILY_ARCHIVES_SQL}))
 GROUP BY ALL"""
 

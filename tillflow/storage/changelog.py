@@ -40,7 +40,7 @@ class Changelog(PlainTable):
         return self.read_entries([f"batch_id={batch_id}"]).drop("batch_id")
 
     def fold(self, keys: Sequence[str], values: Sequence[str]) -> None:
-        """Replace all batches but the newest by the last of them, with each key's latest version."""
+        """Merge all batches but the newest into the last of them, with one version per key."""
         numbers = sorted(int(name.partition("=")[2]) for name in self.partitions())[:-1]
         if len(numbers) < 2:
             return

@@ -121,7 +121,7 @@ class PlainTable(DeclaredTable):
         return sorted(name for (name,) in folders.collect())
 
     def files(self, partitions: Iterable[str] | None = None) -> dict[str, int]:
-        """The sizes of the data files by their path in the table, in all or the given partitions."""
+        """The data files' sizes by their path in the table, in all or the given partitions."""
         self.settle()
         return {
             posixpath.join(partition, name): size
@@ -131,10 +131,9 @@ class PlainTable(DeclaredTable):
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of all or the given partitions, until their files are replaced."""
-        if partitions is None:
-            return self.between_changes(lambda: self.read_entries([""]))
+        names = [""] if partitions is None else partitions
         return self.between_changes(
-            lambda: self.read_entries([name for name in partitions if (self.folder / name).exists()])
+            lambda: self.read_entries(name for name in names if (self.folder / name).exists())
         )
 
     def read_entries(self, names: Iterable[str]) -> DataFrame:

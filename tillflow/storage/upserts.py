@@ -16,7 +16,7 @@ class UpsertTable:
     ``combine`` reduces any rows of a key to its current ones, however they are grouped. An upsert
     only stores its own rows, and reading combines them with the folded ones. They are folded in
     once they are as large as the table, so each is rewritten a few times at most, or once there
-    are ``MOST_WAITING_FILES``. A fold also replaces the ``views``, tables that derive from the rows.
+    are ``MOST_WAITING_FILES``. A fold also replaces the ``views``, tables derived from the rows.
     """
 
     def __init__(

@@ -57,7 +57,8 @@ class CartConversions(CartJoin):
 
     def results(self, source: EventSource) -> DataFrame:
         carts, purchases = source.events(CART_ADD), source.events(PURCHASE)
-        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, self.fixed_lanes())
+        lanes = self.fixed_lanes()
+        return cart_purchase_pairs(carts, purchases, self.horizon, self.lateness, lanes)
 
 
 class AbandonedCarts(CartJoin, TimeoutJob):

@@ -20,7 +20,7 @@ class ConsoleFeed:
     """Prints every row of each batch under a name, as one line of untruncated JSON.
 
     Spark's console sink first gathers the whole batch in one process. This fetches about
-    ``chunk_rows`` at a time. Only if a ``limit`` is given does it print no more than that per batch.
+    ``chunk_rows`` at a time. A caller who wants fewer rows per batch can name a ``limit``.
     """
 
     name: str

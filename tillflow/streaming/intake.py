@@ -1,4 +1,4 @@
-"""Jobs that store the incoming messages themselves: landed, archived, deduplicated or quarantined."""
+"""Jobs that store the incoming messages: landed, archived, deduplicated or quarantined."""
 
 from dataclasses import dataclass
 from datetime import timedelta
