@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.json import computed_once
 from tillflow.llm.piece_model import PieceModel
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.tasks import Columns, map_batches, map_partitions, stored
@@ -23,34 +24,7 @@ from tillflow.operators.joins import lookup
 from tillflow.session import shuffle_partitions
 
 _CHARS_PER_TASK = 200_000
-
-# Edges come in the order of their ends, and best[n] is the best path over the first n characters.
-#
-# A unigram model allows every path. A path is the result of BPE exactly if no two of its neighbours
-# would have been torn apart by an earlier merge across their border. So each path carries the
-# `threats` to its end, the merges that its last piece is too late to prevent, and may only go on
-# with a piece that prevents them all. One path per position remains, which is the one BPE finds.
-_VITERBI = """
-aggregate(
-    edges,
-    array(struct(0D AS score, CAST(array() AS array<int>) AS ids, slice(edges, 1, 0) AS threats)),
-    (best, edge) -> if(
-        (size(best) = edge.end OR best[edge.start].score + edge.score > best[edge.end].score)
-        AND NOT exists(
-            best[edge.start].threats,
-            merge -> merge.end <= edge.end AND merge.rank <= edge.left[merge.end - edge.start - 1]),
-        concat(
-            if(size(best) = edge.end, best, slice(best, 1, edge.end)),
-            array(struct(
-                best[edge.start].score + edge.score AS score,
-                concat(best[edge.start].ids, edge.ids) AS ids,
-                filter(
-                    edges,
-                    merge -> merge.split = edge.end AND merge.start >= edge.start
-                        AND merge.rank < edge.right[edge.end - merge.start - 1]) AS threats))),
-        best),
-    best -> element_at(best, -1).ids)
-"""
+_FOLDED_FIELDS = ("start", "end", "score", "split")
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -71,20 +45,27 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     matched = substrings.join(F.broadcast(spark.createDataFrame(model.table())), "piece", "left")
-    known = F.col("id").isNotNull()
     edge = F.struct(
         "end",
         "start",
         F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
-        F.when(known, F.array("id")).otherwise(_fallback(F.col("piece"), model)).alias("ids"),
         F.coalesce(start + F.col("split"), F.lit(0)).alias("split"),
-        "rank",
-        "left",
-        "right",
+        *("id", "rank", "left", "right"),
+    )
+    lattices = (
+        matched.where(F.col("id").isNotNull() | (end - start == 1))
+        .withColumn("edge", computed_once(edge))
+        .groupBy(*words.columns)
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    lattices = matched.where(known | (end - start == 1)).groupBy(*words.columns)
-    lattices = lattices.agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, F.expr(_VITERBI).alias("ids"))
+
+    def ids_of(number: Column) -> Column:
+        chosen = F.col("edges")[number]
+        unknown = _fallback(F.substring("word", chosen.end, 1), model)
+        return F.when(chosen.id.isNotNull(), F.array(chosen.id)).otherwise(unknown)
+
+    ids = F.flatten(F.transform(_best_path(F.col("edges")), ids_of))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def encode(docs: DataFrame, model: PieceModel, common: int = 1 << 19) -> DataFrame:
@@ -127,6 +108,56 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return _beside_others(spelled.withColumn("text", text), "text")
 
 
+def _best_path(edges: Column) -> Column:
+    """The numbers of the edges on the Viterbi path. Edges are in the order of their ends.
+
+    A unigram model allows every path. A path is the result of BPE exactly if no two of its
+    neighbours are torn apart by a merge across their border that ranks before the merges which
+    would prevent it. Forbidding such steps leaves one path per position, the one that BPE finds.
+    """
+
+    def fold(lattice: Column) -> Column:
+        starts, ends, scores, splits = (lattice[name] for name in _FOLDED_FIELDS)
+
+        def tears(merge: Column, first: Column, second: Column) -> Column:
+            border, rank = starts[second], edges[merge].rank
+            return (
+                (splits[merge] == border)
+                & (starts[merge] >= starts[first])
+                & (rank < edges[first].right[border - starts[merge] - 1])
+                & (rank <= edges[second].left[ends[merge] - border - 1])
+            )
+
+        def relax(best: Column, edge: Column) -> Column:
+            """``best[n]`` has the score and last edge of the best path over ``n`` characters."""
+            before, end = best[starts[edge]], ends[edge]
+            reached = F.struct((before.score + scores[edge]).alias("score"), edge.alias("edge"))
+            torn = (starts[edge] > 0) & F.exists(
+                F.sequence(before.edge + 1, edge), lambda merge: tears(merge, before.edge, edge)
+            )
+            is_first = F.size(best) == end
+            is_better = is_first | (before.score + scores[edge] > best[end].score)
+            shorter = F.when(is_first, best).otherwise(F.slice(best, 1, end))
+            return F.when(is_better & ~torn, F.array_append(shorter, reached)).otherwise(best)
+
+        def trace_back(best: Column) -> Column:
+            return F.aggregate(
+                F.reverse(F.slice(best.edge, 2, F.size(best) - 2)),
+                F.slice(best.edge, -1, 1),
+                lambda path, edge: F.when(
+                    ends[edge] == starts[path[0]], F.array_prepend(path, edge)
+                ).otherwise(path),
+            )
+
+        origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(-1).alias("edge")))
+        return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, relax, trace_back)
+
+    # Spark copies a fold's state at every step, so that holds numbers only. The edges' fields are
+    # bound to a lambda variable, which takes them out of the edges once.
+    fields = F.struct(*(edges[name].alias(name) for name in _FOLDED_FIELDS))
+    return F.transform(F.array(fields), fold)[0]
+
+
 def _with_others(rows: DataFrame, consumed: str, made: str) -> DataFrame:
     """One column, and all ``others`` in a struct that has a place for the column to be made."""
     others = rows.withColumn(made, F.lit(0)).select(F.struct("*").alias("all"), consumed)

@@ -49,7 +49,7 @@ class PieceModel:
         kinds = [entry.get(3, [_NORMAL])[-1] for entry in entries]
         algorithm = trainer.get(3, [_UNIGRAM])[-1]
         if algorithm not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("this is no unigram or BPE model, or it has user-defined pieces")
         return cls(
             content,
             pieces=[entry[1][-1].decode().replace(_SPACE_MARK, " ") for entry in entries],
@@ -81,10 +81,10 @@ class PieceModel:
     def table(self) -> pa.Table:
         """Each ``piece`` that encoding can yield, with its ``id`` and ``score``.
 
-        For BPE, ``rank`` says when the piece is merged and ``split`` after how many characters its
-        two parts meet. ``left[n - 1]`` is the rank up to which its first ``n`` characters are a
-        symbol of their own while it is built, 0 if they never are; ``right`` is the same for its
-        last characters.
+        For BPE all scores are 0. Instead ``rank`` says when the piece is merged, and ``split``
+        after how many characters its two parts meet. ``left[n - 1]`` is the rank up to which its
+        first ``n`` characters are a symbol of their own while it is built, 0 if they never are;
+        ``right`` is the same for its last characters.
         """
         order = {score: rank for rank, score in enumerate(sorted(set(self.scores))[::-1], 1)}
         ranks = {piece: order[self.scores[at]] for piece, at in self.ids.items()}
@@ -113,7 +113,8 @@ class PieceModel:
         cuts[text.offsets] = True
         bounds = np.flatnonzero(cuts)
         if (extra := (np.diff(bounds) - 1) // LONGEST_WORD).any():
-            forced = np.repeat(bounds[:-1], extra) + ranges(np.ones_like(extra), extra) * LONGEST_WORD
+            steps = ranges(np.ones_like(extra), extra)
+            forced = np.repeat(bounds[:-1], extra) + steps * LONGEST_WORD
             for _ in range(3):
                 forced -= ~starts_character[forced]
             bounds = np.union1d(bounds, forced)
@@ -128,7 +129,8 @@ class PieceModel:
         texts = known.expand(self._spellings).to_binary()
         if not self.adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
@@ -169,14 +171,14 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict[str, object] | Non
         if rank == NEVER:
             return None
         if rank < latest:
-            raise ValueError(f"the merges that lead to {piece!r} are not in the order of their scores")
+            raise ValueError(f"the merges that lead to {piece!r} are out of order")
         if at == 0:
             left[len(symbols[0]) - 1] = rank
         if at == len(symbols) - 2:
             right[len(symbols[-1]) - 1] = rank
         split, latest = len(symbols[0]), rank
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return {"split": split, "left": left, "right": right}
+    return {"score": 0.0, "split": split, "left": left, "right": right}
 
 
 def _fields(message: bytes) -> dict[int, list]:
