@@ -60,13 +60,13 @@ def test_unigram_paths_have_the_best_score_of_all_segmentations(spark, model, tm
 def test_texts_come_back_even_if_a_word_is_endless(spark, model):
     rows = list(enumerate([*ODD_TEXTS, "é" + "ée" * 30_000, " " * 5000]))
     decoded = lattice.decode(lattice.encode(documents(spark, rows), model), model)
-    assert_rows(decoded, [(at, text or "") for at, text in rows])
+    assert_rows(decoded.drop("ids"), [(at, text or "") for at, text in rows])
 
 
 def test_odd_ids_decode(spark, model):
     word, half = model.ids[" word"], model.byte_ids["C3"]
     rows = [(None,), ([],), ([1, word, word, 2],), ([half],), ([word, -1, 10**6, None],)]
-    decoded = lattice.decode(table(spark, rows, ids=pa.list_(pa.int32())), model)
+    decoded = lattice.decode(table(spark, rows, ids=pa.list_(pa.int32())), model).drop("ids")
     assert_rows(decoded, [("",), ("",), ("word word",), ("\ufffd",), ("word" + " ⁇ " * 3,)])
 
 

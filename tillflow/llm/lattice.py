@@ -6,6 +6,7 @@ then put together from the segmented words.
 """
 
 import math
+import secrets
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json import computed_once
+from tillflow.llm.files import creating, opened
 from tillflow.llm.piece_model import PieceModel
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.tasks import Columns, map_batches, map_partitions, stored
 from tillflow.llm.words import common_words, places_in, word_counts
 from tillflow.operators.joins import lookup
+from tillflow.operators.rows import spread
 from tillflow.session import shuffle_partitions
+from tillflow.storage.folder import Folder
+from tillflow.storage.scratch import scratch_path
 
 _CHARS_PER_TASK = 200_000
 _FOLDED_FIELDS = ("start", "end", "score", "split")
@@ -71,8 +76,8 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
 def encode(docs: DataFrame, model: PieceModel, common: int = 1 << 19) -> DataFrame:
     """Every row with the ``ids`` of its ``text`` in place of that column and of any ``ids``.
 
-    A null or empty text has no ids. The texts are never shuffled. Each batch of them is stored as
-    a compressed draft of word numbers; the ``common`` most frequent words are broadcast, and the
+    A null or empty text has no ids. The texts are never shuffled. Each batch of them becomes a
+    draft, a small file of word numbers; the ``common`` most frequent words are broadcast, and the
     ids of all others reach the drafts that need them by a join.
     """
     context = docs.sparkSession.sparkContext
@@ -82,28 +87,32 @@ def encode(docs: DataFrame, model: PieceModel, common: int = 1 << 19) -> DataFra
     head = context.broadcast(common_words(lexicon, common).select(["word", "ids"]))
 
     rows = _with_others(docs, "text", "ids")
-    drafts = map_batches(rows, partial(_draft, shared, head), "draft binary, rare array<string>")
-    drafts = stored(drafts.withColumn("block", F.monotonically_increasing_id()))
-    wanted = drafts.select("block", F.posexplode("rare").alias("place", "word"))
-    supplied = lookup(wanted, lexicon, ["word"]).groupBy("block")
+    rows = rows.withColumn("others", F.col("others").dropFields("text"))
+    folder = Folder(docs.sparkSession, scratch_path(docs.sparkSession)).uri
+    draft = partial(_write_draft, folder, shared, head)
+    drafts = stored(map_batches(rows, draft, "draft long, rare array<string>"))
+    wanted = drafts.select("draft", F.posexplode("rare").alias("place", "word"))
+    supplied = lookup(wanted, lexicon, ["word"]).groupBy("draft")
     supplied = supplied.agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
-    complete = drafts.drop("rare").join(supplied, "block", "left")
+    complete = spread(drafts.select("draft").join(supplied, "draft", "left"))
     schema = f"{rows.select('others').schema.toDDL()}, ids array<int>"
-    return _beside_others(map_partitions(complete, partial(_finish, shared, head), schema), "ids")
+    finished = map_partitions(complete, partial(_finish_drafts, folder, shared, head), schema)
+    return _beside_others(finished, "ids")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row with the ``text`` of its ``ids`` in place of that column and of any ``text``.
+    """Every row with the ``text`` of its ``ids``, which replaces any column of that name.
 
     Null ids give an empty text, and bytes that are no UTF-8 the replacement character.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    rows = _with_others(encoded, "ids", "text")
+    rows = _with_others(encoded, "ids", "text").select("others")
 
     def spell(batch: pa.RecordBatch) -> Columns:
-        return {"others": batch["others"], "text": shared.value.spell(Ragged.of_lists(batch["ids"]))}
+        ids = Ragged.of_lists(batch["others"].field("ids"))
+        return {"others": batch["others"], "text": shared.value.spell(ids)}
 
-    spelled = map_batches(rows, spell, f"{rows.select('others').schema.toDDL()}, text binary")
+    spelled = map_batches(rows, spell, f"{rows.schema.toDDL()}, text binary")
     text = F.make_valid_utf8(F.col("text").cast("string"))
     return _beside_others(spelled.withColumn("text", text), "text")
 
@@ -158,10 +167,9 @@ def _best_path(edges: Column) -> Column:
     return F.transform(F.array(fields), fold)[0]
 
 
-def _with_others(rows: DataFrame, consumed: str, made: str) -> DataFrame:
-    """One column, and all ``others`` in a struct that has a place for the column to be made."""
-    others = rows.withColumn(made, F.lit(0)).select(F.struct("*").alias("all"), consumed)
-    return others.select(F.col("all").dropFields(consumed).alias("others"), consumed)
+def _with_others(rows: DataFrame, source: str, made: str) -> DataFrame:
+    """The source column, and all columns in a struct ``others`` with a place for the one made."""
+    return rows.withColumn(made, F.lit(0)).select(F.struct("*").alias("others"), source)
 
 
 def _beside_others(rows: DataFrame, made: str) -> DataFrame:
@@ -176,10 +184,11 @@ def _fallback(character: Column, model: PieceModel) -> Column:
     return F.transform(digits, lambda byte: ids[F.conv(byte, 16, 10).cast("int")].cast("int"))
 
 
-def _draft(model: Broadcast, head: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _write_draft(folder: str, model: Broadcast, head: Broadcast, batch: pa.RecordBatch) -> Columns:
     """Number the words by their rank among the common ones, and the rare ones after those.
 
     Low numbers are frequent, so they compress well if each of their bytes has a column of its own.
+    Each attempt draws a new name, so a draft always belongs to the list of rare words beside it.
     """
     codes, vocabulary = model.value.words(batch["text"])
     numbers = places_in(vocabulary, head.value["word"])
@@ -187,24 +196,25 @@ def _draft(model: Broadcast, head: Broadcast, batch: pa.RecordBatch) -> Columns:
     numbers[rare] = len(head.value) + np.arange(np.count_nonzero(rare))
     planes = numbers.astype("<u4")[codes.values].view(np.uint8).reshape(-1, 4).T
     columns = [batch["others"], *(codes.holding(plane).to_binary() for plane in planes)]
-    draft, sink = pa.record_batch(columns, ["others", *"0123"]), pa.BufferOutputStream()
+    draft, name = pa.record_batch(columns, ["others", *"0123"]), secrets.randbits(63)
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, draft.schema, options=options) as stream:
-        stream.write(draft)
+    with creating(folder, f"{name}.arrows") as file:
+        with pa.ipc.new_stream(file, draft.schema, options=options) as stream:
+            stream.write(draft)
     missing = vocabulary.filter(rare)
-    return {
-        "draft": [sink.getvalue().to_pybytes()],
-        "rare": pa.ListArray.from_arrays([0, len(missing)], missing),
-    }
+    return {"draft": [name], "rare": pa.ListArray.from_arrays([0, len(missing)], missing)}
 
 
-def _finish(model: Broadcast, head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _finish_drafts(
+    folder: str, model: Broadcast, head: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     common = Ragged.of_lists(head.value["ids"])
-    for block in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
-        others, *planes = pa.ipc.open_stream(block["draft"][0].as_buffer()).read_next_batch().columns
+    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+        with opened(f"{folder}/{row['draft'][0]}.arrows") as file:
+            others, *planes = pa.ipc.open_stream(file).read_next_batch().columns
         planes = [Ragged.of_binary(plane) for plane in planes]
         numbers = np.column_stack([plane.values for plane in planes]).view("<u4").ravel()
-        rare = Ragged.of_lists(block["rare"].flatten().sort(by="place").field("ids"))
+        rare = Ragged.of_lists(row["rare"].flatten().sort(by="place").field("ids"))
         ids = planes[0].holding(numbers).expand(Ragged.stacked([common, rare]))
         yield {"others": others, "ids": _unknowns_fused(ids, model.value.unknown_id).to_lists()}
 
