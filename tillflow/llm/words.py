@@ -1,6 +1,7 @@
 """Words: runs of anything but the space and the control characters 9 to 13."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.ragged import ArrowColumn, Ragged, contiguous, ranges
-from tillflow.llm.tasks import Columns, map_batches
+from tillflow.llm.tasks import Columns, map_partitions
 
 LONGEST_COMMON_WORD = 64
 
+_BATCHES_COUNTED_TOGETHER = 10
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,14 +65,23 @@ def window_hashes(hashes: Ragged, width: int, counts: np.ndarray) -> Ragged:
 
 
 def word_counts(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-    """Each ``word`` of all texts and its number of occurrences ``n``, counted per batch first."""
+    """Each ``word`` of all texts and its number of occurrences ``n``.
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    Tasks add up the counts of several batches themselves, which Arrow does faster than Spark.
+    """
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
         codes, vocabulary = split(batch["text"])
-        return {"word": vocabulary, "n": np.bincount(codes.values, minlength=len(vocabulary))}
+        return pa.table({"word": vocabulary.cast(pa.string()), "n": np.bincount(codes.values)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while counts := [*map(count, islice(batches, _BATCHES_COUNTED_TOGETHER))]:
+            groups = pa.concat_tables(counts).group_by("word", use_threads=False)
+            for sums in groups.aggregate([("n", "sum")]).to_batches():
+                yield {"word": sums["word"], "n": sums["n_sum"]}
 
-    partial = map_batches(docs.select("text"), count, "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+    partial = map_partitions(docs.select("text"), add_up, "word string, n long")
+    return partial.repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def common_words(counts: DataFrame, most: int) -> pa.Table:
