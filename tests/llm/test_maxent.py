@@ -33,7 +33,8 @@ def random_model(size):
     rng = np.random.default_rng(size)
     masses = rng.integers(1, 1000, size)
     shape = len(class_softmax.FEATURES), 8, class_softmax.FAN_OUT
-    return masses, class_softmax.ClassTree.of_masses(masses), rng.normal(size=shape).astype(np.float32)
+    weights = rng.integers(-1500, 1500, shape, np.int16)
+    return masses, class_softmax.ClassTree.of_masses(masses), weights
 
 
 @pytest.mark.parametrize("size", [2, 16, 17, 700])
@@ -52,13 +53,14 @@ def test_the_gradient_is_the_slope_of_the_likelihood():
     _, tree, weights = random_model(40)
     rng = np.random.default_rng(0)
     tokens = Ragged.of_rows(list(rng.integers(0, 40, (5, 20))), np.int64)
-    totals = np.zeros((len(weights), class_softmax.FAN_OUT + 1, 8))
-    class_softmax.add_gradient(totals, tree, weights, tokens)
-    nudge = rng.normal(scale=0.003, size=weights.shape).astype(np.float32)
+    gradient = class_softmax.Gradient(weights)
+    gradient.add(tree, tokens)
+    nudge = rng.integers(-5, 6, weights.shape, np.int16)
     above, below = (
-        class_softmax.log_probabilities(tree, weights + shift, tokens).sum() for shift in (nudge, -nudge)
+        class_softmax.log_probabilities(tree, weights + shift, tokens).sum()
+        for shift in (nudge, -nudge)
     )
-    slope = (totals[:, :-1].transpose(0, 2, 1) * nudge).sum()
+    slope = (gradient.totals()[:, :-1].transpose(0, 2, 1) * nudge).sum() * class_softmax.WEIGHT_UNIT
     assert (above - below) / 2 * math.log(10) == pytest.approx(slope, rel=0.01)
 
 
@@ -66,7 +68,8 @@ def test_the_gradient_is_the_slope_of_the_likelihood():
 def test_base_scores_are_exact_however_few_words_are_common(spark, common):
     training = [*enumerate(ODD_TEXTS), (20, "ONE one Two"), (20, "ONE one Two"), (None, "two")]
     scored = [*training, (30, "never seen, but one")]
-    model = maxent.train(with_clashes(documents(spark, training), "word", "n"), common, 64, updates=2)
+    docs = with_clashes(documents(spark, training), "word", "n")
+    model = maxent.train(docs, common, 64, updates=2)
     scores = model.score(with_clashes(documents(spark, scored), "row", "score"))
     assert_rows(scores.select(*BASE), base_rows(training, scored))
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores.select("score")))

@@ -10,11 +10,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
-from tillflow.llm.ragged import Ragged
+from tillflow.llm.ragged import Ragged, ranges
 from tillflow.llm.words import mixed
 
 FAN_OUT = 16
@@ -22,11 +23,15 @@ FAN_OUT = 16
 # How far back the tokens of each feature stand: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# Weights are 16-bit multiples of this, so that a feature's table stays in a core's cache.
+WEIGHT_UNIT = 2**-10
+LARGEST_WEIGHT = np.iinfo(np.int16).max // len(FEATURES)
+
 _TOKENS_AT_ONCE = 1 << 15
 
 
 class ClassTree(NamedTuple):
-    """Each token's ``paths`` as ``class * FAN_OUT + outcome``, and each class's ``prior`` logits."""
+    """Each token's ``paths`` as ``class * FAN_OUT + outcome``, and the classes' ``priors``."""
 
     paths: Ragged
     priors: np.ndarray
@@ -69,36 +74,63 @@ def log_probabilities(tree: ClassTree, weights: np.ndarray, tokens: Ragged) -> n
     )
 
 
-def add_gradient(totals: np.ndarray, tree: ClassTree, weights: np.ndarray, tokens: Ragged) -> None:
-    """Add to ``totals[feature, outcome, row]``; one more outcome counts the visits of a row."""
-    size = weights.shape[1]
-    for _, rows, chances, taken in _decisions(tree, weights, tokens):
-        chances.ravel()[taken] -= 1
-        surplus = np.ascontiguousarray(chances.T, np.float64)
-        for feature, hashed in enumerate(rows):
-            totals[feature, FAN_OUT] += np.bincount(hashed, minlength=size)
-            for outcome in range(FAN_OUT):
-                totals[feature, outcome] -= np.bincount(hashed, surplus[outcome], size)
+class Gradient:
+    """Sums the gradient of the log likelihood at some weights over batches of tokens."""
+
+    def __init__(self, weights: np.ndarray):
+        features, size, _ = weights.shape
+        self._weights = weights
+        # Scattering costs by the element, so two outcomes travel as one complex number.
+        self._surplus = np.zeros((features, FAN_OUT // 2, size), np.complex64)
+        self._visits = np.zeros((features, 1, size))
+
+    def add(self, tree: ClassTree, tokens: Ragged) -> None:
+        # Scattering into a buffer that is still in the cache is twice as fast as into the sums.
+        cached = np.empty_like(self._surplus[0, 0])
+        for _, rows, chances, taken in _decisions(tree, self._weights, tokens):
+            chances.ravel()[taken] -= 1
+            pairs = np.ascontiguousarray(chances.view(np.complex64).T)
+            for hashed, surplus, visits in zip(rows, self._surplus, self._visits):
+                visits += np.bincount(hashed, minlength=visits.size)
+                for sums, values in zip(surplus, pairs):
+                    cached.fill(0)
+                    np.add.at(cached, hashed, values)
+                    sums += cached
+
+    def totals(self) -> np.ndarray:
+        """By feature, outcome and row of weights. One more outcome counts the visits of a row."""
+        outcomes = np.stack([self._surplus.real, self._surplus.imag], axis=2)
+        return np.concatenate([-outcomes.reshape(len(outcomes), FAN_OUT, -1), self._visits], axis=1)
 
 
 def _decisions(tree: ClassTree, weights: np.ndarray, tokens: Ragged) -> Iterator[_Decisions]:
-    firsts = np.repeat(tokens.offsets[:-1], tokens.lengths)
-    size = np.uint64(weights.shape[1])
-    for start in range(0, len(firsts), _TOKENS_AT_ONCE):
-        places = np.arange(start, min(start + _TOKENS_AT_ONCE, len(firsts)))
-        earlier = {
-            lag: (tokens.values.take(places - lag, mode="clip") + 1) * (places - lag >= firsts[places])
-            for lag in set().union(*FEATURES)
-        }
+    """A feature's row is the hash of its context plus that of the class, around the table's end."""
+    size = weights.shape[1]
+    contexts = [_hashed(size, *(_earlier(tokens, lag) for lag in lags)) for lags in FEATURES]
+    class_rows = _hashed(size, np.arange(len(tree.priors)))
+    for start in range(0, len(tokens.values), _TOKENS_AT_ONCE):
+        places = slice(start, start + _TOKENS_AT_ONCE)
         paths = tree.paths.take(tokens.values[places])
-        classes, outcomes = np.divmod(paths.values, FAN_OUT)
-        owners = paths.owners()
-        logits, rows = tree.priors.take(classes, axis=0), []
-        for table, lags in zip(weights, FEATURES):
-            context = reduce(mixed, (earlier[lag].view(np.uint64) for lag in lags), np.uint64(1))
-            hashes = mixed(context[owners], classes.view(np.uint64))
-            rows.append(((hashes >> 32) * size >> 32).view(np.int64))
-            logits += table.take(rows[-1], axis=0)
+        classes, owners = paths.values // FAN_OUT, paths.owners()
+        shifts = class_rows.take(classes)
+        sums = (context[places].take(owners) + shifts for context in contexts)
+        rows = [np.minimum(row, row - size).astype(np.intp) for row in sums]
+        learned = reduce(iadd, (table.take(hashed, axis=0) for table, hashed in zip(weights, rows)))
+        logits = np.multiply(learned, WEIGHT_UNIT, dtype=np.float32)
+        logits += tree.priors.take(classes, axis=0)
         chances = np.exp(logits, out=logits)
         chances /= np.einsum("ij->i", chances)[:, None]
-        yield _Decisions(paths, rows, chances, np.arange(len(classes)) * FAN_OUT + outcomes)
+        taken = paths.values + (np.arange(len(classes)) - classes) * FAN_OUT
+        yield _Decisions(paths, rows, chances, taken)
+
+
+def _earlier(tokens: Ragged, lag: int) -> np.ndarray:
+    """For each token, the one so many places before it in its row, or -1."""
+    earlier = np.roll(tokens.values, lag)
+    earlier[ranges(tokens.offsets[:-1], np.minimum(tokens.lengths, lag))] = -1
+    return earlier
+
+
+def _hashed(size: int, *parts: np.ndarray) -> np.ndarray:
+    hashes = reduce(mixed, (part.view(np.uint64) for part in parts), np.uint64(2))
+    return ((mixed(hashes, np.uint64(0)) >> 32) * np.uint64(size) >> 32).astype(np.uint32)

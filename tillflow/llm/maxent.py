@@ -21,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.class_softmax import FAN_OUT, FEATURES, ClassTree, add_gradient, log_probabilities
+from tillflow.llm.class_softmax import (
+    FAN_OUT,
+    FEATURES,
+    LARGEST_WEIGHT,
+    WEIGHT_UNIT,
+    ClassTree,
+    Gradient,
+    log_probabilities,
+)
 from tillflow.llm.ragged import Ragged, contiguous
 from tillflow.llm.tasks import Columns, map_batches, map_partitions, stored
 from tillflow.llm.words import Words, common_words, lower_case_words, places_in, word_counts
@@ -118,7 +126,7 @@ def train(
 
     tasks = math.ceil((words + ends + 1) / updates / _TOKENS_PER_TASK)
     tasks = min(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    weights = np.zeros((len(FEATURES), hashed_rows, FAN_OUT), np.float32)
+    weights = np.zeros((len(FEATURES), hashed_rows, FAN_OUT), np.int16)
     visits = np.zeros((len(FEATURES), hashed_rows, 1))
     for update in range(updates):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), updates) == update).select("text")
@@ -126,7 +134,8 @@ def train(
         visits += totals[..., FAN_OUT:]
         # Outcomes are about equally likely, so visits / FAN_OUT is the curvature seen so far.
         step = _LEARNING_RATE * totals[..., :FAN_OUT] / (visits / FAN_OUT + _DAMPING)
-        weights += np.clip(step, -1, 1)
+        moved = weights + np.rint(np.clip(step, -1, 1) / WEIGHT_UNIT)
+        weights = np.clip(moved, -LARGEST_WEIGHT, LARGEST_WEIGHT).astype(np.int16, order="C")
     shared = spark.sparkContext.broadcast(weights)
     return LanguageModel(counts, words + ends, total_mass, rare_mass, outcomes, shared)
 
@@ -141,11 +150,11 @@ def _gradient(texts: DataFrame, outcomes: Broadcast, weights: np.ndarray) -> np.
                 yield {"stripe": [number], "sums": [sums.astype(np.float32).tobytes()]}
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(shape)
+        gradient = Gradient(shared.value)
         for batch in batches:
             tokens = outcomes.value.tokens(lower_case_words(batch["text"]))
-            add_gradient(totals, outcomes.value.tree, shared.value, tokens)
-        return stripes(totals)
+            gradient.add(outcomes.value.tree, tokens)
+        return stripes(gradient.totals())
 
     def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(shape)
