@@ -106,17 +106,19 @@ class MultiIndex:
     def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         """Per ``query_id``, the ``k`` nearest other ``vec_id`` found, with ``rank`` and ``score``.
 
-        The cells are cut into shards of ``SHARD_ENTRIES``, a crowded cell into several, and the
-        queries into blocks of ``BLOCK_QUERIES``. A task ranks one shard for one block.
+        The cells are cut into shards, a crowded cell into several: two per core, or more if they
+        would exceed ``SHARD_ENTRIES``. A task ranks one shard for a block of ``BLOCK_QUERIES``.
         """
         queries = _usable(queries, self.dimension)
         blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-        visit = partial(_visits, self.codebooks, self.starts, max(budget, k + 1))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        shard_size = min(SHARD_ENTRIES, int(self.starts.value[-1]) // (2 * cores) + 1)
+        visit = partial(_visits, self.codebooks, self.starts, shard_size, max(budget, k + 1))
         schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
         probes = map_partitions(spread(queries, "vec_id"), visit, schema)
         probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
         schema = f"{self.entries.schema.toDDL()}, shard long"
-        entries = map_batches(self.entries, partial(_with_shards, self.starts), schema)
+        entries = map_batches(self.entries, partial(_with_shards, self.starts, shard_size), schema)
         entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         entries, probes = (
             side.withColumn("tile", (F.col("shard") * blocks + F.col("block")).cast("int"))
@@ -198,16 +200,20 @@ def _k_means(points: np.ndarray, count: int, iterations: int = 10) -> np.ndarray
     return centroids
 
 
-def _with_shards(starts: Broadcast, entries: pa.RecordBatch) -> Columns:
+def _with_shards(starts: Broadcast, shard_size: int, entries: pa.RecordBatch) -> Columns:
     cells = entries["cell"].to_numpy()
     first, size = starts.value[cells], starts.value[cells + 1] - starts.value[cells]
     draw = mixed(np.uint64(1), entries["vec_id"].to_numpy().view(np.uint64)).view(np.int64)
-    shards = (first + draw % size) // SHARD_ENTRIES
+    shards = (first + draw % size) // shard_size
     return dict(zip(entries.schema.names, entries.columns)) | {"shard": shards}
 
 
 def _visits(
-    codebooks: Codebooks, starts: Broadcast, budget: int, batches: Iterator[pa.RecordBatch]
+    codebooks: Codebooks,
+    starts: Broadcast,
+    shard_size: int,
+    budget: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """Per query and shard, the cells that the query visits there."""
     bounds = starts.value
@@ -221,8 +227,8 @@ def _visits(
                 if (gathered := gathered + sizes[cell]) >= budget:
                     break
             cells = np.sort(np.array(visited, np.int64))
-            first = bounds[cells] // SHARD_ENTRIES
-            spanned = (bounds[cells + 1] - 1) // SHARD_ENTRIES - first + 1
+            first = bounds[cells] // shard_size
+            spanned = (bounds[cells + 1] - 1) // shard_size - first + 1
             shards, lengths = np.unique(ranges(first, spanned), return_counts=True)
             query = batch.take(np.full(len(shards), row))
             yield {
