@@ -20,7 +20,14 @@ from tillflow.functions.json import computed_once
 from tillflow.llm.files import creating, opened
 from tillflow.llm.piece_model import PieceModel
 from tillflow.llm.ragged import Ragged
-from tillflow.llm.tasks import Columns, map_batches, map_partitions, stored
+from tillflow.llm.tasks import (
+    Columns,
+    in_bounded_batches,
+    map_batches,
+    map_partitions,
+    send_library,
+    stored,
+)
 from tillflow.llm.words import common_words, places_in, word_counts
 from tillflow.operators.joins import lookup
 from tillflow.operators.rows import spread
@@ -43,8 +50,10 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     tasks = max(shuffle_partitions(spark), math.ceil(chars / _CHARS_PER_TASK))
     start, end = F.col("start"), F.col("end")
     starts = F.sequence(F.greatest(end - max(map(len, model.ids)), F.lit(0)), end - 1)
+    # Spark groups edges by sorting them, which is quick if the words are in order already.
     substrings = (
         words.repartition(tasks, "word")
+        .sortWithinPartitions("word")
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, end - start))
@@ -69,7 +78,7 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         unknown = _fallback(F.substring("word", chosen.end, 1), model)
         return F.when(chosen.id.isNotNull(), F.array(chosen.id)).otherwise(unknown)
 
-    ids = F.flatten(F.transform(_best_path(F.col("edges")), ids_of))
+    ids = F.flatten(F.transform(_best_path(F.col("edges"), model.is_bpe), ids_of))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
@@ -86,18 +95,18 @@ def encode(docs: DataFrame, model: PieceModel, common: int = 1 << 19) -> DataFra
     lexicon = stored(segment(counts, model))
     head = context.broadcast(common_words(lexicon, common).select(["word", "ids"]))
 
-    rows = _with_others(docs, "text", "ids")
-    rows = rows.withColumn("others", F.col("others").dropFields("text"))
+    others = [docs[f"`{name}`"] for name in docs.drop("text", "ids").columns]
+    rows = docs.select(F.struct(*others).alias("others"), "text")
     folder = Folder(docs.sparkSession, scratch_path(docs.sparkSession)).uri
     draft = partial(_write_draft, folder, shared, head)
     drafts = stored(map_batches(rows, draft, "draft long, rare array<string>"))
-    wanted = drafts.select("draft", F.posexplode("rare").alias("place", "word"))
-    supplied = lookup(wanted, lexicon, ["word"]).groupBy("draft")
-    supplied = supplied.agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
-    complete = spread(drafts.select("draft").join(supplied, "draft", "left"))
+    wanted = drafts.select("draft", F.posexplode_outer("rare").alias("place", "word"))
+    supplied = stored(lookup(wanted, lexicon, ["word"], "left").select("draft", "place", "ids"))
+    rare = F.collect_list(F.struct("place", "ids")).alias("rare")
+    complete = spread(supplied, "draft").groupBy("draft").agg(rare)
     schema = f"{rows.select('others').schema.toDDL()}, ids array<int>"
     finished = map_partitions(complete, partial(_finish_drafts, folder, shared, head), schema)
-    return _beside_others(finished, "ids")
+    return finished.select("others.*", "ids")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -105,19 +114,18 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     Null ids give an empty text, and bytes that are no UTF-8 the replacement character.
     """
+    send_library(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    rows = _with_others(encoded, "ids", "text").select("others")
 
-    def spell(batch: pa.RecordBatch) -> Columns:
-        ids = Ragged.of_lists(batch["others"].field("ids"))
-        return {"others": batch["others"], "text": shared.value.spell(ids)}
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        pieces = in_bounded_batches(pa.record_batch({"ids": ids}))
+        return pa.concat_arrays([shared.value.spell(Ragged.of_lists(it["ids"])) for it in pieces])
 
-    spelled = map_batches(rows, spell, f"{rows.schema.toDDL()}, text binary")
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    return _beside_others(spelled.withColumn("text", text), "text")
+    return encoded.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
 
 
-def _best_path(edges: Column) -> Column:
+def _best_path(edges: Column, is_bpe: bool) -> Column:
     """The numbers of the edges on the Viterbi path. Edges are in the order of their ends.
 
     A unigram model allows every path. A path is the result of BPE exactly if no two of its
@@ -145,7 +153,7 @@ def _best_path(edges: Column) -> Column:
                 F.sequence(before.edge + 1, edge), lambda merge: tears(merge, before.edge, edge)
             )
             is_first = F.size(best) == end
-            is_better = is_first | (before.score + scores[edge] > best[end].score)
+            is_better = is_first if is_bpe else is_first | (reached.score > best[end].score)
             shorter = F.when(is_first, best).otherwise(F.slice(best, 1, end))
             return F.when(is_better & ~torn, F.array_append(shorter, reached)).otherwise(best)
 
@@ -167,15 +175,6 @@ def _best_path(edges: Column) -> Column:
     return F.transform(F.array(fields), fold)[0]
 
 
-def _with_others(rows: DataFrame, source: str, made: str) -> DataFrame:
-    """The source column, and all columns in a struct ``others`` with a place for the one made."""
-    return rows.withColumn(made, F.lit(0)).select(F.struct("*").alias("others"), source)
-
-
-def _beside_others(rows: DataFrame, made: str) -> DataFrame:
-    return rows.select(F.col("others").withField(made, F.col(made)).alias("all")).select("all.*")
-
-
 def _fallback(character: Column, model: PieceModel) -> Column:
     if not model.byte_ids:
         return F.array(F.lit(model.unknown_id))

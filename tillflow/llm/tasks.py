@@ -42,7 +42,7 @@ def map_partitions(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(piece for batch in batches for piece in _halved(batch)):
+        for columns in work(piece for batch in batches for piece in in_bounded_batches(batch)):
             yield pa.record_batch(dict(columns), layout)
         pa.default_memory_pool().release_unused()
 
@@ -101,29 +101,30 @@ def stored(rows: DataFrame) -> DataFrame:
         return as_table(rows)
 
 
-def _halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def in_bounded_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each piece is one row or at most ``BATCH_BYTES``."""
     if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:
-        yield from _halved(batch[: batch.num_rows // 2])
-        yield from _halved(batch[batch.num_rows // 2 :])
+        yield from in_bounded_batches(batch[: batch.num_rows // 2])
+        yield from in_bounded_batches(batch[batch.num_rows // 2 :])
     elif batch.num_rows:
         yield batch
 
 
-def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+def send_library(spark: SparkSession) -> None:
+    """Hand this package to the executors once, so that it need not be installed on them."""
     with _supply_lock:
-        if spark.sparkContext not in _supplied:
-            _send_library(spark)
-            _supplied.add(spark.sparkContext)
-    return to_arrow_schema(StructType.fromDDL(schema))
+        if spark.sparkContext in _supplied:
+            return
+        package, content = Path(tillflow.__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = Folder(spark, scratch_path(spark, "code"))
+        folder.write_bytes("tillflow-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile((folder / "tillflow-tasks.zip").uri)
+        _supplied.add(spark.sparkContext)
 
 
-def _send_library(spark: SparkSession) -> None:
-    """Hand this package to the executors, so that it need not be installed on them."""
-    package = Path(tillflow.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.write_bytes("tillflow-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile((folder / "tillflow-tasks.zip").uri)
+def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    send_library(spark)
+    return to_arrow_schema(StructType.fromDDL(schema))
