@@ -58,9 +58,15 @@ def test_unigram_paths_have_the_best_score_of_all_segmentations(spark, model, tm
 
 
 def test_texts_come_back_even_if_a_word_is_endless(spark, model):
-    rows = list(enumerate([*ODD_TEXTS, "é" + "ée" * 30_000, " " * 5000]))
+    library = SentencePieceProcessor(model_proto=model.content)
+    rows = list(enumerate([*ODD_TEXTS, "1é" + "ée" * 30_000, " " * 5000 + "a"]))
     decoded = lattice.decode(lattice.encode(documents(spark, rows), model), model)
-    assert_rows(decoded.drop("ids"), [(at, text or "") for at, text in rows])
+    assert_rows(decoded, [(at, library.encode(text or ""), text or "") for at, text in rows])
+
+
+def test_a_table_of_nothing_but_texts_is_encoded(spark, model):
+    texts = documents(spark, [(1, "word"), (2, None)]).select("text")
+    assert_rows(lattice.encode(texts, model), [([model.ids[" word"]],), ([],)])
 
 
 def test_odd_ids_decode(spark, model):

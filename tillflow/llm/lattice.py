@@ -35,6 +35,8 @@ from tillflow.session import shuffle_partitions
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
+LONGEST_FOLDED = 1024
+
 _CHARS_PER_TASK = 200_000
 _FOLDED_FIELDS = ("start", "end", "score", "split")
 
@@ -43,43 +45,18 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece ``ids`` to rows with distinct, non-empty values of ``word``.
 
     A character without a piece becomes its bytes or, in a model without those, the unknown piece.
-    The broadcast table of pieces is as large as the model's vocabulary.
+    The broadcast table of pieces is as large as the model's vocabulary. Spark's arrays are
+    immutable, which makes the fold quadratic, so the rare words of more than ``LONGEST_FOLDED``
+    characters are handed whole to the SentencePiece library.
     """
-    spark = words.sparkSession
-    chars = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = max(shuffle_partitions(spark), math.ceil(chars / _CHARS_PER_TASK))
-    start, end = F.col("start"), F.col("end")
-    starts = F.sequence(F.greatest(end - max(map(len, model.ids)), F.lit(0)), end - 1)
-    # Spark groups edges by sorting them, which is quick if the words are in order already.
-    substrings = (
-        words.repartition(tasks, "word")
-        .sortWithinPartitions("word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(starts))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
-    )
-    matched = substrings.join(F.broadcast(spark.createDataFrame(model.table())), "piece", "left")
-    edge = F.struct(
-        "end",
-        "start",
-        F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
-        F.coalesce(start + F.col("split"), F.lit(0)).alias("split"),
-        *("id", "rank", "left", "right"),
-    )
-    lattices = (
-        matched.where(F.col("id").isNotNull() | (end - start == 1))
-        .withColumn("edge", computed_once(edge))
-        .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
-    def ids_of(number: Column) -> Column:
-        chosen = F.col("edges")[number]
-        unknown = _fallback(F.substring("word", chosen.end, 1), model)
-        return F.when(chosen.id.isNotNull(), F.array(chosen.id)).otherwise(unknown)
+    def ask_library(batch: pa.RecordBatch) -> Columns:
+        return batch.to_pydict() | {"ids": shared.value.ask_library(batch["word"].to_pylist())}
 
-    ids = F.flatten(F.transform(_best_path(F.col("edges"), model.is_bpe), ids_of))
-    return lattices.select(*words.columns, ids.alias("ids"))
+    is_long = F.length("word") > LONGEST_FOLDED
+    long = map_batches(words.where(is_long), ask_library, f"{words.schema.toDDL()}, ids array<int>")
+    return _by_lattice(words.where(~is_long), model).union(long)
 
 
 def encode(docs: DataFrame, model: PieceModel, common: int = 1 << 19) -> DataFrame:
@@ -125,6 +102,44 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
 
 
+def _by_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
+    spark = words.sparkSession
+    chars = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    tasks = max(shuffle_partitions(spark), math.ceil(chars / _CHARS_PER_TASK))
+    start, end = F.col("start"), F.col("end")
+    starts = F.sequence(F.greatest(end - max(map(len, model.ids)), F.lit(0)), end - 1)
+    # Spark groups edges by sorting them, which is quick if the words are in order already.
+    substrings = (
+        words.repartition(tasks, "word")
+        .sortWithinPartitions("word")
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(starts))
+        .withColumn("piece", F.substring("word", start + 1, end - start))
+    )
+    matched = substrings.join(F.broadcast(spark.createDataFrame(model.table())), "piece", "left")
+    edge = F.struct(
+        "end",
+        "start",
+        F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
+        F.coalesce(start + F.col("split"), F.lit(0)).alias("split"),
+        *("id", "rank", "left", "right"),
+    )
+    lattices = (
+        matched.where(F.col("id").isNotNull() | (end - start == 1))
+        .withColumn("edge", computed_once(edge))
+        .groupBy(*words.columns)
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
+
+    def ids_of(number: Column) -> Column:
+        chosen = F.col("edges")[number]
+        unknown = _fallback(F.substring("word", chosen.end, 1), model)
+        return F.when(chosen.id.isNotNull(), F.array(chosen.id)).otherwise(unknown)
+
+    ids = F.flatten(F.transform(_best_path(F.col("edges"), model.is_bpe), ids_of))
+    return lattices.select(*words.columns, ids.alias("ids"))
+
+
 def _best_path(edges: Column, is_bpe: bool) -> Column:
     """The numbers of the edges on the Viterbi path. Edges are in the order of their ends.
 

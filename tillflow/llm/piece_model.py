@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tillflow.llm.ragged import Ragged, ranges
+from tillflow.llm.ragged import Ragged
 from tillflow.llm.words import Words
 
-LONGEST_WORD = 1024
 NEVER = 2**31 - 1
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -27,6 +26,9 @@ _UNKNOWN_PENALTY = 10
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
+# Appended to a model file, this normaliser replaces its own: no mapping, no added or dropped space.
+_VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -101,27 +103,23 @@ class PieceModel:
     def words(self, texts: pa.Array) -> Words:
         """Normalise texts and cut them between any two characters that no piece joins.
 
-        No piece spans such a cut, so each word has the same encoding wherever it stands. A stretch
-        without one is cut about every ``LONGEST_WORD`` bytes. It still decodes exactly, but next to
-        these cuts its pieces can differ from those of the uncut stretch.
+        No piece spans such a cut, so each word has the same encoding wherever it stands.
         """
         text = Ragged.of_binary(self._normalised(texts))
         data = text.values
-        starts_character = np.append((data & 0xC0) != 0x80, True)
-        cuts = starts_character.copy()
+        cuts = np.append((data & 0xC0) != 0x80, True)
         cuts[1:-1] &= ~self._joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[text.offsets] = True
         bounds = np.flatnonzero(cuts)
-        if (extra := (np.diff(bounds) - 1) // LONGEST_WORD).any():
-            steps = ranges(np.ones_like(extra), extra)
-            forced = np.repeat(bounds[:-1], extra) + steps * LONGEST_WORD
-            for _ in range(3):
-                forced -= ~starts_character[forced]
-            bounds = np.union1d(bounds, forced)
         coded = Ragged(data, bounds).to_binary().view(pa.large_string()).dictionary_encode()
         codes = Ragged(coded.indices.to_numpy(), np.searchsorted(bounds, text.offsets))
         return Words(codes, coded.dictionary)
 
+    def ask_library(self, words: list[str]) -> list[list[int]]:
+        """The ids that the SentencePiece library gives to words that are already normalised."""
+        library = SentencePieceProcessor(model_proto=self.content + _VERBATIM)
+        return library.encode(words, num_threads=1)
+
     def spell(self, ids: Ragged) -> pa.Array:
         """The UTF-8 bytes of each row of ids. Control pieces are empty; foreign ids are unknown."""
         valid = (ids.values >= 0) & (ids.values < len(self.pieces))
