@@ -99,7 +99,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashes(documents(spark, rows), "block", "place", "row", "component_id")
     kept = jaccard.drop_near_duplicates(docs, jaccard.duplicate_groups(docs))
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(2, None), (3, None), (5, "a b"), (9, "y")])
+    expected = [(2, None), (3, None), (5, "a b"), (9, "y"), (None, "c")]
+    assert_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

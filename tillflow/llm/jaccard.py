@@ -96,12 +96,16 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of each of the ``duplicate_groups``, that with the smallest id, with all columns."""
+    """One row of each of the ``duplicate_groups``, that with the smallest id, with all columns.
+
+    Rows without an id are in no group and all stay.
+    """
     firsts = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     kept = rows.join(firsts, "doc_id", "left_semi").withColumn("place", place)
-    return kept.where(F.col("place") == 1).select("row.*")
+    unnamed = rows.where(F.col("doc_id").isNull())
+    return kept.where(F.col("place") == 1).drop("place").union(unnamed).select("row.*")
 
 
 def _sets_and_classes(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.tasks import Columns, map_batches, map_groups, stored
 from tillflow.llm.tokenizer import shared_tokenizer
+from tillflow.operators.rows import repeat_rows
 
 # What a sequence costs to train on, in tokens: a fixed part, its length and its attention.
 SEQUENCE_COSTS = {size: 256 + size + size**2 / 65536 for size in (512, 1024, 2048, 4096, 8192)}
@@ -53,9 +54,8 @@ def pack(
     rows = lengths.selectExpr("bigint(doc_id)", "bigint(n_tokens)").where(F.col("n_tokens") > 0)
     counted = rows.groupBy("doc_id", "n_tokens").agg(F.count("*").alias("copies"))
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
-    pieces = (
-        stored(counted)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    pieces = stored(
+        repeat_rows(counted, "copies", "copy")
         .withColumn("token_start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
     )

@@ -110,7 +110,7 @@ def find_secrets(
     queries = {rule: query for rule in rules if (query := query_of(rule.pattern))}
     index = trigram_index(docs) if index is None else index
     block, bit = _posting_place()
-    placed = docs.select(F.struct("*").alias("row"), block.alias("block"), bit.alias("bit"))
+    placed = docs.drop(into).select(F.struct("*"), block, bit).toDF("row", "block", "bit")
     marked = lookup(placed, as_table(candidates(index, [*queries.values()])), ["block"], "left")
 
     def verified(number: int, rule: SecretRule) -> Column:
@@ -129,7 +129,7 @@ def find_secrets(
             kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")
         ),
     )
-    return marked.select(F.col("row").withField(into, secrets).alias("row")).select("row.*")
+    return marked.select("row.*", secrets.alias(into))
 
 
 def redact_secrets(
