@@ -8,24 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "shop_events",
-    "topic_messages",
-    "minute_sales_log",
-    "avg_ticket_log",
-    "category_views_log",
-)
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as db:
         db.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                db.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            db.read_parquet(str(files)).create_view(path.stem)
         return db.sql(sql).to_arrow_table()
 
 
