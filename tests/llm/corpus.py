@@ -7,7 +7,6 @@ import string
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +59,5 @@ def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
-def run_sql(data_dir: str, name: str, sql: str) -> pa.Table:
-    with duckdb.connect() as db:
-        db.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        return db.sql(sql).to_arrow_table()
-
-
 def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))

@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.compare import assert_rows, assert_same, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_clashes, words_of
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tillflow.llm import jaccard, queries
 
 
@@ -108,5 +108,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    expected = run_sql(sample_dir, "documents", queries.NEAR_DUPLICATE_GROUPS_SQL)
+    expected = run_sql(sample_dir, queries.NEAR_DUPLICATE_GROUPS_SQL)
     assert_same(queries.near_duplicate_groups(spark, sample_dir), expected)
