@@ -57,6 +57,29 @@ def test_a_budget_found_on_a_sample_holds_for_other_queries_and_a_crowded_cell(s
     assert [row[2] for row in sorted(found) if row[0] == 300] == list(range(0, 30, 3))
 
 
+def test_a_shard_is_copied_only_for_the_queries_that_visit_it(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 10)
+    visits = [0] * 35 + [2] * 10 + [3]
+    sides = (
+        table(spark, enumerate(shards), vec_id=pa.int64(), shard=pa.int64())
+        for shards in (range(4), visits)
+    )
+    entries, probes = (side.drop("vec_id") for side in multi_index.in_tiles(*sides))
+    tiles = [(0, 0), (0, 1), (0, 2), (0, 3), (2, 4), (3, 5)]
+    assert_rows(entries, tiles)
+    assert len(placed := rows_of(probes)) == len(visits) and set(placed) == set(tiles)
+
+
+def test_a_flood_of_copies_is_ranked_once_and_no_neighbour_changes(spark):
+    points = np.random.default_rng(3).normal(size=(900, 4))
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    vectors = vectors_of(spark, rows + rows[:1] * 20)
+    index = multi_index.MultiIndex.build(vectors).with_ties_settled(10)
+    assert index.entries.count() == 600 + 11
+    assert_rows(index.search(vectors, 10, budget=len(rows)), brute_force(rows, rows))
+
+
 @pytest.mark.parametrize("dimension", [1, 3])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, dimension):
     rest = [1.0] * (dimension - 1)

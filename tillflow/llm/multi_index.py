@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from tillflow.llm.ragged import ArrowColumn, Ragged, ranges
 from tillflow.llm.tasks import Columns, map_batches, map_groups, map_partitions, stored
 from tillflow.llm.words import mixed
+from tillflow.operators.joins import lookup
 from tillflow.operators.rows import spread, top_rows
+from tillflow.operators.running import running_totals
 
 MOST_CENTROIDS = 1024
 SHARD_ENTRIES = 8192
@@ -93,11 +95,24 @@ class MultiIndex:
             cells = codebooks.cells(_matrix(batch["embedding"], dimension))
             return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "cell": cells}
 
-        entries = stored(map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"))
+        return cls._of(codebooks, map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"))
+
+    @classmethod
+    def _of(cls, codebooks: Codebooks, entries: DataFrame) -> MultiIndex:
+        entries = stored(entries)
         filled = entries.groupBy("cell").count().toArrow()
-        sizes = np.zeros(centroids**2 + 1, np.int64)
+        sizes = np.zeros(len(codebooks.first) ** 2 + 1, np.int64)
         sizes[filled["cell"].to_numpy() + 1] = filled["count"].to_numpy()
-        return cls(codebooks, entries, vectors.sparkSession.sparkContext.broadcast(sizes.cumsum()))
+        return cls(codebooks, entries, entries.sparkSession.sparkContext.broadcast(sizes.cumsum()))
+
+    def with_ties_settled(self, k: int) -> MultiIndex:
+        """The index for searches of up to ``k``, in which copies are ranked once for all queries.
+
+        Equal vectors tie for every query, so only their ``k + 1`` smallest ids, one of which may be
+        the query's own, can be among its nearest. A flood of copies thus costs no more than those.
+        """
+        ranked = top_rows(self.entries.distinct(), [F.col("vec_id")], k + 1, ["cell", "embedding"])
+        return self._of(self.codebooks, ranked.drop("place"))
 
     @property
     def dimension(self) -> int:
@@ -107,23 +122,18 @@ class MultiIndex:
         """Per ``query_id``, the ``k`` nearest other ``vec_id`` found, with ``rank`` and ``score``.
 
         The cells are cut into shards, a crowded cell into several: two per core, or more if they
-        would exceed ``SHARD_ENTRIES``. A task ranks one shard for a block of ``BLOCK_QUERIES``.
+        would exceed ``SHARD_ENTRIES``. A task ranks one shard for about ``BLOCK_QUERIES`` of the
+        queries that visit it.
         """
         queries = _usable(queries, self.dimension)
-        blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
         cores = queries.sparkSession.sparkContext.defaultParallelism
         shard_size = min(SHARD_ENTRIES, int(self.starts.value[-1]) // (2 * cores) + 1)
         visit = partial(_visits, self.codebooks, self.starts, shard_size, max(budget, k + 1))
         schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
-        probes = map_partitions(spread(queries, "vec_id"), visit, schema)
-        probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+        probes = stored(map_partitions(spread(queries, "vec_id"), visit, schema))
         schema = f"{self.entries.schema.toDDL()}, shard long"
         entries = map_batches(self.entries, partial(_with_shards, self.starts, shard_size), schema)
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        entries, probes = (
-            side.withColumn("tile", (F.col("shard") * blocks + F.col("block")).cast("int"))
-            for side in (entries, probes)
-        )
+        entries, probes = in_tiles(entries, probes)
         found = map_groups(entries, "tile", partial(_rerank, self.dimension, k), _FOUND, probes)
         return _best(found, k).drop("cell")
 
@@ -159,11 +169,28 @@ def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.97
 ) -> DataFrame:
     """Index, find the budget for a recall, and search. ``sample_recall`` is the recall measured."""
-    index = MultiIndex.build(vectors)
+    index = MultiIndex.build(vectors).with_ties_settled(k)
     budget, measured = index.budget_for(queries, k, recall)
     return index.search(queries, k, budget).withColumn("sample_recall", F.lit(measured))
 
 
+def in_tiles(entries: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``tile`` in which a ``shard`` meets a block of its probes.
+
+    A shard is copied once per block of its own probes, and not at all if it has none. So the
+    shuffle grows with the candidates that are ranked, not with queries times entries.
+    """
+    needed = probes.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+    tiles = stored(running_totals(needed, ["shard"], sums=["blocks"]))
+    first, blocks = F.col("blocks_before").cast("int"), F.col("blocks").cast("int")
+    every = F.explode(F.sequence(first, first + blocks - 1))
+    one = first + F.pmod(F.hash("vec_id"), blocks)
+    return (
+        lookup(entries, tiles, ["shard"]).select(*entries.columns, every.alias("tile")),
+        lookup(probes, tiles, ["shard"]).select(*probes.columns, one.alias("tile")),
+    )
+
+
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
