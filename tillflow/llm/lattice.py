@@ -38,7 +38,6 @@ from tillflow.storage.scratch import scratch_path
 LONGEST_FOLDED = 1024
 
 _CHARS_PER_TASK = 200_000
-_FOLDED_FIELDS = ("start", "end", "score", "split")
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -141,53 +140,63 @@ def _by_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _best_path(edges: Column, is_bpe: bool) -> Column:
-    """The numbers of the edges on the Viterbi path. Edges are in the order of their ends.
-
-    A unigram model allows every path. A path is the result of BPE exactly if no two of its
-    neighbours are torn apart by a merge across their border that ranks before the merges which
-    would prevent it. Forbidding such steps leaves one path per position, the one that BPE finds.
-    """
+    """The numbers of the edges on the Viterbi path. Edges are in the order of end and start."""
 
     def fold(lattice: Column) -> Column:
-        starts, ends, scores, splits = (lattice[name] for name in _FOLDED_FIELDS)
-
-        def tears(merge: Column, first: Column, second: Column) -> Column:
-            border, rank = starts[second], edges[merge].rank
-            return (
-                (splits[merge] == border)
-                & (starts[merge] >= starts[first])
-                & (rank < edges[first].right[border - starts[merge] - 1])
-                & (rank <= edges[second].left[ends[merge] - border - 1])
-            )
-
-        def relax(best: Column, edge: Column) -> Column:
-            """``best[n]`` has the score and last edge of the best path over ``n`` characters."""
-            before, end = best[starts[edge]], ends[edge]
-            reached = F.struct((before.score + scores[edge]).alias("score"), edge.alias("edge"))
-            torn = (starts[edge] > 0) & F.exists(
-                F.sequence(before.edge + 1, edge), lambda merge: tears(merge, before.edge, edge)
-            )
-            is_first = F.size(best) == end
-            is_better = is_first if is_bpe else is_first | (reached.score > best[end].score)
-            shorter = F.when(is_first, best).otherwise(F.slice(best, 1, end))
-            return F.when(is_better & ~torn, F.array_append(shorter, reached)).otherwise(best)
-
-        def trace_back(best: Column) -> Column:
+        def trace_back(last: Column) -> Column:
+            """``last[n]`` is the last edge of the best path over ``n`` characters."""
             return F.aggregate(
-                F.reverse(F.slice(best.edge, 2, F.size(best) - 2)),
-                F.slice(best.edge, -1, 1),
+                F.reverse(F.slice(last, 2, F.size(last) - 2)),
+                F.slice(last, -1, 1),
                 lambda path, edge: F.when(
-                    ends[edge] == starts[path[0]], F.array_prepend(path, edge)
+                    lattice.end[edge] == lattice.start[path[0]], F.array_prepend(path, edge)
                 ).otherwise(path),
             )
 
+        numbers = F.sequence(F.lit(0), F.size(edges) - 1)
+        if is_bpe:
+            extend = partial(_extend_untorn, edges, lattice)
+            return F.aggregate(numbers, F.array(F.lit(-1)), extend, trace_back)
         origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(-1).alias("edge")))
-        return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), origin, relax, trace_back)
+        extend = partial(_extend_likeliest, lattice)
+        return F.aggregate(numbers, origin, extend, lambda best: trace_back(best.edge))
 
     # Spark copies a fold's state at every step, so that holds numbers only. The edges' fields are
     # bound to a lambda variable, which takes them out of the edges once.
-    fields = F.struct(*(edges[name].alias(name) for name in _FOLDED_FIELDS))
-    return F.transform(F.array(fields), fold)[0]
+    folded = ("start", "end", "split" if is_bpe else "score")
+    return F.transform(F.array(F.struct(*(edges[name].alias(name) for name in folded))), fold)[0]
+
+
+def _extend_likeliest(lattice: Column, best: Column, edge: Column) -> Column:
+    """The step of a unigram model, which keeps each position's best ``score`` and last ``edge``."""
+    end, score = lattice.end[edge], best[lattice.start[edge]].score + lattice.score[edge]
+    reached = F.struct(score.alias("score"), edge.alias("edge"))
+    is_better = (F.size(best) == end) | (score > best[end].score)
+    return F.when(is_better, F.array_append(F.slice(best, 1, end), reached)).otherwise(best)
+
+
+def _extend_untorn(edges: Column, lattice: Column, last: Column, edge: Column) -> Column:
+    """The step of a BPE model, in which a path is either impossible or the best.
+
+    A path is the result of BPE exactly if no two of its neighbours are torn apart by a merge across
+    their border that ranks before the merges which would prevent it. That leaves one path per
+    position, so the edge of one character, which comes last, needs no test.
+    """
+    border = lattice.start[edge]
+    before = last[border]
+
+    def tears(merge: Column) -> Column:
+        rank = edges[merge].rank
+        return (
+            (lattice.split[merge] == border)
+            & (lattice.start[merge] >= lattice.start[before])
+            & (rank < edges[before].right[border - lattice.start[merge] - 1])
+            & (rank <= edges[edge].left[lattice.end[merge] - border - 1])
+        )
+
+    torn = (lattice.split[edge] > 0) & (border > 0) & F.exists(F.sequence(before + 1, edge), tears)
+    is_first = F.size(last) == lattice.end[edge]
+    return F.when(is_first & ~torn, F.array_append(last, edge)).otherwise(last)
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
