@@ -98,9 +98,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The rows with the given numbers, in that order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[1:][rows] - starts
-        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
+        return Ragged.of_binary(self.to_binary().take(rows), self.values.dtype)
 
     def expand(self, table: Ragged) -> Ragged:
         """Replace each value by the whole row of a table that it is the number of."""
