@@ -88,6 +88,38 @@ def test_a_word_that_only_a_skip_feature_foretells_is_learned(spark):
     assert right[-1] > wrong[-1] + 1
 
 
+def test_a_large_corpus_gets_larger_tables_and_predicts_better_for_it(spark, large_dir):
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet")
+    training, held_out = docs.where("doc_id % 7 != 0"), docs.where("doc_id % 7 = 0")
+
+    def perplexity(model):
+        return 10 ** -model.score(held_out).selectExpr("sum(score) / sum(n_tokens)").first()[0]
+
+    small = perplexity(maxent.train(training, hashed_rows=1 << 16))
+    assert perplexity(grown := maxent.train(training)) < 0.8 * small
+    assert grown.weights.size > grown.train_tokens and grown.weights.whole is None
+
+
+def test_rare_words_are_told_apart_as_contexts(spark):
+    training = [(at, f"rare{at % 20} {'odd' if at % 2 else 'even'}") for at in range(2000)]
+    model = maxent.train(documents(spark, training), common=2)
+    held_out = documents(spark, [(0, "rare3 odd"), (1, "rare3 even")])
+    right, wrong = sorted(rows_of(model.score(held_out)))
+    assert right[-1] > wrong[-1] + 0.5
+
+
+def test_weights_asked_from_shards_give_the_scores_of_broadcast_ones(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(200)]
+    docs = documents(spark, [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0]), (None, "w1 w2")])
+    expected = rows_of(maxent.train(docs, updates=2).score(docs))
+    monkeypatch.setattr("tillflow.llm.weight_shards.BROADCAST_ROWS", 0)
+    model = maxent.train(docs, updates=2)
+    assert model.weights.whole is None
+    assert_rows(model.score(docs), expected)
+    assert rows_of(model.score(documents(spark, []))) == []
+
+
 def test_empty_tables_train_and_score(spark):
     model = maxent.train(documents(spark, []), hashed_rows=64, updates=1)
     assert rows_of(model.score(documents(spark, []))) == []

@@ -23,7 +23,7 @@ FAN_OUT = 16
 # How far back the tokens of each feature stand: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-# Weights are 16-bit multiples of this, so that a feature's table stays in a core's cache.
+# Weights are 16-bit multiples of this, which keeps the rows that tasks exchange small.
 WEIGHT_UNIT = 2**-10
 LARGEST_WEIGHT = np.iinfo(np.int16).max // len(FEATURES)
 
@@ -59,63 +59,77 @@ class ClassTree(NamedTuple):
 
 class _Decisions(NamedTuple):
     per_token: Ragged
-    rows: list[np.ndarray]
+    rows: np.ndarray
     chances: np.ndarray
     taken: np.ndarray
 
 
-def log_probabilities(tree: ClassTree, weights: np.ndarray, tokens: Ragged) -> np.ndarray:
-    """The log10 probability of each token after the earlier ones of its row."""
+def feature_rows(tree: ClassTree, size: int, tokens: Ragged, contexts: Ragged) -> np.ndarray:
+    """By feature and decision, the row in tables of ``size`` rows that lie one after the other.
+
+    ``contexts`` has the number by which each token is known to later ones. A feature's row is the
+    hash of its context plus that of the class, around the table's end.
+    """
+    paths = tree.paths.take(tokens.values)
+    shifts = _hashed(size, np.arange(len(tree.priors))).take(paths.values // FAN_OUT)
+    owners = paths.owners()
+    rows = np.empty((len(FEATURES), len(owners)), np.int64)
+    for feature, lags in enumerate(FEATURES):
+        row = _hashed(size, *(_earlier(contexts, lag) for lag in lags)).take(owners) + shifts
+        rows[feature] = np.minimum(row, row - size) + feature * size
+    return rows
+
+
+def log_probabilities(
+    tree: ClassTree, weights: np.ndarray, tokens: Ragged, rows: np.ndarray | None = None
+) -> np.ndarray:
+    """The log10 probability of each token after the earlier ones of its row.
+
+    ``rows`` are the places of the ``feature_rows`` in the weights. Without them, the weights are
+    one whole table per feature and the tokens are their own contexts.
+    """
     return np.concatenate(
         [
             per_token.sums(np.log10(chances.ravel()[taken]))
-            for per_token, _, chances, taken in _decisions(tree, weights, tokens)
+            for per_token, _, chances, taken in _decisions(tree, weights, tokens, rows)
         ]
     )
 
 
 class Gradient:
-    """Sums the gradient of the log likelihood at some weights over batches of tokens."""
+    """The ``sums`` of the log likelihood's gradient at some weights, and each row's ``visits``."""
 
     def __init__(self, weights: np.ndarray):
-        features, size, _ = weights.shape
         self._weights = weights
-        # Scattering costs by the element, so two outcomes travel as one complex number.
-        self._surplus = np.zeros((features, FAN_OUT // 2, size), np.complex64)
-        self._visits = np.zeros((features, 1, size))
+        self.sums = np.zeros(weights.shape, np.float32)
+        self.visits = np.zeros(weights.shape[:-1], np.int64)
 
-    def add(self, tree: ClassTree, tokens: Ragged) -> None:
-        # Scattering into a buffer that is still in the cache is twice as fast as into the sums.
-        cached = np.empty_like(self._surplus[0, 0])
-        for _, rows, chances, taken in _decisions(tree, self._weights, tokens):
+    def add(self, tree: ClassTree, tokens: Ragged, rows: np.ndarray | None = None) -> None:
+        # Scattering costs by the element, so two outcomes travel as one complex number.
+        sums, pairs = self.sums.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        for _, places, chances, taken in _decisions(tree, self._weights, tokens, rows):
             chances.ravel()[taken] -= 1
-            pairs = np.ascontiguousarray(chances.view(np.complex64).T)
-            for hashed, surplus, visits in zip(rows, self._surplus, self._visits):
-                visits += np.bincount(hashed, minlength=visits.size)
-                for sums, values in zip(surplus, pairs):
-                    cached.fill(0)
-                    np.add.at(cached, hashed, values)
-                    sums += cached
+            slopes = np.negative(chances, out=chances).view(np.complex64).ravel()
+            for hashed in places:
+                np.add.at(self.visits.ravel(), hashed, 1)
+                np.add.at(sums, np.add.outer(hashed * len(pairs), pairs).ravel(), slopes)
 
     def totals(self) -> np.ndarray:
         """By feature, outcome and row of weights. One more outcome counts the visits of a row."""
-        outcomes = np.stack([self._surplus.real, self._surplus.imag], axis=2)
-        return np.concatenate([-outcomes.reshape(len(outcomes), FAN_OUT, -1), self._visits], axis=1)
+        return np.concatenate([self.sums, self.visits[..., None]], axis=-1).swapaxes(-1, -2)
 
 
-def _decisions(tree: ClassTree, weights: np.ndarray, tokens: Ragged) -> Iterator[_Decisions]:
-    """A feature's row is the hash of its context plus that of the class, around the table's end."""
-    size = weights.shape[1]
-    contexts = [_hashed(size, *(_earlier(tokens, lag) for lag in lags)) for lags in FEATURES]
-    class_rows = _hashed(size, np.arange(len(tree.priors)))
+def _decisions(
+    tree: ClassTree, weights: np.ndarray, tokens: Ragged, ahead: np.ndarray | None
+) -> Iterator[_Decisions]:
+    if ahead is None:
+        ahead = feature_rows(tree, weights.shape[1], tokens, tokens)
+    table = weights.reshape(-1, FAN_OUT)
     for start in range(0, len(tokens.values), _TOKENS_AT_ONCE):
-        places = slice(start, start + _TOKENS_AT_ONCE)
-        paths = tree.paths.take(tokens.values[places])
-        classes, owners = paths.values // FAN_OUT, paths.owners()
-        shifts = class_rows.take(classes)
-        sums = (context[places].take(owners) + shifts for context in contexts)
-        rows = [np.minimum(row, row - size).astype(np.intp) for row in sums]
-        learned = reduce(iadd, (table.take(hashed, axis=0) for table, hashed in zip(weights, rows)))
+        paths = tree.paths.take(tokens.values[start : start + _TOKENS_AT_ONCE])
+        classes = paths.values // FAN_OUT
+        rows, ahead = np.hsplit(ahead, [len(classes)])
+        learned = reduce(iadd, (table.take(hashed, axis=0) for hashed in rows))
         logits = np.multiply(learned, WEIGHT_UNIT, dtype=np.float32)
         logits += tree.priors.take(classes, axis=0)
         chances = np.exp(logits, out=logits)
@@ -133,4 +147,4 @@ def _earlier(tokens: Ragged, lag: int) -> np.ndarray:
 
 def _hashed(size: int, *parts: np.ndarray) -> np.ndarray:
     hashes = reduce(mixed, (part.view(np.uint64) for part in parts), np.uint64(2))
-    return ((mixed(hashes, np.uint64(0)) >> 32) * np.uint64(size) >> 32).astype(np.uint32)
+    return mixed(hashes, np.uint64(0)) % np.uint64(size)

@@ -5,13 +5,14 @@ alone. The base model gives a token ``(c + 1) / (N + V + 1)``, from its count, t
 training tokens and the number of distinct ones. The maximum-entropy model starts from the base and
 learns how n-gram and skip contexts shift it.
 
-Only things of a fixed size are broadcast: the hashed weights and the most common words. All other
-words form one class of the softmax, inside which each has the share that the base gives it, by an
-exact join with the counts.
+The tables of weights grow in proportion to the training tokens, and contexts are hashed from the
+words themselves, however rare. The most common words are broadcast. As outcomes, all other words
+form one class of the softmax, inside which each has the share that the base gives it, by an exact
+join with the counts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillflow.llm.class_softmax import (
     FAN_OUT,
@@ -28,15 +30,17 @@ from tillflow.llm.class_softmax import (
     WEIGHT_UNIT,
     ClassTree,
     Gradient,
+    feature_rows,
     log_probabilities,
 )
 from tillflow.llm.ragged import Ragged, contiguous
-from tillflow.llm.tasks import Columns, map_batches, map_partitions, stored
+from tillflow.llm.tasks import Columns, stored
+from tillflow.llm.weight_shards import PIECES, ShardedWeights, gradient_pieces
 from tillflow.llm.words import Words, common_words, lower_case_words, places_in, word_counts
 from tillflow.operators.joins import lookup
 
-_TOKENS_PER_TASK = 2_000_000
-_TASKS_PER_CORE = 4
+_TOKENS_PER_ROW = 2
+_FEWEST_ROWS = 1 << 16
 _LEARNING_RATE = 0.6
 _DAMPING = 8.0
 
@@ -59,6 +63,27 @@ class _Outcomes:
         return words.codes.holding(numbers).ending_with(len(self.words))
 
 
+@dataclass(frozen=True)
+class _Reader:
+    """Finds the words of a block of texts, their tokens and the rows of their features."""
+
+    outcomes: Broadcast
+    hashed_rows: int
+
+    def read(self, block: pa.RecordBatch) -> tuple[Words, Ragged, np.ndarray]:
+        model: _Outcomes = self.outcomes.value
+        words = lower_case_words(block["text"])
+        tokens = model.tokens(words)
+        spellings = words.vocabulary.cast(pa.large_binary()).to_pylist()
+        hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)
+        contexts = words.codes.holding(hashes[words.codes.values]).ending_with(0)
+        return words, tokens, feature_rows(model.tree, self.hashed_rows, tokens, contexts)
+
+    def touched(self, block: pa.RecordBatch) -> np.ndarray:
+        rows = np.sort(self.read(block)[-1], axis=None)
+        return rows[np.diff(rows, prepend=-1) > 0]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """What ``train`` has learned. It lasts as long as the session."""
@@ -68,7 +93,7 @@ class LanguageModel:
     total_mass: int
     rare_mass: int
     outcomes: Broadcast
-    weights: Broadcast
+    weights: ShardedWeights
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, repeated or without an id alike, the log10 probability of its whole text.
@@ -80,8 +105,10 @@ class LanguageModel:
             "doc_id long, n_tokens long, n_known long, log_counts double, log_chance double, "
             "rare array<string>"
         )
-        work = partial(_score_batch, self.outcomes, self.weights)
-        scored = map_batches(docs.select("doc_id", "text"), work, schema)
+        reader = _Reader(self.outcomes, self.weights.size // len(FEATURES))
+        work = partial(_score_block, reader)
+        texts = docs.select("doc_id", "text")
+        scored = self.weights.map_blocks(texts, reader.touched, work, schema)
         numbered = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
         scored = stored(scored.withColumns(numbered))
         rare = (
@@ -102,14 +129,14 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, common: int = 1 << 18, hashed_rows: int = 1 << 16, updates: int = 4
+    docs: DataFrame, common: int = 1 << 18, hashed_rows: int | None = None, updates: int = 4
 ) -> LanguageModel:
     """Learn from every token of every ``text`` once. An empty table gives an untrained model.
 
     The texts are dealt by hash to ``updates`` steps. In each, the tasks sum the gradient over their
-    texts, a shuffle adds up these sums stripe by stripe, and the weights move along the total.
-    ``common`` bounds the words that the softmax tells apart, and ``hashed_rows`` each feature's
-    table of weights.
+    texts, a shuffle adds up the touched rows shard by shard, and the weights move along the total.
+    ``common`` bounds the words that the softmax tells apart as outcomes. ``hashed_rows`` is the
+    size of each feature's table of weights, by default a row for every two training tokens.
     """
     spark = docs.sparkSession
     texts = docs.select("text")
@@ -124,67 +151,45 @@ def train(
     tree = ClassTree.of_masses(np.append(frequencies[:-1] + 1, rare_mass))
     outcomes = spark.sparkContext.broadcast(_Outcomes(contiguous(head["word"]), frequencies, tree))
 
-    tasks = math.ceil((words + ends + 1) / updates / _TOKENS_PER_TASK)
-    tasks = min(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    weights = np.zeros((len(FEATURES), hashed_rows, FAN_OUT), np.int16)
-    visits = np.zeros((len(FEATURES), hashed_rows, 1))
+    hashed_rows = hashed_rows or max((words + ends) // _TOKENS_PER_ROW, _FEWEST_ROWS)
+    reader = _Reader(outcomes, hashed_rows)
+    weights = ShardedWeights(len(FEATURES) * hashed_rows)
     for update in range(updates):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), updates) == update).select("text")
-        totals = _gradient(part.coalesce(tasks), outcomes, weights).transpose(0, 2, 1)
-        visits += totals[..., FAN_OUT:]
-        # Outcomes are about equally likely, so visits / FAN_OUT is the curvature seen so far.
-        step = _LEARNING_RATE * totals[..., :FAN_OUT] / (visits / FAN_OUT + _DAMPING)
-        moved = weights + np.rint(np.clip(step, -1, 1) / WEIGHT_UNIT)
-        weights = np.clip(moved, -LARGEST_WEIGHT, LARGEST_WEIGHT).astype(np.int16, order="C")
-    shared = spark.sparkContext.broadcast(weights)
-    return LanguageModel(counts, words + ends, total_mass, rare_mass, outcomes, shared)
-
-
-def _gradient(texts: DataFrame, outcomes: Broadcast, weights: np.ndarray) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
-    shape = len(FEATURES), FAN_OUT + 1, weights.shape[1]
-
-    def stripes(totals: np.ndarray) -> Iterator[Columns]:
-        for number, sums in enumerate(totals.reshape(-1, shape[-1])):
-            if sums.any():
-                yield {"stripe": [number], "sums": [sums.astype(np.float32).tobytes()]}
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        gradient = Gradient(shared.value)
-        for batch in batches:
-            tokens = outcomes.value.tokens(lower_case_words(batch["text"]))
-            gradient.add(outcomes.value.tree, tokens)
-        return stripes(gradient.totals())
-
-    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(shape)
-        for batch in batches:
-            for stripe, sums in zip(batch["stripe"], Ragged.of_binary(batch["sums"], np.float32)):
-                totals[divmod(stripe.as_py(), shape[1])] += sums
-        return totals
-
-    schema = "stripe int, sums binary"
-    partial_sums = map_partitions(texts, compute, schema)
-    reducers = min(shape[0] * shape[1], texts.sparkSession.sparkContext.defaultParallelism)
-    dealt = partial_sums.repartitionById(reducers, "stripe")
-    summed = map_partitions(dealt, lambda batches: stripes(added(batches)), schema)
-    try:
-        return added(summed.toArrow().to_batches())
-    finally:
-        shared.destroy()
-
-
-def _score_batch(outcomes: Broadcast, weights: Broadcast, batch: pa.RecordBatch) -> Columns:
-    model: _Outcomes = outcomes.value
-    words = lower_case_words(batch["text"])
-    tokens = model.tokens(words)
+        gradients = weights.map_blocks(part, reader.touched, partial(_gradient, reader), PIECES)
+        outdated, weights = weights.whole, weights.updated(gradients, _moved)
+        if outdated is not None:
+            outdated.destroy()
+    return LanguageModel(counts, words + ends, total_mass, rare_mass, outcomes, weights)
+
+
+def _gradient(reader: _Reader, block: pa.RecordBatch, weights_of: Callable) -> Iterator[Columns]:
+    _, tokens, rows = reader.read(block)
+    touched, places = np.unique(rows, return_inverse=True)
+    gradient = Gradient(weights_of(touched))
+    gradient.add(reader.outcomes.value.tree, tokens, places)
+    return gradient_pieces(touched, gradient.sums, gradient.visits)
+
+
+def _moved(weights: np.ndarray, gradient: np.ndarray, visits: np.ndarray) -> np.ndarray:
+    # Outcomes are about equally likely, so visits / FAN_OUT is the curvature seen so far.
+    step = _LEARNING_RATE * gradient / (visits / FAN_OUT + _DAMPING)
+    moved = weights + np.rint(np.clip(step, -1, 1) / WEIGHT_UNIT)
+    return np.clip(moved, -LARGEST_WEIGHT, LARGEST_WEIGHT)
+
+
+def _score_block(reader: _Reader, block: pa.RecordBatch, weights_of: Callable) -> Iterator[Columns]:
+    model: _Outcomes = reader.outcomes.value
+    words, tokens, rows = reader.read(block)
+    touched, places = np.unique(rows, return_inverse=True)
+    log_chances = log_probabilities(model.tree, weights_of(touched), tokens, places)
     is_rare = np.delete(tokens.values, tokens.offsets[1:] - 1) == model.rare
     rare = words.codes.where(is_rare)
-    return {
-        "doc_id": batch["doc_id"],
+    yield {
+        "doc_id": block["doc_id"],
         "n_tokens": tokens.lengths,
         "n_known": tokens.sums((model.counts > 0)[tokens.values]),
         "log_counts": tokens.sums(np.log10(model.counts + 1)[tokens.values]),
-        "log_chance": tokens.sums(log_probabilities(model.tree, weights.value, tokens)),
+        "log_chance": tokens.sums(log_chances),
         "rare": pa.LargeListArray.from_arrays(rare.offsets, words.vocabulary.take(rare.values)),
     }
