@@ -57,6 +57,21 @@ def test_a_budget_found_on_a_sample_holds_for_other_queries_and_a_crowded_cell(s
     assert [row[2] for row in sorted(found) if row[0] == 300] == list(range(0, 30, 3))
 
 
+def test_a_budget_that_fails_other_queries_is_raised_and_their_recall_reported(spark):
+    drawn = spark.range(400).orderBy(F.xxhash64("id")).toArrow()["id"].to_pylist()
+    easy, others = drawn[:200], drawn[200:]
+    points = np.random.default_rng(4).normal(size=(3000, 8))
+    # The queries that set the budget are copies, whose neighbours all lie in their first cell.
+    points[easy] = points[easy[0]]
+    rows = list(enumerate(points.tolist()))
+    vectors = vectors_of(spark, rows)
+    found = multi_index.nearest_neighbours(vectors, vectors.where(F.col("vec_id") < 400))
+    found = rows_of(found.where(F.col("query_id").isin(others)))
+    real = recall(found, brute_force(rows, [rows[at] for at in others]))
+    assert {row[-1] for row in found} == {real}
+    assert real >= 0.9
+
+
 def test_a_shard_is_copied_only_for_the_queries_that_visit_it(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 10)
     visits = [0] * 35 + [2] * 10 + [3]

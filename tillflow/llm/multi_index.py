@@ -12,6 +12,7 @@ found once, at its least distance.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,7 @@ from tillflow.operators.running import running_totals
 MOST_CENTROIDS = 1024
 SHARD_ENTRIES = 8192
 BLOCK_QUERIES = 2048
+LEAST_RECALL = 0.9
 
 _ENTRIES_PER_CELL = 8
 _FOUND = "query_id long, vec_id long, score double, cell int"
@@ -164,13 +166,41 @@ class MultiIndex:
         budget = int(np.quantile(needs or [0], recall, method="higher"))
         return budget, float(np.mean(np.array(needs or [0]) <= budget))
 
+    def verified_budget(
+        self, queries: DataFrame, k: int, recall: float, sample_size: int = 200
+    ) -> tuple[int, float]:
+        """A budget, and the recall of a real search for queries that had no part in choosing it.
+
+        While that is under ``LEAST_RECALL`` and the recall asked for, the budget is doubled and
+        tried on a fresh sample. If no query is left for one, the last sample serves again; with at
+        most ``sample_size`` queries, the recall is thus that of the whole result.
+        """
+        budget, _ = self.budget_for(queries, k, recall, sample_size)
+        unseen = _usable(queries, self.dimension)
+        sample = _sample(unseen, unseen.count(), sample_size).toArrow()
+        for attempt in itertools.count():
+            unseen = unseen.where(~F.col("vec_id").isin(sample["vec_id"].to_pylist()))
+            fresh = _sample(unseen, unseen.count(), sample_size, attempt).toArrow()
+            sample = fresh if fresh.num_rows else sample
+            measured = self.recall_of(sample, k, budget)
+            if measured >= min(recall, LEAST_RECALL) or budget >= self.starts.value[-1]:
+                return budget, measured
+            budget = 2 * max(budget, k + 1)
+
+    def recall_of(self, queries: pa.Table, k: int, budget: int) -> float:
+        """The share of a few queries' true neighbours that a search with this budget finds."""
+        if not (truth := set(self.exact_search(queries, k).select("query_id", "vec_id").collect())):
+            return 1.0
+        found = self.search(self.entries.sparkSession.createDataFrame(queries), k, budget)
+        return len(truth.intersection(found.select("query_id", "vec_id").collect())) / len(truth)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.97
 ) -> DataFrame:
-    """Index, find the budget for a recall, and search. ``sample_recall`` is the recall measured."""
+    """Index, find the budget for a recall, and search. ``sample_recall`` is the recall verified."""
     index = MultiIndex.build(vectors).with_ties_settled(k)
-    budget, measured = index.budget_for(queries, k, recall)
+    budget, measured = index.verified_budget(queries, k, recall)
     return index.search(queries, k, budget).withColumn("sample_recall", F.lit(measured))
 
 
@@ -199,8 +229,8 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(usable)
 
 
-def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
-    draw = F.xxhash64("vec_id")
+def _sample(rows: DataFrame, count: int, size: int, *salts: int) -> DataFrame:
+    draw = F.xxhash64("vec_id", *map(F.lit, salts))
     thinned = rows.where(F.pmod(draw, max(1, count // (2 * size))) == 0)
     return thinned.orderBy(draw, "embedding").limit(size)
 
