@@ -27,9 +27,9 @@ LEAKS = [
 ]
 
 
-def searched(text, rules=secrets.RULES):
+def searched(text, rules=secrets.RULES, whole=()):
     found = (
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.shortest
@@ -126,12 +126,25 @@ def test_the_query_agrees_with_a_full_search_and_runs_no_python(spark, sample_di
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
     def expected(doc_id, text):
-        base = searched(text, secrets.BASE_RULES)
+        base = searched(text, secrets.BASE_RULES, whole=secrets.BASE_RULES)
         counts = (sum(span[0] == rule.kind for span in base) for rule in secrets.BASE_RULES)
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
-        return doc_id, *counts, digest, listed(searched(text))
+        return doc_id, *counts, digest, listed(searched(text, whole=secrets.BASE_RULES))
 
     result = queries.secret_spans(spark, sample_dir)
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(result, [expected(*row) for row in rows])
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    rows = [(1, f'🙂 token = "{HEX}"'), (2, "password = short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path))
+    assert_rows(
+        result.select("n_assign", "spans", "base_sha256"),
+        [
+            (count, spans, hashlib.sha256(spans.encode()).hexdigest())
+            for count, spans in [(1, "assign:2:43,hex:11:43"), (0, "")]
+        ],
+    )
