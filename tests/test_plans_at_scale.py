@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import at, message, purchase, write_tables
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import flag_followed
-from tillflow.plans import events, metrics, products
+from tillflow.plans import audits, events, metrics, products
 from tillflow.session import settings
 
 SMALL_CLUSTER = {
@@ -54,3 +55,11 @@ def test_a_crowded_key_forms_no_pairs(spark):
     crowd = spark.range(1_000_000).selectExpr("1 AS key", "timestamp_micros(id) AS event_ts")
     flagged = flag_followed(crowd, crowd, ["key"], timedelta(minutes=20), "followed")
     assert flagged.where("followed").count() == 1_000_000
+
+
+def test_resent_events_are_found_without_a_broadcast(spark, tmp_path, capsys):
+    order = purchase("10:00", price=2.0)
+    sent = [message(order, broker_ts=at(time)) for time in ("10:00", "10:05")]
+    result = audits.resend_delay_profile(spark, write_tables(tmp_path, topic_messages=sent))
+    assert result.collect() == [(10, 1, 1, 2.0)]
+    assert "Broadcast" not in plan_of(result, capsys)

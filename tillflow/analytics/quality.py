@@ -253,8 +253,10 @@ def resend_delays(
     delay = seconds_between("first_arrival", "broker_ts")
     limit = F.coalesce(*(F.when(delay <= 60 * limit, limit) for limit in sorted(limits_minutes)))
     copies = F.col("count") - (delay == 0).cast("int")
+    # Both sides grow with the topics, but Spark takes decoded messages for far smaller than they
+    # are and would broadcast one.
     return (
-        lookup(arrivals, repeated, EVENT_FIELDS)
+        lookup(arrivals, repeated.hint("merge"), EVENT_FIELDS)
         .where(copies > 0)
         .groupBy(limit.alias("within_minutes"))
         .agg(
