@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, cart, frame, message, purchase, view
+from tests.builders import at, cart, frame, message, purchase, view, write_tables
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.test_storage import MONDAY, TUESDAY, files_in, killed_at_rename
 from tillflow.analytics.quality import rejected_messages
@@ -21,6 +21,7 @@ from tillflow.storage import folder
 from tillflow.storage.archives import Archives
 from tillflow.storage.plain import PlainTable
 from tillflow.streaming.carts import OpenCarts
+from tillflow.streaming.metrics import MeanTickets
 
 
 def payload(user='"user_id": 1', timestamp='"2025-03-10"', around="{}") -> bytes:
@@ -80,6 +81,20 @@ def test_erased_rows_are_in_no_file_and_other_dates_are_untouched(spark, root, r
     assert untouched.keys() < archives.files().keys()
 
 
+def test_a_log_of_many_batches_is_erased_in_few_files(spark, tmp_path, root, monkeypatch):
+    log = [{"batch_id": n, "user_id": str(n % 2), "avg_ticket": float(n)} for n in range(100)]
+    active = view(at("10:00", "2025-03-20"))
+    tables = write_tables(tmp_path, shop_events=[active], avg_ticket_log=log)
+    monkeypatch.setattr(lifecycle, "scratch_path", lambda _: root)
+    report = lifecycle.erase_user_data(spark, tables).where("event_date IS NULL")
+    assert_rows(report.select("rows_before", "rows_erased"), [(100, 50)])
+
+    tickets = MeanTickets(spark, root)
+    (file,) = Path(tickets.path).rglob("*.parquet")
+    assert_rows(spark.read.parquet(str(file)), [(n, "1", float(n)) for n in range(1, 100, 2)])
+    assert_rows(tickets.read(), [("1", 99.0)])
+
+
 def test_an_erasure_names_the_files_of_earlier_runs_that_it_leaves(spark, root, monkeypatch):
     archives = archived(spark, root, view(MONDAY))
     monkeypatch.setattr(folder, "_RUN", "5ec0d")

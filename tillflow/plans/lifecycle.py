@@ -28,7 +28,7 @@ from tillflow.plans.stream_records import (
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import history, read_table, retained_topics, shop_events
 from tillflow.storage.archives import ARCHIVE_OF_TYPE, Archives
-from tillflow.storage.changelog import Changelog
+from tillflow.storage.changelog import ClosedChangelog
 from tillflow.storage.declared import DeclaredTable
 from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import as_table, materialize, scratch_path
@@ -140,7 +140,8 @@ def erase_user_data(
     has each dataset's and date's rows before and after.
     """
     root = scratch_path(spark)
-    archives, tickets = Archiving(spark, root).table, MeanTickets(spark, root).table
+    archives = Archiving(spark, root).table
+    tickets = ClosedChangelog(spark, MeanTickets(spark, root).path)
     ticket_log = read_table(spark, data_dir, "avg_ticket_log")
     archives.append(as_decoded(history(spark, data_dir)))
     tickets.append(ticket_log)
@@ -170,7 +171,7 @@ def erase_user_data(
     )
 
 
-def _user_rows(archives: Archives, tickets: Changelog) -> DataFrame:
+def _user_rows(archives: Archives, tickets: ClosedChangelog) -> DataFrame:
     events = archives.read().select("archive", "event_date", "user_id", "price")
     versions = tickets.read().select(F.lit(MeanTickets.name), F.lit(None), "user_id", "avg_ticket")
     return events.union(versions).toDF("dataset", "event_date", "user_id", "amount")

@@ -50,3 +50,17 @@ class Changelog(PlainTable):
         with self.change() as change:
             change.add(folded)
             change.drop([*folders[:-1], *self.files(folders[-1:])])
+
+
+class ClosedChangelog(PlainTable):
+    """Every version of a changelog to which no stream adds any more.
+
+    ``batch_id`` is an ordinary column here, so the number of files follows the size of the log and
+    not the number of its batches, of which most hold a few rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+
+    def in_large_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
