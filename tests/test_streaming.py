@@ -261,6 +261,22 @@ def test_the_console_shows_every_event_and_every_changed_minute(spark, root, inb
     assert sum("window_start" in line for line in lines) == 100
 
 
+def test_the_console_prints_all_chunks_with_one_job_and_leaves_no_file(spark, tmp_path, capsys):
+    context = spark.sparkContext
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillflow.storage.scratch._shared_folder", lambda _: str(tmp_path))
+        context.setLocalProperty("spark.jobGroup.id", "console")
+        try:
+            ConsoleFeed("ids", chunk_rows=10)(spark.range(200).withColumn("city", F.lit("Lé")), 3)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    heading, *lines = capsys.readouterr().out.splitlines()
+    assert heading == "--- ids, batch 3 ---"
+    assert sorted(lines) == sorted(f'{{"id":{n},"city":"Lé"}}' for n in range(200))
+    assert len(context.statusTracker().getJobIdsForGroup("console")) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_dashboard_shows_all_deliveries_so_far_after_each(spark, awkward_dir):
     record = application.broker_dashboard_refresh(spark, awkward_dir)
     days = rows_of(run_sql(awkward_dir, "SELECT DISTINCT broker_ts::DATE FROM topic_messages"))

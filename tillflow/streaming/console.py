@@ -1,6 +1,6 @@
 """Showing a stream on the console."""
 
-import math
+import gzip
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.messages import POSITION
-from tillflow.storage.scratch import cached, scratch_path
+from tillflow.storage.scratch import cached, scratch_folder, scratch_path
 from tillflow.streaming.job import ChangelogJob, EventSource, trigger_options
 
 _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
@@ -19,8 +19,9 @@ _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "
 class ConsoleFeed:
     """Prints every row of each batch under a name, as one line of untruncated JSON.
 
-    Spark's console sink first gathers the whole batch in one process. This fetches about
-    ``chunk_rows`` at a time. A caller who wants fewer rows per batch can name a ``limit``.
+    Spark's console sink first gathers the whole batch in one process. Here the tasks write the
+    lines to compressed scratch files of at most ``chunk_rows``, which are copied to the console one
+    at a time. A caller who wants fewer rows per batch can name a ``limit``.
     """
 
     name: str
@@ -29,11 +30,13 @@ class ConsoleFeed:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         shown = batch if self.limit is None else batch.limit(self.limit)
-        chunks = max(1, math.ceil(shown.count() / self.chunk_rows))
-        lines = shown.repartition(chunks).select(F.to_json(F.struct("*"), _FULL_TIMES))
-        print(f"--- {self.name}, batch {batch_id} ---")
-        for (line,) in lines.toLocalIterator():
-            print(line)
+        lines = shown.select(F.to_json(F.struct("*"), _FULL_TIMES))
+        with scratch_folder(batch.sparkSession) as chunks:
+            writer = lines.write.option("maxRecordsPerFile", self.chunk_rows)
+            writer.text(chunks.path, compression="gzip")
+            print(f"--- {self.name}, batch {batch_id} ---")
+            for name in chunks.names("part-"):
+                print(gzip.decompress(chunks.read_bytes(name)).decode(), end="")
 
     def start(
         self, stream: DataFrame, output_mode: str = "update", every: timedelta | None = None
