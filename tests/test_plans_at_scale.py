@@ -3,15 +3,18 @@
 import re
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, message, purchase, write_tables
+from tests.builders import at, frame, message, purchase, write_tables
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import flag_followed
 from tillflow.plans import audits, events, metrics, products
 from tillflow.session import settings
+from tillflow.sources.topics import StoredTopics
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -24,6 +27,18 @@ def plan_of(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def open_files_during(spark, monkeypatch, writer: type, method: str) -> list[int]:
+    """Per call of the method, the number of open files at which a task starts to sort its rows."""
+    allowed, write = [], getattr(writer, method)
+
+    def watched(*arguments):
+        allowed.append(int(spark.conf.get(OPEN_FILES)))
+        return write(*arguments)
+
+    monkeypatch.setattr(writer, method, watched)
+    return allowed
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     plan = plan_of(metrics.user_avg_ticket(spark, sample_dir), capsys)
     assert "EqualTo(event_type,purchase)" in plan
@@ -63,3 +78,13 @@ def test_resent_events_are_found_without_a_broadcast(spark, tmp_path, capsys):
     result = audits.resend_delay_profile(spark, write_tables(tmp_path, topic_messages=sent))
     assert result.collect() == [(10, 1, 1, 2.0)]
     assert "Broadcast" not in plan_of(result, capsys)
+
+
+def test_publishing_neither_sorts_nor_buffers_a_whole_task(spark, tmp_path, monkeypatch):
+    allowed = open_files_during(spark, monkeypatch, DataFrameWriter, "parquet")
+    topics = StoredTopics(spark, str(tmp_path))
+    topics.publish(frame(spark, [purchase("10:00")]).crossJoin(spark.range(50_000)).coalesce(1))
+    (file,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert (file.num_rows, file.num_row_groups) == (50_000, 3)
+    assert min(allowed) > len(topics.names)
+    assert spark.conf.get(OPEN_FILES) == "0"

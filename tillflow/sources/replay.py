@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.time import utc_date
-from tillflow.sources.topics import StoredTopics
+from tillflow.sources.topics import StoredTopics, append_messages
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -32,7 +32,7 @@ class Replay:
         labelled = messages.withColumn(
             "delivery", utc_date(F.col("broker_ts")) if delivery is None else delivery
         )
-        labelled.write.partitionBy("delivery").parquet(self._held.path)
+        append_messages(labelled, self._held.path, "delivery")
         self.delivered: list[str] = []
         self.pending = deque(name.partition("=")[2] for name in self._held.names("delivery="))
 

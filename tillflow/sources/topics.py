@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.messages import ALL_TOPICS, encode, valid_events
-from tillflow.session import message_tasks
+from tillflow.session import message_tasks, unsorted_writes
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -25,6 +25,9 @@ _MESSAGES_PER_TASK = 200_000
 # ``monotonically_increasing_id`` numbers the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# An open file buffers one row group, and a row group is the least that one task can decode.
+_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.block.row.count.limit": 20_000}
+
 
 class Topics(ABC):
     """A subscription to a comma-separated list of topics."""
@@ -65,6 +68,12 @@ def to_kafka_records(shop_events: DataFrame) -> DataFrame:
     return encode(shop_events).withColumnRenamed("payload", "value")
 
 
+def append_messages(messages: DataFrame, path: str, by: str) -> None:
+    """Add messages to one folder per value of a column with few values, without sorting them."""
+    with unsorted_writes(messages.sparkSession):
+        messages.write.mode("append").options(**_ROW_GROUPS).partitionBy(by).parquet(path)
+
+
 @dataclass(frozen=True)
 class BrokerTopics(Topics):
     """Topics on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package.
@@ -137,7 +146,7 @@ class StoredTopics(Topics):
                 "broker_ts": F.current_timestamp(),
             }
         )
-        placed.write.mode("append").partitionBy("topic").parquet(self.path)
+        append_messages(placed, self.path, "topic")
 
     def from_latest(self, as_of: datetime | None = None) -> StoredTopics:
         """Subscribe at the offsets where the partitions end now, or ended at an earlier moment."""
