@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, message, purchase, write_tables
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import flag_followed
-from tillflow.plans import audits, events, metrics, products
+from tillflow.plans import application, audits, events, metrics, products
 from tillflow.session import settings
 from tillflow.sources.topics import StoredTopics
 
@@ -88,3 +88,11 @@ def test_publishing_neither_sorts_nor_buffers_a_whole_task(spark, tmp_path, monk
     assert (file.num_rows, file.num_row_groups) == (50_000, 3)
     assert min(allowed) > len(topics.names)
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_the_dashboard_is_fed_without_sorting_the_messages(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, shop_events=[purchase("10:00", price=2.0)])
+    allowed = open_files_during(spark, monkeypatch, DataFrameWriter, "parquet")
+    panels = application.events_to_dashboard(spark, tables)
+    assert panels.select("amount").collect() == [(2.0,), (2.0,)]
+    assert allowed[0] > len(StoredTopics(spark, tables).names)
