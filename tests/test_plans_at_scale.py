@@ -27,12 +27,12 @@ def plan_of(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def open_files_during(spark, monkeypatch, writer: type, method: str) -> list[int]:
+def open_files_during(monkeypatch, writer: type, method: str) -> list[int]:
     """Per call of the method, the number of open files at which a task starts to sort its rows."""
     allowed, write = [], getattr(writer, method)
 
     def watched(*arguments):
-        allowed.append(int(spark.conf.get(OPEN_FILES)))
+        allowed.append(int(arguments[0]._spark.conf.get(OPEN_FILES)))
         return write(*arguments)
 
     monkeypatch.setattr(writer, method, watched)
@@ -81,7 +81,7 @@ def test_resent_events_are_found_without_a_broadcast(spark, tmp_path, capsys):
 
 
 def test_publishing_neither_sorts_nor_buffers_a_whole_task(spark, tmp_path, monkeypatch):
-    allowed = open_files_during(spark, monkeypatch, DataFrameWriter, "parquet")
+    allowed = open_files_during(monkeypatch, DataFrameWriter, "parquet")
     topics = StoredTopics(spark, str(tmp_path))
     topics.publish(frame(spark, [purchase("10:00")]).crossJoin(spark.range(50_000)).coalesce(1))
     (file,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
@@ -92,7 +92,7 @@ def test_publishing_neither_sorts_nor_buffers_a_whole_task(spark, tmp_path, monk
 
 def test_the_dashboard_is_fed_without_sorting_the_messages(spark, tmp_path, monkeypatch):
     tables = write_tables(tmp_path, shop_events=[purchase("10:00", price=2.0)])
-    allowed = open_files_during(spark, monkeypatch, DataFrameWriter, "parquet")
+    allowed = open_files_during(monkeypatch, DataFrameWriter, "parquet")
     panels = application.events_to_dashboard(spark, tables)
     assert panels.select("amount").collect() == [(2.0,), (2.0,)]
     assert allowed[0] > len(StoredTopics(spark, tables).names)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.messages import ALL_TOPICS, encode, valid_events
-from tillflow.session import message_tasks, unsorted_writes
+from tillflow.operators.rows import no_rows
+from tillflow.session import message_tasks, with_unsorted_writes
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -70,8 +71,8 @@ def to_kafka_records(shop_events: DataFrame) -> DataFrame:
 
 def append_messages(messages: DataFrame, path: str, by: str) -> None:
     """Add messages to one folder per value of a column with few values, without sorting them."""
-    with unsorted_writes(messages.sparkSession):
-        messages.write.mode("append").options(**_ROW_GROUPS).partitionBy(by).parquet(path)
+    rows = no_rows(with_unsorted_writes(messages.sparkSession), messages.schema).union(messages)
+    rows.write.mode("append").options(**_ROW_GROUPS).partitionBy(by).parquet(path)
 
 
 @dataclass(frozen=True)

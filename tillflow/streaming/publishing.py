@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import unsorted_writes
 from tillflow.sources.topics import Topics
 from tillflow.streaming.job import trigger_options
 
@@ -18,10 +17,9 @@ def start_publishing(
     Topics cannot take a batch back, so one that a crash interrupted is sent again. The
     deduplication job removes such copies.
     """
-    writer = (
+    return (
         shop_events.writeStream.foreachBatch(lambda batch, _: topics.publish(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(every))
+        .start()
     )
-    with unsorted_writes(shop_events.sparkSession):
-        return writer.start()
