@@ -98,6 +98,22 @@ def test_the_list_of_landed_files_stops_growing(spark, root, inbox):
     assert max(listed) == 1
 
 
+def test_a_task_lands_its_events_in_one_file_without_sorting_them(spark, root, inbox):
+    sent = [purchase("10:00"), view("10:01"), purchase("10:02"), view("10:03")]
+    landed = Landing(spark, root).run(inbox.send(*sent)).read()
+    assert len(landed.inputFiles()) == 1
+    assert [row.event_type for row in landed.collect()] == [row["event_type"] for row in sent]
+
+
+def test_a_landing_table_with_folders_by_type_is_continued(spark, root, inbox):
+    class ByType(Landing):
+        partition_by = ("event_type",)
+
+    ByType(spark, root).run(inbox.send(purchase("10:00", price=2.0), view("10:00")))
+    landing = Landing(spark, root).run(inbox.send(purchase("10:01", price=4.0)))
+    assert_rows(MeanTickets(spark, root).run(landing).read(), [("1", 3.0)])
+
+
 def test_thirty_events_write_thirty_rows_into_a_large_customer_table(spark, root, inbox):
     job = CustomerTable(spark, root, since=utc(at("09:00")))
     job.seed(as_decoded(frame(spark, [view("08:00", user_id=user) for user in range(5000)])))

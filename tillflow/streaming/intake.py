@@ -13,6 +13,7 @@ from tillflow.events import EVENT_FIELDS, SHOP_TYPES, is_type, with_event_date
 from tillflow.sources.topics import Topics
 from tillflow.storage.archives import Archives
 from tillflow.storage.declared import DeclaredTable
+from tillflow.storage.folder import Folder
 from tillflow.storage.plain import PlainTable
 from tillflow.streaming.job import AppendJob, BatchJob, EventSource
 
@@ -24,13 +25,20 @@ class Landing(AppendJob):
     Those jobs read the list of the table's files at every trigger. Files older than ``retention``
     leave that list, after which a lifecycle rule of the storage may delete them. No reader may fall
     further behind.
+
+    Events are written as they come, since folders by type would make each task sort all its rows.
+    A topic holds mostly one type, so Parquet's statistics still let readers skip most other events.
     """
 
     name = "landing"
-    partition_by = ("event_type",)
 
     retention: timedelta = timedelta(days=3)
 
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        """A table that already has folders by type keeps them, as Spark cannot read a mixture."""
+        return ("event_type",) if Folder(self.spark, self.path).names("event_type=") else ()
+
     def results(self, source: EventSource) -> DataFrame:
         events = source.events().where(is_type(*SHOP_TYPES))
         # A file stream needs its partition column last.
@@ -41,7 +49,7 @@ class Landing(AppendJob):
         return super().writer(results).option("retention", f"{milliseconds}ms")
 
     def events(self, *types: str) -> DataFrame:
-        """The landed events as a stream, reading only the folders of the given types."""
+        """The landed events as a stream, of all types or of the given ones."""
         schema = DeclaredTable(self.spark, self.path).schema()
         events = self.spark.readStream.schema(schema).parquet(self.path)
         return events.where(is_type(*types)) if types else events
