@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, purchase, write_tables
+from tests.builders import at, event, frame, message, purchase, view, write_tables
+from tests.compare import assert_rows
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import flag_followed
-from tillflow.plans import application, audits, events, metrics, products
+from tillflow.plans import application, audits, events, lifecycle, metrics, products
 from tillflow.session import settings
 from tillflow.sources.topics import StoredTopics
+from tillflow.storage.plain import PlainTable
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SMALL_CLUSTER = {
@@ -96,3 +98,27 @@ def test_the_dashboard_is_fed_without_sorting_the_messages(spark, tmp_path, monk
     panels = application.events_to_dashboard(spark, tables)
     assert panels.select("amount").collect() == [(2.0,), (2.0,)]
     assert allowed[0] > len(StoredTopics(spark, tables).names)
+
+
+def test_the_streams_of_the_plain_folders_decode_each_message_once(spark, tmp_path, monkeypatch):
+    decoded, decode, root = [], StoredTopics.events, str(tmp_path / "outputs")
+
+    def watched(*arguments):
+        decoded.append(arguments)
+        return decode(*arguments)
+
+    monkeypatch.setattr(StoredTopics, "events", watched)
+    sent = [view(at("10:00", "2025-03-30")), event("wish", at("10:00", "2025-03-31"), user_id=2)]
+    tables = write_tables(tmp_path, topic_messages=[*map(message, sent)])
+    assert_rows(
+        lifecycle.plain_parquet_outputs(spark, tables, root),
+        [
+            ("views", "2025-03-30", 1, None),
+            ("top_products", "10", 1, 1.0),
+            ("customers", "2025-03-30", 1, 0.0),
+            ("customers", "2025-03-31", 1, 0.0),
+        ],
+    )
+    assert len(decoded) == 1
+    for name in ("archives", "top_products", "customers"):
+        assert PlainTable(spark, f"{root}/{name}").last_batch() == 1

@@ -34,7 +34,7 @@ from tillflow.storage.plain import PlainTable
 from tillflow.storage.scratch import as_table, materialize, scratch_path
 from tillflow.streaming.activity import CustomerTable
 from tillflow.streaming.carts import OpenCarts
-from tillflow.streaming.intake import Archiving, Quarantine
+from tillflow.streaming.intake import Archiving, Landing, Quarantine
 from tillflow.streaming.job import replayed, supervise
 from tillflow.streaming.metrics import MeanTickets
 from tillflow.streaming.rankings import TopProducts
@@ -51,13 +51,15 @@ def plain_parquet_outputs(spark: SparkSession, data_dir: str, root: str | None =
     """Run the jobs that replace stored rows, then total each folder as any Parquet reader sees it.
 
     The archives, the top-five snapshot and the customer table are streamed day by day, the
-    archives are compacted, and both backfills run twice. No replaced row may show.
+    archives are compacted, and both backfills run twice. No replaced row may show. The three
+    streams share a landing table, so each message is decoded once.
     """
     root = root or scratch_path(spark)
     archiving, ranking = Archiving(spark, root), TopProducts(spark, root)
     customers = CustomerTable(spark, root, since=HANDOVER)
     customers.seed(as_decoded(history(spark, data_dir)))
-    list(replayed([archiving, ranking, customers], Replay(retained_topics(spark, data_dir).read())))
+    replay = Replay(retained_topics(spark, data_dir).read())
+    list(replayed([archiving, ranking, customers], replay, through=Landing(spark, root, types=())))
     compact(archiving.table)
     customers.fold()
     sales, conversions = f"{root}/rebuilt_sales_per_minute", f"{root}/rebuilt_cart_conversions"

@@ -24,7 +24,7 @@ class Landing(AppendJob):
 
     Those jobs read the list of the table's files at every trigger. Files older than ``retention``
     leave that list, after which a lifecycle rule of the storage may delete them. No reader may fall
-    further behind.
+    further behind. Only events of the given ``types`` land; without any, all valid ones do.
 
     Events are written as they come, since folders by type would make each task sort all its rows.
     A topic holds mostly one type, so Parquet's statistics still let readers skip most other events.
@@ -33,6 +33,7 @@ class Landing(AppendJob):
     name = "landing"
 
     retention: timedelta = timedelta(days=3)
+    types: tuple[str, ...] = SHOP_TYPES
 
     @property
     def partition_by(self) -> tuple[str, ...]:
@@ -40,7 +41,7 @@ class Landing(AppendJob):
         return ("event_type",) if Folder(self.spark, self.path).names("event_type=") else ()
 
     def results(self, source: EventSource) -> DataFrame:
-        events = source.events().where(is_type(*SHOP_TYPES))
+        events = source.events().where(is_type(*self.types)) if self.types else source.events()
         # A file stream needs its partition column last.
         return events.select(*events.drop("event_type").columns, "event_type")
 

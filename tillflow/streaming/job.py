@@ -148,11 +148,25 @@ class StreamJob(ABC):
         return self
 
 
-def replayed(jobs: Sequence[StreamJob], replay: Replay, before: str | None = None) -> Iterator[str]:
-    """Run jobs side by side with one batch per delivery, and yield each label once it is stored."""
+def replayed(
+    jobs: Sequence[StreamJob],
+    replay: Replay,
+    before: str | None = None,
+    through: StreamJob | None = None,
+) -> Iterator[str]:
+    """Run jobs side by side with one batch per delivery, and yield each label once it is stored.
+
+    ``through`` is a job that is an ``EventSource`` itself, such as a landing table. It alone then
+    decodes the messages, and the others stream from it.
+    """
+    stages = [(jobs, replay.topics)]
+    if through is not None:
+        stages = [([through], replay.topics), (jobs, through)]
     if replay.delivered:
-        supervise(job.start(replay.topics) for job in jobs)
-    with running(job.start(replay.topics, AS_FAST_AS_POSSIBLE) for job in jobs) as queries:
+        for stage, source in stages:
+            supervise(job.start(source) for job in stage)
+    started = (job.start(source, AS_FAST_AS_POSSIBLE) for stage, source in stages for job in stage)
+    with running(started) as queries:
         for label in replay.deliveries(before):
             for query in queries:
                 catch_up(query)
