@@ -12,6 +12,8 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashes, words_of
 from tillflow.llm import class_softmax, maxent, queries
 from tillflow.llm.ragged import Ragged
+from tillflow.llm.weight_shards import ShardedWeights
+from tillflow.storage.folder import Folder
 
 BASE = ("doc_id", "n_tokens", "n_known", "base_score")
 
@@ -120,6 +122,19 @@ def test_weights_asked_from_shards_give_the_scores_of_broadcast_ones(spark, monk
     assert rows_of(model.score(documents(spark, []))) == []
 
 
+def test_only_the_newest_weights_stay_on_disk(spark, monkeypatch):
+    files, updated = [], ShardedWeights.updated
+
+    def watched(*arguments):
+        weights = updated(*arguments)
+        files.append(Folder(spark, weights.pieces.inputFiles()[0]))
+        return weights
+
+    monkeypatch.setattr(ShardedWeights, "updated", watched)
+    maxent.train(documents(spark, [(at, "a b a") for at in range(8)]), hashed_rows=64, updates=2)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_empty_tables_train_and_score(spark):
     model = maxent.train(documents(spark, []), hashed_rows=64, updates=1)
     assert rows_of(model.score(documents(spark, []))) == []
