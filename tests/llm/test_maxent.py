@@ -4,16 +4,19 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words_of
 from tillflow.llm import class_softmax, maxent, queries
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.weight_shards import ShardedWeights
 from tillflow.storage.folder import Folder
+from tillflow.storage.scratch import scratch_path
 
 BASE = ("doc_id", "n_tokens", "n_known", "base_score")
 
@@ -135,6 +138,39 @@ def test_only_the_newest_weights_stay_on_disk(spark, monkeypatch):
     assert [file.exists() for file in files] == [False, True]
 
 
+def test_a_row_of_weights_is_stored_in_under_half_its_size(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    weights = maxent.train(docs, updates=1).weights
+    volume = sum(Path(urlparse(file).path).stat().st_size for file in weights.pieces.inputFiles())
+    assert volume < weights.whole.value.nbytes / 2
+
+
+def test_asking_the_shards_leaves_no_copy_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.weight_shards.BROADCAST_ROWS", 0)
+    rng = random.Random(5)
+    words = prose(rng, 500).split()
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(50)]
+    shared = Path(urlparse(scratch_path(spark)).path).parent
+    earlier = set(shared.rglob("*.parquet"))
+    docs = documents(spark, enumerate(texts))
+    assert maxent.train(docs, hashed_rows=64, updates=2).score(docs).count() == len(texts)
+    left = sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - earlier)
+    assert 0 < left < sum(map(len, texts)) / 10
+
+
+def test_scores_depend_on_neither_the_size_of_shards_nor_the_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = documents(spark, [(at, prose(rng, 30)) for at in range(200)]).repartition(8, "doc_id")
+    expected = rows_of(maxent.train(docs, updates=1).score(docs))
+    monkeypatch.setattr("tillflow.llm.weight_shards.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tillflow.llm.weight_shards._FEWEST_SHARD_ROWS", 1)
+    monkeypatch.setattr("tillflow.llm.weight_shards._SHARDS", 7)
+    monkeypatch.setattr("tillflow.llm.maxent._SCORING_PASSES", 3)
+    model = maxent.train(docs, updates=1)
+    assert model.weights.shard_rows == model.weights.size // 7
+    assert_rows(model.score(docs), expected)
+
+
 def test_empty_tables_train_and_score(spark):
     model = maxent.train(documents(spark, []), hashed_rows=64, updates=1)
     assert rows_of(model.score(documents(spark, []))) == []
