@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,7 +15,8 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words_of
 from tillflow.llm import class_softmax, maxent, queries
 from tillflow.llm.ragged import Ragged
-from tillflow.llm.weight_shards import ShardedWeights
+from tillflow.llm.weight_shards import PIECES, ShardedWeights, gradient_pieces
+from tillflow.session import settings
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import scratch_path
 
@@ -171,6 +173,44 @@ def test_scores_depend_on_neither_the_size_of_shards_nor_the_passes(spark, monke
     assert_rows(model.score(docs), expected)
 
 
+def test_asking_for_rows_and_updating_them_does_not_shuffle_the_table(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.weight_shards.BROADCAST_ROWS", 0)
+    rng = random.Random(7)
+    docs = documents(spark, [(at, prose(rng, 300)) for at in range(200)])
+    weights = maxent.train(docs, updates=1).weights
+    volume = sum(Path(urlparse(file).path).stat().st_size for file in weights.pieces.inputFiles())
+    shard_rows = weights.shard_rows
+    rows = np.arange(0, weights.size, shard_rows)
+
+    def work(_, weights_of):
+        return gradient_pieces(shard_rows, rows, 0.0 * weights_of(rows), np.ones(len(rows)))
+
+    def shuffle_files():
+        disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for top in disks.localDirsString() for file in Path(top).rglob("*.data")}
+
+    # Without these settings, the files of a shuffle outlast the write that read them.
+    monkeypatch.setattr("tillflow.llm.tasks.settings", lambda *_: nullcontext())
+    earlier = shuffle_files()
+    with weights.map_blocks(spark.range(1), lambda _: rows, work, PIECES) as gradients:
+        weights.updated(gradients, lambda old, *_: old)
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < volume / 10
+
+
+def test_scores_depend_on_neither_the_training_passes_nor_the_buckets(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = documents(spark, [(at, prose(rng, 30)) for at in range(200)]).repartition(8, "doc_id")
+    tables = spark.catalog.listTables()
+    expected = rows_of(maxent.train(docs, updates=2).score(docs))
+    monkeypatch.setattr("tillflow.llm.weight_shards.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tillflow.llm.weight_shards._FEWEST_SHARD_ROWS", 1)
+    monkeypatch.setattr("tillflow.llm.maxent._TRAINING_PASSES", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        model = maxent.train(docs, updates=2)
+    assert sorted(rows_of(model.score(docs))) == sorted(expected)
+    assert spark.catalog.listTables() == tables
+
+
 def test_empty_tables_train_and_score(spark):
     model = maxent.train(documents(spark, []), hashed_rows=64, updates=1)
     assert rows_of(model.score(documents(spark, []))) == []
