@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.events import CART_ADD, PURCHASE, VIEW
@@ -104,6 +105,18 @@ def frame(spark: SparkSession, rows: Iterable[dict], table: str = "shop_events")
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read so far."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), rows_read
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for name, schema in SCHEMAS.items():

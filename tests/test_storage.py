@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, cart, frame, message, purchase, view
+from tests.builders import at, cart, frame, message, metered, purchase, view
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tillflow.events import as_decoded
 from tillflow.maintenance.archives import RowCountMismatch, compact, merge_new_events
@@ -148,6 +148,25 @@ def test_a_second_backfill_adds_no_pairs(spark, root, monkeypatch):
     assert_rows(pairs, [(bought.date(), 1, 10, at("23:50"), bought)] * 4)
 
 
+@pytest.mark.parametrize("rebuild", [rebuild_sales, rebuild_conversions])
+def test_a_repeated_backfill_reads_no_more_than_the_first(spark, root, rebuild):
+    bought = [step(day) for day in (MONDAY, TUESDAY) for step in (cart, purchase)]
+    events, rows_read = metered(frame(spark, [*bought, view(WEDNESDAY)]).coalesce(1))
+    rebuild(events, root)
+    first_run = rows_read.value
+    assert rebuild(events, root).read().count() == 2
+    assert rows_read.value == 2 * first_run > 0
+
+
+def test_a_backfill_without_pairs_empties_only_the_dates_that_it_covers(spark, root):
+    bought = [step(day) for day in (MONDAY, TUESDAY) for step in (cart, purchase)]
+    rebuild_conversions(frame(spark, bought), root)
+    assert rebuild_conversions(frame(spark, []), root).read().count() == 2
+    unpaired = [cart(MONDAY, product_id=None), purchase(MONDAY, product_id=None), view(None)] * 2
+    pairs = rebuild_conversions(frame(spark, unpaired), root).read()
+    assert_rows(pairs.select("purchase_ts"), [(TUESDAY,)])
+
+
 def test_late_sales_are_repaired_once(spark, root):
     arrivals = [("10:00:59", "10:02:59", 1), ("10:00", "10:03", 2), ("11:00", "12:00", None)]
     messages = [message(purchase(TUESDAY))] + [

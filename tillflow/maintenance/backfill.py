@@ -24,6 +24,6 @@ def _replace_covered_dates(
 ) -> PlainTable:
     table = PlainTable(events.sparkSession, path, ["event_date"])
     # A covered date that yields no rows this time must lose its old ones.
-    covered = table.partitions_of(with_event_date(events)) if table.exists() else []
-    table.replace(rows.select(utc_date(ts).alias("event_date"), "*"), covered)
+    dated_events = with_event_date(events) if table.exists() else None
+    table.replace(rows.select(utc_date(ts).alias("event_date"), "*"), covered_by=dated_events)
     return table

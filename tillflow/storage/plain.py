@@ -66,6 +66,11 @@ class Change:
         written = map(posixpath.dirname, self.add(table.in_large_files(rows), table).files())
         self.drop(table.files({*written, *partitions} if table.partition_by else None), table)
 
+    def untouched(self) -> set[str]:
+        """The table's partitions from which no file is dropped so far."""
+        dropped = self.dropped[self._place_of(self._table)]
+        return set(self._table.partitions()) - set(map(posixpath.dirname, dropped))
+
     def _place_of(self, table: PlainTable) -> str:
         place = posixpath.relpath(table.folder.path, self._table.folder.path)
         self.dropped.setdefault(place, [])
@@ -174,11 +179,23 @@ class PlainTable(DeclaredTable):
             change.add(self.in_large_files(rows))
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] = (),
+        batch_id: int | None = None,
+        covered_by: DataFrame | None = None,
     ) -> None:
-        """Replace the partitions in which the rows fall, and empty the other named ones."""
+        """Replace the partitions in which the rows fall, and empty the other named ones.
+
+        The partitions in which only rows of ``covered_by`` fall are emptied as well. It is not read
+        unless old files remain in a partition that got no new rows.
+        """
         with self.change(batch_id) as change:
             change.replace(rows, partitions)
+            if covered_by is not None:
+                others = change.untouched()
+                if any(self.files([partition]) for partition in others):
+                    change.drop(self.files(others.intersection(self.partitions_of(covered_by))))
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int) -> None:
         """Rewrite the partitions that a batch touches as ``combine`` of stored and new rows."""
