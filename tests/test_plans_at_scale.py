@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, message, purchase, view, write_tables
 from tests.compare import assert_rows
+from tillflow.events import as_decoded
+from tillflow.maintenance.archives import compact
 from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import flag_followed
 from tillflow.plans import application, audits, events, lifecycle, metrics, products
 from tillflow.session import settings
 from tillflow.sources.topics import StoredTopics
+from tillflow.storage.archives import Archives
 from tillflow.storage.plain import PlainTable
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -122,3 +125,25 @@ def test_the_streams_of_the_plain_folders_decode_each_message_once(spark, tmp_pa
     assert len(decoded) == 1
     for name in ("archives", "top_products", "customers"):
         assert PlainTable(spark, f"{root}/{name}").last_batch() == 1
+
+
+def test_a_compaction_runs_no_job_but_its_shuffle_and_its_write(spark, root):
+    archives, context = Archives(spark, root), spark.sparkContext
+    for _ in range(2):
+        archives.append(as_decoded(frame(spark, [view("10:00", product_id=None)] * 2)))
+    context.setLocalProperty("spark.jobGroup.id", root)
+    try:
+        compact(archives)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(archives.files()) == 1
+    assert_rows(archives.read().select("user_id", "product_id"), [("1", None)] * 4)
+    assert len(context.statusTracker().getJobIdsForGroup(root)) == 2
+
+
+def test_files_without_rows_are_compacted_too(spark, root):
+    table = PlainTable(spark, root)
+    for _ in range(2):
+        table.append(spark.range(0))
+    compact(table)
+    assert (len(table.files()), table.read().count()) == (1, 0)

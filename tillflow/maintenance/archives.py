@@ -42,7 +42,8 @@ def compact(table: PlainTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition's small files as equal ones of up to about ``target_bytes``.
 
     Each partition is listed, rewritten, counted and committed on its own, so an interrupted run
-    keeps what it has finished and changes nothing else.
+    keeps what it has finished and changes nothing else. The rows are read once; their counts before
+    and after come from the files' footers.
     """
 
     @inheritable_thread_target(table.spark)
@@ -55,8 +56,9 @@ def compact(table: PlainTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
         rows = table.read_entries(small)
         with table.change() as change:
             draft = change.add(rows.repartition(needed))
-            written = table.spark.read.schema(rows.schema).parquet(draft.path).count()
-            if written != (expected := rows.count()):
+            written = sum((draft / name).parquet_rows() for name in draft.files())
+            expected = sum((table.folder / name).parquet_rows() for name in small)
+            if written != expected:
                 raise RowCountMismatch(f"{partition}: expected {expected} rows, wrote {written}")
             change.drop(small)
 
