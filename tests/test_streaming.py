@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import TICK, at, cart, frame, purchase, utc, view
+from tests.builders import TICK, at, cart, frame, metered, purchase, utc, view
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tillflow import session
 from tillflow.analytics.metrics import view_counts
-from tillflow.events import as_decoded
+from tillflow.events import CART_KEYS, as_decoded
 from tillflow.plans import application, sql, stream_carts
 from tillflow.streaming.activity import CustomerTable, SilentStores, UserSessions
 from tillflow.streaming.application import ShopApplication
@@ -237,6 +237,27 @@ def test_open_carts_are_inserted_updated_and_deleted(spark, root, inbox):
     assert job.run(inbox.send(purchase("11:00"))).read().isEmpty()
 
 
+def test_a_batch_of_cart_changes_is_read_once_ahead_of_its_upsert(spark, root, monkeypatch):
+    events = [cart("10:00"), cart("10:00"), cart("10:00", user_id=2), purchase("10:00", user_id=2)]
+    adds = "bigint(event_type = 'add_to_cart') AS adds"
+    changes = as_decoded(frame(spark, events)).coalesce(1)
+    batch, rows_read = metered(changes.selectExpr(*CART_KEYS, "event_ts", adds, "price"))
+    job = OpenCarts(spark, root)
+    read_by_then, upsert = [], job.table.upsert
+
+    def watched(*arguments):
+        read_by_then.append(rows_read.value)
+        upsert(*arguments)
+
+    monkeypatch.setattr(job.table, "upsert", watched)
+    job.prepare(batch)
+    job.store(batch, 0)
+    job.store(batch.limit(0), 1)
+    assert_rows(job.read(), [("1", "10", 2, at("10:00"), at("10:00"), None)])
+    assert job.table.has_batch(1)
+    assert read_by_then == [len(events), len(events)]
+
+
 def test_an_alert_appears_when_the_record_falls_and_then_grows(spark, root, inbox):
     job = DemandAlerts(spark, root, since=utc(at("09:00")))
     job.learn_records(frame(spark, [purchase("08:10")] * 3 + [purchase("09:10")] * 9))

@@ -110,6 +110,9 @@ class OpenCarts(UpsertJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Fill the cache first. The branches of ``combined`` start side by side, and on
+            # different executors each would read and decode the messages for itself.
+            batch.write.format("noop").mode("append").save()
             super().store(batch, batch_id)
 
     def read(self) -> DataFrame:
@@ -119,12 +122,16 @@ class OpenCarts(UpsertJob):
     def combined(rows: DataFrame) -> DataFrame:
         is_add = F.col("adds") > 0
         bought = rows.where(~is_add).groupBy(*CART_KEYS).agg(F.max("event_ts").alias("bought"))
-        still_open = (
-            lookup(rows.where(is_add), bought, CART_KEYS, "left")
-            .where(F.col("bought").isNull() | (F.col("event_ts") > F.col("bought")))
+        added = (
+            rows.where(is_add)
             .groupBy(*CART_KEYS, "event_ts")
             .agg(F.sum("adds").alias("adds"), F.max("price").alias("price"))
         )
+        still_open = (
+            lookup(added, bought, CART_KEYS, "left")
+            .where(F.col("bought").isNull() | (F.col("event_ts") > F.col("bought")))
+            .drop("bought")
+        )
         last_purchases = bought.withColumnRenamed("bought", "event_ts").withColumn("adds", F.lit(0))
         return still_open.unionByName(last_purchases, allowMissingColumns=True)
 
