reconcile_history_with_topics: shuffle an event's texts as one key

Symptom: Comparing the history with the topics shuffled about three times the size of the input files.
Evidence: With 4,118,645 input rows, the grouping by all ten event fields wrote and read 284 MB; each of the eight texts has its own offset and padding in a shuffled row.
Fix: Group by price, time and one escaped text of the eight text fields; nothing is hashed or broadcast, and copies are still folded before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 794 s, shuffle 2.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 3451 -> 2704 s, shuffle 17.00 -> 10.45 GB, spill 7.33 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 814 -> 708 s, shuffle 2.92 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.events import (
     EVENT_FIELDS,
+    FIELD_TYPES,
     PURCHASE,
     SHOP_TYPES,
     is_type,
@@ -18,6 +19,7 @@ from tillflow.events import (
 from tillflow.functions.aggregates import sum_if
 from tillflow.functions.json import computed_once, field_types
 from tillflow.functions.time import MINUTE, floor_time, seconds_between, shifted
+from tillflow.functions.values import joined_texts
 from tillflow.messages import PAYLOAD_FIELDS, POSITION, decode, payload_text, topic_for
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import MEDIAN, quantile_of_ranks, running_totals, value_ranks
@@ -54,11 +56,15 @@ def reconciliation(history: DataFrame, topic_events: DataFrame) -> DataFrame:
     """Per date, the events that the history and the topics share, lack or repeat differently.
 
     Two events are the same if all ten fields are. One aggregation of both sides replaces a join.
+    Every distinct event is shuffled, so its texts travel as one, without an offset and padding for
+    each. Unlike a hash, that can never confuse two events.
     """
     both = history.select(*EVENT_FIELDS, F.lit(True).alias("from_history")).unionByName(
         topic_events.select(*EVENT_FIELDS, F.lit(False).alias("from_history"))
     )
-    events = both.groupBy(*EVENT_FIELDS).agg(
+    texts = [name for name, kind in FIELD_TYPES.items() if kind == "string"]
+    others = [name for name in EVENT_FIELDS if name not in texts]
+    events = both.groupBy(*others, joined_texts(*texts).alias("texts")).agg(
         F.count_if("from_history").alias("stored"), F.count_if(~F.col("from_history")).alias("sent")
     )
     stored, sent = F.col("stored"), F.col("sent")

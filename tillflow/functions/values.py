@@ -9,6 +9,19 @@ def cents(price: Column) -> Column:
     return F.coalesce(F.round(price * 100).cast("bigint"), F.lit(0))
 
 
+def joined_texts(*names: str) -> Column:
+    """Text columns as one text, which two rows share exactly if they agree in every column.
+
+    Separators within a text are escaped, and null has a spelling that no text can have.
+    """
+
+    def escaped(name: str) -> Column:
+        doubled = F.replace(F.col(name), F.lit("\\"), F.lit("\\\\"))
+        return F.coalesce(F.replace(doubled, F.lit("|"), F.lit("\\|")), F.lit("\\N"))
+
+    return F.concat_ws("|", *map(escaped, names))
+
+
 def clean_label(label: Column) -> Column:
     """A label without outer spaces, in lower case and Unicode form NFC; empty becomes null.
 
